@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-_WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_US_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
+# The patterns do without backslashes, whose meaning in SQL text is itself a session setting.
+_SPACE = "[ \t\n\v\f\r]*+"
+_WHOLE_PART = "([+-]?[0-9]++)(?:[.][0-9]*+)?"
+_NUMBER = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_US_DATE = "^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 
 
 def quoted(name: str) -> str:
@@ -19,25 +21,36 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _alone(pattern: str) -> str:
+    """A SQL pattern for text that holds nothing else but white space around it."""
+    return f"'(?d)^{_SPACE}(?:{pattern}){_SPACE}$'"
+
+
 def int_sql(text: str) -> str:
-    return f"try_cast(nullif(regexp_extract({text}, r'{_WHOLE_PART}', 1), '') AS int)"
+    return f"try_cast(nullif(regexp_extract({text}, {_alone(_WHOLE_PART)}, 1), '') AS int)"
 
 
 def double_sql(text: str) -> str:
-    notation = rf"^\s*(?:{_NUMBER}[dD]?|NaN|[+-]?Infinity)\s*\z"
-    return f"CASE WHEN {text} RLIKE r'{notation}' THEN try_cast({text} AS double) END"
+    notation = _alone(f"{_NUMBER}[dD]?|NaN|[+-]?Infinity")
+    return f"CASE WHEN {text} RLIKE {notation} THEN try_cast({text} AS double) END"
 
 
 def money_sql(text: str) -> str:
     # The detour over double settles exponents like 1e-999999999, which a decimal would expand.
-    return rf"""CAST(CASE WHEN {text} RLIKE r'^\s*{_NUMBER}\s*\z' THEN
+    return f"""CAST(CASE WHEN {text} RLIKE {_alone(_NUMBER)} THEN
         IF(abs(try_cast({text} AS double)) < 0.001D, 0, try_cast({text} AS decimal(17,2)))
     END AS {MONEY})"""
 
 
 def date_sql(text: str) -> str:
+    written_so = f"octet_length({text}) = 10 AND {text} RLIKE '{_US_DATE}'"
     iso = f"concat_ws('-', substr({text}, 7), substr({text}, 1, 2), substr({text}, 4, 2))"
-    return f"CASE WHEN {text} RLIKE r'{_US_DATE}' THEN try_cast({iso} AS date) END"
+    return f"CASE WHEN {written_so} THEN try_cast({iso} AS date) END"
 
 
 _CONVERTERS = {"int": int_sql, "double": double_sql, "date": date_sql, "string": str}

@@ -17,18 +17,6 @@ def is_blank_sql(line: str) -> str:
     return rf"({line} RLIKE r'^[\x00-\x20]*+\z')"
 
 
-def raw_fields_sql(line: str) -> str:
-    """The array of a line's fields, still in their quotes."""
-    return f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"
-
-
-def unquoted_sql(field: str) -> str:
-    """The value of one raw field."""
-    inner = f"""replace(regexp_extract({field}, r'^"({_INSIDE_QUOTES})', 1), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-
-
 def leaves_quote_open_sql(line: str) -> str:
     """Whether a line that starts a record ends inside a quoted field."""
     return f"({line} RLIKE r'{_LEFT_OPEN}')"
@@ -37,8 +25,11 @@ def leaves_quote_open_sql(line: str) -> str:
 def headings_sql(header: str) -> str:
     """The array of a header's raw headings, without byte-order mark. A blank header has none."""
     text = rf"regexp_replace({header}, r'^\uFEFF', '')"
-    headings = f"transform({raw_fields_sql(text)}, field -> {unquoted_sql('field')})"
-    return f"IF({is_blank_sql(text)}, array(), {headings})"
+    fields = f"regexp_extract_all(concat(',', {text}), r'{_FIELD}', 1)"
+    inner = f"""replace(regexp_extract(field, r'^"({_INSIDE_QUOTES})', 1), '""', '"')"""
+    value = f"""CASE WHEN field IN ('', '"', '""') THEN NULL
+        WHEN startswith(field, '"') THEN {inner} ELSE field END"""
+    return f"IF({is_blank_sql(text)}, array(), transform({fields}, field -> {value}))"
 
 
 def normal_name_sql(heading: str) -> str:

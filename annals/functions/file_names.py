@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from annals.datasets import DATASETS, Dataset
-from annals.functions.conversions import quoted
+from annals.functions.conversions import literal, quoted
 
 
 def dataset_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> Column:
@@ -36,15 +36,15 @@ def release_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS)
 
 
 def release_sql(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> str:
-    pattern = rf"(?s){_any_prefix(datasets)}\d{{4}}_P(\d\d)(\d\d)(?!0000)(\d{{4}}).*"
-    name = quoted(name)
-    iso = f"regexp_replace({name}, r'{pattern}', '$3-$1-$2')"
-    return f"CASE WHEN {name} RLIKE r'{pattern}' THEN try_cast({iso} AS date) END"
+    pattern = _any_prefix(datasets) + "[0-9]{4}_P([0-9]{4}(?!0000)[0-9]{4})"
+    stamp = f"regexp_extract({quoted(name)}, {literal(pattern)}, 1)"
+    iso = f"concat_ws('-', substr({stamp}, 5), substr({stamp}, 1, 2), substr({stamp}, 3, 2))"
+    return f"CASE WHEN {stamp} != '' THEN try_cast({iso} AS date) END"
 
 
 def _year(name: str, datasets: Sequence[Dataset]) -> str:
-    digits = rf"regexp_extract({quoted(name)}, r'{_any_prefix(datasets)}(\d{{4}})', 1)"
-    return f"CAST(nullif({digits}, '') AS int)"
+    pattern = _any_prefix(datasets) + "([0-9]{4})"
+    return f"CAST(nullif(regexp_extract({quoted(name)}, {literal(pattern)}, 1), '') AS int)"
 
 
 def _any_prefix(datasets: Sequence[Dataset]) -> str:

@@ -1,6 +1,6 @@
 """The risk that a payment will be disputed."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.payments import DISPUTED
 from annals.models.features import NEWEST_YEAR, clean, log_money
-from annals.runtime import checkpoint_observing
+from annals.runtime import checkpoint_observing, new_folder
 from annals.sources.records import general_payments
 
 _HASHED_FEATURES = 1 << 16
@@ -50,7 +50,10 @@ def dispute_risks(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> DataFr
     regression = LogisticRegression(
         weightCol="weight", regParam=2 / labelled, standardization=False, maxIter=30, tol=1e-4
     )
-    predicted = regression.fit(hasher.transform(examples)).transform(hasher.transform(scored))
+    # A freshly fitted model drags its training summary, and with it the session, into every task.
+    stored = new_folder(payments.sparkSession, "dispute-model")
+    regression.fit(hasher.transform(examples)).save(stored)
+    predicted = LogisticRegressionModel.load(stored).transform(hasher.transform(scored))
     return predicted.select("row_id", "disputed", vector_to_array("probability")[1].alias("risk"))
 
 

@@ -33,14 +33,13 @@ def segment_people(payments: DataFrame, segments: int = 5) -> DataFrame:
     )
     people, seen = checkpoint_observing(
         people,
-        count="count(*)",
         means=f"array({', '.join(f'avg({c})' for c in _COORDINATES)})",
         spreads=f"array({', '.join(f'stddev_pop({c})' for c in _COORDINATES)})",
     )
-    if not seen.get("count"):
+    if not any(map(_varies, seen.get("spreads", []))):
         return people.withColumn("segment", F.lit(0))
     scaled = [
-        f"({coordinate} - {mean}D) / {spread}D" if spread > 1e-12 else "0D"
+        f"({coordinate} - {mean}D) / {spread}D" if _varies(spread) else "0D"
         for coordinate, mean, spread in zip(_COORDINATES, seen["means"], seen["spreads"], strict=True)
     ]
     points = people.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
@@ -52,6 +51,10 @@ def segment_people(payments: DataFrame, segments: int = 5) -> DataFrame:
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
+def _varies(spread: float | None) -> bool:
+    return spread is not None and spread > 1e-12
+
+
 def segment_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in five segments, by how often, how much, by whom and for what they are paid."""
     return segment_people(general_payments(spark, data_dir))

@@ -8,35 +8,41 @@ from pyspark.sql import functions as F
 from annals.functions.aggregates import exprs
 from annals.networks.studies import StudyNetwork, listed_investigators
 from annals.operators.frames import union_all
-from annals.runtime import checkpoint, checkpoint_observing
+from annals.runtime import new_folder
 from annals.sources.records import ownership_interests, research_payments
 
-# Finished levels are folded into one checkpoint this often, so that a long path keeps a short plan.
-_LEVELS_PER_FOLD = 32
-
+_LEVEL = "profile_id string, nearest_owner string"
 _LEAST_OWNER = "min(nearest_owner) AS nearest_owner"
 
 
 def hops_from(network: StudyNetwork, owners: DataFrame) -> DataFrame:
     """Everyone that ``owners`` can reach, with the fewest ``hops`` and the least ``nearest_owner``.
 
-    A breadth-first search from all owners at once. The neighbours of a level lie in that level, the
-    one before or the next, so a step never looks at anything found earlier.
+    A breadth-first search from all owners at once, which stores each level as a partition of its
+    result. The neighbours of a level lie in that level, the one before or the next, so a step never
+    looks at anything found earlier.
     """
-    start = owners.selectExpr("profile_id", "0 AS hops", "profile_id AS nearest_owner")
-    recent = [checkpoint(start)]
-    found = list(recent)
-    for hops in itertools.count(1):
-        studies = network.to_studies(recent[-1]).groupBy("study_id").agg(F.expr(_LEAST_OWNER))
-        offered = network.to_people(studies).selectExpr("profile_id", f"{hops} AS hops", "nearest_owner")
-        nearest = union_all([offered, *recent]).groupBy("profile_id").agg(*exprs("min(hops) AS hops", _LEAST_OWNER))
-        level, seen = checkpoint_observing(nearest.where(f"hops = {hops}"), people="count(*)")
-        if not seen.get("people"):
-            return union_all(found)
-        recent = [recent[-1], level]
-        found.append(level)
-        if len(found) > _LEVELS_PER_FOLD:
-            found = [checkpoint(union_all(found))]
+    spark = owners.sparkSession
+    folder = new_folder(spark, "levels")
+    level, previous = owners.selectExpr("profile_id", "profile_id AS nearest_owner"), []
+    for hops in itertools.count():
+        level.write.parquet(f"{folder}/hops={hops}")
+        level = spark.read.schema(_LEVEL).parquet(f"{folder}/hops={hops}")
+        if level.isEmpty():
+            break
+        studies = network.to_studies(level).groupBy("study_id").agg(F.expr(_LEAST_OWNER))
+        offered = network.to_people(studies).drop("study_id")
+        known = union_all([level, *previous]).selectExpr("profile_id", "true AS known")
+        previous = [level]
+        level = (
+            union_all([offered, known])
+            .groupBy("profile_id")
+            .agg(*exprs(_LEAST_OWNER, "count(known) = 0 AS is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
+    levels = spark.read.schema(f"{_LEVEL}, hops int").parquet(folder)
+    return levels.select("profile_id", "hops", "nearest_owner")
 
 
 def distance_to_owners(research: DataFrame, interests: DataFrame) -> DataFrame:

@@ -27,5 +27,7 @@ def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that mentions it. It
     cannot do that with the output of a generator.
     """
+    if not columns:
+        return rows
     fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")

@@ -66,6 +66,6 @@ def winning_names(rows: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> di
     return dict(dated.where("period IS NOT NULL").groupBy("period").agg(newest).collect())
 
 
-def rows_of_files(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+def rows_of_files(rows: DataFrame, names: Iterable[str], column: str = "file_name") -> DataFrame:
     """The rows of some files. The filter reaches the scan, which skips the others' row groups."""
-    return rows.where(F.col("file_name").isin(list(names)))
+    return rows.where(F.col(column).isin(list(names)))

@@ -24,13 +24,7 @@ from annals.plans.ingest import plan_listed
 from annals.runtime import concurrently, new_folder
 from annals.sinks.table import Table
 from annals.sources.csv_files import SourceFile
-from annals.sources.csv_lines import (
-    FIELD_COUNT,
-    HEADING_COUNT,
-    LINE,
-    columns_of,
-    split_numbered_lines,
-)
+from annals.sources.csv_lines import LINE, RAGGED, columns_of, split_numbered_lines
 from annals.sources.records import read_table
 
 
@@ -94,7 +88,7 @@ def _judge(split: DataFrame, columns: Sequence[str], dataset: Dataset) -> DataFr
     )
     record_id = "record_id" if "record_id" in columns else "NULL"
     reason = f"""CASE WHEN _odd_quotes THEN 'quotes'
-                      WHEN {FIELD_COUNT} != {HEADING_COUNT} THEN 'field_count'
+                      WHEN {RAGGED} THEN 'field_count'
                       WHEN {record_id} IS NULL THEN 'no_record_id'
                       WHEN _bad_columns != '' THEN 'bad_value' END"""
     return checked.withColumn("_reason", F.expr(reason))

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A task's rows rarely span more than a year or two, so they need no sort before the write.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

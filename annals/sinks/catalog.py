@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from annals.functions.conversions import quoted
+from annals.functions.conversions import literal, quoted
 from annals.sinks.table import SchemaConflict, Table
 
 
@@ -20,14 +20,14 @@ def publish(table: Table, name: str) -> DataFrame:
     if namespace:
         home = f"{table.location.rpartition('/')[0]}/{namespace[-1]}.db"
         schema = ".".join(map(quoted, namespace))
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(home)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(home)}")
     if spark.catalog.tableExists(identifier):
         _add_columns(table, identifier, fields)
     else:
         spark.sql(
             f"CREATE TABLE {identifier} ({_columns(fields)}) USING {table.file_format} "
             f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))}) "
-            f"LOCATION {_literal(table.location)}"
+            f"LOCATION {literal(table.location)}"
         )
     spark.catalog.recoverPartitions(identifier)
     spark.catalog.refreshTable(identifier)
@@ -47,7 +47,3 @@ def _add_columns(table: Table, identifier: str, fields: list[StructField]) -> No
 
 def _columns(fields: list[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

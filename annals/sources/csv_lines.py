@@ -3,18 +3,23 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from annals.datasets import SOURCE_FILE, SOURCE_LINE
-from annals.functions.conversions import quoted
-from annals.functions.csv_text import is_blank_sql, raw_fields_sql, unquoted_sql
+from annals.functions.conversions import literal, quoted
+from annals.functions.csv_text import is_blank_sql, leaves_quote_open_sql
 from annals.operators.frames import computed_once
+from annals.operators.manifest import rows_of_files
 from annals.sources.csv_files import SourceFile
 
 LINE = "_line"
-FIELD_COUNT = "_field_count"
-HEADING_COUNT = "_heading_count"
+RAGGED = "_ragged"
+
+_OPTIONS = f"""map('escape', '"', 'columnNameOfCorruptRecord', '{RAGGED}')"""
+
+# The parser would take an opening quote at the very end of a line for the field's value.
+_CLOSED_LINE = f"""IF(endswith({LINE}, '"') AND {leaves_quote_open_sql(LINE)},
+                      concat({LINE}, '"'), {LINE})"""
 
 
 def columns_of(files: Sequence[SourceFile]) -> list[str]:
@@ -25,32 +30,34 @@ def columns_of(files: Sequence[SourceFile]) -> list[str]:
 def split_lines(lines: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     """Add one text column per heading to rows that have a ``_line`` and a ``src_file_name``.
 
-    Blank lines and lines of other files are dropped. ``_field_count`` and ``_heading_count`` tell
-    how many fields a line has and should have. It is one narrow pass, in a batch or a stream.
+    Blank lines and lines of other files are dropped. ``_ragged`` tells whether a line has more or
+    fewer fields than its header. It is one narrow pass, in a batch or in a stream.
     """
-    layouts = defaultdict(list)
+    names_by_layout = defaultdict(list)
     for file in files:
-        layouts[file.columns].append(file.file_name)
-    wanted = lines.where(F.col(SOURCE_FILE).isin([file.file_name for file in files]))
-    wanted = wanted.where(f"NOT {is_blank_sql(LINE)}").withColumn("_layout", _layout(layouts))
-    split = computed_once(wanted, _fields=raw_fields_sql(LINE))
-
-    def by_layout_number(values: list[int]) -> str:
-        return f"get(array({', '.join(map(str, [*values, -1]))}), _layout)"
-
-    def raw_field(column: str) -> str:
-        positions = [layout.index(column) if column in layout else -1 for layout in layouts]
-        return f"get(_fields, {by_layout_number(positions)}) AS {quoted(column)}"
-
-    columns = columns_of(files)
-    kept = [*map(quoted, lines.columns), FIELD_COUNT, HEADING_COUNT]
-    raw = split.selectExpr(
+        names_by_layout[file.columns].append(file.file_name)
+    layouts = {f"_layout_{number}": layout for number, layout in enumerate(names_by_layout)}
+
+    def parsed(layout: tuple[str | None, ...]) -> str:
+        fields = [column or f"_{position}" for position, column in enumerate(layout)]
+        schema = ", ".join(f"{quoted(field)} string" for field in [*(fields or ["_0"]), RAGGED])
+        names = ", ".join(map(literal, names_by_layout[layout]))
+        return f"IF({SOURCE_FILE} IN ({names}), from_csv({_CLOSED_LINE}, '{schema}', {_OPTIONS}), NULL)"
+
+    def field(column: str) -> str:
+        sources = [name for name, layout in layouts.items() if column in (*layout, RAGGED)]
+        return f"coalesce({''.join(f'{name}.{quoted(column)}, ' for name in sources)}NULL)"
+
+    wanted = rows_of_files(lines, [file.file_name for file in files], SOURCE_FILE)
+    split = computed_once(
+        wanted.where(f"NOT {is_blank_sql(LINE)}"),
+        **{name: parsed(layout) for name, layout in layouts.items()},
+    )
+    return split.selectExpr(
         *map(quoted, lines.columns),
-        f"size(_fields) AS {FIELD_COUNT}",
-        f"{by_layout_number([len(layout) for layout in layouts])} AS {HEADING_COUNT}",
-        *map(raw_field, columns),
+        f"{field(RAGGED)} IS NOT NULL AS {RAGGED}",
+        *(f"{field(column)} AS {quoted(column)}" for column in columns_of(files)),
     )
-    return raw.selectExpr(*kept, *(f"{unquoted_sql(quoted(c))} AS {quoted(c)}" for c in columns))
 
 
 def split_numbered_lines(lines: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
@@ -59,11 +66,3 @@ def split_numbered_lines(lines: DataFrame, files: Sequence[SourceFile]) -> DataF
         f"line_id AS {SOURCE_LINE}", f"file_name AS {SOURCE_FILE}", f"line AS {LINE}"
     )
     return split_lines(named, files)
-
-
-def _layout(layouts: dict[tuple[str, ...], list[str]]) -> Column:
-    """The number of the layout that a row's file has."""
-    name, number = F.col(SOURCE_FILE), F.lit(0)
-    for index, names in enumerate(layouts.values()):
-        number = F.when(name.isin(names), index).otherwise(number)
-    return number

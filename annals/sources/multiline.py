@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from annals.datasets import SOURCE_FILE
 from annals.functions.csv_text import is_blank_sql, leaves_quote_open_sql
 from annals.sources.csv_files import SourceFile, file_name_sql, readable_paths
-from annals.sources.csv_lines import FIELD_COUNT, HEADING_COUNT, LINE, split_lines
+from annals.sources.csv_lines import LINE, RAGGED, split_lines
 
 _IN_BLOCK = "PARTITION BY path, block ORDER BY position ROWS UNBOUNDED PRECEDING"
 _IN_FILE = "PARTITION BY path ORDER BY block ROWS UNBOUNDED PRECEDING"
@@ -28,7 +28,7 @@ def scan_multiline_csv(spark: SparkSession, files: Sequence[SourceFile]) -> Data
     else:
         records = spark.range(0).selectExpr("'' AS path", "'' AS text")
     named = records.selectExpr(f"{file_name_sql('path')} AS {SOURCE_FILE}", f"text AS {LINE}")
-    return split_lines(named, files).drop(LINE, FIELD_COUNT, HEADING_COUNT)
+    return split_lines(named, files).drop(LINE, RAGGED)
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:

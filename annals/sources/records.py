@@ -15,6 +15,7 @@ from annals.datasets import (
     DELETED,
     EXACT_AMOUNT,
     GENERAL,
+    LINEAGE,
     OWNERSHIP,
     PERIOD,
     RESEARCH,
@@ -23,6 +24,7 @@ from annals.datasets import (
 )
 from annals.functions.conversions import to_money, to_us_date
 from annals.functions.file_names import release_of, year_of
+from annals.operators.projection import select_or_null
 
 FACTS = ("year", "release_date", "amount", "payment_date")
 
@@ -77,10 +79,11 @@ def as_payments(records: DataFrame, dataset: Dataset = GENERAL) -> DataFrame:
     )
 
 
-def loaded_as_payments(loaded: DataFrame) -> DataFrame:
-    """The same facts for a table loaded from CSV files, so that reports can run on it."""
-    dated = "date_of_payment" in loaded.columns
-    return loaded.withColumns(
+def loaded_as_payments(loaded: DataFrame, dataset: Dataset = GENERAL) -> DataFrame:
+    """The same facts for a table loaded from CSV files, so that the reports can run on it."""
+    rows = select_or_null(loaded, [*dataset.columns, EXACT_AMOUNT, *LINEAGE], dataset.types)
+    dated = "date_of_payment" in dataset.types.dates
+    return rows.withColumns(
         {
             "file_name": F.col(SOURCE_FILE),
             "year": F.year(PERIOD),
