@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup
 from annals.sources.records import general_payments
 
 _STRATUM = ["year", "nature_of_payment"]
@@ -42,7 +42,8 @@ def audit_sample(payments: DataFrame, one_in: int = 100, at_least: int = 5, seed
     )
     place = f"drawn_before + row_number() OVER ({stratum}, slot ORDER BY lot, row_id)"
     return (
-        spread_join(rows, slots, [*_STRATUM, "slot"], hot=[], nulls_match=True)
+        Lookup(slots, [*_STRATUM, "slot"], nulls_match=True)
+        .join(rows, spread_by=["row_id"])
         .withColumn("place", F.expr(place))
         .where("place <= quota")
         .selectExpr(

@@ -3,8 +3,7 @@
 ``OP_DTL_GNRL_PGYR2021_P01182024.csv`` holds general payments of 2021, released on 2024-01-18.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,22 +11,24 @@ from pyspark.sql import functions as F
 from annals.datasets import DATASETS, Dataset
 from annals.functions.conversions import literal, quoted
 
+_YEAR = "^[0-9]{4}"
+_YEAR_AND_RELEASE = _YEAR + "_P[0-9]{4}(?!0000)[0-9]{4}"
+
 
 def dataset_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> Column:
     """The dataset whose prefix starts the name. Files in subfolders belong to none."""
-    name = quoted(name)
-    cases = " ".join(f"WHEN startswith({name}, '{d.prefix}') THEN '{d.name}'" for d in datasets)
-    return F.expr(f"CASE WHEN contains({name}, '/') THEN NULL {cases} END")
+    named = _by_prefix(name, datasets, lambda dataset: literal(dataset.name))
+    return F.expr(f"IF(contains({quoted(name)}, '/'), NULL, {named})")
 
 
 def year_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> Column:
     """The four digits after the prefix, else null."""
-    return F.expr(_year(name, datasets))
+    return F.expr(_year_sql(name, datasets))
 
 
 def period_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> Column:
     """31 December of the file's year: the unit in which tables are replaced."""
-    return F.expr(f"make_date({_year(name, datasets)}, 12, 31)")
+    return F.expr(f"make_date({_year_sql(name, datasets)}, 12, 31)")
 
 
 def release_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> Column:
@@ -36,16 +37,21 @@ def release_of(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS)
 
 
 def release_sql(name: str = "file_name", datasets: Sequence[Dataset] = DATASETS) -> str:
-    pattern = _any_prefix(datasets) + "[0-9]{4}_P([0-9]{4}(?!0000)[0-9]{4})"
-    stamp = f"regexp_extract({quoted(name)}, {literal(pattern)}, 1)"
-    iso = f"concat_ws('-', substr({stamp}, 5), substr({stamp}, 1, 2), substr({stamp}, 3, 2))"
-    return f"CASE WHEN {stamp} != '' THEN try_cast({iso} AS date) END"
+    stem = _after_prefix(name, datasets, len("yyyy_PMMddyyyy"))
+    iso = f"concat_ws('-', substr({stem}, 11), substr({stem}, 7, 2), substr({stem}, 9, 2))"
+    return f"IF({stem} RLIKE '{_YEAR_AND_RELEASE}', try_cast({iso} AS date), NULL)"
+
+
+def _year_sql(name: str, datasets: Sequence[Dataset]) -> str:
+    digits = _after_prefix(name, datasets, len("yyyy"))
+    return f"IF({digits} RLIKE '{_YEAR}', CAST({digits} AS int), NULL)"
 
 
-def _year(name: str, datasets: Sequence[Dataset]) -> str:
-    pattern = _any_prefix(datasets) + "([0-9]{4})"
-    return f"CAST(nullif(regexp_extract({quoted(name)}, {literal(pattern)}, 1), '') AS int)"
+def _after_prefix(name: str, datasets: Sequence[Dataset], length: int) -> str:
+    """A few characters of the name. These run per row, so no pattern sees more than it must."""
+    return _by_prefix(name, datasets, lambda d: f"substr({quoted(name)}, {len(d.prefix) + 1}, {length})")
 
 
-def _any_prefix(datasets: Sequence[Dataset]) -> str:
-    return "^(?:" + "|".join(re.escape(dataset.prefix) for dataset in datasets) + ")"
+def _by_prefix(name: str, datasets: Sequence[Dataset], value: Callable[[Dataset], str]) -> str:
+    cases = (f"WHEN startswith({quoted(name)}, {literal(d.prefix)}) THEN {value(d)}" for d in datasets)
+    return f"CASE {' '.join(cases)} END"

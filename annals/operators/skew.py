@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.runtime import task_count
+from annals.runtime import checkpoint_observing, task_count
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 _MAX_HOT_KEYS = 10_000
 _SLICES_PER_TASK = 4
@@ -31,7 +33,6 @@ def spread_join(
     *,
     spread_by: Sequence[str] = ("*",),
     hot: Sequence[int] | None = None,
-    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, splitting each hot key of ``rows`` over many tasks.
 
@@ -40,16 +41,39 @@ def spread_join(
     Nothing is broadcast unless Spark itself finds the lookup small enough.
 
     ``how`` is inner, left, semi or anti. Pass ``hot`` to reuse an earlier result of ``hot_keys``.
-    With ``nulls_match``, a null key is a value like any other.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     on = [*keys, "_salt"] if hot else list(keys)
-    rows, lookup = _salted(rows, keys, hot, spread_by), _replicated(lookup, keys, hot)
-    if nulls_match:
-        packed = F.struct(*on)
-        rows, lookup = rows.withColumn("_key", packed), lookup.withColumn("_key", packed).drop(*on)
-        on = ["_key"]
-    return rows.join(lookup, on, how).drop("_salt", "_key")
+    salted, replicated = _salted(rows, keys, hot, spread_by), _replicated(lookup, keys, hot)
+    return salted.join(replicated, on, how).drop("_salt")
+
+
+class Lookup:
+    """A frame to look rows up in, which is computed and measured before any row moves.
+
+    Spark cannot tell in advance that a summary of a huge table is small, and would shuffle the rows
+    while it finds out. A lookup of at most ``MAX_BROADCAST_BYTES`` is broadcast, unless the session
+    forbids broadcasts; a larger one is joined by ``spread_join``.
+
+    With ``nulls_match``, a null key is a value like any other.
+    """
+
+    def __init__(self, frame: DataFrame, keys: Sequence[str], nulls_match: bool = False):
+        self._packed = F.struct(*keys) if nulls_match else None
+        self._keys = ["_key"] if nulls_match else list(keys)
+        if nulls_match:
+            frame = frame.withColumn("_key", self._packed).drop(*keys)
+        row_bytes = f"{8 * len(frame.columns)} + octet_length(string(struct({', '.join(frame.columns)})))"
+        self._frame, seen = checkpoint_observing(frame, size=f"sum({row_bytes})")
+        allowed = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        self._small = (seen.get("size") or 0) <= MAX_BROADCAST_BYTES and not allowed.startswith("-")
+
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("*",)) -> DataFrame:
+        if self._packed is not None:
+            rows = rows.withColumn("_key", self._packed)
+        if self._small:
+            return rows.join(F.broadcast(self._frame), self._keys, how).drop("_key")
+        return spread_join(rows, self._frame, self._keys, how, spread_by=spread_by).drop("_key")
 
 
 class RepeatedJoin:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from annals.datasets import OWNERSHIP
 from annals.functions.conversions import to_money
 from annals.operators.frames import stack_datasets
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup
 from annals.runtime import new_folder
 from annals.sinks.table import Table
 from annals.sources.records import all_payments, profiles
@@ -34,7 +34,8 @@ def ledger_entries(payments: Mapping[str, DataFrame], profile_rows: DataFrame) -
     details = profile_rows.selectExpr(
         "profile_id", "provider_number", "specialty", "state", "true AS listed"
     ).distinct()
-    return spread_join(entries, details, ["profile_id"], "left", spread_by=["row_id"]).selectExpr(
+    joined = Lookup(details, ["profile_id"]).join(entries, "left", spread_by=["row_id"])
+    return joined.selectExpr(
         "dataset",
         *_ENTRY,
         "listed IS NOT NULL AS has_profile",

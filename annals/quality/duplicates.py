@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from annals.functions.aggregates import TOTAL, exprs
 from annals.functions.conversions import quoted
 from annals.operators.frames import union_all
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup
 from annals.sources.records import FACTS, all_payments, general_payments
 
 
@@ -33,7 +33,8 @@ def repeated_ids(records: Mapping[str, DataFrame]) -> DataFrame:
         .where("row_count > 1")
     )
     return (
-        spread_join(rows, repeated, record, spread_by=["row_id"])
+        Lookup(repeated, record)
+        .join(rows, spread_by=["row_id"])
         .groupBy(*repeated.columns)
         .agg(*exprs("count(DISTINCT file_name) AS files", "count(DISTINCT digest) AS versions"))
         .selectExpr(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.aggregates import TOTAL, exprs, total
+from annals.functions.file_names import release_of, year_of
+from annals.operators.skew import Lookup
 from annals.runtime import new_folder
 from annals.sinks.table import Table
 from annals.sources.records import general_payments, prior_payments
@@ -12,11 +14,22 @@ _STATE = ("amount", "payment_date", "nature_of_payment")
 
 
 def pool_releases(prior: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows of both sides whose file names a year and a release, marked ``is_current``."""
+    """The rows of both sides whose file names a year and a release.
+
+    Each is marked ``is_current`` or not, and has the dates of all ``releases`` of its year in
+    order. Those are worked out once per file; a window holds the files of one year.
+    """
     pooled = prior.withColumn("is_current", F.lit(False)).unionByName(
         current.withColumn("is_current", F.lit(True))
     )
-    return pooled.where("release_date IS NOT NULL")
+    files = (
+        pooled.select("file_name")
+        .distinct()
+        .withColumns({"year": year_of(), "release_date": release_of()})
+        .selectExpr("*", "sort_array(collect_set(release_date) OVER (PARTITION BY year)) AS releases")
+        .where("release_date IS NOT NULL")
+    )
+    return Lookup(files, ["file_name"]).join(pooled.drop("year", "release_date"), spread_by=["row_id"])
 
 
 def record_versions(pooled: DataFrame) -> DataFrame:
@@ -27,7 +40,7 @@ def record_versions(pooled: DataFrame) -> DataFrame:
     """
     record = "PARTITION BY year, record_id ORDER BY release_date"
     states = (
-        _with_calendar(pooled.where("record_id IS NOT NULL"), pooled)
+        pooled.where("record_id IS NOT NULL")
         .withColumn("next_release", F.expr("get(releases, array_position(releases, release_date))"))
         .groupBy("year", "record_id", "release_date", "next_release")
         .agg(F.expr(f"max_by(struct({', '.join(_STATE)}), struct(is_current, row_id)) AS state"))
@@ -66,9 +79,9 @@ def restatements(pooled: DataFrame) -> DataFrame:
     A payer that is absent from a release stands at 0 there, so the changes add up.
     """
     figures = (
-        pooled.groupBy("year", "payer_id", "release_date")
+        pooled.groupBy("year", "releases", "payer_id", "release_date")
         .agg(F.expr("count(*) AS payments"), total("total_amount"))
-        .groupBy("year", "payer_id")
+        .groupBy("year", "releases", "payer_id")
         .agg(
             F.expr(
                 "map_from_entries(collect_list((release_date, (payments, total_amount)))) AS figures"
@@ -83,18 +96,14 @@ def restatements(pooled: DataFrame) -> DataFrame:
         now, before = figure(name, "release_date"), figure(name, "releases[number - 1]")
         return f"IF(number = 0, NULL, {now} - {before})"
 
-    return (
-        _with_calendar(figures, pooled)
-        .selectExpr("*", "posexplode(releases) AS (number, release_date)")
-        .selectExpr(
-            "year",
-            "release_date",
-            "payer_id",
-            f"{figure('payments', 'release_date')} AS payments",
-            f"CAST({figure('total_amount', 'release_date')} AS {TOTAL}) AS total_amount",
-            f"{change('payments')} AS payments_change",
-            f"CAST({change('total_amount')} AS {TOTAL}) AS amount_change",
-        )
+    return figures.selectExpr("*", "posexplode(releases) AS (number, release_date)").selectExpr(
+        "year",
+        "release_date",
+        "payer_id",
+        f"{figure('payments', 'release_date')} AS payments",
+        f"CAST({figure('total_amount', 'release_date')} AS {TOTAL}) AS total_amount",
+        f"{change('payments')} AS payments_change",
+        f"CAST({change('total_amount')} AS {TOTAL}) AS amount_change",
     )
 
 
@@ -113,12 +122,3 @@ def restated_payer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool_releases(prior_payments(spark, data_dir), general_payments(spark, data_dir))
-
-
-def _with_calendar(rows: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Add the dates of all ``releases`` of each row's year, in order.
-
-    The calendar has at most one row per four-digit year, and one date per published release.
-    """
-    calendar = pooled.groupBy("year").agg(F.expr("sort_array(collect_set(release_date)) AS releases"))
-    return rows.join(F.broadcast(calendar), "year")

@@ -13,7 +13,8 @@ from annals.datasets import GENERAL
 from annals.functions.aggregates import exprs
 from annals.functions.payments import NOTICE_DATASET
 from annals.operators.frames import stack_datasets, union_all
-from annals.operators.skew import hot_keys, spread_join
+from annals.operators.manifest import winning_names
+from annals.operators.skew import Lookup
 from annals.runtime import concurrently, new_folder
 from annals.sinks.table import Snapshot
 from annals.sources.records import all_payments, general_payments, prior_payments, removal_notices
@@ -30,11 +31,8 @@ def split_by_notices(
     records: DataFrame, notices: DataFrame, dataset: str
 ) -> tuple[DataFrame, DataFrame]:
     """The records that remain, and those that a notice names."""
-    named, hot = notices_for(notices, dataset).distinct(), hot_keys(records, ["record_id"])
-    remaining, removed = (
-        spread_join(records, named, ["record_id"], how, spread_by=["row_id"], hot=hot)
-        for how in ("anti", "semi")
-    )
+    named = Lookup(notices_for(notices, dataset).distinct(), ["record_id"])
+    remaining, removed = (named.join(records, how, ["row_id"]) for how in ("anti", "semi"))
     return remaining.select(*records.columns), removed.select(*records.columns)
 
 
@@ -59,12 +57,11 @@ def reconcile(prior: DataFrame, current: DataFrame, notices: DataFrame) -> DataF
     An id with a notice is ``still_published``, ``confirmed`` if only earlier releases have it, or
     ``unknown``. One without is ``unannounced`` if it vanished from a year that was republished.
     """
-    # At most one row per four-digit year.
-    years = F.broadcast(current.select("year").distinct().withColumn("republished", F.lit(True)))
+    republished = F.col("year").isin([period.year for period in winning_names(current)])
     sightings = union_all(
         [
             current.selectExpr("record_id", "release_date", "true AS is_current"),
-            prior.join(years, "year", "left").selectExpr(
+            prior.withColumn("republished", republished).selectExpr(
                 "record_id", "release_date", "true AS is_prior", "republished"
             ),
             notices_for(notices, GENERAL.name).selectExpr("record_id", "true AS is_notice"),
@@ -72,7 +69,7 @@ def reconcile(prior: DataFrame, current: DataFrame, notices: DataFrame) -> DataF
     )
     status = """CASE
         WHEN count(is_notice) = 0
-            THEN IF(count(is_current) = 0 AND count(republished) > 0, 'unannounced', NULL)
+            THEN IF(count(is_current) = 0 AND count_if(republished) > 0, 'unannounced', NULL)
         WHEN count(is_current) > 0 THEN 'still_published'
         WHEN count(is_prior) > 0 THEN 'confirmed'
         ELSE 'unknown' END AS status"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.aggregates import TOTAL
 from annals.operators.running import exact_percentiles
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup
 from annals.sources.records import general_payments
 
 _PERCENTS = {"min_amount": 0, **{f"p{p}": p for p in (25, 50, 75, 90, 99)}, "max_amount": 100}
@@ -30,7 +30,7 @@ def outliers(payments: DataFrame, min_peers: int = 20, spreads: int = 10) -> Dat
             *_PEERS, "amounts AS peers", f"CAST(q3 + {spreads} * (q3 - q1) AS {TOTAL}) AS upper_fence"
         )
     )
-    compared = spread_join(positive, fences, _PEERS, spread_by=["row_id"], nulls_match=True)
+    compared = Lookup(fences, _PEERS, nulls_match=True).join(positive, spread_by=["row_id"])
     return compared.where("amount > upper_fence")
 
 

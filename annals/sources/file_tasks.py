@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Rows = Iterable[dict]
 
 _CHUNK_BYTES = 4 << 20
+_TINY_BYTES = 1 << 10
 _DRAFT_PREFIX = ".unpacking-"
 _WHITE_SPACE = "".join(map(chr, range(0x21)))
 _READABLE_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
@@ -149,8 +150,10 @@ def _with_archives(rows: Rows) -> Iterator[tuple[zipfile.ZipFile | None, Rows]]:
     for uri, same_archive in itertools.groupby(rows, lambda row: row["archive_path"]):
         files, path = storage.locate(uri)
         with files.open_input_file(path) as stream:
+            # In a tiny archive, zipfile probes before the start, which an Arrow file refuses.
+            tiny = stream.size() < _TINY_BYTES
             try:
-                archive = zipfile.ZipFile(stream)
+                archive = zipfile.ZipFile(io.BytesIO(stream.read()) if tiny else stream)
             except _DAMAGE:
                 archive = None
             yield archive, same_archive

@@ -11,7 +11,7 @@ from annals.datasets import GENERAL, SOURCE_FILE
 from annals.functions.aggregates import exprs, total
 from annals.functions.conversions import MONEY
 from annals.operators.frames import union_all
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup
 from annals.releases.removals import notices_for
 from annals.sinks.change_log import ChangeLog
 from annals.sinks.table import Snapshot, Table
@@ -95,9 +95,11 @@ class RemovalMatches(StreamJob):
         self._slices = slices
 
     def writer(self, records: DataFrame, notices: DataFrame) -> DataStreamWriter:
-        named = notices_for(notices, GENERAL.name)
-        withdrawn = named.dropDuplicates().selectExpr(
-            "record_id", f"explode(sequence(0, {self._slices - 1})) AS slice"
+        named = _counted_locally(notices_for(notices, GENERAL.name))
+        withdrawn = (
+            named.select("record_id")
+            .dropDuplicates()
+            .selectExpr("record_id", f"explode(sequence(0, {self._slices - 1})) AS slice")
         )
         payments = as_payments(records).selectExpr(
             "row_id",
@@ -118,8 +120,19 @@ class RemovalMatches(StreamJob):
     def read(self) -> DataFrame:
         events = self._events.read()
         notices = events.where("event = 'notice'").groupBy("record_id")
-        counts = notices.agg(F.expr("count(*) AS notices"))
-        matches = events.where("event = 'match'")
-        return spread_join(matches, counts, ["record_id"], spread_by=["row_id"]).select(
+        counts = Lookup(notices.agg(F.expr("sum(notices) AS notices")), ["record_id"])
+        matches = events.where("event = 'match'").drop("notices")
+        return counts.join(matches, spread_by=["row_id"]).select(
             "row_id", "record_id", "payer_id", "year", "amount", "notices"
         )
+
+
+def _counted_locally(notices: DataFrame) -> DataFrame:
+    """Collapse repeated ids where they lie, since ``dropDuplicates`` shuffles every row it gets."""
+
+    def count(batches):
+        for batch in batches:
+            counts = batch["record_id"].value_counts()
+            yield batch.from_arrays(counts.flatten(), ["record_id", "notices"])
+
+    return notices.mapInArrow(count, "record_id string, notices bigint")

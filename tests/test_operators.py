@@ -11,13 +11,15 @@ from annals.operators.components import connected_components
 from annals.operators.near_text import near_texts
 from annals.operators.overlap import overlapping_sets
 from annals.operators.running import running_sums
-from annals.operators.skew import hot_keys, spread_join
+from annals.operators.skew import Lookup, hot_keys, spread_join
 from annals.runtime import local_frame
 from tests.brute_force import components_of, edit_distance
 from tests.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
+NAMES = [(0, "a"), (0, "b"), (4, "c"), (None, "d")]
+
 
 @pytest.fixture
 def skewed(spark):
@@ -25,14 +27,24 @@ def skewed(spark):
     return spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
 
 
-@pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_spread_join_equals_a_plain_join(spark, skewed, how, nulls_match):
-    lookup = local_frame(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d")], "key bigint, name string")
-    same_key = skewed.key.eqNullSafe(lookup.key) if nulls_match else skewed.key == lookup.key
-    columns = ["id", "name"] if how in ("inner", "left") else ["id"]
-    spread = spread_join(skewed, lookup, ["key"], how, nulls_match=nulls_match)
-    assert rows_of(spread, *columns) == rows_of(skewed.join(lookup, same_key, how), *columns)
+def test_spread_join_equals_a_plain_join(spark, skewed, how):
+    names = local_frame(spark, NAMES, "key bigint, name string")
+    assert rows_of(spread_join(skewed, names, ["key"], how)) == rows_of(skewed.join(names, "key", how))
+
+
+@pytest.mark.parametrize("limit, strategy", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_its_limit(
+    spark, configure, monkeypatch, capsys, skewed, limit, strategy
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("annals.operators.skew.MAX_BROADCAST_BYTES", limit)
+    names = local_frame(spark, NAMES, "key bigint, name string")
+    joined = Lookup(names, ["key"], nulls_match=True).join(skewed, "left")
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    plain = skewed.join(names, skewed.key.eqNullSafe(names.key), "left")
+    assert rows_of(joined, "id", "name") == rows_of(plain, "id", "name")
 
 
 def test_spread_join_splits_hot_keys_over_tasks(spark, skewed):
