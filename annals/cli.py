@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from annals.datasets import DATASETS, Dataset
 from annals.jobs import all_jobs
 from annals.operators.frames import stack_datasets
 from annals.plans import shards, unpack
+from annals.plans.gate import MAX_LOSS_PERCENT, load_plausible
 from annals.plans.incremental import load_changed
 from annals.plans.ingest import ingest_all, named_table
 from annals.plans.inventory import missing_archives
@@ -62,13 +64,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_changed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load only the years whose file has changed, one at a time. Also restarts a stopped load."""
+    return _load_each(spark, options, partial(load_changed, period_by_period=True))
+
+
+def _load_plausible(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder, but hold back each year that would lose too many rows, ids or amounts."""
+    return _load_each(spark, options, partial(load_plausible, max_loss_percent=options.max_loss))
+
+
+def _load_each(spark: SparkSession, options: argparse.Namespace, load: Callable) -> DataFrame:
     reports = {}
     for dataset in _datasets(options):
         name = f"{options.catalog}.{options.schema}.{dataset.name}"
         table = named_table(spark, name, options.warehouse)
-        reports[dataset.name] = load_changed(
-            spark, dataset, options.landing, table, options.date, period_by_period=True
-        )
+        reports[dataset.name] = load(spark, dataset, options.landing, table, options.date)
         publish(table, name)
     return stack_datasets(reports, "*")
 
@@ -112,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         modes.add_argument(flag, dest="mode", action="store_const", const=mode, help=summary)
     command("load", _load, *load, "--multiline")
     command("load-changed", _load_changed, *load)
+    command("load-plausible", _load_plausible, *load, "--max-loss")
     command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename")
     job = command("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")
@@ -130,6 +140,7 @@ _ARGUMENTS = {
     "--deny": {"nargs": "*", "default": [], "help": "archives to skip, without their extension"},
     "--rename": {"action": "store_true", "help": "give former columns their current names"},
     "--multiline": {"action": "store_true", "help": "keep line breaks inside quoted fields"},
+    "--max-loss": {"type": int, "default": MAX_LOSS_PERCENT, "help": "the percentage a year may lose"},
     "--save": {"help": "write the whole report to this new Parquet folder"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the report to print"},
 }

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.aggregates import exprs
+from annals.networks.partners import count_partners
 from annals.networks.studies import StudyNetwork
-from annals.runtime import checkpoint_observing
+from annals.runtime import checkpoint_observing, concurrently
 from annals.sources.records import research_payments
 
 _MAX_STEPS = 500
@@ -56,8 +57,10 @@ def page_rank(network: StudyNetwork, damping: float = 0.85, tolerance: float = 1
 def rank_investigators(research: DataFrame) -> DataFrame:
     """Each linked investigator's number of partners, strength of links and PageRank."""
     with StudyNetwork(research) as network:
-        ranked = network.partners().join(page_rank(network), "profile_id")
-    return ranked
+        partners, ranks = concurrently(
+            research.sparkSession, lambda job: job(network), [count_partners, page_rank]
+        )
+    return partners.join(ranks, "profile_id")
 
 
 def investigator_rank(spark: SparkSession, data_dir: str) -> DataFrame:

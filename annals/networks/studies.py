@@ -13,8 +13,6 @@ from annals.functions.payments import INVESTIGATORS
 from annals.operators.skew import RepeatedJoin, hot_keys, spread_join
 from annals.runtime import checkpoint
 
-SMALL_STUDY = 64
-
 
 def listed_investigators(research: DataFrame) -> DataFrame:
     """One row per research row and investigator, as ``study_id`` and ``profile_id``."""
@@ -26,13 +24,13 @@ class StudyNetwork:
 
     def __init__(self, research: DataFrame):
         pairs = checkpoint(listed_investigators(research).dropna().distinct())
-        self._hot_studies = hot_keys(pairs, ["study_id"])
-        self._hot_people = hot_keys(pairs, ["profile_id"])
+        self.hot_studies = hot_keys(pairs, ["study_id"])
+        self.hot_people = hot_keys(pairs, ["profile_id"])
         sizes = pairs.groupBy("study_id").agg(F.expr("count(*) AS members")).where("members > 1")
-        self.memberships = checkpoint(spread_join(pairs, sizes, ["study_id"], hot=self._hot_studies))
+        self.memberships = checkpoint(spread_join(pairs, sizes, ["study_id"], hot=self.hot_studies))
         links = self.memberships.select("study_id", "profile_id")
-        self._by_person = RepeatedJoin(links, ["profile_id"], self._hot_people)
-        self._by_study = RepeatedJoin(links, ["study_id"], self._hot_studies)
+        self._by_person = RepeatedJoin(links, ["profile_id"], self.hot_people)
+        self._by_study = RepeatedJoin(links, ["study_id"], self.hot_studies)
 
     def __enter__(self) -> "StudyNetwork":
         return self
@@ -54,39 +52,3 @@ class StudyNetwork:
         return self.memberships.groupBy("profile_id").agg(
             *exprs("count(*) AS studies", "sum(members - 1) AS strength")
         )
-
-    def partners(self, small_study: int = SMALL_STUDY) -> DataFrame:
-        """How many different people each person is linked to.
-
-        People in the same large studies reach the same people through them, so that reach is
-        counted once per such class. Only in small studies are colleagues listed one by one, and
-        only those whom no large study has counted already.
-        """
-        classes = (
-            self.memberships.where(f"members > {small_study}")
-            .groupBy("profile_id")
-            .agg(F.expr("sort_array(collect_list(study_id)) AS class"))
-        )
-        small = self.memberships.where(f"members <= {small_study}")
-        colleagues = (
-            spread_join(small, classes, ["profile_id"], "left", hot=self._hot_people)
-            .groupBy("study_id")
-            .agg(F.expr("collect_list(struct(profile_id, class)) AS team"))
-            .selectExpr("team", "inline(team)")
-            .selectExpr("profile_id", "class", "explode(team) AS other")
-            .where("other.profile_id != profile_id AND arrays_overlap(class, other.class) IS NOT TRUE")
-            .groupBy("profile_id")
-            .agg(F.expr("count(DISTINCT other.profile_id) AS partners"))
-        )
-        sized = classes.groupBy("class").agg(F.expr("count(*) AS people"))
-        attended = sized.selectExpr("class", "people", "explode(class) AS study_id")
-        others = attended.selectExpr("study_id", "class AS other_class", "people")
-        reach = (
-            spread_join(attended.drop("people"), others, ["study_id"], hot=self._hot_studies)
-            .select("class", "other_class", "people")
-            .distinct()
-            .groupBy("class")
-            .agg(F.expr("sum(people) - 1 AS partners"))
-        )
-        crowds = spread_join(classes, reach, ["class"]).select("profile_id", "partners")
-        return colleagues.union(crowds).groupBy("profile_id").agg(F.expr("sum(partners) AS partners"))

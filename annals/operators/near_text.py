@@ -1,5 +1,8 @@
 """Finding the texts that are at most two edits apart, exactly, without comparing all pairs."""
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,36 +10,66 @@ from annals.runtime import task_count
 
 MAX_EDITS = 2
 
-# Texts within two edits are also within two deletions each on any stretch of their heads. So a long
-# text needs only so many signatures; candidates are always compared in full.
-_SIGNED_LENGTH = 32
+_PIECES = 8
+
+# How far two edits can move the text between them and the text after them, in a partner that is
+# at least as long.
+_SHIFTS = [
+    (between, after)
+    for after in range(MAX_EDITS + 1)
+    for between in range(-MAX_EDITS, MAX_EDITS + 1)
+    if abs(between) + abs(after - between) <= MAX_EDITS
+]
 
 
 def near_texts(texts: DataFrame) -> DataFrame:
     """Pairs ``text_a`` < ``text_b`` of one ``block`` within two edits, with their ``distance``.
 
-    Two such texts become equal when at most two characters are deleted from each. Every text is
-    therefore signed with all its shortenings, and only texts that share a signature meet. How many
-    do depends on how many texts are nearly equal, not on how large their block is.
+    Cut the shorter text into eight pieces. Two edits touch at most two of them, so the other six
+    recur in the longer text, hardly moved. Every text is therefore signed with each choice of six
+    pieces, and only texts that share a signature meet. How many do depends on how many texts are
+    nearly equal, not on how large their block is.
     """
-    distinct = texts.select("block", "text").repartition(
-        task_count(texts.sparkSession), "block", "text"
-    ).distinct()
-    without = "concat(substr({0}, 1, {1} - 1), substr({0}, {1} + 1))"
-    signed = (
-        distinct.withColumn("head", F.expr(f"left(text, {_SIGNED_LENGTH})"))
-        .withColumn("first", F.expr("explode(sequence(1, length(head) + 1))"))
-        .withColumn("shorter", F.expr(without.format("head", "first")))
-        .withColumn("second", F.expr("explode(sequence(least(first, length(shorter) + 1), length(shorter) + 1))"))
-        .selectExpr("block", "text", f"xxhash64(block, {without.format('shorter', 'second')}) AS signature")
-    )
+    tasks = task_count(texts.sparkSession)
+    distinct = texts.select("block", "text").repartition(tasks, "block", "text").distinct()
+    shorter = _signed(distinct, [(0, 0)]).withColumnRenamed("text", "shorter")
+    longer = _signed(distinct, _SHIFTS).withColumnRenamed("text", "longer")
     # The optimizer cannot see that signing multiplies the rows, and would broadcast them.
-    left, right = (signed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     return (
-        left.join(right.hint("merge"), ["signature", "block"])
-        .where("text_a < text_b")
-        .select("block", "text_a", "text_b")
+        shorter.join(longer.hint("merge"), ["signature", "block"])
+        .where("(length(shorter), shorter) < (length(longer), longer)")
+        .selectExpr(
+            "block",
+            "least(shorter, longer) AS text_a",
+            "greatest(shorter, longer) AS text_b",
+            f"levenshtein(shorter, longer, {MAX_EDITS}) AS distance",
+        )
+        .where("distance > 0")
         .distinct()
-        .withColumn("distance", F.expr("levenshtein(text_a, text_b)"))
-        .where(f"distance <= {MAX_EDITS}")
+    )
+
+
+def _signed(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """Sign each text without any two pieces, as cut in a partner that is ``after`` shorter."""
+    ways = ", ".join(
+        f"({first}, {second}, {between}, {after})"
+        for first, second in itertools.combinations(range(_PIECES), 2)
+        for between, after in shifts
+    )
+
+    def stretch(start: str, end: str, shift: str) -> str:
+        begins, ends = (f"({piece}) * size DIV {_PIECES}" for piece in (start, end))
+        return f"substr(text, {begins} + {shift} + 1, {ends} - {begins})"
+
+    kept = [
+        stretch("0", "first", "0"),
+        stretch("first + 1", "second", "between"),
+        stretch("second + 1", str(_PIECES), "after"),
+    ]
+    return (
+        texts.selectExpr("*", f"inline(array({ways})) AS (first, second, between, after)")
+        .withColumn("size", F.expr("length(text) - after"))
+        .selectExpr(
+            "block", "text", f"xxhash64(block, size, first, second, {', '.join(kept)}) AS signature"
+        )
     )

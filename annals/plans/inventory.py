@@ -49,7 +49,8 @@ def missing_archives(roots: DataFrame, archives: DataFrame, as_of: date, stamp:
 def file_manifest(listing: DataFrame) -> DataFrame:
     """Every dataset file in the roots' main folders, with which to load and in what order."""
     files = mark_winners(_dataset_files(listing), ["root_id"])
-    numbered = number_newest_first(files, ["root_id", "is_winner"])
+    # Each loser has a window to itself, so that a root full of old files fills no single task.
+    numbered = number_newest_first(files, ["root_id", "IF(is_winner, NULL, file_name)"])
     return numbered.selectExpr(
         "root_id",
         "file_name",

@@ -1,6 +1,6 @@
 """From the ZIP archives of many landing roots to tables, in one run."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,7 +23,7 @@ from annals.operators.manifest import describe_files, latest_per_period
 from annals.operators.projection import typed_rows
 from annals.plans.ingest import check_files
 from annals.plans.unpack import problems, restore_members
-from annals.runtime import concurrently, local_frame
+from annals.runtime import checkpoint_observing, concurrently
 from annals.sinks.table import Snapshot, Table
 from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
 from annals.sources.landing import MAIN, SUPPLEMENT, landing_roots
@@ -47,28 +47,28 @@ def load_archives(
     load_date: date,
     denied: Collection[str] = (),
     datasets: Sequence[Dataset] = DATASETS,
+    files_per_wave: int = 20_000,
 ) -> ArchiveLoad:
     """Unpack every root and load the winning files into ``<warehouse>/<dataset>``.
 
     Files compete only within their root, and only once unpacked, so an older release stands in for
     an unreadable one. Each file replaces the rows of its own root and period. Unreadable and unsafe
     items are stored in ``<warehouse>/unpack_problems``.
+
+    Spark plans a scan from a list of paths, so the files are loaded in waves of about
+    ``files_per_wave``. That bounds the list and each commit, however many roots there are.
     """
     members = restore_members(landing_roots(spark, landing), denied)
     unpack_problems = Snapshot(spark, f"{warehouse}/unpack_problems")
     unpack_problems.replace(problems(members))
     winners = latest_per_period(describe_files(_supplied(members, MAIN), datasets), ["root_id"])
-    files = check_files(collect_files(with_headers(winners)), datasets, _RESERVED)
+    winners, seen = checkpoint_observing(with_headers(winners), files="count(*)")
     tables = {d.name: Table(spark, f"{warehouse}/{d.name}", (PERIOD, SOURCE_ROOT)) for d in datasets}
-
-    def load(dataset: Dataset) -> DataFrame:
-        own = [file for file in files if file.dataset == dataset.name]
-        rows = typed_rows(_scan_roots(spark, own), dataset, load_date)
-        tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own])
-        return tables[dataset.name].read()
-
-    stored = dict(zip(tables, concurrently(spark, load, datasets), strict=True))
-    return ArchiveLoad(tables, _report(spark, files, stored), unpack_problems.read())
+    waves = seen.get("files", 0) // files_per_wave + 1
+    for wave in range(waves):
+        files = collect_files(winners.where(f"pmod(xxhash64(root_id, period), {waves}) = {wave}"))
+        _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
+    return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
 
 
 def load_profiles(spark: SparkSession, landing: str, location: str, load_date: date) -> DataFrame:
@@ -87,19 +87,31 @@ def _supplied(members: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _load_wave(
+    spark: SparkSession,
+    files: Sequence[SourceFile],
+    tables: Mapping[str, Table],
+    datasets: Sequence[Dataset],
+    load_date: date,
+) -> None:
+    def load(dataset: Dataset) -> None:
+        own = [file for file in files if file.dataset == dataset.name]
+        rows = typed_rows(_scan_roots(spark, own), dataset, load_date)
+        tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own])
+
+    concurrently(spark, load, datasets)
+
+
 def _scan_roots(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     rows = scan_csv(spark, files)
     return rows if SOURCE_ROOT in rows.columns else rows.selectExpr("*", f"0L AS {SOURCE_ROOT}")
 
 
-def _report(
-    spark: SparkSession, files: Sequence[SourceFile], stored: dict[str, DataFrame]
-) -> DataFrame:
-    loaded = local_frame(
-        spark,
-        [(f.root_id, f.dataset, f.period, f.file_name, f.archive_name) for f in files],
-        f"root_id bigint, dataset string, {PERIOD} date, {SOURCE_FILE} string, archive_name string",
+def _report(winners: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+    loaded = winners.selectExpr(
+        "root_id", "dataset", f"period AS {PERIOD}", f"file_name AS {SOURCE_FILE}", "archive_name"
     )
+    stored = {name: table.read() for name, table in tables.items()}
     partition = ["root_id", "dataset", PERIOD]
     figures = (
         stack_datasets(stored, f"{SOURCE_ROOT} AS root_id", PERIOD, EXACT_AMOUNT)

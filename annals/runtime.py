@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # A task's rows rarely span more than a year or two, so they need no sort before the write.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs and streams run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

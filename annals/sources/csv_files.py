@@ -38,7 +38,6 @@ class SourceFile:
     period: date | None = None
     files_for_period: int = 1
     root_id: int | None = None
-    archive_name: str | None = None
 
     def with_columns(
         self, renames: Mapping[str, str], reserved: Collection[str] = LINEAGE

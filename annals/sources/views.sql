@@ -28,6 +28,26 @@ WITH general AS (
 ), winning_earlier AS (
     SELECT * FROM earlier WHERE year IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY year ORDER BY release_date DESC NULLS LAST, file_name DESC) = 1
+), old_versions AS (
+    SELECT * FROM winning_earlier WHERE record_id IS NOT NULL AND year IN (SELECT year FROM general)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY year, record_id)
+), new_versions AS (
+    SELECT * FROM winning_general WHERE record_id IS NOT NULL AND year IN (SELECT year FROM earlier)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY year, record_id)
+), version_pairs AS (
+    SELECT year, record_id, n.change_type, o.amount AS old_amount, n.amount AS new_amount,
+           IF(n.row_id IS NULL, o.payer_id, n.payer_id) AS payer_id,
+           concat_ws(',',
+               IF(o.amount IS DISTINCT FROM n.amount, 'amount', NULL),
+               IF(o.payment_date IS DISTINCT FROM n.payment_date, 'date', NULL),
+               IF(o.dispute_status IS DISTINCT FROM n.dispute_status, 'dispute_status', NULL),
+               IF(o.hospital_id IS DISTINCT FROM n.hospital_id, 'hospital_id', NULL),
+               IF(o.nature_of_payment IS DISTINCT FROM n.nature_of_payment, 'nature_of_payment', NULL),
+               IF(o.payer_id IS DISTINCT FROM n.payer_id, 'payer_id', NULL),
+               IF(o.profile_id IS DISTINCT FROM n.profile_id, 'profile_id', NULL)) AS differing,
+           CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.row_id IS NULL THEN 'dropped'
+                WHEN differing != '' THEN 'changed' ELSE 'unchanged' END AS status
+    FROM old_versions o FULL JOIN new_versions n USING (year, record_id)
 ), landed AS (
     SELECT *, period IS NOT NULL AND row_number() OVER (
                   PARTITION BY root_id, dataset, period

@@ -7,13 +7,15 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from annals.sources.records import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-# State on disk, checkpointed as changes, for streams that remember every record id.
-LARGE_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    _STATE_CHANGELOG: "true",
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State on disk, checkpointed as changes, written without a read before each write, and with both
+# sides of a join in one store.
+_LARGE_STATE = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -34,10 +36,11 @@ class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one folder.
 
     A job made anew on the same folder resumes where the last one stopped, and neither loses nor
-    doubles a row.
+    doubles a row. One with ``large_state`` remembers every record id, and does so on disk unless
+    the session names a state store of its own.
     """
 
-    settings: dict[str, str] = {}
+    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,11 +57,12 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts. Those the user has made go first.
+        # A query copies the session's settings as it starts, so they need to change only briefly.
         conf = self.spark.conf
-        borrowed = [key for key in self.settings if conf.get(key, None) is None]
+        unset = [key for key in _LARGE_STATE if conf.get(key, None) is None]
+        borrowed = unset if self.large_state and _PROVIDER in unset else []
         for key in borrowed:
-            conf.set(key, self.settings[key])
+            conf.set(key, _LARGE_STATE[key])
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:

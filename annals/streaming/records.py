@@ -16,7 +16,7 @@ from annals.releases.removals import notices_for
 from annals.sinks.change_log import ChangeLog
 from annals.sinks.table import Snapshot, Table
 from annals.sources.records import as_payments
-from annals.streaming.job import LARGE_STATE, StreamJob
+from annals.streaming.job import StreamJob
 
 
 class MonthlyTotals(StreamJob):
@@ -50,7 +50,7 @@ class DistinctRecords(StreamJob):
     and because copies of one id then combine before the shuffle. Rows without an id are all kept.
     """
 
-    settings = LARGE_STATE
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -87,7 +87,7 @@ class RemovalMatches(StreamJob):
     counted when the matches are read, since their number can grow after a match.
     """
 
-    settings = LARGE_STATE
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str, slices: int = 16):
         super().__init__(spark, folder)

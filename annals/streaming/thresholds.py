@@ -47,7 +47,9 @@ class ThresholdAlerts(StreamJob):
         return self._alerts.read().drop(BATCH)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.selectExpr(*_PERSON_YEAR, "row_id", f"CAST(amount AS {TOTAL}) AS amount", "1L AS payments")
+        rows = batch.selectExpr(
+            *_PERSON_YEAR, "row_id", f"CAST(amount AS {TOTAL}) AS amount", "1L AS payments"
+        )
         active = batch.select(*_PERSON_YEAR).distinct()
         # A standing has no row id, so it sorts before the batch's rows and carries its sums in.
         standings = self._standings.read(before=batch_id).join(active, _PERSON_YEAR, "semi")

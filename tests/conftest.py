@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, whose code is not worth optimising hard.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

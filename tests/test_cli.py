@@ -19,6 +19,9 @@ def test_from_archives_to_published_tables(spark, tmp_path, capsys):
     main(["load-changed", f"{landing}/1/main", *target])
     assert "replaced" in capsys.readouterr().out
     assert spark.table("commands.general").count() == 2
+    main(["load-plausible", f"{landing}/2/main", *target])
+    assert "held" in capsys.readouterr().out
+    assert spark.table("commands.general").count() == 2
 
 
 def test_a_job_saves_its_report(spark, odd_dir, tmp_path):

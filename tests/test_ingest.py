@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from annals.datasets import DATASETS, DELETED, GENERAL, RESEARCH
 from annals.operators.projection import typed_rows
+from annals.plans.gate import load_plausible
 from annals.plans.incremental import load_changed
 from annals.plans.ingest import ingest, ingest_all, known_columns, load_folder, plan_load
 from annals.plans.load_reports import period_report, schema_report, totals_by_program_year
@@ -181,6 +182,31 @@ def test_a_stopped_load_restarts_from_the_table_alone(spark, landing, table):
     ]
 
 
+def test_a_damaged_release_leaves_its_years_as_they_were(spark, landing, table):
+    sound = [f"{number},a,1,0" for number in range(10)]
+    for year in range(2016, 2021):
+        land(landing, f"{year}_P06302023.csv", HEADER, *sound)
+    load_plausible(spark, GENERAL, str(landing), table, date(2023, 7, 1))
+
+    land(landing, "2016_P01182024.csv", HEADER)
+    land(landing, "2017_P01182024.csv", HEADER, *sound[:8])
+    land(landing, "2018_P01182024.csv", HEADER.replace("Record_ID", "Record"), *sound)
+    land(landing, "2019_P01182024.csv", HEADER, *(line.replace(",1,", ",$1,") for line in sound))
+    land(landing, "2020_P01182024.csv", HEADER, *sound[:9])
+    land(landing, "2021_P01182024.csv", HEADER, *sound[:1])
+    report = load_plausible(spark, GENERAL, str(landing), table, TODAY)
+    assert [(period.year, *rest) for period, *rest in rows_of(report)] == [
+        (2016, "held", "rows", 10, 0, 10),
+        (2017, "held", "rows", 10, 8, 10),
+        (2018, "held", "ids", 10, 10, 10),
+        (2019, "held", "amounts", 10, 10, 10),
+        (2020, "replaced", None, 10, 9, 9),
+        (2021, "added", None, 0, 1, 1),
+    ]
+    fresh = table.read().where(f"load_date = '{TODAY}'").select("src_file_date").distinct()
+    assert rows_of(fresh) == [(Y20,), (Y21,)]
+
+
 def test_every_line_is_loaded_or_quarantined_once(spark, table, tmp_path):
     name = f"{GENERAL.prefix}2020.csv"
     listing = local_frame(spark, [(name, HEADER)], SCHEMAS["csv_files"])

@@ -1,10 +1,13 @@
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from annals.datasets import INVESTIGATOR_COLUMNS
 from annals.networks.communities import communities, investigator_communities
 from annals.networks.hops import distance_to_owners
+from annals.networks.partners import count_partners
 from annals.networks.rank import investigator_rank
 from annals.networks.studies import StudyNetwork
 from annals.runtime import local_frame
@@ -35,7 +38,19 @@ def test_scores_solve_the_page_rank_system(spark, data_dir):
 def test_partners_are_exact_however_many_studies_count_as_large(spark, no_broadcast, odd_dir, small_study):
     expected = Counter(a for a, _ in study_links(read_rows(odd_dir, "research_records")))
     with StudyNetwork(research_payments(spark, odd_dir)) as network:
-        assert dict(rows_of(network.partners(small_study))) == expected
+        assert dict(rows_of(count_partners(network, small_study))) == expected
+
+
+def test_partners_are_exact_around_a_huge_study_and_a_ubiquitous_person(spark, no_broadcast):
+    draw = random.Random(1)
+    studies = ["huge"] * 30 + ["second"] * 10 + [f"s{number}" for number in range(60)]
+    people = ["everywhere"] * 60 + [None] + [f"p{number}" for number in range(150)]
+    columns = ["study_id", *INVESTIGATOR_COLUMNS]
+    rows = [(draw.choice(studies), *draw.choices(people, k=3)) for _ in range(300)]
+    links = study_links([dict(zip(columns, row, strict=True)) for row in rows])
+    research = local_frame(spark, rows, ", ".join(f"{column} string" for column in columns))
+    with StudyNetwork(research) as network:
+        assert dict(rows_of(count_partners(network, small_study=7))) == Counter(a for a, _ in links)
 
 
 def test_hops_have_no_upper_limit(spark):

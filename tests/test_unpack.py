@@ -82,8 +82,9 @@ def test_existing_files_are_left_alone_until_a_stopped_run_is_finished(spark, la
 
 
 def test_archives_become_tables_with_an_older_release_standing_in(spark, landing, tmp_path):
-    for _ in range(2):
-        load = load_archives(spark, str(landing), str(tmp_path / "warehouse"), TODAY, DENIED)
+    warehouse = str(tmp_path / "warehouse")
+    for files_per_wave in (1, 1000):
+        load = load_archives(spark, str(landing), warehouse, TODAY, DENIED, files_per_wave=files_per_wave)
         period = date(2020, 12, 31)
         assert rows_of(load.report) == [
             (1, "general", period, GENERAL_2020, "PGYR20_P011824.ZIP", 2, Decimal("3.30")),
