@@ -11,6 +11,7 @@ LINEAGE = (PERIOD, SOURCE_FILE, LOAD_DATE)
 
 # Further lineage, of tables that several landing roots feed and of rows made from numbered lines.
 SOURCE_ROOT = "src_root_id"
+ROOT_GROUP = "src_root_group"
 SOURCE_LINE = "src_line_id"
 
 # The load dates of the earlier releases and of the current one, where a job is given no other.

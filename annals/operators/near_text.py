@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annals.operators.skew import Lookup
 from annals.runtime import task_count
 
 MAX_EDITS = 2
 
-_PIECES = 8
+# More pieces bring fewer false candidates together, but cost more signatures: 27 against 252.
+_FEW_PIECES, _MANY_PIECES = 3, 8
+_SMALL_BLOCK = 64
 
 # How far two edits can move the text between them and the text after them, in a partner that is
 # at least as long.
@@ -25,13 +28,20 @@ _SHIFTS = [
 def near_texts(texts: DataFrame) -> DataFrame:
     """Pairs ``text_a`` < ``text_b`` of one ``block`` within two edits, with their ``distance``.
 
-    Cut the shorter text into eight pieces. Two edits touch at most two of them, so the other six
-    recur in the longer text, hardly moved. Every text is therefore signed with each choice of six
-    pieces, and only texts that share a signature meet. How many do depends on how many texts are
-    nearly equal, not on how large their block is.
+    Cut the shorter text into pieces. Two edits touch at most two of them, so the others recur in the
+    longer text, hardly moved. Every text is therefore signed with all its pieces but two, in every
+    way, and only texts that share a signature meet. A large block is cut finely, so how many meet
+    depends on how many texts are nearly equal, not on how large the block is.
     """
-    tasks = task_count(texts.sparkSession)
-    distinct = texts.select("block", "text").repartition(tasks, "block", "text").distinct()
+    large_blocks = (
+        texts.groupBy("block")
+        .count()
+        .where(f"count > {_SMALL_BLOCK}")
+        .selectExpr("block", f"{_MANY_PIECES} AS pieces")
+    )
+    cut = Lookup(large_blocks, ["block"]).join(texts.select("block", "text"), "left")
+    spread = cut.fillna(_FEW_PIECES).repartition(task_count(texts.sparkSession), "block", "text")
+    distinct = spread.distinct()
     shorter = _signed(distinct, [(0, 0)]).withColumnRenamed("text", "shorter")
     longer = _signed(distinct, _SHIFTS).withColumnRenamed("text", "longer")
     # The optimizer cannot see that signing multiplies the rows, and would broadcast them.
@@ -51,23 +61,24 @@ def near_texts(texts: DataFrame) -> DataFrame:
 
 def _signed(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
     """Sign each text without any two pieces, as cut in a partner that is ``after`` shorter."""
-    ways = ", ".join(
-        f"({first}, {second}, {between}, {after})"
-        for first, second in itertools.combinations(range(_PIECES), 2)
-        for between, after in shifts
-    )
+
+    def ways(pieces: int) -> str:
+        left_out = itertools.combinations(range(pieces), 2)
+        rows = (str((*pair, *shift)) for pair, shift in itertools.product(left_out, shifts))
+        return f"WHEN {pieces} THEN array({', '.join(rows)})"
 
     def stretch(start: str, end: str, shift: str) -> str:
-        begins, ends = (f"({piece}) * size DIV {_PIECES}" for piece in (start, end))
+        begins, ends = (f"({piece}) * size DIV pieces" for piece in (start, end))
         return f"substr(text, {begins} + {shift} + 1, {ends} - {begins})"
 
     kept = [
         stretch("0", "first", "0"),
         stretch("first + 1", "second", "between"),
-        stretch("second + 1", str(_PIECES), "after"),
+        stretch("second + 1", "pieces", "after"),
     ]
+    all_ways = f"CASE pieces {ways(_FEW_PIECES)} {ways(_MANY_PIECES)} END"
     return (
-        texts.selectExpr("*", f"inline(array({ways})) AS (first, second, between, after)")
+        texts.selectExpr("*", f"inline({all_ways}) AS (first, second, between, after)")
         .withColumn("size", F.expr("length(text) - after"))
         .selectExpr(
             "block", "text", f"xxhash64(block, size, first, second, {', '.join(kept)}) AS signature"

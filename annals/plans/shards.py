@@ -13,6 +13,7 @@ from annals.datasets import (
     LINEAGE,
     LOAD_DATE,
     PERIOD,
+    ROOT_GROUP,
     SOURCE_FILE,
     SOURCE_ROOT,
     Dataset,
@@ -23,19 +24,24 @@ from annals.operators.manifest import describe_files, latest_per_period
 from annals.operators.projection import typed_rows
 from annals.plans.ingest import check_files
 from annals.plans.unpack import problems, restore_members
-from annals.runtime import checkpoint_observing, concurrently
-from annals.sinks.table import Snapshot, Table
+from annals.runtime import checkpoint_observing, concurrently, few_listing_tasks
+from annals.sinks.sharded import ShardedTable, group_sql
+from annals.sinks.table import Snapshot
 from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
 from annals.sources.landing import MAIN, SUPPLEMENT, landing_roots
 
-_RESERVED = (*LINEAGE, SOURCE_ROOT)
+_RESERVED = (*LINEAGE, SOURCE_ROOT, ROOT_GROUP)
+_SMALL_FILE_BYTES = 16 << 20
+
+# The files of one partition share a wave, so that no partition is written twice.
+_PARTITION_HASH = f"xxhash64(period, {group_sql('root_id')})"
 
 
 @dataclass(frozen=True)
 class ArchiveLoad:
     """The ``tables`` by dataset, a ``report`` on each loaded file, and what could not be unpacked."""
 
-    tables: dict[str, Table]
+    tables: dict[str, ShardedTable]
     report: DataFrame
     problems: DataFrame
 
@@ -63,10 +69,10 @@ def load_archives(
     unpack_problems.replace(problems(members))
     winners = latest_per_period(describe_files(_supplied(members, MAIN), datasets), ["root_id"])
     winners, seen = checkpoint_observing(with_headers(winners), files="count(*)")
-    tables = {d.name: Table(spark, f"{warehouse}/{d.name}", (PERIOD, SOURCE_ROOT)) for d in datasets}
+    tables = {dataset.name: ShardedTable(spark, f"{warehouse}/{dataset.name}") for dataset in datasets}
     waves = seen.get("files", 0) // files_per_wave + 1
     for wave in range(waves):
-        files = collect_files(winners.where(f"pmod(xxhash64(root_id, period), {waves}) = {wave}"))
+        files = collect_files(winners.where(f"pmod({_PARTITION_HASH}, {waves}) = {wave}"))
         _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
     return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
 
@@ -77,29 +83,36 @@ def load_profiles(spark: SparkSession, landing: str, location: str, load_date: d
     lists = _supplied(members, SUPPLEMENT).where("file_name ILIKE '%.csv'")
     files = [file.with_columns({}, _RESERVED) for file in collect_files(with_headers(lists))]
     table = Snapshot(spark, location)
-    table.replace(_scan_roots(spark, files).withColumn(LOAD_DATE, F.lit(load_date)))
+    with few_listing_tasks(spark):
+        table.replace(_scan_roots(spark, files).withColumn(LOAD_DATE, F.lit(load_date)))
     return table.read()
 
 
 def _supplied(members: DataFrame, folder: str) -> DataFrame:
     return members.where(f"supplies AND folder = '{folder}'").selectExpr(
-        "root_id", "archive_name", "member AS file_name", "concat(directory, '/', member) AS path"
+        "root_id",
+        "archive_name",
+        "member AS file_name",
+        "size_bytes",
+        "concat(directory, '/', member) AS path",
     )
 
 
 def _load_wave(
     spark: SparkSession,
     files: Sequence[SourceFile],
-    tables: Mapping[str, Table],
+    tables: Mapping[str, ShardedTable],
     datasets: Sequence[Dataset],
     load_date: date,
 ) -> None:
     def load(dataset: Dataset) -> None:
         own = [file for file in files if file.dataset == dataset.name]
         rows = typed_rows(_scan_roots(spark, own), dataset, load_date)
-        tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own])
+        small = sum(file.size_bytes for file in own) < len(own) * _SMALL_FILE_BYTES
+        tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own], gather=small)
 
-    concurrently(spark, load, datasets)
+    with few_listing_tasks(spark):
+        concurrently(spark, load, datasets)
 
 
 def _scan_roots(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
@@ -107,7 +120,7 @@ def _scan_roots(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     return rows if SOURCE_ROOT in rows.columns else rows.selectExpr("*", f"0L AS {SOURCE_ROOT}")
 
 
-def _report(winners: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+def _report(winners: DataFrame, tables: Mapping[str, ShardedTable]) -> DataFrame:
     loaded = winners.selectExpr(
         "root_id", "dataset", f"period AS {PERIOD}", f"file_name AS {SOURCE_FILE}", "archive_name"
     )

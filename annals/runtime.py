@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -33,6 +34,25 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def suggested_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply some settings for a while, except those for which the session has a value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """List paths with one task per core. Left to itself, Spark starts a task for every path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return suggested_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables, which all executors can reach.
 

@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annals.datasets import LINEAGE, SOURCE_FILE, SOURCE_ROOT
 from annals.functions.conversions import quoted
 from annals.functions.csv_text import headings_sql, normal_name_sql
 from annals.operators.frames import union_all
-from annals.runtime import task_count
+from annals.runtime import local_frame, task_count
 from annals.sinks.hadoop import escape_glob
 from annals.sources.file_tasks import read_first_lines, run_task
 
@@ -34,6 +35,7 @@ class SourceFile:
     file_name: str
     columns: tuple[str | None, ...]
     path: str | None = None
+    size_bytes: int | None = None
     dataset: str | None = None
     period: date | None = None
     files_for_period: int = 1
@@ -68,10 +70,12 @@ def collect_files(files: DataFrame) -> list[SourceFile]:
 
     One small row per file is collected: no more than Spark itself holds to plan a file scan.
     """
-    names = f"transform({headings_sql('header')}, heading -> {normal_name_sql('heading')})"
     known = [column for column in files.columns if column in SourceFile.__dataclass_fields__]
-    rows = files.selectExpr(*known, f"{names} AS columns").collect()
-    found = [SourceFile(**{**row.asDict(), "columns": tuple(row.columns)}) for row in rows]
+    rows = files.select("header", F.struct(*known)).collect()
+    headers = local_frame(files.sparkSession, {(header,) for header, _ in rows}, "header string")
+    names = f"transform({headings_sql('header')}, heading -> {normal_name_sql('heading')})"
+    columns = {header: tuple(split) for header, split in headers.selectExpr("header", names).collect()}
+    found = [SourceFile(columns=columns[header], **file.asDict()) for header, file in rows]
     return sorted(found, key=lambda f: (f.period or date.min, f.file_name, f.path), reverse=True)
 
 

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from annals.runtime import few_listing_tasks, suggested_settings
 from annals.sources.records import SCHEMAS
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -58,16 +59,10 @@ class StreamJob(ABC):
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         # A query copies the session's settings as it starts, so they need to change only briefly.
-        conf = self.spark.conf
-        unset = [key for key in _LARGE_STATE if conf.get(key, None) is None]
-        borrowed = unset if self.large_state and _PROVIDER in unset else []
-        for key in borrowed:
-            conf.set(key, _LARGE_STATE[key])
-        try:
+        on_disk = self.large_state and self.spark.conf.get(_PROVIDER, None) is None
+        state = _LARGE_STATE if on_disk else {}
+        with suggested_settings(self.spark, state), few_listing_tasks(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in borrowed:
-                conf.unset(key)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -13,7 +13,7 @@ from annals.operators.manifest import rows_of_files, winning_names
 from annals.operators.projection import typed_records, typed_rows
 from annals.plans.ingest import plan_listed
 from annals.plans.unpack import TARGET, offers_of, problems, supply
-from annals.runtime import local_frame
+from annals.runtime import few_listing_tasks, local_frame
 from annals.sinks.change_log import BATCH, ChangeLog, in_batch
 from annals.sinks.hadoop import escape_glob
 from annals.sinks.table import Table
@@ -96,7 +96,9 @@ def watch_archives(spark: SparkSession, landing: str, max_files: int | None = No
     Spark's file source passes over empty files, so those are not seen.
     """
     reader = file_stream(spark, max_files).format("binaryFile").schema(_BINARY_FILE)
-    arrived = reader.load(f"{escape_glob(landing)}/*/{ARCHIVES}").selectExpr(
+    with few_listing_tasks(spark):
+        files = reader.load(f"{escape_glob(landing)}/*/{ARCHIVES}")
+    arrived = files.selectExpr(
         "try_cast(split_part(path, '/', -3) AS bigint) AS root_id",
         f"regexp_replace(path, r'/{ARCHIVES}/[^/]*\\z', '') AS root",
         "split_part(path, '/', -1) AS archive_name",

@@ -102,7 +102,8 @@ def test_no_near_text_is_missed(spark):
 
     originals = ["".join(draw.choices("abcé ", k=size)) for size in (0, 1, 3, 12, 31, 33, 34, 60)]
     texts = {(draw.choice("xxy"), mistyped(text)) for text in originals for _ in range(25)}
-    texts |= {("z", "".join(text)) for size in range(7) for text in itertools.product("ab", repeat=size)}
+    for block, sizes in (("small", range(6)), ("large", range(7))):
+        texts |= {(block, "".join(text)) for n in sizes for text in itertools.product("ab", repeat=n)}
     expected = [
         (block, a, b, edit_distance(a, b))
         for (block, a), (other, b) in itertools.combinations(sorted(texts), 2)

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from annals.runtime import local_frame, new_folder, shared_folder
 from annals.sinks.catalog import publish
 from annals.sinks.change_log import ChangeLog
+from annals.sinks.sharded import ShardedTable
 from annals.sinks.table import SchemaConflict, Snapshot, Table
 from tests.compare import rows_of
 
@@ -38,6 +39,19 @@ def test_replacing_everything_with_nothing_leaves_a_readable_table(spark, table)
     assert content(table) == []
 
 
+@pytest.mark.parametrize("gather", [False, True])
+def test_replacing_a_root_leaves_its_neighbours_and_its_other_periods(spark, tmp_path, gather):
+    sharded, columns = ShardedTable(spark, str(tmp_path)), "src_root_id bigint, value string"
+    old = [(period, root_id, "old") for period in (Y19, Y20) for root_id in (-1, 1, 2, 1000)]
+    sharded.replace(frame(spark, *old, columns=columns), [row[:2] for row in old], gather)
+
+    new, replaced = [(Y20, 1, "new"), (Y21, 3, "new")], [(Y20, 1), (Y21, 3), (Y19, 2), (Y19, -1)]
+    for _ in range(2):
+        sharded.replace(frame(spark, *new, columns=columns), replaced, gather)
+        stored = rows_of(sharded.read(), "src_file_date", "src_root_id", "value")
+        assert stored == sorted([*new, *(row for row in old if row[:2] not in replaced)])
+
+
 @pytest.mark.parametrize("stray", [Y21, None])
 def test_rows_of_other_periods_are_refused(spark, table, stray):
     before = content(table)
