@@ -1,14 +1,15 @@
-"""The command line: ``python -m annals <command>``, or ``spark-submit`` with the same arguments."""
+"""The command line: ``python -m annals <command>``."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.datasets import DATASETS, Dataset
+from annals.datasets import DATASETS, GENERAL, Dataset
 from annals.jobs import all_jobs
 from annals.operators.frames import stack_datasets
 from annals.plans import shards, unpack
@@ -16,10 +17,17 @@ from annals.plans.gate import MAX_LOSS_PERCENT, load_plausible
 from annals.plans.incremental import load_changed
 from annals.plans.ingest import ingest_all, named_table
 from annals.plans.inventory import missing_archives
+from annals.plans.record_tables import write_record_tables
 from annals.runtime import build_session
 from annals.sinks.catalog import publish
 from annals.sources.archives import find_archives
 from annals.sources.landing import landing_roots
+from annals.streaming.job import watch_table
+from annals.streaming.loads import ArchiveUnpacker, NewestReleases, watch_archives
+from annals.streaming.records import DistinctRecords, MonthlyTotals
+from annals.streaming.thresholds import ThresholdAlerts
+
+_RECORD_STREAMS = {"totals": MonthlyTotals, "distinct": DistinctRecords, "alerts": ThresholdAlerts}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     report = options.run(SparkSession.getActiveSession() or build_session(), options)
     if options.save:
         report.write.parquet(options.save)
@@ -90,6 +100,25 @@ def _load_archives(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return load.report
 
 
+def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Split a folder of yearly CSV files into the record tables that the jobs read."""
+    return write_record_tables(spark, options.landing, options.data_dir, options.supplement)
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Let a stream take in the archives or general records that arrived since it last ran."""
+    if options.stream == "unpack":
+        job = ArchiveUnpacker(spark, options.folder, options.deny)
+        job.catch_up(watch_archives(spark, options.inbox))
+        return job.read()
+    if options.stream == "releases":
+        job = NewestReleases(spark, options.folder, GENERAL, options.date)
+    else:
+        job = _RECORD_STREAMS[options.stream](spark, options.folder)
+    job.catch_up(watch_table(spark, options.inbox, "general_records"))
+    return job.read()
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the checks, reports or models on a folder of Parquet tables."""
     return all_jobs()[options.name](spark, options.data_dir)
@@ -123,14 +152,21 @@ def _parser() -> argparse.ArgumentParser:
     command("load-changed", _load_changed, *load)
     command("load-plausible", _load_plausible, *load, "--max-loss")
     command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename")
+    command("records", _records, "landing", "data_dir", "--supplement")
+    command("catch-up", _catch_up, "stream", "inbox", "folder", "--deny", "--date")
     job = command("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")
-    job.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
+    job.add_argument("data_dir", **_ARGUMENTS["data_dir"])
     return parser
 
 
 _ARGUMENTS = {
     "landing": {"help": "the landing folder"},
+    "data_dir": {"help": "the folder that holds the tables as <name>.parquet"},
+    "stream": {"choices": ["unpack", "releases", *_RECORD_STREAMS]},
+    "inbox": {"help": "the folder in which Parquet files of records arrive, or the landing folder"},
+    "folder": {"help": "the folder for the stream's checkpoint and tables"},
+    "--supplement": {"help": "the folder of profile lists"},
     "schema": {"help": "the schema to publish the tables in"},
     "stamp": {"help": "the release stamp in the archive names, as MMddyy"},
     "warehouse": {"help": "the folder to store the tables in"},

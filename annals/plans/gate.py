@@ -4,6 +4,7 @@ A file replaces its whole year, so one that was cut off, or whose amount column
 silently wipe out good rows. A true correction changes a year by a few percent.
 """
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -29,12 +30,14 @@ from annals.sinks.table import Table
 from annals.sources.csv_files import scan_csv
 from annals.sources.records import read_table
 
+log = logging.getLogger(__name__)
+
 MAX_LOSS_PERCENT = 10
 
 _REPORT = f"{PERIOD} date, action string, reason string, rows_before bigint, rows_offered bigint"
 
 
-class _Counts(NamedTuple):
+class Counts(NamedTuple):
     """A period's rows, and how many of them have a record id and a readable amount."""
 
     rows: int = 0
@@ -58,13 +61,15 @@ def replace_plausible(
     offered = _counts(rows, dataset)
 
     def judge(period: date) -> tuple:
-        old, new = stored.get(period, _Counts()), offered.get(period, _Counts())
+        old, new = stored.get(period, Counts()), offered.get(period, Counts())
         falling = (
             name
-            for name, before, after in zip(_Counts._fields, old, new, strict=True)
+            for name, before, after in zip(Counts._fields, old, new, strict=True)
             if 100 * (before - after) > max_loss_percent * before
         )
         reason = next(falling, None)
+        if reason:
+            log.warning("Holding back %s of %s: %s against %s", period.year, table.location, new, old)
         action = "held" if reason else "replaced" if old.rows else "added"
         return period, action, reason, old.rows, new.rows
 
@@ -104,8 +109,8 @@ def gate_release(
     return replace_plausible(table, GENERAL, rows, winners, max_loss_percent)
 
 
-def _counts(rows: DataFrame, dataset: Dataset) -> dict[date, _Counts]:
+def _counts(rows: DataFrame, dataset: Dataset) -> dict[date, Counts]:
     """The counts of each period, of which there is at most one per four-digit year."""
     periods = select_or_null(rows, [PERIOD, "record_id", EXACT_AMOUNT], dataset.types).groupBy(PERIOD)
     counted = periods.agg(*exprs("count(*)", "count(record_id)", f"count({EXACT_AMOUNT})"))
-    return {period: _Counts(*counts) for period, *counts in counted.collect()}
+    return {period: Counts(*counts) for period, *counts in counted.collect()}

@@ -4,6 +4,7 @@ A load lists the folder, picks each year's winning file and checks every name an
 does it write: one job per dataset, a scan and a projection without any shuffle.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -26,6 +27,8 @@ from annals.sources.csv_files import (
 from annals.sources.landing import discover_files
 from annals.sources.multiline import scan_multiline_csv
 
+log = logging.getLogger(__name__)
+
 
 def ingest(
     spark: SparkSession,
@@ -129,6 +132,7 @@ def load_files(
     scan = scan_multiline_csv if multiline else scan_csv
     rows = typed_rows(scan(table.spark, files), dataset, load_date)
     table.replace(rows, [(file.period,) for file in files])
+    log.info("Loaded %s into %s", [file.file_name for file in files], table.location)
 
 
 def known_columns(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,5 +1,6 @@
 """From the ZIP archives of many landing roots to tables, in one run."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +31,8 @@ from annals.sinks.table import Snapshot
 from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
 from annals.sources.landing import MAIN, SUPPLEMENT, landing_roots
 
+log = logging.getLogger(__name__)
+
 _RESERVED = (*LINEAGE, SOURCE_ROOT, ROOT_GROUP)
 _SMALL_FILE_BYTES = 16 << 20
 
@@ -74,6 +77,7 @@ def load_archives(
     for wave in range(waves):
         files = collect_files(winners.where(f"pmod({_PARTITION_HASH}, {waves}) = {wave}"))
         _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
+        log.info("Loaded wave %d of %d: %d files", wave + 1, waves, len(files))
     return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
 
 

@@ -54,10 +54,14 @@ def list_unpacked(roots: DataFrame) -> DataFrame:
     return list_files(directories, recursive=True)
 
 
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that lie directly in one folder."""
+    return list_files(local_frame(spark, [(Folder(spark, folder).uri,)], "directory string"))
+
+
 def discover_files(
     spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
     """The files in one folder that belong to one of the datasets, by prefix, with any ending."""
-    directory = local_frame(spark, [(Folder(spark, folder).uri,)], "directory string")
-    files = list_files(directory).withColumn("dataset", dataset_of(datasets=datasets))
+    files = files_in(spark, folder).withColumn("dataset", dataset_of(datasets=datasets))
     return files.where("dataset IS NOT NULL")

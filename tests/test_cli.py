@@ -1,6 +1,8 @@
 from annals.cli import main
+from annals.datasets import GENERAL
 from annals.jobs import all_jobs
 from tests.archives import DENIED, UNPACKED, put_files, sample_archives, unpacked_files
+from tests.compare import rows_of
 
 
 def test_from_archives_to_published_tables(spark, tmp_path, capsys):
@@ -24,6 +26,30 @@ def test_from_archives_to_published_tables(spark, tmp_path, capsys):
     assert spark.table("commands.general").count() == 2
 
 
+def test_from_csv_files_to_a_job_and_a_stream(spark, tmp_path):
+    # The files are made up for the test.
+    files = {
+        f"main/{GENERAL.prefix}2020_P06302023.csv": b"Record_ID,Physician_Profile_ID\n1,007\n2,007\n",
+        f"main/{GENERAL.prefix}2020_P01182024.csv": b"Profile_ID,Record_ID\n008,1\n007,1\n9,3\n",
+        "supplement/profiles.csv": b"Profile ID,Last Name\n007,Example\n",
+    }
+    root, data_dir = put_files(tmp_path / "root", files), str(tmp_path / "records")
+    main(["records", f"{root}/main", data_dir, "--supplement", f"{root}/supplement"])
+
+    def saved(*arguments: str):
+        report = str(tmp_path / arguments[1])
+        main([*arguments, "--save", report])
+        return spark.read.parquet(report)
+
+    assert rows_of(saved("job", "release_diff", data_dir), "record_id", "status") == [
+        ("2", "dropped"),
+        ("3", "added"),
+    ]
+    assert rows_of(saved("job", "orphan_profile_references", data_dir), "profile_id") == [("008",), ("9",)]
+    distinct = saved("catch-up", "distinct", f"{data_dir}/general_records.parquet", str(tmp_path / "state"))
+    assert rows_of(distinct, "record_id", "copies") == [("1", 2), ("3", 1)]
+
+
 def test_a_job_saves_its_report(spark, odd_dir, tmp_path):
     main(["job", "product_spend", odd_dir, "--save", str(tmp_path / "report")])
     assert "allocated_total" in spark.read.parquet(str(tmp_path / "report")).columns
