@@ -2,8 +2,10 @@
 
 from collections.abc import Collection
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annals.datasets import CURRENT_LOAD_DATE
 from annals.operators.manifest import (
@@ -35,14 +37,9 @@ def expected_archives(as_of: date, stamp: str) -> dict[str, date | None]:
 
 def missing_archives(roots: DataFrame, archives: DataFrame, as_of: date, stamp: str) -> DataFrame:
     """The expected archives that each root lacks. Only the exact ``file_name`` counts as present."""
-    if not stamp.isalnum():
-        raise ValueError(f"A release stamp has only letters and digits, unlike {stamp!r}")
-    expected = ", ".join(
-        f"'{name}', {f"DATE '{period}'" if period else 'NULL'}"
-        for name, period in expected_archives(as_of, stamp).items()
-    )
-    wanted = roots.select("root_id").distinct()
-    wanted = wanted.selectExpr("root_id", f"explode(map({expected})) AS (file_name, period)")
+    expected = F.create_map(*map(F.lit, chain.from_iterable(expected_archives(as_of, stamp).items())))
+    each_root = roots.select("root_id").distinct()
+    wanted = each_root.select("root_id", F.explode(expected).alias("file_name", "period"))
     return wanted.join(archives.select("root_id", "file_name"), ["root_id", "file_name"], "anti")
 
 
