@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from annals.sinks.hadoop import Folder
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +77,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once and keep it as a new table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and can be read by column.
+    """
+    return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
+
+
+class Scratch(AbstractContextManager):
+    """Intermediate tables in a new shared folder, which is removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._parent = Folder(spark, shared_folder(spark))
+        self._name = f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, purpose: str) -> str:
+        """An unused path in the folder."""
+        return f"{self._parent.uri}/{self._name}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+    def store(self, frame: DataFrame, purpose: str) -> DataFrame:
+        return _write_and_read(frame, self.path(purpose))
+
+    def __exit__(self, *error) -> None:
+        self._parent.remove(self._name)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    # Once the table is written, the shuffle files that led to it only take up the executors' disks.
+    with suggested_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

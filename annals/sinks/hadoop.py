@@ -48,5 +48,9 @@ class Folder:
         if not self._files.rename(draft, self._path(name)):
             raise OSError(f"Could not create {self.uri}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a folder that this run has made, with all it holds."""
+        self._files.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._to_path(f"{self.uri}/{name}")
