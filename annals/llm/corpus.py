@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from annals.operators.skew import Lookup
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
