@@ -39,10 +39,11 @@ def canonical(frame: DataFrame, *keep: Column | str) -> DataFrame:
     """The lower-cased ``words`` of each ``text``, and its ``template`` of the same length."""
 
     def placeholder(written: Column, word: Column) -> Column:
+        listed = F.when(word.isin(UNITS), UNIT).when(word.isin(PRONOUNS), PRONOUN).otherwise(NUMBER)
         return (
-            F.when(F.ascii(word).between(48, 57) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNITS), UNIT)
-            .when(word.isin(PRONOUNS), PRONOUN)
+            F.when(word.isin(NUMBER_WORDS + UNITS + PRONOUNS), listed)
+            # Only digits sort before the colon, now that the signs of units are dealt with.
+            .when(word < ":", NUMBER)
             .when(written != word, NAME)
             .otherwise(word)
         )

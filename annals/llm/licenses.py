@@ -22,7 +22,7 @@ from annals.runtime import local_frame, stored
 CONTAINMENT = 0.8
 
 # Words are split at ASCII characters other than letters and digits.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 
 # Names that earn their label wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -135,9 +135,15 @@ def scan_licenses(
     noticed = matches.where("is_closest").groupBy("key").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )
-    worded = docs.select("doc_id", row_key().alias("key"), words_of(whole_text()).alias("words"))
+    has_last_word = whole_text().rlike("(?i)" + "|".join(sorted({phrase.split()[-1] for phrase in PHRASES})))
+    worded = docs.select(
+        "doc_id",
+        row_key().alias("key"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"),
+        F.when(has_last_word, words_of(whole_text())).alias("words"),
+    )
     found = F.concat(*(_places(F.col("words"), phrase.split(), label) for phrase, label in PHRASES.items()))
-    named = worded.select("doc_id", "key", F.size("words").cast("long").alias("n_words"), found.alias("found"))
+    named = worded.select("doc_id", "key", "n_words", found.alias("found"))
     return Lookup(noticed, ["key"]).join(named, "left").selectExpr(
         "doc_id",
         "n_words",
@@ -166,7 +172,8 @@ def _blocks(docs: DataFrame, tokens: dict[tuple[str, str], int], stride: int) ->
     """Each block's set of template pairs. Other pairs add nothing to a containment, and go at once."""
     listed = [(*pair, token) for pair, token in tokens.items()]
     vocabulary = Lookup(local_frame(docs.sparkSession, listed, "word string, next string, token int"), ["word", "next"])
-    worded = docs.select(row_key().alias("key"), words_of(whole_text()).alias("words"))
+    # As the output of a generator, the key is computed once per text and not again for each of its words.
+    worded = docs.select(F.inline(F.array(F.struct(row_key().alias("key"), words_of(whole_text()).alias("words")))))
     pairs = worded.selectExpr("key", "words", "posexplode_outer(words) AS (place, word)").selectExpr(
         "key", "place", "word", "get(words, place + 1) AS next"
     )
