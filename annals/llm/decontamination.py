@@ -58,10 +58,11 @@ def find_leaks(
 ) -> DataFrame:
     """Each document ``key`` and ``item_id`` of which it holds ``least_words``, or ``least_coverage``.
 
-    Also gives ``matched_words``, ``coverage`` and whether the item was ``reparameterised``. A run of
-    windows counts if its conflicts are at most ``tolerance`` of its changed slots; a conflict is a
-    value replaced in a second way, or a name that stands in for a second one. Items of under four
-    words, null ones among them, are no evidence and match nothing. Repeated items count once.
+    Also gives ``matched_words``, ``coverage`` and whether the item was ``reparameterised``. Windows of
+    the words themselves always count. A run of template windows counts if its names correspond one to
+    one, and if at most ``tolerance`` of its changed slots replace a number or unit in a second way, as
+    happens where two numbers of an item were equal by chance. Items of under four words, null ones
+    among them, are no evidence and match nothing. Repeated items count once.
     """
     items = canonical(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("text").alias("item"))
     items = checkpoint(items.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).where(f"width >= {SHORTEST_ITEM}"))
@@ -75,20 +76,20 @@ def find_leaks(
     hits = Lookup(_item_windows(items, widths), ["window"]).join(windows, spread_by=["key", "place"])
 
     slots = f"filter(arrays_zip(kinds, given, found), slot -> slot.kinds {_IS_SLOT})"
-    runs = hits.groupBy("key", "item_id", "item", "item_words", F.expr("place - item_place AS shift")).agg(
+    runs = hits.groupBy("key", "item_id", "item", "item_words", "view", F.expr("place - item_place AS shift")).agg(
         F.expr("array_distinct(flatten(collect_set(sequence(item_place, item_place + size(given) - 1)))) AS covered"),
         F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
     )
     judged = runs.selectExpr(
         "*",
         f"filter(slots, slot -> slot.kinds = '{NAME}') AS names",
-        f"filter(slots, slot -> slot.kinds != '{PRONOUN}') AS valued",
+        f"filter(slots, slot -> slot.kinds IN ('{NUMBER}', '{UNIT}')) AS amounts",
         "size(filter(slots, slot -> slot.given != slot.found)) AS changed",
-    ).withColumn(
-        "conflicts",
-        F.expr("size(valued) - size(array_distinct(valued.given)) + size(names) - size(array_distinct(names.found))"),
     )
-    consistent = judged.where((F.col("changed") == 0) | (F.col("conflicts") <= tolerance * F.col("changed")))
+    consistent = judged.where(
+        f"""size(names) = least(size(array_distinct(names.given)), size(array_distinct(names.found)))
+        AND size(amounts) - size(array_distinct(amounts.given)) <= {tolerance} * changed"""
+    )
     leaks = consistent.groupBy("key", "item_id", "item", "item_words").agg(
         F.expr("size(array_distinct(flatten(collect_set(covered)))) AS matched_words"),
         F.expr("bool_or(changed > 0) AS reparameterised"),
@@ -150,8 +151,9 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
         "*", "slice(words, place + 1, width) AS given", "slice(template, place + 1, width) AS kinds"
     )
     is_telling = F.expr(f"size(filter(kinds, kind -> NOT kind {_IS_SLOT})) >= {WINDOW // 2}")
+    views = F.array_compact(F.array(hashed("words"), F.when(is_telling, hashed("template"))))
     return windows.select(
-        F.explode(F.array_compact(F.array(hashed("words"), F.when(is_telling, hashed("template"))))).alias("window"),
+        F.posexplode(views).alias("view", "window"),
         "item_id",
         "item",
         F.size("words").alias("item_words"),
