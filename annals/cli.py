@@ -13,17 +13,21 @@ from annals.datasets import DATASETS, GENERAL, Dataset
 from annals.jobs import all_jobs
 from annals.operators.frames import stack_datasets
 from annals.plans import shards, unpack
+from annals.plans.audit import audit_table
+from annals.plans.compaction import TARGET_FILE_BYTES, compact
 from annals.plans.gate import MAX_LOSS_PERCENT, load_plausible
 from annals.plans.incremental import load_changed
 from annals.plans.ingest import ingest_all, named_table
 from annals.plans.inventory import missing_archives
 from annals.plans.record_tables import write_record_tables
+from annals.quality.column_types import suggest_types
 from annals.runtime import build_session
 from annals.sinks.catalog import publish
+from annals.sinks.table import Snapshot, Table
 from annals.sources.archives import find_archives
 from annals.sources.landing import landing_roots
 from annals.streaming.job import watch_table
-from annals.streaming.loads import ArchiveUnpacker, NewestReleases, watch_archives
+from annals.streaming.loads import ArchiveUnpacker, NewestReleases
 from annals.streaming.records import DistinctRecords, MonthlyTotals
 from annals.streaming.thresholds import ThresholdAlerts
 
@@ -100,6 +104,33 @@ def _load_archives(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return load.report
 
 
+def _publish_archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Go from the archives of all roots to four tables that can be queried by name."""
+    names = options.catalog, options.schema
+    return shards.publish_archives(
+        spark, options.landing, options.deny, *names, options.date, options.warehouse, _datasets(options)
+    ).report
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare the tables with their source files row for row, and reload the years that differ."""
+
+    def audit(spark: SparkSession, dataset: Dataset, landing: str, table: Table, today: date) -> DataFrame:
+        return audit_table(table, dataset, landing, Snapshot(spark, f"{table.location}_differences"), today)
+
+    return _load_each(spark, options, audit)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a table that is stored by period."""
+    return compact(Table(spark, options.table), options.target_bytes)
+
+
+def _suggest_types(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Propose each column's type from all the values in a folder of yearly CSV files."""
+    return suggest_types(spark, options.landing)
+
+
 def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split a folder of yearly CSV files into the record tables that the jobs read."""
     return write_record_tables(spark, options.landing, options.data_dir, options.supplement)
@@ -109,7 +140,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Let a stream take in the archives or general records that arrived since it last ran."""
     if options.stream == "unpack":
         job = ArchiveUnpacker(spark, options.folder, options.deny)
-        job.catch_up(watch_archives(spark, options.inbox))
+        job.take_in(options.inbox)
         return job.read()
     if options.stream == "releases":
         job = NewestReleases(spark, options.folder, GENERAL, options.date)
@@ -152,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     command("load-changed", _load_changed, *load)
     command("load-plausible", _load_plausible, *load, "--max-loss")
     command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename")
+    command("publish-archives", _publish_archives, *load, "--deny")
+    command("audit", _audit, *load)
+    command("compact", _compact, "table", "--target-bytes")
+    command("suggest-types", _suggest_types, "landing")
     command("records", _records, "landing", "data_dir", "--supplement")
     command("catch-up", _catch_up, "stream", "inbox", "folder", "--deny", "--date")
     job = command("job", _job)
@@ -168,6 +203,8 @@ _ARGUMENTS = {
     "folder": {"help": "the folder for the stream's checkpoint and tables"},
     "--supplement": {"help": "the folder of profile lists"},
     "schema": {"help": "the schema to publish the tables in"},
+    "table": {"help": "the folder of a stored table"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size that files should have"},
     "stamp": {"help": "the release stamp in the archive names, as MMddyy"},
     "warehouse": {"help": "the folder to store the tables in"},
     "--warehouse": {"help": "the folder to store the tables in, if not the session's"},

@@ -10,7 +10,7 @@ from annals.functions.aggregates import best, exprs
 from annals.functions.payments import PRODUCTS
 from annals.operators.components import connected_components
 from annals.operators.frames import stack_datasets, union_all
-from annals.operators.skew import spread_join
+from annals.operators.skew import Lookup, spread_join
 from annals.runtime import checkpoint, new_folder
 from annals.sinks.table import Snapshot
 from annals.sources.records import all_payments
@@ -88,10 +88,10 @@ def group_payer_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ties(records: Mapping[str, DataFrame], payers: DataFrame) -> DataFrame:
-    """Pairs of payers with enough evidence.
+    """Enough links to connect every two payers that are tied.
 
-    The payers of a product or a person are not paired with each other. Each is compared with just
-    one of them, the largest, both among all payers and among those of its own brand.
+    The holders of one product within one brand are all tied, so a link to the least of them does.
+    Other ties are found without loss by ``_candidates``, and their evidence is then counted exactly.
     """
     products = records[GENERAL.name].selectExpr(
         "payer_id", "'product' AS kind", f"explode({PRODUCTS}) AS item"
@@ -101,31 +101,55 @@ def _ties(records: Mapping[str, DataFrame], payers: DataFrame) -> DataFrame:
     sizes = holdings.groupBy("payer_id").agg(
         *exprs("count_if(kind = 'product') AS products", "count_if(kind = 'person') AS people")
     )
-    described = payers.join(sizes, "payer_id").select("payer_id", "brand", "row_count", "products", "people")
-    scoped = checkpoint(
-        spread_join(holdings, described, ["payer_id"]).selectExpr(
-            "*", "explode(array_compact(array('', brand))) AS scope"
-        )
-    )
-    group = ["scope", "kind", "item"]
-    leads = scoped.groupBy(*group).agg(
-        F.expr("max(struct(row_count, payer_id)).payer_id AS lead_id")
-    )
-    evidence = (
-        spread_join(scoped, leads, group)
-        .where("payer_id != lead_id")
-        .groupBy("payer_id", "lead_id", "products", "people", F.expr("scope != '' AS same_brand"))
-        .agg(
-            *exprs(
-                "count_if(kind = 'product') AS shared_products",
-                "count_if(kind = 'person') AS shared_people",
-            )
-        )
+    described = checkpoint(payers.join(sizes, "payer_id").select("payer_id", "brand", "products", "people"))
+    branded = checkpoint(Lookup(described, ["payer_id"]).join(holdings).where("kind = 'product' OR brand IS NOT NULL"))
+
+    lines = branded.where("kind = 'product' AND brand IS NOT NULL")
+    least = lines.groupBy("brand", "item").agg(F.expr("min(payer_id) AS partner"))
+    by_product = spread_join(lines, least, ["brand", "item"]).select("payer_id", "partner")
+
+    # Payers of different brands must share many products, and those of one brand many people.
+    scoped = branded.selectExpr(
+        "payer_id", "kind", "item", "IF(kind = 'product', '', brand) AS scope", "IF(kind = 'product', products, people) AS size"
     )
+    evidence = _evidence(_candidates(scoped), holdings, described)
 
     def many(kind: str) -> str:
-        return f"shared_{kind} >= greatest({MIN_SHARED}, {MIN_OVERLAP} * {kind})"
+        return f"shared_{kind} >= {_needed(f'least({kind}, partner_{kind})')}"
+
+    tied = evidence.where(f"{many('people')} AND (brand = partner_brand OR {many('products')})")
+    return by_product.union(tied.select("payer_id", "partner"))
 
-    tied = f"""IF(same_brand, shared_products > 0 OR {many("people")},
-                  {many("products")} AND {many("people")})"""
-    return evidence.where(tied).select("payer_id", "lead_id")
+
+def _needed(size: str) -> str:
+    return f"greatest({MIN_SHARED}, ceil({MIN_OVERLAP} * {size}))"
+
+
+def _candidates(holdings: DataFrame) -> DataFrame:
+    """Each payer with every one, no smaller, with which it could share many items of one scope.
+
+    Whoever shares n of a payer's items shares one that is not among its n - 1 most widely held. Those
+    are left out of its search, so a product or person that everyone has pairs nobody.
+    """
+    group = ["kind", "scope", "item"]
+    reach = holdings.groupBy(*group).agg(F.expr("count(*) AS reach")).where("reach > 1")
+    shared = checkpoint(spread_join(holdings, reach, group))
+    # A payer's items are ranked by bands of equal reach, since one payer may hold a third of them all.
+    wider = "sum(count(*)) OVER (PARTITION BY payer_id, kind ORDER BY reach DESC) AS as_wide"
+    bands = shared.groupBy("payer_id", "kind", "size", "reach").agg(F.expr(wider))
+    searched = bands.where(f"as_wide >= {_needed('size')}").select("payer_id", "kind", "reach")
+    probes = Lookup(searched, ["payer_id", "kind", "reach"]).join(shared, "semi")
+    partners = shared.selectExpr(*group, "payer_id AS partner", "size AS partner_size")
+    pairs = spread_join(probes, partners, group).where("size < partner_size OR size = partner_size AND payer_id < partner")
+    return pairs.select("payer_id", "partner").distinct()
+
+
+def _evidence(pairs: DataFrame, holdings: DataFrame, payers: DataFrame) -> DataFrame:
+    """How many products and people each pair shares, beside the brands and sizes of both."""
+    theirs = holdings.withColumnRenamed("payer_id", "partner")
+    asked = spread_join(holdings, checkpoint(pairs), ["payer_id"])
+    shared = spread_join(asked, theirs, ["partner", "kind", "item"], "semi").groupBy("payer_id", "partner").agg(
+        *exprs("count_if(kind = 'product') AS shared_products", "count_if(kind = 'person') AS shared_people")
+    )
+    partners = payers.selectExpr("payer_id AS partner", *(f"{c} AS partner_{c}" for c in payers.columns[1:]))
+    return Lookup(partners, ["partner"]).join(Lookup(payers, ["payer_id"]).join(checkpoint(shared)))

@@ -5,6 +5,12 @@ quote runs to its closing quote or to the end of the text, and doubles the quote
 else is literal; an empty field is null.
 """
 
+from collections.abc import Sequence
+
+from annals.functions.conversions import quoted
+
+RAGGED = "_ragged"
+
 # Possessive quantifiers keep the matcher off the stack, however long a field is.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',("{_INSIDE_QUOTES}"?[^,]*+|[^,]*+)'
@@ -22,6 +28,20 @@ def leaves_quote_open_sql(line: str) -> str:
     return f"({line} RLIKE r'{_LEFT_OPEN}')"
 
 
+def without_carriage_return_sql(line: str) -> str:
+    """A line that was cut at a line feed, without the first half of a CRLF."""
+    return f"IF(endswith({line}, char(13)), left({line}, length({line}) - 1), {line})"
+
+
+def fields_sql(line: str, columns: Sequence[str | None]) -> str:
+    """A struct of a line's fields, whose ``_ragged`` is null if there are as many as ``columns``."""
+    names = [column or f"_{position}" for position, column in enumerate(columns)] or ["_0"]
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, RAGGED])
+    # The parser would take an opening quote at the very end of a line for the field's value.
+    closed = f"""IF(endswith({line}, '"') AND {leaves_quote_open_sql(line)}, concat({line}, '"'), {line})"""
+    return f"""from_csv({closed}, '{schema}', map('escape', '"', 'columnNameOfCorruptRecord', '{RAGGED}'))"""
+
+
 def headings_sql(header: str) -> str:
     """The array of a header's raw headings, without byte-order mark. A blank header has none."""
     text = rf"regexp_replace({header}, r'^\uFEFF', '')"

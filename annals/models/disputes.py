@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.payments import DISPUTED
-from annals.models.features import NEWEST_YEAR, clean, log_money
+from annals.models.features import NEWEST_YEAR, check_converged, clean, log_money
 from annals.runtime import checkpoint_observing, new_folder
 from annals.sources.records import general_payments
 
@@ -24,11 +24,12 @@ _FEATURES = {
 }
 
 
-def dispute_risks(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> DataFrame:
+def dispute_risks(payments: DataFrame, newest_year: int = NEWEST_YEAR, max_iterations: int = 500) -> DataFrame:
     """Score the rows of the newest year and later, learning from the labelled rows before it.
 
     The model is a logistic regression on a payment's size, nature, form, kind of recipient and
-    payer. Its penalty pulls a payer with few payments towards the average.
+    payer. Its penalty pulls a payer with few payments towards the average. A fit that does not converge
+    within ``max_iterations`` raises an error.
     """
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     rows = payments.selectExpr("row_id", "year", f"{DISPUTED} AS disputed", *features)
@@ -48,11 +49,13 @@ def dispute_risks(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> DataFr
         inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=2 / labelled, standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight", regParam=2 / labelled, standardization=False, maxIter=max_iterations, tol=1e-4
     )
     # A freshly fitted model drags its training summary, and with it the session, into every task.
     stored = new_folder(payments.sparkSession, "dispute-model")
-    regression.fit(hasher.transform(examples)).save(stored)
+    model = regression.fit(hasher.transform(examples))
+    check_converged("dispute model", model.summary.totalIterations, max_iterations)
+    model.save(stored)
     predicted = LogisticRegressionModel.load(stored).transform(hasher.transform(scored))
     return predicted.select("row_id", "disputed", vector_to_array("probability")[1].alias("risk"))
 

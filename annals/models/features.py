@@ -4,6 +4,12 @@
 NEWEST_YEAR = 2022
 
 
+def check_converged(name: str, iterations: int, limit: int) -> None:
+    """Refuse a model whose fit was ended by its limit rather than by its tolerance."""
+    if iterations >= limit:
+        raise RuntimeError(f"The {name} has not converged after {limit} iterations")
+
+
 def log_money(amount: str) -> str:
     """SQL for ln(1 + amount), counting a negative amount as 0 and keeping a null."""
     return f"IF({amount} < 0, 0D, log1p(double({amount})))"

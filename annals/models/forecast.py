@@ -5,14 +5,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.aggregates import exprs, total
+from annals.functions.aggregates import total
 from annals.models.features import NEWEST_YEAR, log_money
-from annals.operators.frames import union_all
-from annals.runtime import checkpoint_observing
+from annals.runtime import checkpoint, checkpoint_observing
 from annals.sources.records import general_payments
 
-_HISTORY_YEARS = 5
-_TRAINING_YEARS = 3
 _FEATURES = ["last_level", "usual_level", "usual_payments"]
 
 
@@ -20,44 +17,44 @@ def forecast_totals(payments: DataFrame, year: int = NEWEST_YEAR) -> DataFrame:
     """For everyone paid before ``year``: their forecast for it, beside last year's and the true total.
 
     Totals are modelled on a log scale, as a linear blend of last year's total, the usual total and
-    the usual number of payments. The blend is learnt by replaying the three years before.
+    the usual number of payments, over all years on file. The blend is learnt by replaying each of them.
     """
-    years = range(year - _TRAINING_YEARS - _HISTORY_YEARS, year + 1)
-    figures = [total(_total(y), where=f"year = {y}") for y in years]
-    figures += exprs(*(f"count_if(year = {y}) AS {_payments(y)}" for y in years))
-    careers = (
-        payments.where("profile_id IS NOT NULL")
-        .groupBy("profile_id")
-        .agg(F.expr("min(year) AS first_year"), *figures)
-        .where(f"first_year < {year}")
+    yearly = (
+        payments.where(f"profile_id IS NOT NULL AND year <= {year}")
+        .groupBy("profile_id", "year")
+        .agg(total("paid"), F.expr("count(*) AS payments"))
     )
-    careers, seen = checkpoint_observing(careers, first_on_file="min(first_year)")
-    first_on_file = seen.get("first_on_file")
-    first_on_file = year - 1 if first_on_file is None else first_on_file
+    yearly, seen = checkpoint_observing(yearly, years="collect_set(year)")
+    on_file = sorted(earlier for earlier in seen.get("years", []) if earlier < year)
 
-    def as_of(target: int) -> DataFrame:
-        """The people known before a year, described by the years before it only."""
-        history = range(max(target - _HISTORY_YEARS, first_on_file), target)
-        levels = " + ".join(log_money(_total(y)) for y in history)
-        counts = " + ".join(_payments(y) for y in history)
-        return careers.where(f"first_year < {target}").selectExpr(
-            "profile_id",
-            f"{_total(target - 1)} AS previous_total",
-            f"{_total(target)} AS actual_total",
-            f"{log_money(_total(target - 1))} AS last_level",
-            f"({levels}) / {len(history)} AS usual_level",
-            f"log1p(({counts}) / {len(history)}) AS usual_payments",
-            f"{log_money(_total(target))} AS label",
+    # One row for each person and target year, described by the years before the target only.
+    targets = F.filter(F.lit([*on_file, year]), lambda target: target >= F.col("year"))
+    past_years = F.size(F.filter(F.lit(on_file).cast("array<int>"), lambda past: past < F.col("target")))
+    cases = (
+        yearly.withColumn("target", F.explode(targets))
+        .groupBy("profile_id", "target")
+        .agg(
+            total("previous_total", "paid", where="year = target - 1"),
+            total("actual_total", "paid", where="year = target"),
+            F.expr(f"sum({log_money('paid')}) FILTER (WHERE year < target) AS levels"),
+            F.expr("sum(payments) FILTER (WHERE year < target) AS payments"),
         )
-
-    replays = [as_of(y) for y in range(year - _TRAINING_YEARS, year) if y > first_on_file]
-    if replays:
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        regression = LinearRegression(solver="normal", regParam=1e-3)
-        model = regression.fit(assembler.transform(union_all(replays)))
-        predicted = model.transform(assembler.transform(as_of(year)))
+        .where("payments IS NOT NULL")
+        .withColumn("years", past_years)
+        .selectExpr(
+            "*",
+            f"{log_money('previous_total')} AS last_level",
+            "levels / years AS usual_level",
+            "log1p(payments / years) AS usual_payments",
+            f"{log_money('actual_total')} AS label",
+        )
+    )
+    cases = checkpoint(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases))
+    replays, upcoming = cases.where(f"target < {year}"), cases.where(f"target = {year}")
+    if replays.isEmpty():
+        predicted = upcoming.withColumn("prediction", F.col("last_level"))
     else:
-        predicted = as_of(year).withColumn("prediction", F.col("last_level"))
+        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(replays).transform(upcoming)
     forecast = "expm1(least(greatest(prediction, 0D), 50D)) AS predicted_total"
     return predicted.selectExpr("profile_id", "previous_total", "actual_total", forecast)
 
@@ -65,11 +62,3 @@ def forecast_totals(payments: DataFrame, year: int = NEWEST_YEAR) -> DataFrame:
 def forecast_recipient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's general-payment total for the newest year, forecast from the years before."""
     return forecast_totals(general_payments(spark, data_dir))
-
-
-def _total(year: int) -> str:
-    return f"total_{year}"
-
-
-def _payments(year: int) -> str:
-    return f"payments_{year}"

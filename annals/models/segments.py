@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.aggregates import exprs, total
-from annals.models.features import log_money
+from annals.models.features import check_converged, log_money
 from annals.runtime import checkpoint_observing, concurrently
 from annals.sources.records import general_payments
 
@@ -14,10 +14,11 @@ _COORDINATES = ("log1p(payments)", log_money("total_amount"), "log1p(payers)", "
 _SEEDS = (1, 2, 3)
 
 
-def segment_people(payments: DataFrame, segments: int = 5) -> DataFrame:
+def segment_people(payments: DataFrame, segments: int = 5, max_iterations: int = 300) -> DataFrame:
     """Each person's figures and ``segment``, by k-means on the figures scaled to unit variance.
 
-    K-means can settle on a poor split, so the tightest of a few starts is kept.
+    K-means can settle on a poor split, so the tightest of a few starts is kept. A start that does not
+    converge within ``max_iterations`` raises an error.
     """
     people = (
         payments.where("profile_id IS NOT NULL")
@@ -45,7 +46,9 @@ def segment_people(payments: DataFrame, segments: int = 5) -> DataFrame:
     points = people.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points)
+        model = KMeans(k=segments, seed=seed, tol=0.02, maxIter=max_iterations, predictionCol="segment").fit(points)
+        check_converged("segmentation", model.summary.numIter, max_iterations)
+        return model
 
     models = concurrently(people.sparkSession, fit, _SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -10,18 +10,18 @@ from annals.operators.skew import spread_join
 from annals.runtime import checkpoint_observing
 from annals.sources.records import research_payments
 
-_MAX_VOTES = 20
 
-
-def propagate_labels(network: StudyNetwork, settled: float = 0.02) -> DataFrame:
+def propagate_labels(network: StudyNetwork, max_votes: int = 1000) -> DataFrame:
     """Give each linked person a ``label``, by votes that go back and forth.
 
     A study takes the commonest label of its people. A person takes the label that most of their
     colleagues stand behind in this way. Ties go to the least label, so the outcome is repeatable.
-    Voting ends when no more than the ``settled`` share of people changes sides.
+
+    Voting ends when nobody moves, which it must: a vote either raises the sum of the studies' squared
+    majorities, or only lowers labels. If that takes more than ``max_votes``, an error is raised.
     """
     labels = network.strengths().selectExpr("profile_id", "profile_id AS label")
-    for _ in range(_MAX_VOTES):
+    for _ in range(max_votes):
         majorities = (
             network.to_studies(labels)
             .groupBy("study_id", "label")
@@ -40,11 +40,11 @@ def propagate_labels(network: StudyNetwork, settled: float = 0.02) -> DataFrame:
             .groupBy("profile_id")
             .agg(best("label", "label", by="votes"), F.expr("max(label) FILTER (WHERE held) AS old"))
         )
-        chosen, seen = checkpoint_observing(chosen, moved="avg(int(label != old))")
+        chosen, seen = checkpoint_observing(chosen, moved="count_if(label != old)")
         labels = chosen.drop("old")
-        if (seen.get("moved") or 0) <= settled:
-            break
-    return labels
+        if not seen.get("moved"):
+            return labels
+    raise RuntimeError(f"The communities have not settled after {max_votes} votes")
 
 
 def communities(research: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def overlapping_sets(memberships: DataFrame, at_least: int) -> DataFrame:
         "explode(IF(cut_a <= cut_b, aside_a, aside_b)) AS item",
     )
     return (
-        probes.join(edges.withColumn("held", F.lit(True)), ["holder", "item"], "left")
+        spread_join(checkpoint(probes), edges.withColumn("held", F.lit(True)), ["holder", "item"], "left")
         .groupBy("holder_a", "holder_b", "size_a", "size_b")
         .agg(F.expr("max(found) + count(held) AS shared"))
         .where(f"shared >= {at_least}")

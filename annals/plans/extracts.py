@@ -8,12 +8,12 @@ from annals.functions.file_names import year_of
 from annals.functions.payments import STATE
 from annals.runtime import new_folder, task_count
 from annals.sinks.table import Table
-from annals.sources.csv_files import DIALECT
 from annals.sources.records import as_payments, read_table
 
 # Notes hold line breaks, so a file is read by one task, and must therefore stay small.
 _LOSSLESS_CSV = {
-    **DIALECT,
+    "header": "true",
+    "escape": '"',
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -15,7 +15,7 @@ from annals.operators.manifest import describe_files, mark_winners
 from annals.operators.projection import select_or_null, typed_rows
 from annals.plans.load_reports import run_report
 from annals.runtime import concurrently
-from annals.sinks.catalog import publish
+from annals.sinks.catalog import check_catalog, publish
 from annals.sinks.table import Table
 from annals.sources.csv_files import (
     SourceFile,
@@ -72,7 +72,11 @@ def named_table(
     warehouse: str | None = None,
     partition_by: Sequence[str] = (PERIOD,),
 ) -> Table:
-    """Where a table of this catalog name is stored: in ``warehouse``, or else in the session's."""
+    """Where a table of this catalog name is stored: in ``warehouse``, or else in the session's.
+
+    A name that could not be published is refused here, before anything is written under it.
+    """
+    check_catalog(spark, name)
     warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
     return Table(spark, "/".join([warehouse, *name.split(".")]), partition_by)
 

@@ -16,15 +16,15 @@ from annals.datasets import (
     Dataset,
 )
 from annals.functions.conversions import converted_sql, quoted
-from annals.functions.csv_text import is_blank_sql
+from annals.functions.csv_text import RAGGED, is_blank_sql
 from annals.operators.frames import computed_once, union_all
 from annals.operators.manifest import rows_of_files
 from annals.operators.projection import typed_rows, with_lineage
 from annals.plans.ingest import plan_listed
 from annals.runtime import concurrently, new_folder
 from annals.sinks.table import Table
-from annals.sources.csv_files import SourceFile
-from annals.sources.csv_lines import LINE, RAGGED, columns_of, split_numbered_lines
+from annals.sources.csv_files import LINE, SourceFile
+from annals.sources.csv_lines import columns_of, split_numbered_lines
 from annals.sources.records import read_table
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.datasets import DATASETS, DELETED, GENERAL, OWNERSHIP, RESEARCH, SOURCE_FILE, ColumnTypes
+from annals.datasets import DATASETS, DELETED, GENERAL, OWNERSHIP, RESEARCH, SOURCE_FILE, SOURCE_LINE, ColumnTypes
 from annals.operators.frames import stack_datasets
 from annals.operators.manifest import describe_files, mark_winners
 from annals.operators.projection import select_or_null
 from annals.plans.ingest import check_files, plan_load
 from annals.runtime import concurrently
-from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
+from annals.sources.csv_files import SourceFile, collect_files, with_headers
 from annals.sources.landing import discover_files, files_in
+from annals.sources.multiline import scan_multiline_csv
 from annals.sources.records import SCHEMAS, read_table
 
 _CURRENT = {
@@ -43,7 +44,7 @@ def write_record_tables(
     sources[_PRIOR] = check_files(collect_files(with_headers(general.where("NOT is_winner"))), datasets)
     if supplement:
         lists = files_in(spark, supplement).where("file_name ILIKE '%.csv'")
-        sources["recipient_profiles"] = [f.with_columns({}) for f in collect_files(with_headers(lists))]
+        sources["recipient_profiles"] = [f.with_usable_columns() for f in collect_files(with_headers(lists))]
 
     def write(name: str) -> None:
         _records(spark, sources[name], SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet")
@@ -58,8 +59,8 @@ def write_record_tables(
 
 
 def _records(spark: SparkSession, files: Sequence[SourceFile], schema: str) -> DataFrame:
-    """Text rows with a table's columns. Ids follow from the splits, so a retried task repeats them."""
-    rows = scan_csv(spark, files).withColumns(
-        {"file_name": F.col(SOURCE_FILE), "row_id": F.monotonically_increasing_id()}
+    """One text row per record, also where its note holds line breaks, with a table's columns."""
+    rows = scan_multiline_csv(spark, files, numbered=True).withColumns(
+        {"file_name": F.col(SOURCE_FILE), "row_id": F.col(SOURCE_LINE)}
     )
     return select_or_null(rows, StructType.fromDDL(schema).names, ColumnTypes())

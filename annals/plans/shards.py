@@ -1,7 +1,7 @@
 """From the ZIP archives of many landing roots to tables, in one run."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,12 +20,13 @@ from annals.datasets import (
     Dataset,
 )
 from annals.functions.aggregates import TOTAL, exprs, total
-from annals.operators.frames import stack_datasets
+from annals.operators.frames import stack_datasets, union_all
 from annals.operators.manifest import describe_files, latest_per_period
 from annals.operators.projection import typed_rows
-from annals.plans.ingest import check_files
+from annals.plans.ingest import check_files, named_table
 from annals.plans.unpack import problems, restore_members
-from annals.runtime import checkpoint_observing, concurrently, few_listing_tasks
+from annals.runtime import Scratch, checkpoint_observing, concurrently, few_listing_tasks
+from annals.sinks.catalog import publish
 from annals.sinks.sharded import ShardedTable, group_sql
 from annals.sinks.table import Snapshot
 from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
@@ -35,6 +36,7 @@ log = logging.getLogger(__name__)
 
 _RESERVED = (*LINEAGE, SOURCE_ROOT, ROOT_GROUP)
 _SMALL_FILE_BYTES = 16 << 20
+_FILES_PER_WAVE = 20_000
 
 # The files of one partition share a wave, so that no partition is written twice.
 _PARTITION_HASH = f"xxhash64(period, {group_sql('root_id')})"
@@ -56,7 +58,8 @@ def load_archives(
     load_date: date,
     denied: Collection[str] = (),
     datasets: Sequence[Dataset] = DATASETS,
-    files_per_wave: int = 20_000,
+    files_per_wave: int = _FILES_PER_WAVE,
+    keep_existing: bool = False,
 ) -> ArchiveLoad:
     """Unpack every root and load the winning files into ``<warehouse>/<dataset>``.
 
@@ -65,33 +68,71 @@ def load_archives(
     items are stored in ``<warehouse>/unpack_problems``.
 
     Spark plans a scan from a list of paths, so the files are loaded in waves of about
-    ``files_per_wave``. That bounds the list and each commit, however many roots there are.
+    ``files_per_wave``. That bounds the list and each commit, however many roots there are. Every
+    distinct header is checked before the first wave, so a bad one leaves all tables untouched.
     """
-    members = restore_members(landing_roots(spark, landing), denied)
+    members = restore_members(landing_roots(spark, landing), denied, keep_existing=keep_existing)
     unpack_problems = Snapshot(spark, f"{warehouse}/unpack_problems")
     unpack_problems.replace(problems(members))
     winners = latest_per_period(describe_files(_supplied(members, MAIN), datasets), ["root_id"])
     winners, seen = checkpoint_observing(with_headers(winners), files="count(*)")
+    check_files(collect_files(winners.dropDuplicates(["dataset", "header"])), datasets, _RESERVED)
     tables = {dataset.name: ShardedTable(spark, f"{warehouse}/{dataset.name}") for dataset in datasets}
-    waves = seen.get("files", 0) // files_per_wave + 1
-    for wave in range(waves):
-        files = collect_files(winners.where(f"pmod({_PARTITION_HASH}, {waves}) = {wave}"))
+    for files in _waves(winners, seen.get("files", 0) // files_per_wave + 1, _PARTITION_HASH):
         _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
-        log.info("Loaded wave %d of %d: %d files", wave + 1, waves, len(files))
     return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
 
 
-def load_profiles(spark: SparkSession, landing: str, location: str, load_date: date) -> DataFrame:
-    """Unpack the supplement archives, and replace the profile table with all their CSV lists."""
+def publish_archives(
+    spark: SparkSession,
+    landing: str,
+    denied: Collection[str],
+    catalog: str,
+    schema: str,
+    load_date: date,
+    warehouse: str | None = None,
+    datasets: Sequence[Dataset] = DATASETS,
+) -> ArchiveLoad:
+    """The whole scheduled job: ``load_archives``, then each table as ``catalog.schema.<dataset>``.
+
+    A catalog that cannot take the tables is refused before anything is unpacked, and files that are
+    there stay. Each run brings the names up to date with new periods and columns, and repeating a run
+    changes nothing.
+    """
+    home = named_table(spark, f"{catalog}.{schema}.unpack_problems", warehouse).location.rpartition("/")[0]
+    load = load_archives(spark, landing, home, load_date, denied, datasets, keep_existing=True)
+    for name, sharded in load.tables.items():
+        publish(sharded.table, f"{catalog}.{schema}.{name}")
+    return load
+
+
+def load_profiles(
+    spark: SparkSession, landing: str, location: str, load_date: date, files_per_wave: int = _FILES_PER_WAVE
+) -> DataFrame:
+    """Unpack the supplement archives, and replace the profile table with all their CSV lists.
+
+    Nameless columns are ignored, and of equal names the first counts. The lists are read in waves of
+    about ``files_per_wave``, and the table is swapped once, after the last.
+    """
     members = restore_members(landing_roots(spark, landing), folder=SUPPLEMENT)
-    lists = _supplied(members, SUPPLEMENT).where("file_name ILIKE '%.csv'")
-    files = [file.with_columns({}, _RESERVED) for file in collect_files(with_headers(lists))]
+    lists = with_headers(_supplied(members, SUPPLEMENT).where("file_name ILIKE '%.csv'"))
+    lists, seen = checkpoint_observing(lists, files="count(*)")
     table = Snapshot(spark, location)
-    with few_listing_tasks(spark):
-        table.replace(_scan_roots(spark, files).withColumn(LOAD_DATE, F.lit(load_date)))
+    with Scratch(spark, "profiles") as scratch, few_listing_tasks(spark):
+        staged = [
+            scratch.store(_scan_roots(spark, [file.with_usable_columns(_RESERVED) for file in files]), "wave")
+            for files in _waves(lists, seen.get("files", 0) // files_per_wave + 1, "xxhash64(path)")
+        ]
+        table.replace(union_all(staged).withColumn(LOAD_DATE, F.lit(load_date)))
     return table.read()
 
 
+def _waves(files: DataFrame, count: int, dealt_by: str) -> Iterator[list[SourceFile]]:
+    for wave in range(count):
+        log.info("Wave %d of %d", wave + 1, count)
+        yield collect_files(files.where(f"pmod({dealt_by}, {count}) = {wave}"))
+
+
 def _supplied(members: DataFrame, folder: str) -> DataFrame:
     return members.where(f"supplies AND folder = '{folder}'").selectExpr(
         "root_id",

@@ -79,11 +79,15 @@ def pending_members(spark: SparkSession, landing: str, denied: Collection[str] =
 
 
 def restore_members(
-    roots: DataFrame, denied: Collection[str] = (), folder: str | None = None
+    roots: DataFrame, denied: Collection[str] = (), folder: str | None = None, keep_existing: bool = False
 ) -> DataFrame:
-    """Bring every target, or those of one folder, to its supplier's size. See ``supply``."""
+    """Bring every target, or those of one folder, to its supplier's size. See ``supply``.
+
+    With ``keep_existing``, a file that is there stays whatever its size.
+    """
     offers = _offers_against_disk(roots, denied, folder)
-    return supply(offers, examine="true", wanted="size_before IS DISTINCT FROM size_bytes")
+    wanted = "size_before IS NULL" if keep_existing else "size_before IS DISTINCT FROM size_bytes"
+    return supply(offers, examine="true", wanted=wanted)
 
 
 def offers_of(routed: DataFrame) -> DataFrame:

@@ -1,11 +1,25 @@
 """Publishing stored tables under catalog names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from annals.functions.conversions import literal, quoted
 from annals.sinks.table import SchemaConflict, Table
 
+_SESSION_CATALOG = "spark_catalog"
+
+
+class UnsupportedCatalog(ValueError):
+    """A name lies in a catalog in which a folder of files cannot be registered."""
+
+
+def check_catalog(spark: SparkSession, name: str) -> None:
+    """Refuse a name outside the session catalog: only that one learns partitions from their folders."""
+    steps = name.split(".")
+    catalog = steps[0] if len(steps) > 2 else spark.catalog.currentCatalog()
+    if catalog.lower() != _SESSION_CATALOG:
+        raise UnsupportedCatalog(f"Cannot publish {name}: tables can only be published in {_SESSION_CATALOG}")
+
 
 def publish(table: Table, name: str) -> DataFrame:
     """Make a table queryable as ``catalog.schema.table`` and return what that name gives.
@@ -14,6 +28,7 @@ def publish(table: Table, name: str) -> DataFrame:
     registers new columns and partitions. It never writes data, and dropping the name drops none.
     """
     spark = table.spark
+    check_catalog(spark, name)
     *namespace, table_name = name.split(".")
     identifier = ".".join(map(quoted, [*namespace, table_name]))
     fields = table.schema().fields

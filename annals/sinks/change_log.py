@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.operators.skew import Lookup
 from annals.runtime import local_frame
 from annals.sinks.table import Table
 
 BATCH = "batch_id"
 
+_SLOT = "slot"
+
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Mark rows with their micro-batch. A table partitioned by it takes a replay without doubling."""
@@ -17,11 +20,11 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 class ChangeLog:
-    """Each batch has a partition of its own, and a reader takes the newest row of each key.
+    """Each batch writes a partition of its own, and a reader takes the newest row of each key.
 
-    Earlier partitions are never touched, so a stop at any moment loses nothing, and a replayed
-    batch finds the state it first saw. Every ``compact_every``-th batch writes all keys, and
-    readers start there, so neither reads nor writes grow with the age of the stream.
+    Every ``compact_every``-th batch writes all keys, and readers start there. The partitions form a
+    ring of twice that many, so a batch overwrites only what no reader or replay needs any more: a stop
+    at any moment loses nothing, and neither reads, writes nor storage grow with the age of the stream.
     """
 
     def __init__(
@@ -32,34 +35,44 @@ class ChangeLog:
         keys: Sequence[str],
         compact_every: int = 16,
     ):
-        self._table = Table(spark, location, (BATCH,))
+        self._table = Table(spark, location, (_SLOT,))
         self._schema, self._keys, self._compact_every = schema, list(keys), compact_every
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes, at most one row per key. Call it for every batch."""
         rows = in_batch(changes, batch_id)
-        earlier = self._batches(before=batch_id)
-        if earlier and batch_id % self._compact_every == 0:
+        if batch_id % self._compact_every == 0 and (earlier := self._batches(before=batch_id)):
             rows = in_batch(self._newest(rows.unionByName(self._rows(earlier))), batch_id)
-        self._table.overwrite(rows)
+        self._table.overwrite(rows.withColumn(_SLOT, F.lit(self._slot(batch_id))))
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or the row it had before some batch.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, or the row it had before some batch."""
+        ``among`` names the wanted keys; the others are dropped before versions are compared.
+        """
         batches = self._batches(before)
         if not batches:
             return local_frame(self._table.spark, [], self._schema)
         rows = self._rows(batches)
+        if among is not None:
+            rows = Lookup(among.select(*self._keys).distinct(), self._keys).join(rows, "semi")
         return (rows if len(batches) == 1 else self._newest(rows)).drop(BATCH)
 
-    def _batches(self, before: int | None) -> list[int]:
-        """The stored batches from the last compaction on."""
-        stored = [int(batch) for (batch,) in self._table.partitions()]
-        stored = [batch for batch in stored if before is None or batch < before]
-        start = max(stored, default=0) // self._compact_every * self._compact_every
-        return [batch for batch in stored if batch >= start]
+    def _slot(self, batch_id: int) -> int:
+        return batch_id % (2 * self._compact_every)
+
+    def _batches(self, before: int | None) -> range:
+        """The batches from the last compaction on."""
+        if not self._table.exists():
+            return range(0)
+        if before is None:
+            before = self._table.read().selectExpr(f"coalesce(max({BATCH}) + 1, 0)").first()[0]
+        return range(max(before - 1, 0) // self._compact_every * self._compact_every, before)
 
-    def _rows(self, batches: list[int]) -> DataFrame:
-        return self._table.read().where(F.col(BATCH).isin(batches))
+    def _rows(self, batches: range) -> DataFrame:
+        """A batch without changes leaves older rows in its partition, which their batch gives away."""
+        stored = self._table.read().where(F.col(_SLOT).isin([self._slot(batch) for batch in batches]))
+        return stored.where(F.col(BATCH).between(batches[0], batches[-1])).drop(_SLOT)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {BATCH} DESC)"

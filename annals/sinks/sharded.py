@@ -40,8 +40,8 @@ class ShardedTable:
         partitions = {(period, root_id >> _GROUP_BITS) for period, root_id in shards}
         rows = rows.withColumn(ROOT_GROUP, F.expr(group_sql(SOURCE_ROOT)))
         if partitions and self.table.schema():
-            periods, groups = map(set, zip(*partitions, strict=True))
-            touched = self.table.read().where(F.col(PERIOD).isin(periods) & F.col(ROOT_GROUP).isin(groups))
+            is_listed = F.concat_ws("/", PERIOD, ROOT_GROUP).isin([f"{day}/{group}" for day, group in partitions])
+            touched = self.table.read().where(is_listed)
             listed = local_frame(rows.sparkSession, shards, f"{PERIOD} date, {SOURCE_ROOT} bigint")
             neighbours = touched.join(listed, [PERIOD, SOURCE_ROOT], "anti")
             # This looks at one column only, and spares a full reload from reading the old rows.

@@ -60,6 +60,9 @@ class Table:
             return self.spark.read.option("mergeSchema", "true").parquet(self.location).schema
         return None
 
+    def exists(self) -> bool:
+        return self.schema() is not None
+
     def read(self) -> DataFrame:
         """All rows. Columns that a partition lacks are null."""
         schema = self.schema()
@@ -79,6 +82,12 @@ class Table:
         writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
         writer.partitionBy(*self.partition_by).save(self.location)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. Many appends leave many small files, which ``compact`` merges."""
+        self.grow_schema(rows.schema)
+        writer = rows.write.format(self.file_format).options(**self.options).mode("append")
+        writer.partitionBy(*self.partition_by).save(self.location)
+
     def replace(self, rows: DataFrame, partitions: Iterable[tuple]) -> None:
         """Like ``overwrite``, but a listed partition that gets no new rows ends up empty."""
         old_files = self._one_file_each(partitions)
@@ -165,5 +174,8 @@ class Snapshot:
     def replace(self, rows: DataFrame) -> None:
         self._table.replace_all(rows.withColumn("snapshot", F.lit("current")))
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read().drop("snapshot")

@@ -23,9 +23,11 @@ _MEMBER_COLUMNS = (
 
 
 def find_archives(roots: DataFrame) -> DataFrame:
-    """Every file in the roots' archive folders, as ``archive_name`` and ``archive_path``."""
+    """Every file in the roots' archive folders, as ``archive_name``, ``archive_path`` and ``archive_bytes``."""
     files = list_files(roots.selectExpr("*", f"concat(root, '/{ARCHIVES}') AS directory"))
-    return files.selectExpr("root_id", "root", "file_name AS archive_name", "path AS archive_path")
+    return files.selectExpr(
+        "root_id", "root", "file_name AS archive_name", "path AS archive_path", "size_bytes AS archive_bytes"
+    )
 
 
 def without_denied(archives: DataFrame, denied: Collection[str]) -> DataFrame:
@@ -55,4 +57,4 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 def archive_contents(roots: DataFrame) -> DataFrame:
     """What every archive in the roots declares to hold, whatever its name or state."""
-    return list_members(find_archives(roots)).drop("root", "archive_path")
+    return list_members(find_archives(roots)).drop("root", "archive_path", "archive_bytes")

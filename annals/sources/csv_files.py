@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from annals.datasets import LINEAGE, SOURCE_FILE, SOURCE_ROOT
 from annals.functions.conversions import quoted
-from annals.functions.csv_text import headings_sql, normal_name_sql
-from annals.operators.frames import union_all
+from annals.functions.csv_text import fields_sql, headings_sql, normal_name_sql, without_carriage_return_sql
+from annals.operators.frames import computed_once, union_all
 from annals.runtime import local_frame, task_count
 from annals.sinks.hadoop import escape_glob
-from annals.sources.file_tasks import read_first_lines, run_task
+from annals.sources.file_tasks import read_data_lines, read_first_lines, run_task
 
-# A quote inside a field is doubled, and a backslash is an ordinary character.
-DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+LINE = "_line"
+
+# The CSV source drops each file's header and blank lines. Given noncharacters as its separator and
+# quote, it leaves the lines whole, and only a line feed ends one.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\ufdd0\ufdd1", "quote": "\ufdd2"}
 
 
 class UnloadableFile(ValueError):
@@ -54,6 +57,16 @@ class SourceFile:
             raise UnloadableFile(f"{self.file_name}: clashing column names {clashes}")
         return replace(self, columns=columns)
 
+    def with_usable_columns(self, reserved: Collection[str] = LINEAGE) -> "SourceFile":
+        """The same file with reserved names, and all but the first of equal ones, left nameless."""
+        usable = [c not in reserved and c not in self.columns[:i] for i, c in enumerate(self.columns)]
+        return replace(self, columns=tuple(c if ok else None for c, ok in zip(self.columns, usable, strict=True)))
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers would pass over it without a word."""
+        return self.file_name.rpartition("/")[2].startswith(("_", "."))
+
     def keeping(self, names: Collection[str]) -> "SourceFile":
         """The same file with all but some columns left nameless, so that they are not split out."""
         return replace(self, columns=tuple(c if c in names else None for c in self.columns))
@@ -82,14 +95,14 @@ def collect_files(files: DataFrame) -> list[SourceFile]:
 def scan_csv(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     """One row of text per non-blank data line, with its ``src_file_name``.
 
-    The columns are those of all files, in order of first appearance. Every line break ends a row,
+    The columns are those of all files, in order of first appearance. Every line feed ends a row,
     so files split freely over tasks, and nothing is shuffled. Files that lie in landing roots also
     give ``src_root_id``.
     """
     alike = defaultdict(list)
     for file in files:
         if file.columns:
-            alike[file.columns, file.file_name.count("/")].append(file)
+            alike[file.columns, file.file_name.count("/"), file.is_hidden].append(file)
     scans = [_scan_alike(spark, group) for group in alike.values()]
     return union_all(scans) if scans else spark.range(0).selectExpr(f"'' AS {SOURCE_FILE}")
 
@@ -97,7 +110,7 @@ def scan_csv(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
 def readable_paths(files: Sequence[SourceFile]) -> list[str]:
     """The paths to hand to a reader, which would skip a hidden file without a word."""
     for file in files:
-        if file.file_name.rpartition("/")[2].startswith(("_", ".")):
+        if file.is_hidden:
             raise UnloadableFile(f"{file.path}: Spark does not read names that start with _ or .")
     return [escape_glob(file.path) for file in files]
 
@@ -109,11 +122,25 @@ def file_name_sql(path: str, steps: int = 1) -> str:
 
 def _scan_alike(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
     first = files[0]
-    steps = first.file_name.count("/") + 1
-    lineage = [f"{file_name_sql('_metadata.file_path', steps)} AS {SOURCE_FILE}"]
-    if first.root_id is not None:
-        root = f"split_part(_metadata.file_path, '/', -{steps + 2})"
-        lineage.append(f"CAST({root} AS bigint) AS {SOURCE_ROOT}")
-    schema = ", ".join(f"{quoted(column)} string" for column in first.columns)
-    rows = spark.read.schema(schema).options(**DIALECT).csv(readable_paths(files))
-    return rows.selectExpr("*", *lineage)
+    lines = _hidden_lines(spark, files) if first.is_hidden else _visible_lines(spark, files)
+    trimmed = lines.withColumn(LINE, F.expr(without_carriage_return_sql(LINE)))
+    lineage = [SOURCE_FILE] if first.root_id is None else [SOURCE_FILE, SOURCE_ROOT]
+    fields = [f"_fields.{quoted(column)}" for column in first.columns if column]
+    return computed_once(trimmed, _fields=fields_sql(LINE, first.columns)).selectExpr(*fields, *lineage)
+
+
+def _visible_lines(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
+    steps = files[0].file_name.count("/") + 1
+    lines = spark.read.schema(f"{LINE} string").options(**_WHOLE_LINES).csv(readable_paths(files))
+    return lines.selectExpr(
+        LINE,
+        f"{file_name_sql('_metadata.file_path', steps)} AS {SOURCE_FILE}",
+        f"try_cast(split_part(_metadata.file_path, '/', -{steps + 2}) AS bigint) AS {SOURCE_ROOT}",
+    )
+
+
+def _hidden_lines(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
+    """Files whose names start with ``_`` or ``.`` are streamed by tasks of our own, one to a file."""
+    listed = [(file.path, file.file_name, file.root_id) for file in files]
+    paths = local_frame(spark, listed, f"path string, {SOURCE_FILE} string, {SOURCE_ROOT} bigint")
+    return run_task(paths.repartition(task_count(spark), "path"), read_data_lines, f"{LINE} string")

@@ -7,19 +7,10 @@ from pyspark.sql import DataFrame
 
 from annals.datasets import SOURCE_FILE, SOURCE_LINE
 from annals.functions.conversions import literal, quoted
-from annals.functions.csv_text import is_blank_sql, leaves_quote_open_sql
+from annals.functions.csv_text import RAGGED, fields_sql, is_blank_sql
 from annals.operators.frames import computed_once
 from annals.operators.manifest import rows_of_files
-from annals.sources.csv_files import SourceFile
-
-LINE = "_line"
-RAGGED = "_ragged"
-
-_OPTIONS = f"""map('escape', '"', 'columnNameOfCorruptRecord', '{RAGGED}')"""
-
-# The parser would take an opening quote at the very end of a line for the field's value.
-_CLOSED_LINE = f"""IF(endswith({LINE}, '"') AND {leaves_quote_open_sql(LINE)},
-                      concat({LINE}, '"'), {LINE})"""
+from annals.sources.csv_files import LINE, SourceFile
 
 
 def columns_of(files: Sequence[SourceFile]) -> list[str]:
@@ -39,10 +30,8 @@ def split_lines(lines: DataFrame, files: Sequence[SourceFile]) -> DataFrame:
     layouts = {f"_layout_{number}": layout for number, layout in enumerate(names_by_layout)}
 
     def parsed(layout: tuple[str | None, ...]) -> str:
-        fields = [column or f"_{position}" for position, column in enumerate(layout)]
-        schema = ", ".join(f"{quoted(field)} string" for field in [*(fields or ["_0"]), RAGGED])
         names = ", ".join(map(literal, names_by_layout[layout]))
-        return f"IF({SOURCE_FILE} IN ({names}), from_csv({_CLOSED_LINE}, '{schema}', {_OPTIONS}), NULL)"
+        return f"IF({SOURCE_FILE} IN ({names}), {fields_sql(LINE, layout)}, NULL)"
 
     def field(column: str) -> str:
         sources = [name for name, layout in layouts.items() if column in (*layout, RAGGED)]

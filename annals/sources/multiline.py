@@ -11,35 +11,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.datasets import SOURCE_FILE
-from annals.functions.csv_text import is_blank_sql, leaves_quote_open_sql
-from annals.sources.csv_files import SourceFile, file_name_sql, readable_paths
-from annals.sources.csv_lines import LINE, RAGGED, split_lines
+from annals.datasets import SOURCE_FILE, SOURCE_LINE
+from annals.functions.csv_text import RAGGED, is_blank_sql, leaves_quote_open_sql, without_carriage_return_sql
+from annals.sources.csv_files import LINE, SourceFile, file_name_sql, readable_paths
+from annals.sources.csv_lines import split_lines
 
 _IN_BLOCK = "PARTITION BY path, block ORDER BY position ROWS UNBOUNDED PRECEDING"
 _IN_FILE = "PARTITION BY path ORDER BY block ROWS UNBOUNDED PRECEDING"
 _JOINED = r"array_join(sort_array(collect_list(struct(block, position, text))).text, char(10))"
 
 
-def scan_multiline_csv(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    """One row of text per record. A line break inside quotes is kept, as one line feed."""
+def scan_multiline_csv(spark: SparkSession, files: Sequence[SourceFile], numbered: bool = False) -> DataFrame:
+    """One row of text per record. A line break inside quotes is kept, as one line feed.
+
+    With ``numbered``, a record also has a unique line id, which follows from the splits of its file.
+    """
     if files:
         records = _records(_lines(spark, readable_paths(files)))
     else:
-        records = spark.range(0).selectExpr("'' AS path", "'' AS text")
-    named = records.selectExpr(f"{file_name_sql('path')} AS {SOURCE_FILE}", f"text AS {LINE}")
-    return split_lines(named, files).drop(LINE, RAGGED)
+        records = spark.range(0).selectExpr("'' AS path", "'' AS text", "id AS line_id")
+    named = records.selectExpr(
+        f"{file_name_sql('path')} AS {SOURCE_FILE}", f"text AS {LINE}", f"line_id AS {SOURCE_LINE}"
+    )
+    return split_lines(named if numbered else named.drop(SOURCE_LINE), files).drop(LINE, RAGGED)
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Physical lines, each with the quote state it ends in when begun outside or inside quotes."""
-    return spark.read.text(paths).selectExpr(
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
-        "value AS text",
-        f"{leaves_quote_open_sql('value')} AS from_outside",
-        f"""{leaves_quote_open_sql("concat(char(34), value)")} AS from_inside""",
+        f"{without_carriage_return_sql('value')} AS text",
+    )
+    return lines.selectExpr(
+        "*",
+        f"{leaves_quote_open_sql('text')} AS from_outside",
+        f"""{leaves_quote_open_sql("concat(char(34), text)")} AS from_inside""",
     )
 
 
@@ -99,6 +107,7 @@ def _records(lines: DataFrame) -> DataFrame:
         .groupBy("path", "block", "record")
         .agg(
             F.expr(f"{_JOINED} AS text"),
+            F.expr("min(position) AS line_id"),
             F.expr("bool_or(starts) AS starts"),
             F.expr("bool_or(NOT open) AS ends"),
         )
@@ -109,7 +118,7 @@ def _records(lines: DataFrame) -> DataFrame:
         pieces.where("NOT (starts AND ends)")
         .withColumn("record", F.expr(f"count_if(starts) OVER ({across})"))
         .groupBy("path", "record")
-        .agg(F.expr(f"{_JOINED} AS text"))
+        .agg(F.expr(f"{_JOINED} AS text"), F.expr("min_by(line_id, struct(block, position)) AS line_id"))
     )
     whole = pieces.where("starts AND ends")
-    return whole.select("path", "text").union(straddling.select("path", "text"))
+    return whole.select("path", "text", "line_id").union(straddling.drop("record"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from annals.datasets import EXACT_AMOUNT, LINEAGE, PERIOD, SOURCE_FILE, SOURCE_LINE, Dataset
 from annals.functions.aggregates import exprs, total
+from annals.operators.frames import union_all
 from annals.operators.manifest import rows_of_files, winning_names
 from annals.operators.projection import typed_records, typed_rows
 from annals.plans.ingest import plan_listed
@@ -16,10 +17,10 @@ from annals.plans.unpack import TARGET, offers_of, problems, supply
 from annals.runtime import few_listing_tasks, local_frame
 from annals.sinks.change_log import BATCH, ChangeLog, in_batch
 from annals.sinks.hadoop import escape_glob
-from annals.sinks.table import Table
-from annals.sources.archives import route
+from annals.sinks.table import Snapshot, Table
+from annals.sources.archives import find_archives, route
 from annals.sources.csv_lines import columns_of, split_numbered_lines
-from annals.sources.landing import ARCHIVES
+from annals.sources.landing import ARCHIVES, landing_roots
 from annals.streaming.job import StreamJob, file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -93,7 +94,7 @@ class NewestReleases(StreamJob):
 def watch_archives(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """The archives that land in any root. Only their paths are streamed, never their contents.
 
-    Spark's file source passes over empty files, so those are not seen.
+    Spark's file source passes over empty files, so ``ArchiveUnpacker.take_in`` lists those itself.
     """
     reader = file_stream(spark, max_files).format("binaryFile").schema(_BINARY_FILE)
     with few_listing_tasks(spark):
@@ -116,7 +117,8 @@ class ArchiveUnpacker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, denied: Collection[str] = ()):
         super().__init__(spark, folder)
-        self.problems = Table(spark, f"{folder}/problems", (BATCH,))
+        self._unpack_problems = Table(spark, f"{folder}/problems", (BATCH,))
+        self._empty_archives = Snapshot(spark, f"{folder}/empty_archives")
         self._denied = denied
         self._files = ChangeLog(
             spark,
@@ -133,6 +135,22 @@ class ArchiveUnpacker(StreamJob):
         """Every unpacked file, with its archive, its size and the CRC-32 it was checked against."""
         return self._files.read()
 
+    def take_in(self, landing: str) -> None:
+        """Unpack what has landed since the last call, and note the archives that are empty now."""
+        self.catch_up(watch_archives(self.spark, landing))
+        archives = route(find_archives(landing_roots(self.spark, landing)), self._denied)
+        self._empty_archives.replace(
+            archives.where("archive_bytes = 0").selectExpr(
+                "root_id", "archive_name", "string(NULL) AS member", "'unreadable' AS problem"
+            )
+        )
+
+    def problems(self) -> DataFrame:
+        """The unreadable archives, empty ones included, and the unreadable and unsafe members."""
+        found = [local_frame(self.spark, [], "root_id bigint, archive_name string, member string, problem string")]
+        found += [table.read() for table in (self._unpack_problems, self._empty_archives) if table.exists()]
+        return union_all(found).drop(BATCH)
+
     def _unpack(self, batch: DataFrame, batch_id: int) -> None:
         suppliers = self._files.read(before=batch_id).selectExpr(*TARGET, "archive_name AS supplier")
         takes_over = "supplier IS NULL OR archive_name < supplier"
@@ -141,4 +159,4 @@ class ArchiveUnpacker(StreamJob):
         written = members.where(F.col("supplies") & F.expr(takes_over))
         files = written.selectExpr(*TARGET, "archive_name", "unpacked_bytes AS size_bytes", "checksum")
         self._files.write(files, batch_id)
-        self.problems.overwrite(in_batch(problems(members), batch_id))
+        self._unpack_problems.overwrite(in_batch(problems(members), batch_id))

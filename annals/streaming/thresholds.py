@@ -50,9 +50,8 @@ class ThresholdAlerts(StreamJob):
         rows = batch.selectExpr(
             *_PERSON_YEAR, "row_id", f"CAST(amount AS {TOTAL}) AS amount", "1L AS payments"
         )
-        active = batch.select(*_PERSON_YEAR).distinct()
         # A standing has no row id, so it sorts before the batch's rows and carries its sums in.
-        standings = self._standings.read(before=batch_id).join(active, _PERSON_YEAR, "semi")
+        standings = self._standings.read(before=batch_id, among=batch)
         running = running_sums(
             union_all([rows, standings]), _PERSON_YEAR, "row_id", _STRETCH, ["amount", "payments"]
         )

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from annals.datasets import DATASETS, DELETED, GENERAL, OWNERSHIP, RESEARCH, Dataset
 from annals.sources.records import SCHEMAS
+from tests.plain_csv import is_defined
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
 
@@ -82,8 +83,12 @@ def zip_bytes(members: Iterable[tuple[str, bytes]], method: int = zipfile.ZIP_ST
     return buffer.getvalue()
 
 
-def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write all input tables, or the same tables without rows, and return their folder."""
+def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False, defined: bool = False) -> str:
+    """Write all input tables, or the same tables without rows, and return their folder.
+
+    With ``defined``, the CSV lines with text after a closing quote are left out: the dialect does not
+    say what their fields are.
+    """
     draw = random.Random(seed)
     listing, lines = _csv_folder(draw)
     tables = {
@@ -94,7 +99,7 @@ def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "removed_records": _records(draw, DELETED, 60),
         "recipient_profiles": _profiles(draw),
         "csv_files": listing,
-        "csv_lines": lines,
+        "csv_lines": [row for row in lines if not defined or is_defined(row["line"].removesuffix("\r"))],
         "archives": _archives(draw),
         "landed_files": _landed(draw),
     }
@@ -160,9 +165,7 @@ def _csv_text(draw: random.Random, dataset: Dataset, count: int) -> list[str]:
     writer = csv.writer(buffer, lineterminator="\n", quoting=quoting)
     writer.writerow([*headings, "Extra, Note"] if draw.random() < 0.3 else headings)
     for _ in range(count):
-        # Lone carriage returns and notes that open with a line break have tests of their own.
-        values = [draw.choice(_choices(column)) or "" for column in columns]
-        fields = ["see\n" if value == "\n" else value.replace("\r", "") for value in values]
+        fields = [draw.choice(_choices(column)) or "" for column in columns]
         writer.writerow(draw.choice([fields] * 8 + [fields[:3], [*fields, "x", "y"], []]))
     return (draw.choice(["", "\ufeff"]) + buffer.getvalue()).split("\n")[:-1]
 

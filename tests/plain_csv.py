@@ -2,6 +2,13 @@
 
 import re
 
+_FIELD = r'(?:"(?:[^"]|"")*"|(?!")[^,]*)'
+
+
+def is_defined(line: str) -> bool:
+    """Whether no text stands between a closing quote and the next comma."""
+    return bool(re.fullmatch(rf'(?:{_FIELD},)*(?:{_FIELD}|"(?:[^"]|"")*)', line))
+
 
 def read_records(text: str, multiline: bool = False) -> list[list[str | None]]:
     """The non-blank records of a file's text, header included."""

@@ -16,10 +16,9 @@ from annals.sources.csv_files import SourceFile, UnloadableFile, scan_csv
 from annals.sources.csv_lines import split_lines
 from annals.sources.multiline import scan_multiline_csv
 from tests.compare import assert_same_rows, rows_of
-from tests.plain_csv import read_records
+from tests.plain_csv import is_defined, read_records
 
 COLUMNS = ("a", "b", "c")
-FIELD = r'(?:"(?:[^"]|"")*"|(?!")[^,]*)'
 
 
 def source(folder, text: str, name: str = "f.csv", columns=COLUMNS) -> SourceFile:
@@ -34,20 +33,21 @@ def padded(records) -> list[list]:
 def defined_lines() -> list[str]:
     """All short lines over the awkward characters, but for text after a closing quote."""
     lines = ("".join(p) for size in range(7) for p in itertools.product('x", \\', repeat=size))
-    return [line for line in lines if re.fullmatch(rf'(?:{FIELD},)*(?:{FIELD}|"(?:[^"]|"")*)', line)]
+    return list(filter(is_defined, lines))
 
 
-def test_file_scan_reads_the_dialect(spark, tmp_path):
-    ends_in_opening_quote = rf'(?:{FIELD},)*"'
-    lines = [line for line in defined_lines() if not re.fullmatch(ends_in_opening_quote, line)]
-    text = "﻿A,B,C\r\n" + "\r\n".join([*lines, "A,B,C", "#x"])
-    rows = scan_csv(spark, [source(tmp_path, text)])
+@pytest.mark.parametrize("name", ["f.csv", "_hidden.csv"])
+def test_file_scan_reads_the_dialect(spark, tmp_path, name):
+    text = "\ufeff\r\nA,B,C\r\n" + "\r\n".join([*defined_lines(), "A,B,C", "#x", "\0,\t"])
+    rows = scan_csv(spark, [source(tmp_path, text, name)])
     assert_same_rows(rows_of(rows, *COLUMNS), padded(read_records(text)[1:]))
 
 
-def test_file_scan_keeps_an_opening_quote_that_ends_a_line(spark, tmp_path):
-    rows = scan_csv(spark, [source(tmp_path, 'A,B,C\n1,"\n2,x\r3,y\n')])
-    assert rows_of(rows, "a", "b") == [("1", '"'), ("2", "x"), ("3", "y")]
+def test_a_last_opening_quote_is_null_and_a_lone_carriage_return_stays(spark, tmp_path):
+    rows = scan_csv(spark, [source(tmp_path, 'A,B,C\n1,"\n2,x\r3,y\n4,"a\rb"\r\n')])
+    assert rows_of(rows, *COLUMNS) == [("1", None, None), ("2", "x\r3", "y"), ("4", "a\rb", None)]
+    rows = scan_multiline_csv(spark, [source(tmp_path, 'A,B,C\n2,x\r3,y\n4,"a\rb\r\nc",d\r\n')])
+    assert rows_of(rows, *COLUMNS) == [("2", "x\r3", "y"), ("4", "a\rb\nc", "d")]
 
 
 def test_line_splitter_reads_the_dialect_and_counts_fields(spark):
@@ -72,9 +72,9 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         ]
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+def test_the_multiline_scan_refuses_a_file_that_spark_would_skip(spark, tmp_path):
     with pytest.raises(UnloadableFile):
-        scan_csv(spark, [source(tmp_path, "A,B,C\n", "_hidden.csv")])
+        scan_multiline_csv(spark, [source(tmp_path, "A,B,C\n", "_hidden.csv")])
 
 
 @pytest.mark.parametrize("block_bytes", [40, 300, 1 << 20])

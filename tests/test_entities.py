@@ -55,6 +55,23 @@ def test_a_family_takes_two_kinds_of_evidence(spark, tmp_path):
     ]
 
 
+def test_a_family_survives_an_unrelated_giant_payer(spark, no_broadcast, tmp_path):
+    payers = {
+        "1": ("Zorvex Labs", ["Alpha", "Beta"], "abc"),
+        "2": ("Bought Out Ltd", ["Alpha", "Beta"], "abd"),
+        "3": ("Giant Inc", [f"Other {number}" for number in range(9)], "abcdefghijk"),
+    }
+    rows = [
+        {"file_name": "f", "payer_id": payer, "payer_name": name, "product_name_1": product, "profile_id": person}
+        for payer, (name, products, people) in payers.items()
+        for product, person in itertools.product(products, people)
+    ]
+    write_odd_tables(tmp_path, empty=True)
+    write_table(tmp_path, "general_records", rows)
+    families = group_payer_families(spark, str(tmp_path))
+    assert rows_of(families, "payer_id", "family_id") == [("1", "1"), ("2", "1"), ("3", "3")]
+
+
 def test_the_known_renames_are_rediscovered(spark, sample_dir):
     assert rows_of(suggest_legacy_names(spark, sample_dir), "dataset", "old_name", "new_name") == [
         ("general", "physician_profile_id", "profile_id"),

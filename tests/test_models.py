@@ -112,3 +112,17 @@ def test_odd_people_get_a_segment_beside_their_exact_figures(odd_payments, peopl
         assert payers == len({row[2] for row in own} - {None})
         assert meal_share == sum(row[3] == "Meals" for row in own) / len(own)
         assert segment in range(5)
+
+
+def test_a_persons_oldest_year_counts_in_their_forecast(payments):
+    person, year = payments.dropna(subset=["profile_id", "year"]).select("profile_id", "year").orderBy("year", "profile_id").first()
+    own = F.col("profile_id") == person
+    richer = payments.withColumn("amount", F.when(own & (F.col("year") == year), 10**9).otherwise(F.col("amount")))
+    plain, changed = (forecast_totals(rows).where(own).first().predicted_total for rows in (payments, richer))
+    assert year < 2017 and changed > 1.05 * plain
+
+
+@pytest.mark.parametrize("fit", [dispute_risks, segment_people])
+def test_a_fit_that_is_cut_short_is_refused(payments, fit):
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit(payments, max_iterations=2)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from annals.datasets import INVESTIGATOR_COLUMNS
-from annals.networks.communities import communities, investigator_communities
+from annals.networks.communities import communities, investigator_communities, propagate_labels
 from annals.networks.hops import distance_to_owners
 from annals.networks.partners import count_partners
 from annals.networks.rank import investigator_rank
@@ -82,3 +82,8 @@ def test_communities_are_tight_and_repeatable(spark, sample_dir):
     links = study_links(read_rows(sample_dir, "research_records"))
     assert modularity(links, {person: community for person, community, _ in found}) >= 0.6
     assert rows_of(communities(research_payments(spark, sample_dir).repartition(5))) == found
+
+
+def test_a_vote_that_is_cut_short_is_refused(spark, sample_dir):
+    with StudyNetwork(research_payments(spark, sample_dir)) as network, pytest.raises(RuntimeError):
+        propagate_labels(network, max_votes=1)

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from annals.operators import components
 from annals.operators.components import connected_components
 from annals.operators.near_text import near_texts
 from annals.operators.overlap import overlapping_sets
@@ -63,7 +64,10 @@ def test_running_sums_equal_a_plain_window(skewed):
     assert rows_of(summed, "id", "running_v", "whole_v") == rows_of(plain)
 
 
-def test_components_of_long_chains_cycles_and_stars(spark):
+def test_components_of_long_chains_cycles_and_stars(spark, no_broadcast, monkeypatch):
+    steps = []
+    for name in ("_large_star", "_small_star"):
+        monkeypatch.setattr(components, name, lambda edges, step=getattr(components, name): steps.append(step) or step(edges))
     draw = random.Random(1)
     ids = [f"{draw.choice('aZé😀')}{number}" for number in draw.sample(range(10_000), 900)]
     chain, cycle, star = ids[:500], ids[500:600], ids[600:]
@@ -72,6 +76,7 @@ def test_components_of_long_chains_cycles_and_stars(spark):
     found = connected_components(local_frame(spark, links, "a string, b string"))
     expected = [(node, root) for node, root in components_of(links).items() if node != root]
     assert_same_rows(rows_of(found), expected)
+    assert len(set(steps)) == 2
 
 
 @pytest.mark.parametrize("at_least", [2, 5])

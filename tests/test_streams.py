@@ -15,7 +15,7 @@ from annals.datasets import GENERAL
 from annals.runtime import local_frame
 from annals.sources.records import SCHEMAS
 from annals.streaming.job import watch_table
-from annals.streaming.loads import ArchiveUnpacker, LineIngest, NewestReleases, watch_archives
+from annals.streaming.loads import ArchiveUnpacker, LineIngest, NewestReleases
 from annals.streaming.records import DistinctRecords, MonthlyTotals, RemovalMatches
 from annals.streaming.thresholds import ThresholdAlerts
 from tests.archives import DENIED, UNPACKED, put_files, sample_archives, unpacked_files
@@ -172,11 +172,11 @@ def test_the_lowest_archive_supplies_a_file_even_if_it_lands_last(spark, tmp_pat
     for wave in (first, archives, None):
         put_files(landing, wave) if wave else forget_last_commit(folder)
         job = ArchiveUnpacker(spark, folder, DENIED)
-        job.catch_up(watch_archives(spark, str(landing)))
+        job.take_in(str(landing))
     assert unpacked_files(landing) == UNPACKED
     listed = rows_of(job.read(), "root_id", "folder", "member", "size_bytes", "checksum")
     assert {"/".join(map(str, row[:3])): row[3:] for row in listed} == {
         name: (len(content), zlib.crc32(content)) for name, content in UNPACKED.items()
     }
-    problems = rows_of(job.problems.read().groupBy("problem").count())
-    assert problems == [("unreadable", 4), ("unsafe", 2)]
+    problems = rows_of(job.problems().groupBy("problem").count())
+    assert problems == [("unreadable", 5), ("unsafe", 2)]

@@ -133,7 +133,17 @@ def test_change_log_gives_the_newest_rows_through_compactions_and_replays(spark,
         log.write(local_frame(spark, changes, schema), batch_id)
     log.write(local_frame(spark, batches[5], schema), 5)
     assert rows_of(log.read()) == [(None, 5), ("a", 2), ("b", 1)]
-    assert rows_of(log.read(before=2)) == [(None, 0), ("a", 0), ("b", 1)]
+    assert rows_of(log.read(before=5)) == [(None, 0), ("a", 2), ("b", 1)]
+    assert rows_of(log.read(among=local_frame(spark, [("b",)], "key string"))) == [("b", 1)]
+
+
+def test_a_change_log_keeps_a_bounded_number_of_partitions(spark, tmp_path):
+    schema = "key int, value int"
+    log = ChangeLog(spark, str(tmp_path / "log"), schema, ["key"], compact_every=3)
+    for batch_id in range(40):
+        log.write(local_frame(spark, [(batch_id % 7, batch_id)] * (batch_id % 5 > 0), schema), batch_id)
+    assert rows_of(log.read()) == sorted({batch % 7: batch for batch in range(40) if batch % 5}.items())
+    assert len(list((tmp_path / "log").glob("slot=*"))) == 6
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):

@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 
 from annals.plans.inventory import expected_archives
-from annals.plans.shards import load_archives, load_profiles
+from annals.plans.shards import load_archives, load_profiles, publish_archives
 from annals.plans.unpack import finish_unpacking, pending_members, unpack_archives
+from annals.sinks.catalog import UnsupportedCatalog
 from annals.sources.archives import archive_contents
+from annals.sources.csv_files import UnloadableFile
 from annals.sources.landing import landing_roots
 from tests.archives import (
     DENIED,
@@ -19,6 +21,7 @@ from tests.archives import (
     unpacked_files,
 )
 from tests.compare import rows_of
+from tests.odd_tables import zip_bytes
 
 TODAY = date(2024, 2, 1)
 
@@ -102,6 +105,40 @@ def test_each_load_replaces_the_profile_table(spark, landing, tmp_path):
     assert set(unpacked_files(landing)) == {"1/supplement/lists/p.CSV"}
 
 
+def yearly(root: int, year: int, text: bytes = b"Record_ID\n1\n") -> dict[str, bytes]:
+    return {f"{root}/archives/PGYR{year % 100}_P011824.ZIP": zip_bytes([(GENERAL_2020.replace("2020", str(year)), text)])}
+
+
+def test_a_bad_header_in_any_wave_leaves_all_tables_untouched(spark, tmp_path):
+    put_files(tmp_path / "landing", yearly(1, 2018) | yearly(1, 2019) | yearly(900, 2020, b"A,a\n1,2\n"))
+    with pytest.raises(UnloadableFile):
+        load_archives(spark, str(tmp_path / "landing"), str(tmp_path / "warehouse"), TODAY, files_per_wave=1)
+    assert [path.name for path in (tmp_path / "warehouse").iterdir()] == ["unpack_problems"]
+
+
+def test_a_load_leaves_the_files_of_other_partitions_and_keeps_the_names_current(spark, tmp_path):
+    def run(name: str, archives: dict, catalog: str = "spark_catalog") -> set:
+        put_files(tmp_path / name, archives)
+        publish_archives(spark, str(tmp_path / name), (), catalog, "from_archives", TODAY, str(tmp_path / "warehouse"))
+        return set((tmp_path / "warehouse").glob("*/*/general/*/*/*.parquet"))
+
+    with pytest.raises(UnsupportedCatalog):
+        run("first", yearly(1, 2018), "elsewhere")
+    assert not (tmp_path / "warehouse").exists() and not unpacked_files(tmp_path / "first")
+    first = run("first", yearly(900, 2019))
+    assert len(first) == 2 and first < run("second", yearly(1, 2019, b"Record_ID,Note\n2,new\n") | yearly(900, 2018))
+    published = spark.table("spark_catalog.from_archives.general")
+    assert rows_of(published, "src_root_id", "record_id", "note") == [(1, "1", None), (1, "2", "new"), (900, "1", None), (900, "1", None)]
+
+
+@pytest.mark.parametrize("files_per_wave", [1, 1000])
+def test_profile_lists_load_whatever_their_names_and_headings(spark, tmp_path, files_per_wave):
+    lists = [("_more.csv", b"Profile_ID\n001\n"), ("a.csv", b"Profile_ID,,profile id,\n002,x,y,\n"), ("__MACOSX/._a.csv", b"\0\5\xff")]
+    put_files(tmp_path / "landing", {"1/archives/PHPRFL_P011824.ZIP": zip_bytes(lists)})
+    rows = load_profiles(spark, str(tmp_path / "landing"), str(tmp_path / "profiles"), TODAY, files_per_wave)
+    assert rows_of(rows, "profile_id", "src_file_name", "src_root_id") == [("001", "_more.csv", 1), ("002", "a.csv", 1)]
+
+
 def test_expected_archives_cross_a_century():
     expected = expected_archives(date(2003, 6, 30), "011824")
     assert list(expected)[:3] == ["PGYR01_P011824.ZIP", "PGYR00_P011824.ZIP", "PGYR99_P011824.ZIP"]
