@@ -43,7 +43,9 @@ class Blocks:
         size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
         self.count = max(-(-size // BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
         dealt = rows.select(
-            "*", F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).alias("block"), F.lit(1).cast("long").alias("copies")
+            "*",
+            F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).alias("block"),
+            F.lit(1).cast("long").alias("copies"),
         )
         self._rows = dealt.mapInArrow(_collapse_batches, dealt.schema.toNullable())
 

@@ -39,7 +39,9 @@ def fit_trees(
     edges[:, 0] = rows.min(axis=0)
     binned = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T, strict=True)], axis=1)
     cells = binned + np.arange(rows.shape[1]) * _BINS
-    model = BoostedTrees(np.zeros((trees, width), np.int64), np.full((trees, width), np.inf, np.float32), np.zeros((trees, width)))
+    model = BoostedTrees(
+        np.zeros((trees, width), np.int64), np.full((trees, width), np.inf, np.float32), np.zeros((trees, width))
+    )
     scores = np.zeros(len(rows))
     for tree in range(trees):
         chances = 1 / (1 + np.exp(-scores))
@@ -65,8 +67,9 @@ def _best_splits(
     """For each node of a level, the feature and the last bin on the left. The last bin of all means no split."""
     columns = cells.shape[1]
     slots = (cells + node[:, None] * columns * _BINS).ravel()
+    shape = nodes, columns, _BINS
     slope, curvature = (
-        np.bincount(slots, np.repeat(values, columns), nodes * columns * _BINS).reshape(nodes, columns, _BINS).cumsum(axis=2)
+        np.bincount(slots, np.repeat(values, columns), np.prod(shape)).reshape(shape).cumsum(axis=2)
         for values in (slopes, curvatures)
     )
     right_slope, right_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature

@@ -48,7 +48,9 @@ def canonical(frame: DataFrame, *keep: Column | str) -> DataFrame:
             .otherwise(word)
         )
 
-    split = frame.select(F.struct(*keep).alias("kept"), F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0).alias("written"))
+    split = frame.select(
+        F.struct(*keep).alias("kept"), F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0).alias("written")
+    )
     lowered = split.withColumn("words", F.transform("written", lambda word: F.lower(word)))
     return lowered.select("kept.*", "words", F.zip_with("written", "words", placeholder).alias("template"))
 
@@ -65,7 +67,9 @@ def find_leaks(
     among them, are no evidence and match nothing. Repeated items count once.
     """
     items = canonical(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("text").alias("item"))
-    items = checkpoint(items.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).where(f"width >= {SHORTEST_ITEM}"))
+    items = checkpoint(
+        items.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).where(f"width >= {SHORTEST_ITEM}")
+    )
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [WINDOW]
 
     hashes = [_hash(view, width) for width in widths for view in ("words", "template")]

@@ -34,7 +34,14 @@ _WORD_CUES = {word: _BIT[cue] for cue, (_, words) in CUES.items() for word in wo
 _BLOCKS = {*_TAG_CUES, "div", "section", "center", "details", "summary", "hgroup"} - {"ins"}
 _NOT_TEXT = {"script", "style", "title", "noscript", "template", "svg", "iframe", "select", "textarea", "button"}
 # A start tag ends an open element of these kinds, if that is the innermost one.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_TAG = re.compile(r"<(?:[A-Za-z/!][^>]*)?\Z")
 _PUNCTUATION = ".,!?。，"
@@ -159,7 +166,9 @@ class Tree:
         """One row per node: its text densities, its cues and inherited ones, its place and its siblings."""
         parent, root, cues, size = self.parent, self.root, self.cues, len(self.parent)
         is_leaf, has_parent = (self.chars > 0).astype(np.int64), self.depth > 0
-        chars, linked, marks, blocks, nodes = map(self.up, (self.chars, self.linked, self.marks, is_leaf, np.ones(size)))
+        chars, linked, marks, blocks, nodes = map(
+            self.up, (self.chars, self.linked, self.marks, is_leaf, np.ones(size))
+        )
         link_density, page_share = _ratio(linked, chars), _ratio(chars - linked, (chars - linked)[root])
         below = self.up(cues, np.bitwise_or)
 
@@ -189,7 +198,9 @@ class Tree:
         previous, following = np.full(size, -1), np.full(size, -1)
         previous[order[follows]], following[order[np.roll(follows, -1)]] = order[np.roll(follows, -1)], order[follows]
         siblings = np.bincount(parent, has_parent, size)[parent]
-        _, shapes, alike = np.unique((parent * 64 + np.minimum(nodes, 63).astype(np.int64)) << 20 | cues, return_inverse=True, return_counts=True)
+        # Siblings of one size and with the same cues are entries of a list, such as comments or teasers.
+        shape = (parent * 64 + np.minimum(nodes, 63).astype(np.int64)) << len(CUES) | cues
+        _, shapes, alike = np.unique(shape, return_inverse=True, return_counts=True)
         repeats = np.where(blocks > 1, alike[shapes], 0)
 
         columns = [
@@ -198,8 +209,18 @@ class Tree:
             *(_ratio(prose, prose[root]), _ratio(prose, prose[parent]), link_density[parent], link_density[holder]),
             *(held, held[holder], self.up(held, np.maximum), self.down(held, np.maximum)),
             *(has_title, has_title[parent], has_title[holder], has_title[root], titled_share),
-            *(before(cues & _BIT["title"] > 0), _ratio(before(own_prose), prose[root]), _ratio(before(is_leaf), blocks[root])),
-            *(siblings, repeats, self.down(repeats, np.maximum), _ratio(chars, chars[parent]), _ratio(chars, blocks)[holder]),
+            *(
+                before(cues & _BIT["title"] > 0),
+                _ratio(before(own_prose), prose[root]),
+                _ratio(before(is_leaf), blocks[root]),
+            ),
+            *(
+                siblings,
+                repeats,
+                self.down(repeats, np.maximum),
+                _ratio(chars, chars[parent]),
+                _ratio(chars, blocks)[holder],
+            ),
             *(np.append(values, -1)[side] for values in (chars, link_density, held) for side in (previous, following)),
             *(cues & _BOILERPLATE > 0, cues & _BIT["content"] > 0, below & _BIT["title"] > 0),
             *(clean_below & _BIT["content"] > 0, clean_below[root] & _BIT["content"] > 0),

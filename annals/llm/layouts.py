@@ -51,7 +51,8 @@ class Page:
 
     def _box(self, cue: str, inner: str, named: float = 0) -> str:
         tags, words = (names.split() for names in CUES[cue])
-        tag = tags[0] if tags and tags != ["ins"] and self._chance(self._tagged) else self._random.choice(["div", "div", "section"])
+        is_tagged = tags and tags != ["ins"] and self._chance(self._tagged)
+        tag = tags[0] if is_tagged else self._random.choice(["div", "div", "section"])
         is_named = self._chance(max(self._named, named, 0.9 * self._tagged * (tag in ("div", "section"))))
         inner = f"<div>{inner}</div>" if self._chance(0.15) else inner
         return f'<{tag} class="{self._random.choice(words) if is_named else "box"}">{inner}</{tag}>'
@@ -71,34 +72,48 @@ class Page:
         return self._box("menu", self._links())
 
     def _header(self) -> str:
-        name = self._random.choice(["<div>{}</div>", "<div>{}</div>", "{}", "<h1>{}</h1>"]).format(self._random.choice([self._link(), self._words(1, 3)]))
-        return self._box("header", name + self._maybe((0.3, lambda: self._blurb(1)), (0.6, self._menu), (0.2, self._form)))
+        form = self._random.choice(["<div>{}</div>", "<div>{}</div>", "{}", "<h1>{}</h1>"])
+        name = form.format(self._random.choice([self._link(), self._words(1, 3)]))
+        return self._box(
+            "header", name + self._maybe((0.3, lambda: self._blurb(1)), (0.6, self._menu), (0.2, self._form))
+        )
 
     def _footer(self) -> str:
         return self._box("footer", self._blurb(self._random.choice([1, 2, 8])) + self._maybe((0.5, self._links)))
 
     def _notice(self) -> str:
-        return self._box("notice", self._blurb(3) + self._maybe((0.5, self._link), (0.5, lambda: "<button>ok</button>")))
+        return self._box(
+            "notice", self._blurb(3) + self._maybe((0.5, self._link), (0.5, lambda: "<button>ok</button>"))
+        )
 
     def _advert(self, named: float = 0) -> str:
         return self._box("advert", self._blurb(self._random.choice([1, 2, 6])) + self._maybe((0.3, self._link)), named)
 
     def _inset(self) -> str:
-        return self._box(self._random.choice(["hidden", "notice", "sidebar", "advert", "advert"]), self._blurb(3), named=1)
+        return self._box(
+            self._random.choice(["hidden", "notice", "sidebar", "advert", "advert"]), self._blurb(3), named=1
+        )
 
     def _form(self) -> str:
-        return self._box("form", self._maybe((0.5, lambda: self._blurb(2))) + f"<label>{self._words(1, 3)}</label><input>", 0.7)
+        return self._box(
+            "form", self._maybe((0.5, lambda: self._blurb(2))) + f"<label>{self._words(1, 3)}</label><input>", 0.7
+        )
 
     def _related(self) -> str:
         teasers = self._some(lambda: f"<div>{self._link(7)}{self._blurb(2)}</div>", 2, 4)
-        return self._box("related", self._maybe((0.6, self._heading)) + (teasers if self._chance(0.25) else self._links(7)))
+        return self._box(
+            "related", self._maybe((0.6, self._heading)) + (teasers if self._chance(0.25) else self._links(7))
+        )
 
     def _sidebar(self) -> str:
         about = (0.5, lambda: f"<div>{self._heading()}{self._blurb(5)}</div>")
-        return self._box("sidebar", self._maybe(about, (0.8, lambda: self._links(6)), (0.3, self._advert), (0.3, self._related)))
+        return self._box(
+            "sidebar", self._maybe(about, (0.8, lambda: self._links(6)), (0.3, self._advert), (0.3, self._related))
+        )
 
     def _comments(self) -> str:
-        tag, by = self._random.choice(["div", "div", "li", "article"]), self._random.choice([self._link, lambda: self._words(1, 4)])
+        tag = self._random.choice(["div", "div", "li", "article"])
+        by = self._random.choice([self._link, lambda: self._words(1, 4)])
         name, most = "comment" if self._named and self._chance(0.7) else "box", self._random.choice([2, 4, 10])
         form = self._random.choice(["<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p>{} {}</p>"])
         entries = self._some(lambda: f'<{tag} class="{name}">{form.format(by(), self._prose(most))}</{tag}>', 1, 7)
@@ -116,6 +131,12 @@ class Page:
     def _paragraph(self) -> str:
         return self._kept(self._paragraph_tag, self._prose(self._random.choice([1, 1, 3, 6, 6, 20])), 0.2)
 
+    def _table_row(self) -> str:
+        return f"<tr>{self._some(lambda: self._kept('td', self._words(1, 3)), 2, 3)}</tr>"
+
+    def _section(self) -> str:
+        return f"<section>{self._paragraph()}{self._some(self._passage, 0, 4)}</section>"
+
     def _passage(self) -> str:
         kind = self._random.random()
         if kind < 0.07:
@@ -123,7 +144,7 @@ class Page:
         if kind < 0.11:
             return f"<ul>{self._some(lambda: self._kept('li', self._words(1, 14), 0.1), 2, 5)}</ul>"
         if kind < 0.13:
-            return f"<table>{self._some(lambda: f'<tr>{self._some(lambda: self._kept("td", self._words(1, 3)), 2, 3)}</tr>', 1, 3)}</table>"
+            return f"<table>{self._some(self._table_row, 1, 3)}</table>"
         if kind < 0.17:
             tag = self._random.choice(["blockquote", "pre", "figure"])
             return f"<{tag}>{self._paragraph()}</{tag}>"
@@ -137,17 +158,21 @@ class Page:
         most = self._random.choice([0, 2, 6, 12, 24])
         body = self._paragraph() + self._some(self._passage, 0, most)
         if self._chance(0.2):
-            body = f"<section>{body}</section>" + self._some(lambda: f"<section>{self._paragraph()}{self._some(self._passage, 0, 4)}</section>", 1, 3)
+            body = f"<section>{body}</section>" + self._some(self._section, 1, 3)
         body = self._box("content", body) if self._chance(0.25) else body
-        after = self._maybe((0.2, self._related), (0.12, self._comments), (0.1 * self._tagged, self._footer), (0.1, self._form))
+        after = self._maybe(
+            (0.2, self._related), (0.12, self._comments), (0.1 * self._tagged, self._footer), (0.1, self._form)
+        )
         return self._box("content", title + body + after)
 
     def _page(self) -> str:
         top = self._maybe((0.7, self._header), (0.6, self._menu), (0.35, self._notice), (0.35, self._advert))
         article = self._article() if self._chance(0.97) else ""
-        column = self._maybe((0.15, self._menu), (0.1, self._advert)) + article + self._maybe((0.4, self._comments), (0.25, self._related))
+        column = self._maybe((0.15, self._menu), (0.1, self._advert)) + article
+        column += self._maybe((0.4, self._comments), (0.25, self._related))
         column = self._box("content", column) if self._chance(0.3) else self._wrapped(column)
         columns = [self._maybe((0.2, self._sidebar)), column, self._maybe((0.45, self._sidebar))]
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.07) else self._wrapped("".join(columns))
+        is_table = self._chance(0.07)
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if is_table else self._wrapped("".join(columns))
         bottom = self._maybe((0.85, self._footer), (0.15, self._notice), (0.15, self._form), (0.15, self._advert))
         return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"

@@ -102,14 +102,18 @@ def matching_blocks(
     for template, held in zip(templates, pairs, strict=True):
         ordered = sorted(ranks[tokens[pair]] for pair in held)
         needed = math.ceil(threshold * len(ordered) - 1e-9)
-        prefixes += [(rank, template.label, template.family, ordered, needed) for rank in ordered[: len(ordered) - needed + 1]]
+        prefixes += [
+            (rank, template.label, template.family, ordered, needed) for rank in ordered[: len(ordered) - needed + 1]
+        ]
     index = local_frame(spark, prefixes, "rank int, label string, family string, template array<int>, needed int")
 
     least_needed = min(needed for *_, needed in prefixes)
     ordered_blocks = blocks.where(F.size("tokens") >= least_needed).select(
         "key", "block", F.sort_array(F.transform("tokens", lambda token: F.lit(ranks)[token])).alias("ranks")
     )
-    probes = ordered_blocks.selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (position, rank)")
+    probes = ordered_blocks.selectExpr(
+        "*", f"posexplode(slice(ranks, 1, size(ranks) - {least_needed - 1})) AS (position, rank)"
+    )
     long_enough, early_enough = F.expr("size(ranks) >= needed"), F.expr("size(ranks) - position >= needed")
     candidates = Lookup(index, ["rank"]).join(probes, spread_by=["key", "block"]).where(long_enough & early_enough)
     verified = candidates.withColumn("common", F.array_intersect("ranks", "template"))
@@ -131,7 +135,9 @@ def scan_licenses(
     """
     closeness = F.struct("containment", "overlap")
     nearby = Window.partitionBy("key", "family").orderBy("block").rangeBetween(-1, 1)
-    matches = matching_blocks(docs, templates, threshold).withColumn("is_closest", closeness == F.max(closeness).over(nearby))
+    matches = matching_blocks(docs, templates, threshold).withColumn(
+        "is_closest", closeness == F.max(closeness).over(nearby)
+    )
     noticed = matches.where("is_closest").groupBy("key").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )
@@ -187,6 +193,8 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
     def starts_at(place: Column) -> Column:
         return F.slice(words, place + 1, len(phrase)) == F.lit(phrase)
 
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda place: (words[place] == phrase[0]) & starts_at(place))
+    places = F.filter(
+        F.sequence(F.lit(0), F.size(words) - 1), lambda place: (words[place] == phrase[0]) & starts_at(place)
+    )
     found = F.transform(places, lambda place: F.struct(place.cast("long").alias("place"), F.lit(label).alias("label")))
     return F.when(F.array_contains(words, phrase[0]), found).otherwise(F.array())

@@ -102,7 +102,8 @@ def class_table(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows, with all their columns, that a ``class_table`` of them keeps."""
-    verdicts = classes.where("class_size > 1").groupBy("key").agg(F.bool_or("keep").alias("kept"), F.count("*").alias("n"))
+    grouped = classes.where("class_size > 1")
+    verdicts = grouped.groupBy("key").agg(F.bool_or("keep").alias("kept"), F.count("*").alias("n"))
     single = without(docs, verdicts.where("NOT kept OR n > 1"))
     repeated = verdicts.where("kept AND n > 1").select("key")
     if repeated.isEmpty():

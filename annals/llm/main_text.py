@@ -75,7 +75,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:
-        return pa.array([text for _, some in pieces(column) for text in main_texts(some.to_pylist(), model)], pa.string())
+        return pa.array(
+            [text for _, some in pieces(column) for text in main_texts(some.to_pylist(), model)], pa.string()
+        )
 
     return pages.select("page_id", "url", extract(whole_text("html")).alias("text"))
 

@@ -74,7 +74,9 @@ def weighted_classes(docs: DataFrame, threshold: float = THRESHOLD, idf_floor: f
             f"id binary, order double, {VECTOR_DDL}",
         )
         vectors = scratch.store(vectors, "vectors")
-        members = linking.shared_buckets(vectors.selectExpr("id", "signature", "2 * length(keys) AS size", "order"), scratch)
+        members = linking.shared_buckets(
+            vectors.selectExpr("id", "signature", "2 * length(keys) AS size", "order"), scratch
+        )
         return linking.class_table(rows, linking.verified_classes(members, vectors.drop("order"), threshold, scratch))
 
 
@@ -93,7 +95,9 @@ def _distinct_shingles(block: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([hashes[np.append(True, hashes[1:] != hashes[:-1])] for hashes in ordered])
 
 
-def _sample_block(block: pa.RecordBatch, frequencies: KeyCounts, total: int, threshold: float, floor: float) -> pa.Table:
+def _sample_block(
+    block: pa.RecordBatch, frequencies: KeyCounts, total: int, threshold: float, floor: float
+) -> pa.Table:
     """The vectors of the texts that can have a partner; those with the least of their own come first."""
     rows = []
     for _, some in pieces(block["text"]):
@@ -107,5 +111,7 @@ def _sample_block(block: pa.RecordBatch, frequencies: KeyCounts, total: int, thr
             share = weights[shared].sum(dtype=float) / weight
             if share >= threshold - 1e-9:
                 sampled = vector(weighted_samples(keys, weights), weight, keys[shared], weights[shared])
-                rows.append({"id": hashlib.md5(text.encode(), usedforsecurity=False).digest(), "order": -share, **sampled})
+                rows.append(
+                    {"id": hashlib.md5(text.encode(), usedforsecurity=False).digest(), "order": -share, **sampled}
+                )
     return pa.Table.from_pylist(rows, _VECTORS)

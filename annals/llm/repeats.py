@@ -32,7 +32,14 @@ _WINDOWS_AT_ONCE = 1 << 16
 _NUMBERS, _STRINGS = pa.list_(pa.int32()), pa.list_(pa.binary())
 _SPANS = pa.schema({"block": pa.int64(), "starts": _NUMBERS, "ends": _NUMBERS})
 _RUNS = pa.schema(
-    [*_SPANS, ("slice", pa.int64()), ("anchors", _NUMBERS), ("shared", _NUMBERS), ("tails", _STRINGS), ("lefts", _STRINGS)]
+    [
+        *_SPANS,
+        ("slice", pa.int64()),
+        ("anchors", _NUMBERS),
+        ("shared", _NUMBERS),
+        ("tails", _STRINGS),
+        ("lefts", _STRINGS),
+    ]
 )
 _SPANS_DDL = "block long, starts array<int>, ends array<int>"
 _RUNS_DDL = f"{_SPANS_DDL}, slice long, anchors array<int>, shared array<int>, tails array<binary>, lefts array<binary>"
@@ -141,9 +148,13 @@ def _sort_block(rows: pa.RecordBatch, counts: KeyCounts, length: int, slices: in
     order = np.argsort(owners)
     items = np.stack([anchor, first, last + length], axis=1)[is_original][order]
     for owner, part in runs(owners[order]):
-        suffixes, lefts, anchors = zip(*sorted((raw[a:e], raw[f:a], a) for a, f, e in items[part].tolist()), strict=True)
+        suffixes, lefts, anchors = zip(
+            *sorted((raw[a:e], raw[f:a], a) for a, f, e in items[part].tolist()), strict=True
+        )
         shared, tails = front_code(suffixes)
-        sent.append({"slice": owner, "block": block, "anchors": anchors, "shared": shared, "tails": tails, "lefts": lefts})
+        sent.append(
+            {"slice": owner, "block": block, "anchors": anchors, "shared": shared, "tails": tails, "lefts": lefts}
+        )
     return pa.Table.from_pylist(sent, _RUNS)
 
 

@@ -28,7 +28,9 @@ def edited(text: str, seed: int, edits: int) -> str:
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Null and empty texts, a very long one, repeated rows, and null and repeated ids."""
     texts = [None, "", " ", "\n\n", "?!", "x", "😀 \0 İ ß ǅ", "a" * 5000, "ab " * 900, prose(1, 30_000), prose(2, 90)]
-    return [*enumerate(texts), (10, prose(2, 90)), (10, prose(3, 90)), (None, prose(4, 90)), (None, None), (-(2**62), "b")]
+    return [
+        *enumerate(texts), (10, prose(2, 90)), (10, prose(3, 90)), (None, prose(4, 90)), (None, None), (-(2**62), "b")
+    ]
 
 
 def corpus(spark: SparkSession, rows: list[tuple[int | None, str | None]], lang: str | None = None) -> DataFrame:

@@ -7,7 +7,10 @@ from annals.runtime import local_frame
 from tests.compare import rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_rows
 
-QUESTION = "{} bought {} {} of apples and gave {} of them to {}, so how many apples does {} still have after meeting {} today?"
+QUESTION = (
+    "{} bought {} {} of apples and gave {} of them to {}, "
+    "so how many apples does {} still have after meeting {} today?"
+)
 ITEM = QUESTION.format("Alice", 12, "kg", "three", "Bob", "Alice", "Bob")
 LONG_ITEM = prose(50, 40)
 
@@ -30,7 +33,16 @@ def test_copies_and_consistent_variants_are_caught(spark, no_broadcast):
         "1 1 2 3 5 8 13 21 34 55": ([4], False),
         "9 8 7 6 5 4 3 2 1 0 Yes No": ([], False),
     }
-    items = benchmark(spark, (1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, "Name the longest river there?"), (4, "1, 1, 2, 3, 5, 8, 13, 21, 34, 55"), (5, None), (6, "Yes"))
+    items = benchmark(
+        spark,
+        (1, ITEM),
+        (1, ITEM),
+        (2, LONG_ITEM),
+        (3, "Name the longest river there?"),
+        (4, "1, 1, 2, 3, 5, 8, 13, 21, 34, 55"),
+        (5, None),
+        (6, "Yes"),
+    )
     docs = corpus(spark, [(i, f"{prose(i, 20)}. {text} {prose(i + 20, 20)}") for i, text in enumerate(cases)])
     found = flag_contaminated(docs, items).orderBy("doc_id").collect()
     assert [(row.item_ids, row.reparameterised) for row in found] == list(cases.values())

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from annals.llm.corpus import read_table
-from annals.llm.language import document_languages, drop_rejected, fit_language_model, identify_languages, training_rows
+from annals.llm.language import (
+    document_languages,
+    drop_rejected,
+    fit_language_model,
+    identify_languages,
+    training_rows,
+)
 from tests.llm.corpora import corpus, odd_rows
 
 

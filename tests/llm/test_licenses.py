@@ -34,7 +34,9 @@ def test_the_filters_lose_no_block(spark, no_broadcast, threshold):
         for block in range(len(pairs) // stride + 1):
             share = len(wanted & set(pairs[block * stride : (block + 2) * stride])) / len(wanted)
             expected += [(doc_id, block, template.label, share)] * (share >= threshold)
-    found = matching_blocks(corpus(spark, rows), threshold=threshold).withColumn("doc_id", F.expr("bigint(split(key, ':')[0])"))
+    found = matching_blocks(corpus(spark, rows), threshold=threshold).withColumn(
+        "doc_id", F.expr("bigint(split(key, ':')[0])")
+    )
     assert len(expected) > 100
     assert_same_rows(rows_of(found, "doc_id", "block", "label", "containment"), expected)
 
@@ -53,7 +55,9 @@ def test_labels_go_to_the_closest_notice(spark):
 
 
 def test_phrases_and_word_counts_on_odd_rows(spark):
-    texts = ["MIT-License,mit\nLICENSE", "émit license MİT license", "the General_Public license", "apache licenses mit"]
+    texts = [
+        "MIT-License,mit\nLICENSE", "émit license MİT license", "the General_Public license", "apache licenses mit"
+    ]
     rows = [*odd_rows(), *enumerate(texts, 100)]
     found = scan_licenses(corpus(spark, rows)).selectExpr("doc_id", "n_words", "string(places)")
     assert_same_rows(rows_of(found), [(doc_id, len(words(text)), str(places(text))) for doc_id, text in rows])

@@ -25,7 +25,8 @@ COMMENTS = "".join(f'<div class="comment"><b>reader{n}</b><p>{REMARK}</p></div>'
 LAYOUTS = [
     f"<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{STORY}</article><section id=comments>{COMMENTS}"
     f"</section></main><aside><p>{REMARK}</p></aside><footer>All rights reserved.</footer>",
-    f'<div class="cookieBanner">We use cookies to improve this site.</div><div class="page has-sidebar"><div id="menu">{MENU}'
+    f'<div class="cookieBanner">We use cookies to improve this site.</div>'
+    f'<div class="page has-sidebar"><div id="menu">{MENU}'
     f'</div><div class="post-body">{STORY}<div class="ad-slot">Buy a new car today, at half the price.</div></div>'
     f'<div class="sidebar"><p>{REMARK}</p></div></div><div id="footer">Printed on recycled pixels.</div>',
     f"<nav>{MENU}</nav><article>{STORY}<form><p>Sign up for our letter.</p><input></form>{COMMENTS}</article>",
@@ -45,7 +46,9 @@ def test_the_story_is_found_in_hand_written_layouts(model, layout):
 
 def test_accuracy_on_composed_pages_that_were_not_learned(model):
     pages = [Page(seed) for seed in range(10_000, 10_300)]
-    pairs = [(set(p.text.split("\n")), set(t.split("\n"))) for p, t in zip(pages, main_texts([p.html for p in pages], model))]
+    pairs = [
+        (set(p.text.split("\n")), set(t.split("\n"))) for p, t in zip(pages, main_texts([p.html for p in pages], model))
+    ]
     right = sum(len(line) for wanted, found in pairs for line in wanted & found)
     for side in (0, 1):
         assert right >= 0.97 * sum(len(line) for pair in pairs for line in pair[side])
@@ -65,7 +68,10 @@ def test_odd_pages(spark, model):
         (None, ""),
         ("", ""),
         ("<script>let a = '<p>x</p>'</script><style>p {}</style><!-- note --><![if x]>", ""),
-        (f"<article><p>{FIRST} &amp;\n <i>caf&#233;</i>&nbsp;bar</p></span></div><p>{SECOND}</p", f"{FIRST} & café bar\n{SECOND}"),
+        (
+            f"<article><p>{FIRST} &amp;\n <i>caf&#233;</i>&nbsp;bar</p></span></div><p>{SECOND}</p",
+            f"{FIRST} & café bar\n{SECOND}",
+        ),
         ("<div>" * 3000 + f"<article>{STORY}", f"A new bridge\n{FIRST}\nCosts\n{SECOND}\nMore soon."),
         ("<article>" + f"<p>{FIRST}" * 5000, "\n".join([FIRST] * 5000)),
     ] * 2

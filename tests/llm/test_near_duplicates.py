@@ -90,7 +90,8 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     pairs = [(prose(seed, 300), edited(prose(seed, 300), seed, seed)) for seed in range(60)]
     frame = local_frame(spark, pairs, "a string, b string")
     errors = []
-    for a, b, near in frame.select("a", "b", fingerprint(F.col("a")).alias("x"), fingerprint(F.col("b")).alias("y")).select("a", "b", likeness(F.col("x"), F.col("y"))).collect():
+    printed = frame.select("a", "b", fingerprint(F.col("a")).alias("x"), fingerprint(F.col("b")).alias("y"))
+    for a, b, near in printed.select("a", "b", likeness(F.col("x"), F.col("y"))).collect():
         first, second = set(shingle_counts(a)), set(shingle_counts(b))
         errors.append(near - len(first & second) / len(first | second))
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.055

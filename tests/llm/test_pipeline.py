@@ -29,7 +29,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_rows(spark, sample_di
     ]
     results = stage_results(spark, corpus(spark, [*odd_rows(), *clean, *planted], "xx"), sample_dir)
     kept = {name: {row.doc_id for row in rows} for name, rows in results.items()}
-    assert [sorted(ids & set(range(200, 205))) for ids in kept.values()] == [[201, 202, 203, 204], [203, 204], [204], [204], [204]]
+    assert [sorted(ids & set(range(200, 205))) for ids in kept.values()] == [
+        [201, 202, 203, 204], [203, 204], [204], [204], [204]
+    ]
     assert kept["packing"] == kept["secret_scan"] >= {doc_id for doc_id, _ in clean} | {None, 9, 10}
     assert [row.text[-18:] for row in results["secret_scan"] if row.doc_id == 204] == ["password: [SECRET]"]
 

@@ -51,7 +51,9 @@ def test_matches_around_the_length_are_cut_exactly(spark, no_broadcast, length,
 
     def passage() -> str:
         start = draw.randrange(len(source))
-        return source[start : start + draw.randint(length // 2, 3 * length // 2)] + prose(draw.random(), draw.randrange(4))
+        return source[start : start + draw.randint(length // 2, 3 * length // 2)] + prose(
+            draw.random(), draw.randrange(4)
+        )
 
     rows = [*odd_rows(), *((i, "".join(passage() for _ in range(draw.randint(1, 3)))) for i in range(100, 140))]
     rows += [(200, "z" * (length + 1)), (201, "y" * length), (202, "w" * (length - 1)), (203, "w" * (length - 1))]

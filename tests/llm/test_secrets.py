@@ -34,7 +34,24 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def test_pattern_spans_equal_a_plain_search(spark):
-    parts = ["TOKEN", "api_key", "passwd", "=", ": ", '"', "'", " ", "😀", "abcde", "f", "0f3a" * 6, "AKIA", "Q7" * 8, "\n", "ſecret="]
+    parts = [
+        "TOKEN",
+        "api_key",
+        "passwd",
+        "=",
+        ": ",
+        '"',
+        "'",
+        " ",
+        "😀",
+        "abcde",
+        "f",
+        "0f3a" * 6,
+        "AKIA",
+        "Q7" * 8,
+        "\n",
+        "ſecret=",
+    ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.choice([6, 30, 4000]))) for _ in range(60)]
     rows = [*odd_rows(), *enumerate(["token=token: abcdefg", "é token = 'abcdef' " * 700, *texts], 100)]
@@ -54,11 +71,15 @@ def test_sliding_entropy_equals_that_of_the_best_window(spark):
 
     frame = local_frame(spark, zip(strings), "text string").select("text", peak_entropy(F.col("text")))
     for text, peak in frame.collect():
-        assert peak == pytest.approx(max(entropy(text[i : i + WINDOW]) for i in range(len(text) - WINDOW + 1)), abs=1e-9)
+        assert peak == pytest.approx(
+            max(entropy(text[i : i + WINDOW]) for i in range(len(text) - WINDOW + 1)), abs=1e-9
+        )
 
 
 def test_random_strings_are_found_and_harmless_ones_are_not(spark):
-    secret = [RANDOM_KEY, "a" * 40 + RANDOM_KEY, "9233A8ECF7C5B09FE5949719B6B82BC4", "ghp_x8Kq2mVz7LpR4wYt9NcB3dFh6JsA1eGu5"]
+    secret = [
+        RANDOM_KEY, "a" * 40 + RANDOM_KEY, "9233A8ECF7C5B09FE5949719B6B82BC4", "ghp_x8Kq2mVz7LpR4wYt9NcB3dFh6JsA1eGu5"
+    ]
     harmless = [
         "3f2b8c1e-9d47-4a60-b5e3-7c81d0f2a946",
         f"sha256-{RANDOM_KEY}",

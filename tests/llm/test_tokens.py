@@ -26,7 +26,26 @@ def encoder(name: str):
 
 
 def awkward_rows() -> list[tuple]:
-    parts = [" ", "  ", "\n", "\xa0", " ", "\x1c", "\x85", "▁", "é", "🦩", "語", "'s", "the", "ing", "12", "<|endoftext|>", "<s>", "."]
+    parts = [
+        " ",
+        "  ",
+        "\n",
+        "\xa0",
+        " ",
+        "\x1c",
+        "\x85",
+        "▁",
+        "é",
+        "🦩",
+        "語",
+        "'s",
+        "the",
+        "ing",
+        "12",
+        "<|endoftext|>",
+        "<s>",
+        ".",
+    ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.choice([3, 40, 900]))) for _ in range(60)]
     return [*odd_rows(), *enumerate([*texts, " " * 3000, prose(5, 99) + "=" * 2000 + prose(6, 99)], 100)]
@@ -70,8 +89,12 @@ def test_sequences_hold_every_token_once_and_in_order(spark, no_broadcast):
     for doc_id, text in rows:
         ids = np.array([*encode(text or ""), 0], "<u4")
         stops = range(len(ids), 0, -256)[::-1]
-        expected += [(doc_id, n, max(stop - 256, 0), ids[max(stop - 256, 0) : stop].tobytes()) for n, stop in enumerate(stops)]
-    stored = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]) for p in packed.collect()]
+        expected += [
+            (doc_id, n, max(stop - 256, 0), ids[max(stop - 256, 0) : stop].tobytes()) for n, stop in enumerate(stops)
+        ]
+    stored = [
+        (p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]) for p in packed.collect()
+    ]
     assert_same_rows(stored, expected)
     assert sum(map(len, sequences.values())) == sum(len(piece[-1]) for piece in expected)
 
