@@ -110,7 +110,11 @@ def _ties(records: Mapping[str, DataFrame], payers: DataFrame) -> DataFrame:
 
     # Payers of different brands must share many products, and those of one brand many people.
     scoped = branded.selectExpr(
-        "payer_id", "kind", "item", "IF(kind = 'product', '', brand) AS scope", "IF(kind = 'product', products, people) AS size"
+        "payer_id",
+        "kind",
+        "item",
+        "IF(kind = 'product', '', brand) AS scope",
+        "IF(kind = 'product', products, people) AS size",
     )
     evidence = _evidence(_candidates(scoped), holdings, described)
 
@@ -140,7 +144,9 @@ def _candidates(holdings: DataFrame) -> DataFrame:
     searched = bands.where(f"as_wide >= {_needed('size')}").select("payer_id", "kind", "reach")
     probes = Lookup(searched, ["payer_id", "kind", "reach"]).join(shared, "semi")
     partners = shared.selectExpr(*group, "payer_id AS partner", "size AS partner_size")
-    pairs = spread_join(probes, partners, group).where("size < partner_size OR size = partner_size AND payer_id < partner")
+    pairs = spread_join(probes, partners, group).where(
+        "size < partner_size OR size = partner_size AND payer_id < partner"
+    )
     return pairs.select("payer_id", "partner").distinct()
 
 

@@ -35,7 +35,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         tried.update(wanted.items())
         sizes = _file_sizes(table)
     report = [(period, before[period][0], *figures) for period, figures in sizes.items()]
-    return local_frame(table.spark, report, f"{PERIOD} date, files_before bigint, files_after bigint, bytes_after bigint")
+    return local_frame(
+        table.spark, report, f"{PERIOD} date, files_before bigint, files_after bigint, bytes_after bigint"
+    )
 
 
 def _file_sizes(table: Table) -> dict[date, tuple[int, int]]:

@@ -43,7 +43,9 @@ def suggest_types(spark: SparkSession, landing: str, datasets: Sequence[Dataset]
     listed = [(name, column, None) for name, own in by_dataset.items() for column in columns_of(own)]
     values = [local_frame(spark, listed, "dataset string, column_name string, value string")]
     values += [_values(spark, name, own) for name, own in by_dataset.items() if columns_of(own)]
-    counts = union_all(values).groupBy("dataset", "column_name").agg(*exprs(*(f"{sql} AS {n}" for n, sql in _COUNTS.items())))
+    counts = union_all(values).groupBy("dataset", "column_name").agg(
+        *exprs(*(f"{sql} AS {n}" for n, sql in _COUNTS.items()))
+    )
     return counts.selectExpr("*", f"{_SUGGESTION} AS suggested_type")
 
 

@@ -57,7 +57,7 @@ SCHEMAS = {
     "csv_files": _text("file_name", "header"),
     "csv_lines": "line_id bigint, " + _text("file_name", "line"),
     "landed_files": "root_id bigint, folder string, file_name string, size_bytes bigint",
-    "archives": "root_id bigint, file_name string, content binary",
+    "archives": "root_id bigint, file_name string, modified_at timestamp, content binary",
 }
 
 

@@ -33,7 +33,7 @@ _DATES = [
     *["11/30/0002", "12/31/9999", "02/30/2020", "1/5/2020", " 01/18/2024", "2020-01-05", "", None],
 ]
 _TEXTS = [
-    *["plain", 'a "quoted", word', "two\nlines", "cr\r\nlf", "lone\rcr", "c:\\", ' padded ', "é😀"],
+    *["plain", 'a "quoted", word', "two\nlines", "cr\r\nlf", "lone\rcr", "lone\rcr", "c:\\", ' padded ', "é😀"],
     *['"', ",", "\n", "x" * 20_000, '""' * 3000, "", None, None],
 ]
 _VALUES = {
@@ -99,7 +99,7 @@ def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False, defined:
         "removed_records": _records(draw, DELETED, 60),
         "recipient_profiles": _profiles(draw),
         "csv_files": listing,
-        "csv_lines": [row for row in lines if not defined or is_defined(row["line"].removesuffix("\r"))],
+        "csv_lines": [row for row in lines if not defined or is_defined(row["line"])],
         "archives": _archives(draw),
         "landed_files": _landed(draw),
     }
@@ -167,7 +167,7 @@ def _csv_text(draw: random.Random, dataset: Dataset, count: int) -> list[str]:
     for _ in range(count):
         fields = [draw.choice(_choices(column)) or "" for column in columns]
         writer.writerow(draw.choice([fields] * 8 + [fields[:3], [*fields, "x", "y"], []]))
-    return (draw.choice(["", "\ufeff"]) + buffer.getvalue()).split("\n")[:-1]
+    return (draw.choice(["", "\ufeff"]) + buffer.getvalue()).replace("\r\n", "\n").split("\n")[:-1]
 
 
 def _csv_folder(draw: random.Random) -> tuple[list[dict], list[dict]]:

@@ -115,7 +115,8 @@ def test_odd_people_get_a_segment_beside_their_exact_figures(odd_payments, peopl
 
 
 def test_a_persons_oldest_year_counts_in_their_forecast(payments):
-    person, year = payments.dropna(subset=["profile_id", "year"]).select("profile_id", "year").orderBy("year", "profile_id").first()
+    named = payments.select("profile_id", "year").dropna()
+    person, year = named.orderBy("year", "profile_id").first()
     own = F.col("profile_id") == person
     richer = payments.withColumn("amount", F.when(own & (F.col("year") == year), 10**9).otherwise(F.col("amount")))
     plain, changed = (forecast_totals(rows).where(own).first().predicted_total for rows in (payments, richer))

@@ -67,7 +67,9 @@ def test_running_sums_equal_a_plain_window(skewed):
 def test_components_of_long_chains_cycles_and_stars(spark, no_broadcast, monkeypatch):
     steps = []
     for name in ("_large_star", "_small_star"):
-        monkeypatch.setattr(components, name, lambda edges, step=getattr(components, name): steps.append(step) or step(edges))
+        monkeypatch.setattr(
+            components, name, lambda edges, step=getattr(components, name): steps.append(step) or step(edges)
+        )
     draw = random.Random(1)
     ids = [f"{draw.choice('aZé😀')}{number}" for number in draw.sample(range(10_000), 900)]
     chain, cycle, star = ids[:500], ids[500:600], ids[600:]

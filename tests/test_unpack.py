@@ -106,7 +106,9 @@ def test_each_load_replaces_the_profile_table(spark, landing, tmp_path):
 
 
 def yearly(root: int, year: int, text: bytes = b"Record_ID\n1\n") -> dict[str, bytes]:
-    return {f"{root}/archives/PGYR{year % 100}_P011824.ZIP": zip_bytes([(GENERAL_2020.replace("2020", str(year)), text)])}
+    return {
+        f"{root}/archives/PGYR{year % 100}_P011824.ZIP": zip_bytes([(GENERAL_2020.replace("2020", str(year)), text)])
+    }
 
 
 def test_a_bad_header_in_any_wave_leaves_all_tables_untouched(spark, tmp_path):
@@ -128,12 +130,18 @@ def test_a_load_leaves_the_files_of_other_partitions_and_keeps_the_names_current
     first = run("first", yearly(900, 2019))
     assert len(first) == 2 and first < run("second", yearly(1, 2019, b"Record_ID,Note\n2,new\n") | yearly(900, 2018))
     published = spark.table("spark_catalog.from_archives.general")
-    assert rows_of(published, "src_root_id", "record_id", "note") == [(1, "1", None), (1, "2", "new"), (900, "1", None), (900, "1", None)]
+    assert rows_of(published, "src_root_id", "record_id", "note") == [
+        (1, "1", None), (1, "2", "new"), (900, "1", None), (900, "1", None)
+    ]
 
 
 @pytest.mark.parametrize("files_per_wave", [1, 1000])
 def test_profile_lists_load_whatever_their_names_and_headings(spark, tmp_path, files_per_wave):
-    lists = [("_more.csv", b"Profile_ID\n001\n"), ("a.csv", b"Profile_ID,,profile id,\n002,x,y,\n"), ("__MACOSX/._a.csv", b"\0\5\xff")]
+    lists = [
+        ("_more.csv", b"Profile_ID\n001\n"),
+        ("a.csv", b"Profile_ID,,profile id,\n002,x,y,\n"),
+        ("__MACOSX/._a.csv", b"\0\5\xff"),
+    ]
     put_files(tmp_path / "landing", {"1/archives/PHPRFL_P011824.ZIP": zip_bytes(lists)})
     rows = load_profiles(spark, str(tmp_path / "landing"), str(tmp_path / "profiles"), TODAY, files_per_wave)
     assert rows_of(rows, "profile_id", "src_file_name", "src_root_id") == [("001", "_more.csv", 1), ("002", "a.csv", 1)]

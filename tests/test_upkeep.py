@@ -45,7 +45,8 @@ def test_the_audit_counts_each_copy_and_reloads_only_what_differs(spark, tmp_pat
 def test_compaction_keeps_every_row_and_a_second_one_rewrites_nothing(spark, tmp_path):
     table, target = Table(spark, str(tmp_path / "table")), 100_000
     rows = spark.range(0, 12_000, numPartitions=20).selectExpr(
-        "IF(id = 0, DATE '2019-12-31', DATE '2020-12-31') AS src_file_date", "IF(id % 9 = 0, NULL, md5(string(id))) AS value"
+        "IF(id = 0, DATE '2019-12-31', DATE '2020-12-31') AS src_file_date",
+        "IF(id % 9 = 0, NULL, md5(string(id))) AS value",
     )
     table.append(rows)
     before, content = data_files(tmp_path / "table"), rows_of(table.read())
@@ -69,7 +70,9 @@ def test_types_are_suggested_from_the_values(spark, tmp_path):
 
 
 def test_a_note_with_line_breaks_stays_one_record(spark, tmp_path):
-    landing = land(tmp_path / "main", y2020='Record_ID,Contextual_Information,Payer_ID\n1,"two\r\nlines",7\n2,"\n",8\n3,,9\n')
+    landing = land(
+        tmp_path / "main", y2020='Record_ID,Contextual_Information,Payer_ID\n1,"two\r\nlines",7\n2,"\n",8\n3,,9\n'
+    )
     report = write_record_tables(spark, landing, str(tmp_path / "records"))
     records = read_table(spark, str(tmp_path / "records"), "general_records").orderBy("row_id").collect()
     assert [(r.record_id, r.contextual_information, r.payer_id) for r in records] == [
