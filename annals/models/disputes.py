@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.payments import DISPUTED
 from annals.models.features import NEWEST_YEAR, check_converged, clean, log_money
-from annals.runtime import checkpoint_observing, new_folder
+from annals.runtime import Scratch, checkpoint_observing
 from annals.sources.records import general_payments
 
 _HASHED_FEATURES = 1 << 16
@@ -51,12 +51,12 @@ def dispute_risks(payments: DataFrame, newest_year: int = NEWEST_YEAR, max_itera
     regression = LogisticRegression(
         weightCol="weight", regParam=2 / labelled, standardization=False, maxIter=max_iterations, tol=1e-4
     )
-    # A freshly fitted model drags its training summary, and with it the session, into every task.
-    stored = new_folder(payments.sparkSession, "dispute-model")
     model = regression.fit(hasher.transform(examples))
     check_converged("dispute model", model.summary.totalIterations, max_iterations)
-    model.save(stored)
-    predicted = LogisticRegressionModel.load(stored).transform(hasher.transform(scored))
+    # A freshly fitted model drags its training summary, and with it the session, into every task.
+    with Scratch(payments.sparkSession, "dispute-model") as scratch:
+        model.save(path := scratch.path("model"))
+        predicted = LogisticRegressionModel.load(path).transform(hasher.transform(scored))
     return predicted.select("row_id", "disputed", vector_to_array("probability")[1].alias("risk"))
 
 

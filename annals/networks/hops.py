@@ -5,52 +5,43 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.aggregates import exprs
-from annals.networks.studies import StudyNetwork, listed_investigators
+from annals.networks.studies import listed_investigators
 from annals.operators.frames import union_all
-from annals.runtime import new_folder
+from annals.operators.skew import Lookup
+from annals.runtime import Scratch, checkpoint
 from annals.sources.records import ownership_interests, research_payments
 
-_LEVEL = "profile_id string, nearest_owner string"
 _LEAST_OWNER = "min(nearest_owner) AS nearest_owner"
 
 
-def hops_from(network: StudyNetwork, owners: DataFrame) -> DataFrame:
+def hops_from(memberships: DataFrame, owners: DataFrame) -> DataFrame:
     """Everyone that ``owners`` can reach, with the fewest ``hops`` and the least ``nearest_owner``.
 
-    A breadth-first search from all owners at once, which stores each level as a partition of its
-    result. The neighbours of a level lie in that level, the one before or the next, so a step never
-    looks at anything found earlier.
+    A breadth-first search from all owners at once. A study is finished when a level first reaches it,
+    and its rows are dropped, so each hop passes over fewer memberships than the last and never meets
+    anyone of an earlier level. A frontier is measured, and broadcast while it is small.
     """
-    spark = owners.sparkSession
-    folder = new_folder(spark, "levels")
-    level, previous = owners.selectExpr("profile_id", "profile_id AS nearest_owner"), []
-    for hops in itertools.count():
-        level.write.parquet(f"{folder}/hops={hops}")
-        level = spark.read.schema(_LEVEL).parquet(f"{folder}/hops={hops}")
-        if level.isEmpty():
-            break
-        studies = network.to_studies(level).groupBy("study_id").agg(F.expr(_LEAST_OWNER))
-        offered = network.to_people(studies).drop("study_id")
-        known = union_all([level, *previous]).selectExpr("profile_id", "true AS known")
-        previous = [level]
-        level = (
-            union_all([offered, known])
-            .groupBy("profile_id")
-            .agg(*exprs(_LEAST_OWNER, "count(known) = 0 AS is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-    levels = spark.read.schema(f"{_LEVEL}, hops int").parquet(folder)
-    return levels.select("profile_id", "hops", "nearest_owner")
+    level, levels = owners.selectExpr("profile_id", "profile_id AS nearest_owner"), []
+    with Scratch(owners.sparkSession, "hops") as scratch:
+        for hops in itertools.count():
+            frontier = Lookup(level, ["profile_id"])
+            levels.append(frontier.frame.selectExpr("profile_id", f"{hops} AS hops", "nearest_owner"))
+            if frontier.is_empty:
+                return union_all(levels)
+            studies = frontier.join(memberships).groupBy("study_id").agg(F.expr(_LEAST_OWNER))
+            # A table starts the size estimates afresh; through checkpoints they would square at each hop.
+            marked = scratch.store(Lookup(studies, ["study_id"]).join(memberships, "left"), "memberships")
+            offered = marked.where("nearest_owner IS NOT NULL").groupBy("profile_id").agg(F.expr(_LEAST_OWNER))
+            level = frontier.join(offered, "anti")
+            memberships = marked.where("nearest_owner IS NULL").drop("nearest_owner")
 
 
 def distance_to_owners(research: DataFrame, interests: DataFrame) -> DataFrame:
     """Every investigator's hops to the nearest one who holds a stake; null if there is no path."""
-    investigators = listed_investigators(research).select("profile_id").distinct()
+    listed = checkpoint(listed_investigators(research).distinct())
+    investigators = listed.select("profile_id").distinct()
     owners = investigators.join(interests.select("profile_id").distinct(), "profile_id")
-    with StudyNetwork(research) as network:
-        return investigators.join(hops_from(network, owners), "profile_id", "left")
+    return investigators.join(hops_from(listed.dropna(), owners), "profile_id", "left")
 
 
 def hops_from_owners(spark: SparkSession, data_dir: str) -> DataFrame:

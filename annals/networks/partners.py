@@ -18,62 +18,58 @@ _FINGERPRINT = "concat_ws(':', bit_xor(xxhash64(1, study_id)), bit_xor(xxhash64(
 def count_partners(network: StudyNetwork, small_study: int = SMALL_STUDY) -> DataFrame:
     """Each linked person's number of ``partners``.
 
-    People who are in the same large studies form a *class*, and reach the same people through them.
-    The members of a class's largest study are counted by that study's size, so a study that holds
-    everyone pairs nobody. Its other large studies add whole classes. Only in small studies are
-    colleagues listed one by one, and only those whom no large study has counted already.
+    The members of someone's largest study are counted by that study's size, so a study that holds
+    everyone pairs nobody. Their other large studies are bitmaps, cut into words of 64 people, which are
+    united once for each *class* of people with the same large studies. Only in small studies are
+    colleagues listed one by one, and only those count whose bit no large study has set.
     """
     large = network.memberships.where(f"members > {small_study}")
-    classes = checkpoint(
-        large.groupBy("profile_id").agg(
-            *exprs(
-                f"{_FINGERPRINT} AS class",
-                "max(struct(members, study_id)).study_id AS largest",
-                "max(members) - 1 AS partners",
-            )
+    classes = large.groupBy("profile_id").agg(
+        *exprs(
+            f"{_FINGERPRINT} AS class",
+            "max(struct(members, study_id)).study_id AS largest",
+            "max(members) - 1 AS partners",
         )
     )
-    keys = classes.drop("partners")
-    attendance = checkpoint(
-        spread_join(large, keys, ["profile_id"], hot=network.hot_people)
-        .groupBy("class", "largest", "study_id")
-        .agg(F.expr("count(*) AS people"))
+    # People with the same studies get neighbouring numbers, so a study fills few words.
+    ordered = checkpoint(classes).orderBy("largest", "class", "profile_id")
+    people = checkpoint(ordered.withColumn("number", F.monotonically_increasing_id())).selectExpr(
+        "profile_id",
+        "class",
+        "largest",
+        "partners",
+        "shiftright(number, 6) AS word",
+        "shiftleft(1L, int(number & 63)) AS bit",
     )
-    in_largest = Lookup(
-        attendance.selectExpr("study_id AS largest", "class AS other_class"),
-        ["largest", "other_class"],
+    keys = people.drop("partners")
+    attendance = checkpoint(spread_join(large, keys, ["profile_id"], hot=network.hot_people))
+    words = checkpoint(attendance.groupBy("study_id", "word").agg(F.expr("bit_or(bit) AS bits")))
+    in_largest = Lookup(words.selectExpr("study_id AS largest", "word", "bits AS counted"), ["largest", "word"])
+
+    visits = attendance.where("study_id != largest").select("class", "largest", "study_id").distinct()
+    met = spread_join(words, visits, ["study_id"], hot=network.hot_studies)
+    united = checkpoint(met.groupBy("class", "largest", "word").agg(F.expr("bit_or(bits) AS bits")))
+    reach = in_largest.join(united, "left").groupBy("class").agg(
+        F.expr("sum(bit_count(bits & ~coalesce(counted, 0))) AS partners")
     )
-    further = checkpoint(in_largest.join(_classes_met(network, attendance), "anti"))
-    reach = further.groupBy("class").agg(F.expr("sum(people) AS partners"))
 
     small = network.memberships.where(f"members <= {small_study}")
     colleagues = _colleagues(spread_join(small, keys, ["profile_id"], "left", hot=network.hot_people))
-    in_further = Lookup(further.select("class", "other_class"), ["class", "other_class"])
-    counts = [
-        classes,
-        Lookup(reach, ["class"]).join(keys),
-        in_further.join(in_largest.join(colleagues, "anti"), "anti"),
-    ]
+    known = Lookup(united.drop("largest"), ["class", "word"]).join(in_largest.join(colleagues, "left"), "left")
+    uncounted = known.where("(coalesce(bit, 0) & (coalesce(counted, 0) | coalesce(bits, 0))) = 0")
+    counts = [people, Lookup(reach, ["class"]).join(keys), uncounted.withColumn("partners", F.lit(1))]
     counted = union_all([part.select("profile_id", "partners") for part in counts])
     return counted.groupBy("profile_id").agg(F.expr("sum(partners) AS partners"))
 
 
-def _classes_met(network: StudyNetwork, attendance: DataFrame) -> DataFrame:
-    """The classes that each class meets in its large studies other than the largest."""
-    others = attendance.selectExpr("study_id", "class AS other_class", "people")
-    visits = attendance.where("study_id != largest").drop("people")
-    met = spread_join(others, visits, ["study_id"], hot=network.hot_studies)
-    return met.drop("study_id").distinct()
-
-
 def _colleagues(small: DataFrame) -> DataFrame:
-    """Each person's distinct colleagues in small studies, counted by the colleague's class."""
-    return (
+    """Each person's distinct colleagues in small studies, with the colleague's ``word`` and ``bit``."""
+    return checkpoint(
         small.groupBy("study_id")
-        .agg(F.expr("collect_list(struct(profile_id, class, largest)) AS team"))
+        .agg(F.expr("collect_list(struct(profile_id, class, largest, word, bit)) AS team"))
         .selectExpr("team", "inline(team)")
         .selectExpr("profile_id", "class", "largest", "explode(team) AS other")
         .where("other.profile_id != profile_id")
-        .groupBy("profile_id", "class", "largest", F.expr("other.class AS other_class"))
-        .agg(F.expr("count(DISTINCT other.profile_id) AS partners"))
+        .selectExpr("profile_id", "class", "largest", "other.profile_id AS colleague", "other.word", "other.bit")
+        .distinct()
     )

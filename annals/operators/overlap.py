@@ -69,9 +69,17 @@ def _set_aside(ranked: DataFrame, at_least: int) -> DataFrame:
 
 
 def _count_pairs(edges: DataFrame) -> DataFrame:
-    """Count the items that holders share, cutting a widely held item into slices."""
+    """Count the items that holders share, cutting a widely held item into slices.
+
+    Items with the same holders, told by a 128-bit fingerprint, are paired once and counted by weight.
+    """
+    edges = checkpoint(edges.select("item", "holder", "reach"))
+    holders = exprs("bit_xor(xxhash64(1, holder)) AS low", "bit_xor(xxhash64(2, holder)) AS high")
+    kinds = edges.groupBy("item").agg(*holders).groupBy("low", "high")
+    weights = kinds.agg(*exprs("min(item) AS item", "count(*) AS weight")).select("item", "weight")
+    edges = checkpoint(spread_join(edges, weights, ["item"]))
     slices = f"reach DIV {_HOLDERS_PER_SLICE} + 1"
-    left = edges.selectExpr("item", "holder AS holder_a", f"pmod(xxhash64(holder), {slices}) AS slice")
+    left = edges.selectExpr("item", "weight", "holder AS holder_a", f"pmod(xxhash64(holder), {slices}) AS slice")
     right = edges.selectExpr("item", "holder AS holder_b", f"explode(sequence(0, {slices} - 1)) AS slice")
     tasks = task_count(edges.sparkSession)
     left, right = (side.repartition(tasks, "item", "slice") for side in (left, right))
@@ -79,5 +87,5 @@ def _count_pairs(edges: DataFrame) -> DataFrame:
         left.join(right.hint("merge"), ["item", "slice"])
         .where("holder_a < holder_b")
         .groupBy("holder_a", "holder_b")
-        .agg(F.expr("count(*) AS found"))
+        .agg(F.expr("sum(weight) AS found"))
     )

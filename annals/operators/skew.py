@@ -64,7 +64,8 @@ class Lookup:
         if nulls_match:
             frame = frame.withColumn("_key", self._packed).drop(*keys)
         row_bytes = f"{8 * len(frame.columns)} + octet_length(string(struct({', '.join(frame.columns)})))"
-        self._frame, seen = checkpoint_observing(frame, size=f"sum({row_bytes})")
+        self.frame, seen = checkpoint_observing(frame, size=f"sum({row_bytes})")
+        self.is_empty = not seen.get("size")
         allowed = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         self._small = (seen.get("size") or 0) <= MAX_BROADCAST_BYTES and not allowed.startswith("-")
 
@@ -72,8 +73,8 @@ class Lookup:
         if self._packed is not None:
             rows = rows.withColumn("_key", self._packed)
         if self._small:
-            return rows.join(F.broadcast(self._frame), self._keys, how).drop("_key")
-        return spread_join(rows, self._frame, self._keys, how, spread_by=spread_by).drop("_key")
+            return rows.join(F.broadcast(self.frame), self._keys, how).drop("_key")
+        return spread_join(rows, self.frame, self._keys, how, spread_by=spread_by).drop("_key")
 
 
 class RepeatedJoin:

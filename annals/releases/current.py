@@ -1,29 +1,33 @@
 """A table with one current row per general record, merged release after release."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.datasets import GENERAL, SOURCE_FILE
 from annals.functions.aggregates import exprs
 from annals.functions.conversions import quoted
+from annals.operators.skew import Lookup
 from annals.releases.removals import notices_for
 from annals.runtime import concurrently, new_folder
+from annals.sinks.hadoop import Folder
 from annals.sinks.table import Table
 from annals.sources.records import general_payments, prior_payments, removal_notices
 
+_BUCKETS = "_buckets"
+_VERSION = "struct(release_date, precedence, row_id)"
+
 
 class CurrentRecords:
     """Records in ``<location>/records``, and rows without an id in ``<location>/without_id``.
 
-    Records are filed in ``buckets`` partitions by a hash of their id, and a change rewrites only
-    the buckets it touches. Keep the number for the life of the table. The hash is the one Spark
-    shuffles by, so if the number divides ``spark.sql.shuffle.partitions``, a task writes one file.
+    Records are filed in partitions by a hash of their id, and a change rewrites only those in which a
+    row really changes. The first merge sizes them to ``rows_per_bucket``, and stores their number.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, location: str, rows_per_bucket: int = 1_000_000):
         self.records = Table(spark, f"{location}/records", ("bucket",))
         self.without_id = Table(spark, f"{location}/without_id", ("precedence", SOURCE_FILE))
-        self._bucket = F.expr(f"pmod(hash(record_id), {buckets})")
+        self._folder, self._rows_per_bucket = Folder(spark, location), rows_per_bucket
 
     def merge(self, payments: DataFrame, precedence: int = 0) -> None:
         """Insert new ids and update known ones. A record that ``payments`` lacks stays.
@@ -42,30 +46,46 @@ class CurrentRecords:
 
     def delete(self, record_ids: DataFrame) -> None:
         """Delete the records whose ``record_id`` is listed."""
-        stored, buckets = self._buckets_of(record_ids)
-        remaining = stored.join(record_ids.distinct(), "record_id", "anti")
-        self.records.replace(remaining, zip(buckets))
+        named = Lookup(record_ids.select("record_id").distinct(), ["record_id"])
+        stored = self._stored(self._buckets_of(record_ids))
+        if buckets := self._buckets_of(named.join(stored.select("record_id"), "semi")):
+            self.records.replace(named.join(self._stored(buckets), "anti", ["record_id"]), zip(buckets))
 
     def read(self) -> DataFrame:
         return self.records.read().drop("bucket")
 
     def _merge_keyed(self, rows: DataFrame) -> None:
+        if not self._folder.exists(_BUCKETS):
+            self._folder.create_text(_BUCKETS, str(rows.count() // self._rows_per_bucket + 1))
         versions = rows.withColumn("first_release", F.col("release_date"))
-        if self.records.schema() is not None:
-            stored, _ = self._buckets_of(rows)
-            versions = stored.drop("bucket").unionByName(versions, allowMissingColumns=True)
+        if self.records.exists():
+            buckets = self._buckets_of(self._changing(versions))
+            stored = self._stored(buckets).drop("bucket")
+            versions = stored.unionByName(versions.where(self._bucket().isin(buckets)), allowMissingColumns=True)
         content = [quoted(c) for c in versions.columns if c not in ("record_id", "first_release")]
-        survivor = f"max_by(struct({', '.join(content)}), struct(release_date, precedence, row_id))"
+        survivor = f"max_by(struct({', '.join(content)}), {_VERSION})"
         merged = versions.groupBy("record_id").agg(
             *exprs(f"{survivor} AS survivor", "min(first_release) AS first_release")
         )
         flat = merged.selectExpr("record_id", "survivor.*", "first_release")
-        self.records.overwrite(flat.withColumn("bucket", self._bucket))
+        self.records.overwrite(flat.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"))
+
+    def _changing(self, versions: DataFrame) -> DataFrame:
+        """The ids that are new, or get a later version or an earlier first release. Reads five columns."""
+        offered = versions.groupBy("record_id").agg(*exprs(f"max({_VERSION}) AS best", "min(first_release) AS first"))
+        held = self._stored(self._buckets_of(versions)).selectExpr("record_id", f"{_VERSION} AS held", "first_release")
+        return offered.join(held, "record_id", "left").where(
+            "held IS NULL OR best > held OR NOT least(first, first_release) <=> first_release"
+        )
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("record_id"), F.lit(int(self._folder.read_text(_BUCKETS))))
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
 
-    def _buckets_of(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The stored rows of the buckets that some ids fall into, and those buckets."""
-        buckets = [row[0] for row in rows.select(self._bucket).distinct().collect()]
-        return self.records.read().where(F.col("bucket").isin(buckets)), buckets
+    def _stored(self, buckets: list[int]) -> DataFrame:
+        return self.records.read().where(F.col("bucket").isin(buckets))
 
 
 def upsert_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -39,14 +39,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file, which appears under its name only when it is whole."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(name)):
-            raise OSError(f"Could not create {self.uri}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        self._files.mkdirs(self._path(new_name).getParent())
+        if not self._files.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"Could not create {self.uri}/{new_name}")
 
     def remove(self, name: str) -> None:
         """Remove a folder that this run has made, with all it holds."""

@@ -10,13 +10,11 @@ from annals.sources.records import SCHEMAS
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# State on disk, checkpointed as changes, written without a read before each write, and with both
-# sides of a join in one store.
+# State on disk, checkpointed as changes, and written without a read before each write.
 _LARGE_STATE = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

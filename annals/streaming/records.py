@@ -13,11 +13,13 @@ from annals.functions.conversions import MONEY
 from annals.operators.frames import union_all
 from annals.operators.skew import Lookup
 from annals.releases.removals import notices_for
-from annals.sinks.change_log import ChangeLog
+from annals.sinks.change_log import BATCH, ChangeLog, in_batch
 from annals.sinks.table import Snapshot, Table
 from annals.sources.records import as_payments
 from annals.streaming.job import StreamJob
 
+_MATCHED = ("row_id", "record_id", "payer_id", "year", "amount")
+
 
 class MonthlyTotals(StreamJob):
     """Keeps totals by month of payment and nature current. State has one row per such pair."""
@@ -81,58 +83,37 @@ class DistinctRecords(StreamJob):
 class RemovalMatches(StreamJob):
     """Reports each general payment that a notice names, whichever of the two arrives first.
 
-    Only an id's first notice enters the stream-to-stream join, so each payment matches once and
-    repeats on both sides never multiply. Payments are dealt over ``slices`` per id, which splits a
-    hot id's state; keep that number for the life of the checkpoint. Notices are stored as well, and
-    counted when the matches are read, since their number can grow after a match.
+    Either side may come years after the other, so a stream-to-stream join would keep every payment in
+    its state for ever. Both sides are appended to a table instead, and a batch joins its own rows to
+    the stored ones. A payment is matched in the batch that completes the pair, and so only once.
+    Notices are counted when the matches are read, since their number can grow after a match.
     """
 
-    large_state = True
-
-    def __init__(self, spark: SparkSession, folder: str, slices: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Table(spark, f"{folder}/events", ("event",))
-        self._slices = slices
+        self._arrivals = Table(spark, f"{folder}/arrivals", ("event", BATCH))
+        self._matches = Table(spark, f"{folder}/matches", (BATCH,))
 
     def writer(self, records: DataFrame, notices: DataFrame) -> DataStreamWriter:
-        named = _counted_locally(notices_for(notices, GENERAL.name))
-        withdrawn = (
-            named.select("record_id")
-            .dropDuplicates()
-            .selectExpr("record_id", f"explode(sequence(0, {self._slices - 1})) AS slice")
-        )
-        payments = as_payments(records).selectExpr(
-            "row_id",
-            "record_id",
-            "payer_id",
-            "year",
-            "amount",
-            f"pmod(hash(row_id), {self._slices}) AS slice",
-        )
-        matches = payments.join(withdrawn, ["record_id", "slice"]).drop("slice")
-        events = union_all(
-            [matches.withColumn("event", F.lit("match")), named.withColumn("event", F.lit("notice"))]
-        )
-        self._events.grow_schema(events.schema)
-        writer = events.writeStream.format("parquet").partitionBy("event")
-        return writer.option("path", self._events.location)
+        payments = as_payments(records).selectExpr(*_MATCHED, "'payment' AS event")
+        named = notices_for(notices, GENERAL.name).selectExpr("record_id", "'notice' AS event")
+        events = union_all([payments, named]).where("record_id IS NOT NULL")
+        for table, rows in ((self._arrivals, events), (self._matches, events.drop("event"))):
+            table.grow_schema(in_batch(rows, 0).schema)
+        return events.writeStream.foreachBatch(self._match)
 
     def read(self) -> DataFrame:
-        events = self._events.read()
-        notices = events.where("event = 'notice'").groupBy("record_id")
-        counts = Lookup(notices.agg(F.expr("sum(notices) AS notices")), ["record_id"])
-        matches = events.where("event = 'match'").drop("notices")
-        return counts.join(matches, spread_by=["row_id"]).select(
-            "row_id", "record_id", "payer_id", "year", "amount", "notices"
-        )
-
-
-def _counted_locally(notices: DataFrame) -> DataFrame:
-    """Collapse repeated ids where they lie, since ``dropDuplicates`` shuffles every row it gets."""
-
-    def count(batches):
-        for batch in batches:
-            counts = batch["record_id"].value_counts()
-            yield batch.from_arrays(counts.flatten(), ["record_id", "notices"])
-
-    return notices.mapInArrow(count, "record_id string, notices bigint")
+        notices = self._arrivals.read().where("event = 'notice'").groupBy("record_id")
+        counts = Lookup(notices.agg(F.expr("count(*) AS notices")), ["record_id"])
+        return counts.join(self._matches.read(), spread_by=["row_id"]).select(*_MATCHED, "notices")
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        self._arrivals.overwrite(in_batch(batch, batch_id))
+        stored = self._arrivals.read().where(F.col(BATCH) <= batch_id)
+        notices = stored.where("event = 'notice'").groupBy("record_id")
+        withdrawn = Lookup(notices.agg(F.min(BATCH).alias("since")), ["record_id"])
+        payments = stored.where("event = 'payment'")
+        if withdrawn.frame.where(F.col("since") == batch_id).isEmpty():
+            payments = payments.where(F.col(BATCH) == batch_id)
+        matches = withdrawn.join(payments, spread_by=["row_id"]).where(F.greatest("since", BATCH) == batch_id)
+        self._matches.overwrite(in_batch(matches.select(*_MATCHED), batch_id))

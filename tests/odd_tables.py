@@ -17,7 +17,9 @@ from annals.datasets import DATASETS, DELETED, GENERAL, OWNERSHIP, RESEARCH, Dat
 from annals.sources.records import SCHEMAS
 from tests.plain_csv import is_defined
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+_ARROW_TYPES = {
+    "timestamp": pa.timestamp("us", "UTC"), "string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()
+}
 
 _PEOPLE = [f"{number:09d}" for number in range(1, 41)]
 _PERSON = [*_PEOPLE, *[_PEOPLE[0]] * 20, *[None] * 8, "", "7", "000000003 ", "x", "999999999"]

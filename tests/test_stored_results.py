@@ -33,7 +33,7 @@ def test_merging_is_the_same_in_any_order_and_twice(spark, odd_dir, tmp_path):
     prior, current = prior_payments(spark, odd_dir), general_payments(spark, odd_dir)
     results = []
     for number, merges in enumerate([[0, 1], [1, 0, 1]]):
-        table = CurrentRecords(spark, str(tmp_path / str(number)), buckets=4)
+        table = CurrentRecords(spark, str(tmp_path / str(number)), rows_per_bucket=300)
         for precedence in merges:
             table.merge([prior, current][precedence], precedence)
         results.append((rows_of(table.read()), rows_of(table.without_id.read(), "row_id")))
@@ -42,3 +42,17 @@ def test_merging_is_the_same_in_any_order_and_twice(spark, odd_dir, tmp_path):
 
     table.delete(table.read().select("record_id"))
     assert rows_of(table.read()) == []
+
+
+def test_a_small_change_rewrites_a_small_part(spark, odd_dir, tmp_path):
+    def files() -> set:
+        return set(tmp_path.glob("records/*/*.parquet"))
+
+    payments, table = general_payments(spark, odd_dir), CurrentRecords(spark, str(tmp_path), rows_per_bucket=100)
+    table.merge(payments)
+    before, newest = files(), table.read().select("row_id").orderBy("row_id").first()[0]
+    table.merge(payments)
+    table.delete(spark.sql("SELECT 'no such id' AS record_id"))
+    assert len(before) > 10 and files() == before
+    table.merge(payments.where(F.col("row_id") == newest), precedence=1)
+    assert len(files() - before) == 1 and rows_of(table.read().where("precedence = 1"), "row_id") == [(newest,)]
