@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from annals.llm.vectors import offsets_of, utf8
 
 # A worker forgets the words that it has encoded when there are more than this many.
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 600_000
 _WORDS_AT_ONCE = 256
 
 

@@ -32,6 +32,8 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         firsts = np.flatnonzero(np.diff(utf8(texts)[1][:-1] // size, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(texts)], strict=True):
             yield first, texts[first:end]
+            # Arrow would keep what the piece needed, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 def letters(texts: list[str], with_digits: bool) -> tuple[np.ndarray, np.ndarray]:
