@@ -97,7 +97,7 @@ def fit_language_model(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     The sample is bounded: about ``max_documents`` distinct texts, shared evenly among the languages,
-    are cut into passages of at most 384 characters, and ``max_passages`` of those reach the driver.
+    are cut into passages of at most 384 characters, and ``max_passages`` of those are collected.
     Both are chosen by a hash of the text, so the model does not depend on the order of the rows.
 
     A text is rejected if its score is below the lowest at which the calibration passages are still
