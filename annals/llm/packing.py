@@ -25,7 +25,7 @@ SEQUENCE_LENGTH = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACEMENTS = "length long, first_rank long, first_sequence long, sequences long, each long, first_offset long"
-_TEXT_AT_ONCE = 1 << 20
+_TEXT_AT_ONCE = 2 << 20
 
 
 class Placement(NamedTuple):

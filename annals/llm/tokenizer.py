@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from annals.llm.vectors import offsets_of, utf8
 
-# A worker forgets the words that it has encoded when there are more than this many.
+# A worker remembers about this many words. The common ones come early, so it forgets the latest.
 _REMEMBERED_WORDS = 600_000
 _WORDS_AT_ONCE = 256
 
@@ -86,7 +86,7 @@ class JsonTokenizer:
         self._token_bytes = np.zeros(model.get_vocab_size(), np.int64)
         for token, index in model.get_vocab().items():
             self._token_bytes[index] = len(token)
-        self._forget()
+        self._words, self._word_ids = pa.array([], pa.large_string()), _as_lists([])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A byte-level model encodes every distinct word only once."""
@@ -109,13 +109,11 @@ class JsonTokenizer:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), _as_lists([])
-
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones go to the library."""
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            kept = _REMEMBERED_WORDS * 9 // 10
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         places = np.full(len(words), -1)
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
