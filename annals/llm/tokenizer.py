@@ -8,11 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from annals.llm.vectors import offsets_of, utf8
+from annals.llm.vectors import ODD, mix, offsets_of, ranges, utf8
 
 # A worker remembers about this many words. The common ones come early, so it forgets the latest.
 _REMEMBERED_WORDS = 600_000
 _WORDS_AT_ONCE = 256
+_SLOT_BITS = 22
+_BYTE_WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64) * ODD)
+
+# The byte-level pre-tokenizer always splits before white space that follows a visible character, and
+# before a mark that follows a letter or digit: wherever a character gives what the next byte needs.
+_SPACES, _MARKS = " \n", ",.;:!?"
+_NEEDS = np.array([(c in _SPACES) + 2 * (c in _MARKS) for c in map(chr, range(0x100))], np.uint8)
+_GIVES = np.array([(c.isprintable() and c != " ") + c.isalnum() for c in map(chr, range(0x800))], np.uint8)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -81,21 +89,24 @@ class JsonTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or set(token.content) & set(_SPACES + _MARKS) for token in added)
         )
         self._token_bytes = np.zeros(model.get_vocab_size(), np.int64)
         for token, index in model.get_vocab().items():
             self._token_bytes[index] = len(token)
-        self._words, self._word_ids = pa.array([], pa.large_string()), _as_lists([])
+        # A slot holds the place of the first word that hashed to it, or 0, the place of the empty word.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._word_ids = pa.array([""], pa.large_string()), _as_lists([[]])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A byte-level model encodes every distinct word only once."""
         if not self._by_word:
             return _as_lists(self._ids(texts.to_pylist()))
         data, offsets = utf8(texts)
-        cuts = _word_starts(data, offsets)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
+        is_cut = _certain_splits(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = _between(data, cuts).dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
@@ -114,37 +125,47 @@ class JsonTokenizer:
         if len(self._words) > _REMEMBERED_WORDS:
             kept = _REMEMBERED_WORDS * 9 // 10
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
-        places = np.full(len(words), -1)
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = np.flatnonzero(places < 0)
+            self._slots[self._slots >= kept] = 0
+        slots = _slots_of(words)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        unslotted = new[places[new] == 0]
         places[new] = len(self._words) + np.arange(len(new))
+        self._slots[slots[unslotted]] = places[unslotted]
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new))])
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that can follow each other unchanged share a call; their byte lengths part them again."""
-        lines, line = [], []
-        for word in words.to_pylist():
-            if line and (len(line) == _WORDS_AT_ONCE or not self.never_joins(line[-1][-1] + word[0])):
-                lines.append("".join(line))
-                line = []
-            line.append(word)
-        lines.append("".join(line))
+        data, offsets = utf8(words)
+        starts_line = ~_certain_splits(data)[offsets]
+        starts_line[::_WORDS_AT_ONCE] = True
+        lines = _between(data, offsets[starts_line]).to_pylist()
         ids = _as_lists([ids for i in range(0, len(lines), 64) for ids in self._ids(lines[i : i + 64])]).values
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), utf8(words)[1])
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets)
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts start and end, and each space after a visible character of one or two bytes."""
-    spaces = np.flatnonzero(data[2:] == 32) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[spaces[(last > 32) & (last < 127) | (before_last > 0xC2) & (before_last < 0xE0)]] = True
-    is_start[offsets] = True
-    return np.flatnonzero(is_start)
+def _certain_splits(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a word starts there after a character of one or two bytes."""
+    places = np.flatnonzero(_NEEDS.take(data[2:]) > 0) + 2
+    last, lead = data[places - 1].astype(np.int16), data[places - 2].astype(np.int16)
+    before = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0))
+    splits = np.zeros(len(data) + 1, bool)
+    splits[places] = _GIVES.take(before) >= _NEEDS.take(data[places])
+    return splits
+
+
+def _between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    data, offsets = utf8(words)
+    lengths = np.diff(offsets)
+    weights = _BYTE_WEIGHTS.take(ranges(np.zeros_like(lengths), lengths) % len(_BYTE_WEIGHTS))
+    return np.add.reduceat(weights * data, offsets[:-1]) >> (64 - _SLOT_BITS)
 
 
 def _as_lists(ids: list) -> pa.ListArray:
