@@ -25,7 +25,6 @@ SEQUENCE_LENGTH = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACEMENTS = "length long, first_rank long, first_sequence long, sequences long, each long, first_offset long"
-_TEXT_AT_ONCE = 1 << 20
 
 
 class Placement(NamedTuple):
@@ -109,7 +108,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, some in pieces(batch["text"], _TEXT_AT_ONCE):
+            for first, some in pieces(batch["text"]):
                 encoded = tokenizer.load().encode(some)
                 ends = encoded.offsets.to_numpy()
                 ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype("<u4")

@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 from annals.llm.vectors import ODD, mix, offsets_of, ranges, utf8
 
 # A worker remembers about this many words. The common ones come early, so it forgets the latest.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_AT_ONCE = 256
-_SLOT_BITS = 22
+_LINES_AT_ONCE = 16
+_SLOT_BITS = 21
 _BYTE_WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64) * ODD)
 
 # The byte-level pre-tokenizer always splits before white space that follows a visible character, and
@@ -142,7 +143,8 @@ class JsonTokenizer:
         starts_line = ~_certain_splits(data)[offsets]
         starts_line[::_WORDS_AT_ONCE] = True
         lines = _between(data, offsets[starts_line]).to_pylist()
-        ids = _as_lists([ids for i in range(0, len(lines), 64) for ids in self._ids(lines[i : i + 64])]).values
+        calls = (lines[i : i + _LINES_AT_ONCE] for i in range(0, len(lines), _LINES_AT_ONCE))
+        ids = _as_lists([ids for some in calls for ids in self._ids(some)]).values
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets)
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 

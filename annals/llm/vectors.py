@@ -1,5 +1,7 @@
 """Texts as NumPy arrays, for the tasks that hash them."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,13 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
             yield first, texts[first:end]
             # Arrow would keep what the piece needed, and a worker outlives its task.
             pa.default_memory_pool().release_unused()
+        _trim_heap()
+
+
+def _trim_heap() -> None:
+    """Hand back the freed arrays that the GNU C library would keep, also while a worker is idle."""
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def letters(texts: list[str], with_digits: bool) -> tuple[np.ndarray, np.ndarray]:
