@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from annals.models.features import NEWEST_YEAR, clean, log_money
 from annals.sources.records import general_payments
 
+MAX_NATURES = 1000
+
 _HASHED_CLUES = 1 << 14
 _SIZE_BANDS_PER_E_FOLD = 3
 
@@ -25,11 +27,14 @@ _CLUES = f"""concat(
     array_distinct({_WORDS}))"""
 
 
-def classify_natures(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> DataFrame:
+def classify_natures(
+    payments: DataFrame, newest_year: int = NEWEST_YEAR, max_natures: int = MAX_NATURES
+) -> DataFrame:
     """Train on the earlier years' rows that state a nature, and predict that of all other rows.
 
     Naive Bayes over hashed clues trains in one counting pass, and its size is fixed by the number
-    of natures. A scored row's own nature is returned but never looked at.
+    of natures. A scored row's own nature is returned but never looked at. More than ``max_natures``
+    mean that the column holds free text, which is refused before a model is fitted.
     """
     rows = payments.selectExpr(
         "row_id",
@@ -38,15 +43,16 @@ def classify_natures(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> Dat
         f"{_CLUES} AS clues",
     )
     training, scored = rows.where("teaches"), rows.where("NOT teaches")
-    indexer = StringIndexer(inputCol="stated_nature", outputCol="label").fit(training)
-    if not indexer.labels:
+    natures = _natures(training, max_natures)
+    if not natures:
         return scored.selectExpr(
             "row_id", "stated_nature", "string(NULL) AS predicted_nature", "double(NULL) AS confidence"
         )
+    indexer = StringIndexerModel.from_labels(natures, inputCol="stated_nature", outputCol="label")
     stages = [
         HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES, binary=True),
         NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=natures),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(training))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
@@ -56,3 +62,12 @@ def classify_natures(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> Dat
 def classify_payment_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely nature of the newest year's payments and of those that state none."""
     return classify_natures(general_payments(spark, data_dir))
+
+
+def _natures(training: DataFrame, most: int) -> list[str]:
+    """The stated natures, the commonest first, so that it wins a tie."""
+    counts = training.groupBy("stated_nature").count().orderBy(F.desc("count"), "stated_nature")
+    natures = [row.stated_nature for row in counts.limit(most + 1).collect()]
+    if len(natures) > most:
+        raise ValueError(f"The payments state more than {most} natures.")
+    return natures

@@ -50,6 +50,12 @@ def test_odd_rows_get_a_nature_unless_nothing_teaches(odd_payments):
     assert {row[2:] for row in rows_of(classify_natures(odd_payments, 1900))} == {(None, None)}
 
 
+def test_free_text_in_place_of_natures_is_refused(payments):
+    noted = payments.withColumn("nature_of_payment", F.col("row_id").cast("string"))
+    with pytest.raises(ValueError, match="more than 20 natures"):
+        classify_natures(noted, max_natures=20)
+
+
 def test_dispute_risks_rank_well_and_are_calibrated(payments):
     found = rows_of(dispute_risks(payments))
     disputed, sound = (np.array([r[2] for r in found if r[1] is label]) for label in (True, False))
