@@ -227,3 +227,13 @@ def test_every_line_is_loaded_or_quarantined_once(spark, table, tmp_path):
     assert rows_of(table.read(), "record_id", GENERAL.amount) == [("1", 1.0)]
     assert run("1,a,1,2020", "3,a,1,") == []
     assert table.read().count() == 2
+
+
+def test_a_strict_load_notices_rows_that_went_astray(spark, table, tmp_path, monkeypatch):
+    name = f"{GENERAL.prefix}2020.csv"
+    listing = local_frame(spark, [(name, HEADER)], SCHEMAS["csv_files"])
+    lines = local_frame(spark, [(0, name, "1,a,1,2020"), (1, name, " "), (2, name, "3,a,1")], SCHEMAS["csv_lines"])
+    replace = Table.replace
+    monkeypatch.setattr(Table, "replace", lambda self, rows, periods: replace(self, rows.union(rows), periods))
+    with pytest.raises(RuntimeError, match="2 lines were read, but 4 rows are stored"):
+        load_sound_lines(listing, lines, GENERAL, table, Table(spark, str(tmp_path / "quarantine")), TODAY)
