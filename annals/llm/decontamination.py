@@ -1,9 +1,10 @@
 """Benchmark items in a corpus, also with other numbers, names or units, found with SQL functions only.
 
 Items and documents are turned into templates, in which such words are typed placeholders, and the
-hashes of their windows are joined. The windows that line up are then checked slot by slot: a real
-variant of an item replaces each of its values in one way throughout. Windows of the words themselves
-are joined too, so a plain copy is found in any case and punctuation.
+hashes of their windows are joined. A shared window is only a seed: the whole item is laid over the
+document at that place, and all windows that line up are checked slot by slot, since a real variant
+of an item replaces each of its values in one way throughout. Windows of the words themselves are
+joined too, so a plain copy is found in any case and punctuation.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from annals.runtime import checkpoint
 
 WINDOW = 8
 SHORTEST_ITEM = 4
+TELLING_WORDS = WINDOW // 2
 
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
 
@@ -32,7 +34,12 @@ UNITS = """$ € £ ¥ % ° percent dollar dollars euro euros cent cents pound p
     second seconds minute minutes hour hours day days week weeks month months year years degree degrees""".split()
 PRONOUNS = "he she him her his hers himself herself".split()
 
+# At the start of a sentence these pass for names.
+QUESTION_WORDS = "what who whom whose which when where why how".split()
+
 _IS_SLOT = f"IN ('{NUMBER}', '{UNIT}', '{NAME}', '{PRONOUN}')"
+_IS_QUESTION_WORD = f"IN {tuple(QUESTION_WORDS)}"
+_VIEWS = ("words", "template")
 
 
 def canonical(frame: DataFrame, *keep: Column | str) -> DataFrame:
@@ -65,6 +72,10 @@ def find_leaks(
     one, and if at most ``tolerance`` of its changed slots replace a number or unit in a second way, as
     happens where two numbers of an item were equal by chance. Items of under four words, null ones
     among them, are no evidence and match nothing. Repeated items count once.
+
+    Placeholders alone would match any table of numbers. So a run of template windows needs a word that
+    is no placeholder. With under ``TELLING_WORDS`` such words, a run must keep the item's question words,
+    and a match must reach ``least_coverage``.
     """
     items = canonical(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("text").alias("item"))
     items = checkpoint(
@@ -72,18 +83,7 @@ def find_leaks(
     )
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [WINDOW]
 
-    hashes = [_hash(view, width) for width in widths for view in ("words", "template")]
-    windows = _places(canonical(docs, row_key().alias("key")), F.lit(widths[0])).select(
-        "key", "place", "words", F.explode(F.array(*hashes)).alias("window")
-    )
-    windows = windows.select("key", "place", "window", F.slice("words", F.col("place") + 1, WINDOW).alias("found"))
-    hits = Lookup(_item_windows(items, widths), ["window"]).join(windows, spread_by=["key", "place"])
-
-    slots = f"filter(arrays_zip(kinds, given, found), slot -> slot.kinds {_IS_SLOT})"
-    runs = hits.groupBy("key", "item_id", "item", "item_words", "view", F.expr("place - item_place AS shift")).agg(
-        F.expr("array_distinct(flatten(collect_set(sequence(item_place, item_place + size(given) - 1)))) AS covered"),
-        F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
-    )
+    runs = _compare(docs, items, _seeds(docs, items, widths))
     judged = runs.selectExpr(
         "*",
         f"filter(slots, slot -> slot.kinds = '{NAME}') AS names",
@@ -92,15 +92,19 @@ def find_leaks(
     )
     consistent = judged.where(
         f"""size(names) = least(size(array_distinct(names.given)), size(array_distinct(names.found)))
-        AND size(amounts) - size(array_distinct(amounts.given)) <= {tolerance} * changed"""
+        AND size(amounts) - size(array_distinct(amounts.given)) <= {tolerance} * changed
+        AND (size(literal) >= {TELLING_WORDS}
+            OR NOT exists(names, name -> name.given {_IS_QUESTION_WORD} AND name.given != name.found))"""
     )
     leaks = consistent.groupBy("key", "item_id", "item", "item_words").agg(
         F.expr("size(array_distinct(flatten(collect_set(covered)))) AS matched_words"),
+        F.expr("size(array_distinct(flatten(collect_set(literal)))) AS literal_words"),
         F.expr("bool_or(changed > 0) AS reparameterised"),
     )
+    is_long = (F.col("matched_words") >= least_words) & (F.col("literal_words") >= TELLING_WORDS)
     return (
         leaks.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-        .where((F.col("matched_words") >= least_words) | (F.col("coverage") >= least_coverage))
+        .where(is_long | (F.col("coverage") >= least_coverage))
         .select("key", "item_id", "matched_words", "coverage", "reparameterised")
     )
 
@@ -146,22 +150,65 @@ def _hash(view: str, width: int) -> Column:
 
 
 def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
-    """The windows of the items. A template window that is mostly placeholders would match anything."""
+    """The windows of the items that can be seeds: all but the template windows of placeholders only."""
 
     def hashed(view: str) -> Column:
         return F.coalesce(*(F.when(F.col("width") == width, _hash(view, width)) for width in widths))
 
-    windows = _places(items, F.col("width")).selectExpr(
-        "*", "slice(words, place + 1, width) AS given", "slice(template, place + 1, width) AS kinds"
-    )
-    is_telling = F.expr(f"size(filter(kinds, kind -> NOT kind {_IS_SLOT})) >= {WINDOW // 2}")
-    views = F.array_compact(F.array(hashed("words"), F.when(is_telling, hashed("template"))))
-    return windows.select(
+    has_literal = F.expr(f"exists(slice(template, place + 1, width), kind -> NOT kind {_IS_SLOT})")
+    views = F.array_compact(F.array(hashed("words"), F.when(has_literal, hashed("template"))))
+    return _places(items, F.col("width")).select(
         F.posexplode(views).alias("view", "window"),
-        "item_id",
         "item",
         F.size("words").alias("item_words"),
         F.col("place").alias("item_place"),
-        "given",
-        "kinds",
+    )
+
+
+def _seeds(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """Per document ``key``: the items that it shares a window with, in which view, and at which shift."""
+    hashes = [_hash(view, width) for width in widths for view in _VIEWS]
+    windows = _places(canonical(docs, row_key().alias("key")), F.lit(widths[0])).select(
+        "key", "place", F.explode(F.array(*hashes)).alias("window")
+    )
+    hits = Lookup(_item_windows(items, widths), ["window"]).join(windows, spread_by=["key", "place"])
+    seed = "struct(item, item_words, view = 0 AS verbatim, place - item_place AS shift)"
+    return hits.groupBy("key").agg(F.expr(f"collect_set({seed}) AS seeds"))
+
+
+def _compare(docs: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One run per seed: the item's places ``covered`` by windows that line up, the ``literal`` ones, and ``slots``."""
+
+    def under_item(view: str) -> str:
+        part = f"slice({view}, greatest(shift, 0) + 1, item_words + least(shift, 0))"
+        return f"concat(array_repeat(string(NULL), greatest(-shift, 0)), {part})"
+
+    seeded = Lookup(seeds, ["key"]).join(docs.select(row_key().alias("key"), "text"), spread_by=["key"])
+    parts = canonical(seeded, "key", "seeds").select("key", *_VIEWS, F.inline("seeds"))
+    parts = parts.selectExpr(
+        "key",
+        "item",
+        "item_words",
+        "verbatim",
+        f"{under_item('words')} AS found",
+        f"{under_item('template')} AS found_kinds",
+    )
+    pairs = Lookup(items, ["item"]).join(parts, spread_by=["key"])
+
+    agrees = "IF(verbatim, words[i] <=> get(found, i), template[i] <=> get(found_kinds, i))"
+    stretch = "(miss, next_miss) -> IF(next_miss - miss > width, sequence(miss + 1, next_miss - 1), array())"
+    covered = f"flatten(zip_with(array_prepend(misses, -1), array_append(misses, item_words), {stretch}))"
+    slot = "struct(template[i] AS kinds, words[i] AS given, found[i] AS found)"
+    return (
+        pairs.withColumn("misses", F.expr(f"filter(sequence(0, item_words - 1), i -> NOT {agrees})"))
+        .withColumn("covered", F.expr(covered))
+        .selectExpr(
+            "key",
+            "item_id",
+            "item",
+            "item_words",
+            "covered",
+            f"filter(covered, i -> verbatim OR NOT template[i] {_IS_SLOT}) AS literal",
+            f"array_distinct(transform(filter(covered, i -> template[i] {_IS_SLOT}), i -> {slot})) AS slots",
+        )
     )

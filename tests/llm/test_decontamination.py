@@ -48,6 +48,36 @@ def test_copies_and_consistent_variants_are_caught(spark, no_broadcast):
     assert [(row.item_ids, row.reparameterised) for row in found] == list(cases.values())
 
 
+def test_variants_of_questions_dense_in_numbers_are_caught(spark):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    wage = "{} earns ${} per hour and works {} hours a day, {} days a week. What does {} earn?"
+    mean = "Find the mean of " + ", ".join(["{}"] * 30)
+    items = benchmark(
+        spark,
+        (1, race.format("Tom", 5, 20, "Ann", 8, 30)),
+        (2, wage.format("Sam", 12, 8, 5, "he")),
+        (3, "What is 15% of 240 dollars?"),
+        (4, mean.format(*range(30))),
+    )
+    other_race = race.format("Raj", 3, 14, "Mia", 9, 41)
+    cases = {
+        other_race: ([1], 1.0),
+        f"{prose(1, 20)}. {other_race} {prose(2, 20)}": ([1], 1.0),
+        other_race.removesuffix(" Who is faster?"): ([1], 14 / 17),
+        race.format("Raj", 3, 14, "Raj", 9, 41): ([], 0.0),
+        wage.format("Eva", 31, 6, 4, "she"): ([2], 1.0),
+        wage.format("Eva", 31, 6, 4, "she").removeprefix("Eva earns "): ([2], 18 / 20),
+        "What is 35 percent of 80 euros?": ([3], 1.0),
+        "It is 35 percent of 80 euros.": ([], 0.0),
+        mean.format(*range(100, 130)): ([4], 1.0),
+        "a table of " + " ".join(map(str, range(100, 120))): ([], 0.0),
+        " ".join(map(str, range(100, 200))): ([], 0.0),
+    }
+    found = flag_contaminated(corpus(spark, list(enumerate(cases))), items).orderBy("doc_id").collect()
+    assert [(row.item_ids, row.coverage) for row in found] == list(cases.values())
+    assert all(row.reparameterised == row.contaminated for row in found)
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     leaked = [(10, ITEM), (10, ITEM), (None, ITEM)]
     docs, items = corpus(spark, [*odd_rows(), *leaked]), benchmark(spark, (None, ITEM))
