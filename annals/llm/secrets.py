@@ -2,10 +2,12 @@
 
 Three patterns find the usual forms. Any other long run of key characters is a candidate: a window
 slides over it, and it is a secret if some window has the Shannon entropy of a random string of its
-character class, unless the allow list knows it to be harmless.
+character class, unless the allow list knows it to be harmless. A prefix or a path hides the class of
+a key, so where a candidate is no secret as a whole, its runs of hex or of one case are judged too.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,14 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"
 BASE_KINDS = ("assign", "access", "hex")
+_KINDS = (*BASE_KINDS, "entropy")
 _SHORTEST_VALUE = 6
 
 _CANDIDATE = f"[A-Za-z0-9+/_-]{{{WINDOW},}}={{0,2}}"
+_PART = f"[A-Za-z0-9]{{{WINDOW},}}"
+_CLASS_RUNS = tuple(f"[0-9{letters}]{{{WINDOW},}}" for letters in ("A-Fa-f", "A-Z", "a-z"))
 
-# A candidate's class is the first that it matches. Each has the bits per character that some window
+# The class of a candidate or run is the first it matches. Each has the bits per character that some window
 # must reach: a little under what random strings of the class give, and above what names and words do.
 # Plain numbers, and words in one case, have no class.
 CHARACTER_CLASSES = {
@@ -56,24 +61,41 @@ def secret_spans(
     Places count code points from 0, and the end is exclusive. The kinds are ``assign`` (the value
     given to a password, secret, token or API key), ``access``, ``hex`` and ``entropy``. Spans of
     different kinds may overlap. The allow list silences only the last kind.
+
+    An ``entropy`` span is a whole candidate, or else each part of it between ``-``, ``_``, ``/`` and ``+``
+    that holds a random run. A key in hex or in one case needs ``WINDOW`` characters without those signs.
     """
 
+    def is_allowed(candidate: Column) -> Column:
+        return reduce(lambda allowed, form: allowed | candidate.rlike(form), allow_list, F.lit(False))
+
     def looks_random(candidate: Column) -> Column:
         needed = F.coalesce(*(F.when(candidate.rlike(form), bits) for form, bits in classes.items()))
-        allowed = F.exists(F.lit(list(allow_list)).cast("array<string>"), lambda p: F.rlike(candidate, p))
-        return F.when(needed.isNull() | allowed, False).otherwise(peak_entropy(candidate) >= needed)
+        return F.when(needed.isNull() | is_allowed(candidate), False).otherwise(peak_entropy(candidate) >= needed)
+
+    def random_spans(end: Column, candidate: Column) -> Column:
+        def random_length(part: Column) -> Column:
+            runs = F.concat(*(F.regexp_extract_all(part, F.lit(run), 0) for run in _CLASS_RUNS))
+            unjudged = F.array_remove(F.array_distinct(runs), candidate)
+            return F.when(F.exists(unjudged, looks_random), F.length(part))
+
+        def from_start(start: Column) -> Column:
+            whole = F.array(_span("entropy", start, end))
+            parts = _spans(candidate, "entropy", _PART, random_length, start)
+            return F.when(is_allowed(candidate), F.array()).when(looks_random(candidate), whole).otherwise(parts)
+
+        return _let(end - F.length(candidate), from_start)
 
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
         return F.when(length >= _SHORTEST_VALUE, length)
 
-    finders = {
-        "assign": (ASSIGNMENT, assigned_length),
-        "access": (ACCESS_KEY, F.length),
-        "hex": (HEX_RUN, F.length),
-        "entropy": (_CANDIDATE, lambda match: F.when(looks_random(match), F.length(match))),
-    }
-    found = [_spans(text, kind, rank, *finder) for rank, (kind, finder) in enumerate(finders.items())]
+    found = [
+        _spans(text, "assign", ASSIGNMENT, assigned_length),
+        _spans(text, "access", ACCESS_KEY, F.length),
+        _spans(text, "hex", HEX_RUN, F.length),
+        F.flatten(_map_matches(text, _CANDIDATE, random_spans)),
+    ]
     return F.sort_array(F.concat(*found))
 
 
@@ -178,23 +200,32 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, secret_length: Callable) -> Column:
-    """The secret at the end of each match; ``secret_length`` is null for a match without one.
+def _span(kind: str, start: Column, end: Column) -> Column:
+    rank = F.lit(_KINDS.index(kind))
+    return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+
+
+def _spans(text: Column, kind: str, pattern: str, secret_length: Callable, offset: Column | int = 0) -> Column:
+    """The secret at the end of each match, moved by ``offset``; ``secret_length`` is null for a match without one."""
+
+    def span(end: Column, match: Column) -> Column:
+        return _span(kind, end + offset - secret_length(match), end + offset)
+
+    return F.filter(_map_matches(text, pattern, span), lambda found: found["start"].isNotNull())
+
+
+def _map_matches(text: Column, pattern: str, each: Callable[[Column, Column], Column]) -> Column:
+    """``each(end, match)`` for all matches of a pattern.
 
     SQL has no function for the places of all matches, but they follow from the lengths of the
     matches and of the gaps between them.
     """
 
-    def span(end: Column, match: Column) -> Column:
-        start = end - secret_length(match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(_running(steps, lambda total, step: total + step), 2, F.size(matches))
-        spans = F.filter(F.zip_with(ends, matches, span), lambda found: found["start"].isNotNull())
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.zip_with(ends, matches, each)).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

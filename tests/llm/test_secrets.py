@@ -94,6 +94,31 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert scan_secrets(docs.where("doc_id = 0"), allow_list=["^q7Z"]).first().spans == []
 
 
+def test_keys_are_found_behind_a_prefix_and_in_a_path(spark):
+    # These keys are made up for the test.
+    lower, upper_hex = "x7k2m9q4w1z8r5t3y6u0p2n4b7v9c1j5", "DC6486C479E84C94EFCE4BEA7169EF7D"
+    cases = {
+        f"key-{lower}": "key-[SECRET]",
+        f"key_{upper_hex}": "key_[SECRET]",
+        f"KEY+{lower.upper()}": "KEY+[SECRET]",
+        f"0x{upper_hex}": "[SECRET]",
+        f"é https://host.test/v1/{lower}/hooks/{lower[::-1]}?a": "é https://host.test/v1/[SECRET]/hooks/[SECRET]?a",
+    }
+    harmless = [
+        f"sha256-{lower}",
+        f"dummy-{lower}",
+        "users/3f2b8c1e-9d47-4a60-b5e3-7c81d0f2a946/posts",
+        "x86/thequickbrownfoxjumps2024/index",
+        "pi-31415926535897932384626",
+    ]
+    cases |= {text: text for text in harmless}
+    docs = corpus(spark, list(enumerate(cases)))
+    assert [row.text for row in redact_secrets(docs).orderBy("doc_id").collect()] == list(cases.values())
+    assert [len(row.spans) for row in scan_secrets(docs).orderBy("doc_id").collect()] == [
+        text.count("[SECRET]") for text in cases.values()
+    ]
+
+
 def test_redaction_changes_only_the_secrets(spark):
     dirty = {
         100: (f"﻿😀 token = '{'0f3a9c' * 6}', {RANDOM_KEY}﻿", "﻿😀 token = '[SECRET]', [SECRET]﻿"),
