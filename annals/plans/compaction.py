@@ -1,61 +1,92 @@
 """Rewriting the many small files that appends leave in a table into a few large ones."""
 
 import itertools
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.datasets import PERIOD
 from annals.functions.aggregates import exprs
-from annals.runtime import local_frame
+from annals.runtime import few_listing_tasks, local_frame
 from annals.sinks.hadoop import escape_glob
-from annals.sinks.table import Table
+from annals.sinks.partitions import Partition, key_sql, partition_of, value_sql
+from annals.sinks.table import NotWritable, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
+_PARTITIONS_PER_WRITE = 256
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Bring the files of each period of a table to about ``target_bytes``, without changing a row.
 
-    A period whose files already average between half and twice that, a last small one aside, is left
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, partitions: Iterable[Sequence] | None = None
+) -> DataFrame:
+    """Bring the files of each partition, or of the listed ones, to about ``target_bytes``, without changing a row.
+
+    A partition whose files already average between half and twice that, a last small one aside, is left
     untouched, so a second run rewrites nothing. The new files replace the old ones only once they are
-    all written. Each period gives a row with ``files_before``, ``files_after`` and ``bytes_after``.
+    all written. Each partition gives a row with ``files_before``, ``files_after`` and ``bytes_after``.
+    A table that a stream's file sink owns is refused untouched; see ``adopt``.
     """
-    before = sizes = _file_sizes(table)
-    tried: set[tuple[date, int]] = set()
+    table.check_writable()
+    before = sizes = _file_sizes(table, partitions)
+    tried: set[tuple[Partition, int]] = set()
     # Rows pack better in large files, so a first rewrite can fall short and call for a second.
     while wanted := {
-        period: count
-        for period, (files, size) in sizes.items()
+        partition: count
+        for partition, (files, size) in sizes.items()
         if not size / (2 * target_bytes) <= files <= 1 + 2 * size / target_bytes
-        and (period, count := max(round(size / target_bytes), 1)) not in tried
+        and (partition, count := max(round(size / target_bytes), 1)) not in tried
     }:
-        _rewrite(table, wanted)
+        for some in itertools.batched(wanted.items(), _PARTITIONS_PER_WRITE):
+            _rewrite(table, dict(some))
         tried.update(wanted.items())
-        sizes = _file_sizes(table)
-    report = [(period, before[period][0], *figures) for period, figures in sizes.items()]
-    return local_frame(
-        table.spark, report, f"{PERIOD} date, files_before bigint, files_after bigint, bytes_after bigint"
+        sizes = sizes | dict.fromkeys(wanted, (0, 0)) | _file_sizes(table, wanted)
+    report = local_frame(
+        table.spark,
+        [(list(partition), before[partition][0], *figures) for partition, figures in sizes.items()],
+        "_values array<string>, files_before bigint, files_after bigint, bytes_after bigint",
     )
+    fields = enumerate(table.partition_fields(table.schema()))
+    return report.select(*(F.col("_values")[n].cast(f.dataType).alias(f.name) for n, f in fields), *report.columns[1:])
 
 
-def _file_sizes(table: Table) -> dict[date, tuple[int, int]]:
-    """The number and bytes of each period's data files, from a listing that reads none of them."""
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    period = F.regexp_extract("path", f"/{PERIOD}=([^/]*)/[^/]*$", 1).try_cast("date").alias(PERIOD)
-    sizes = listing.load(escape_glob(table.location)).groupBy(period).agg(*exprs("count(*)", "sum(length)"))
-    return {day: (files, size) for day, files, size in sizes.dropna().collect()}
+def adopt(streamed: Table, location: str) -> Table:
+    """Copy what a stream's file sink has committed into a new table, in files of a good size.
+
+    That table can be replaced by period, compacted and published. Files that the sink's log does not name
+    are leftovers of failed batches, and are not copied. The stream's own folder is only read.
+    """
+    table = Table(streamed.spark, location, streamed.partition_by, streamed.file_format, streamed.options)
+    if table.partitions():
+        raise NotWritable(f"{table.location} already holds a table")
+    rows = streamed.read()
+    table.grow_schema(rows.schema, **streamed.properties())
+    table.overwrite(rows.hint("rebalance", *table.partition_by))
+    return table
 
 
-def _rewrite(table: Table, files: dict[date, int]) -> None:
-    """Give every new file a task of its own, and deal each period's rows evenly over its tasks."""
-    firsts = dict(zip(files, itertools.accumulate(files.values(), initial=0), strict=False))
+def _file_sizes(table: Table, partitions: Iterable[Sequence] | None) -> dict[Partition, tuple[int, int]]:
+    """The number and bytes of each partition's data files, from a listing that reads none of them."""
+    folders = [table.location] if partitions is None else table.folders_of(partitions)
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    with few_listing_tasks(table.spark):
+        files = listing.load(list(map(escape_glob, folders)))
+    directory = F.regexp_extract(F.expr(f"substr(path, {len(table.location) + 2})"), "(?s)^(.*)/", 1)
+    sizes = files.groupBy(directory).agg(*exprs("count(*)", "sum(length)")).collect()
+    for name, _, _ in sizes:
+        if tuple(step.partition("=")[0] for step in name.split("/")) != table.partition_by:
+            raise NotWritable(f"{table.location}/{name} holds files, but is no partition by {table.partition_by}")
+    return {partition_of(name): (count, size) for name, count, size in sizes}
 
-    def of_period(values: dict[date, int]):
-        return F.create_map(*(F.lit(x) for item in values.items() for x in item))[F.col(PERIOD)]
 
-    rows = table.read().where(F.col(PERIOD).isin(list(files)))
-    task = of_period(firsts) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), of_period(files))
-    dealt = rows.withColumn("_task", task.cast("int")).repartitionById(sum(files.values()), "_task")
-    table.overwrite(dealt.drop("_task"))
+def _rewrite(table: Table, files: dict[Partition, int]) -> None:
+    """Give every new file a task of its own, and deal each partition's rows evenly over its tasks."""
+    rows = table.read(files)
+    fields, firsts = table.partition_fields(rows.schema), itertools.accumulate(files.values(), initial=0)
+    shares = ", ".join(
+        f"{value_sql(fields, partition)}, array({first}, {count})"
+        for (partition, count), first in zip(files.items(), firsts, strict=False)
+    )
+    shared = rows.withColumn("_task", F.expr(f"map({shares})[{key_sql(fields)}]"))
+    task = F.expr("int(_task[0] + pmod(xxhash64(monotonically_increasing_id()), _task[1]))")
+    table.overwrite(shared.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task"), files)

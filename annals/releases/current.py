@@ -85,7 +85,7 @@ class CurrentRecords:
         return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
 
     def _stored(self, buckets: list[int]) -> DataFrame:
-        return self.records.read().where(F.col("bucket").isin(buckets))
+        return self.records.read(zip(buckets))
 
 
 def upsert_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

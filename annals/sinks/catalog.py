@@ -1,64 +1,118 @@
-"""Publishing stored tables under catalog names."""
+"""Publishing stored tables under catalog names.
+
+A name remembers how far it has followed its table's journal. Publishing again registers just the
+partitions that were written since, so it costs the same for a table of ten partitions or a million.
+"""
+
+import itertools
+import json
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from annals.functions.conversions import literal, quoted
+from annals.sinks.hadoop import Folder
+from annals.sinks.partitions import Partition, spec_sql
 from annals.sinks.table import SchemaConflict, Table
 
-_SESSION_CATALOG = "spark_catalog"
+SESSION_CATALOG = "spark_catalog"
+
+_POSITION = "annals.journal_position"
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 class UnsupportedCatalog(ValueError):
-    """A name lies in a catalog in which a folder of files cannot be registered."""
+    """A name lies in a catalog that cannot take the table. Raised before anything is written."""
 
 
 def check_catalog(spark: SparkSession, name: str) -> None:
-    """Refuse a name outside the session catalog: only that one learns partitions from their folders."""
+    """Refuse a name outside the session catalog: only that one can point at a folder of files."""
     steps = name.split(".")
     catalog = steps[0] if len(steps) > 2 else spark.catalog.currentCatalog()
-    if catalog.lower() != _SESSION_CATALOG:
-        raise UnsupportedCatalog(f"Cannot publish {name}: tables can only be published in {_SESSION_CATALOG}")
+    if catalog.lower() != SESSION_CATALOG:
+        raise UnsupportedCatalog(f"Cannot publish {name}: publish it in {SESSION_CATALOG}, and promote it from there")
+
 
+def warehouse_folder(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
+    """Where what has this catalog name is stored: in ``warehouse``, or else in the session's."""
+    return "/".join([warehouse or spark.conf.get("spark.sql.warehouse.dir"), *name.split(".")])
 
-def publish(table: Table, name: str) -> DataFrame:
+
+def publish(table: Table, name: str, rescan: bool = False) -> DataFrame:
     """Make a table queryable as ``catalog.schema.table`` and return what that name gives.
 
-    Call it after each write: it creates the schema and the name if the catalog lacks them, and
-    registers new columns and partitions. It never writes data, and dropping the name drops none.
+    Call it after each write: it creates the schema and the name if the catalog lacks them, shows added,
+    renamed and retyped columns, registers written partitions and forgets emptied ones. It never writes
+    data, and dropping the name drops none. All folders are only walked for a new name, after a write that
+    did not name its partitions, and with ``rescan``, which finds those that other tools have added.
     """
-    spark = table.spark
-    check_catalog(spark, name)
-    *namespace, table_name = name.split(".")
-    identifier = ".".join(map(quoted, [*namespace, table_name]))
-    fields = table.schema().fields
-    if namespace:
-        home = f"{table.location.rpartition('/')[0]}/{namespace[-1]}.db"
-        schema = ".".join(map(quoted, namespace))
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(home)}")
-    if spark.catalog.tableExists(identifier):
-        _add_columns(table, identifier, fields)
+    spark, identifier = table.spark, identifier_sql(name)
+    described = check_name(table, name)
+    table.check_writable()
+    schema, position = table.schema(), table.journal.start()
+    added = added_columns(spark.table(identifier).schema, schema) if described else None
+    if added is None:
+        _create(table, name, schema, replacing=bool(described))
+    elif added:
+        spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({columns_sql(added)})")
+    followed = 0 if added is None else int(described.get("table_properties", {}).get(_POSITION, 0))
+    touched = None if rescan else table.journal.between(followed, position)
+    if touched is None:
+        spark.catalog.recoverPartitions(identifier)
     else:
-        spark.sql(
-            f"CREATE TABLE {identifier} ({_columns(fields)}) USING {table.file_format} "
-            f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))}) "
-            f"LOCATION {literal(table.location)}"
-        )
-    spark.catalog.recoverPartitions(identifier)
+        filled = table.filled(touched)
+        _alter_partitions(table, f"{identifier} ADD IF NOT EXISTS", " ", filled)
+        _alter_partitions(table, f"{identifier} DROP IF EXISTS", ", ", touched.difference(filled))
+    if followed != position:
+        spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ('{_POSITION}' = '{position}')")
     spark.catalog.refreshTable(identifier)
     return spark.table(identifier)
 
 
-def _add_columns(table: Table, identifier: str, fields: list[StructField]) -> None:
-    spark = table.spark
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()
-    location = [row.data_type for row in described if row.col_name == "Location"][-1:]
-    if [Table(spark, path).location for path in location] != [table.location]:
+def check_name(table: Table, name: str) -> dict | None:
+    """Refuse a name that stands for anything but this table's folder, and describe one that does."""
+    spark, identifier = table.spark, identifier_sql(name)
+    check_catalog(spark, name)
+    if not spark.catalog.tableExists(identifier):
+        return None
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
+    if described.get("type") != "EXTERNAL" or Folder(spark, described["location"]).uri != table.location:
         raise SchemaConflict(f"{identifier} already names other data than {table.location}")
-    published = set(spark.table(identifier).columns)
-    if added := [field for field in fields if field.name not in published]:
-        spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({_columns(added)})")
+    return described
+
 
+def added_columns(old: StructType, new: StructType) -> list[StructField] | None:
+    """The columns by which a schema has grown, or None if one is gone or has another type."""
+    types = {field.name: field.dataType.simpleString() for field in new}
+    if all(types.get(field.name) == field.dataType.simpleString() for field in old):
+        return [field for field in new if field.name not in old.names]
+    return None
 
-def _columns(fields: list[StructField]) -> str:
+
+def identifier_sql(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))
+
+
+def columns_sql(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
+def _create(table: Table, name: str, schema: StructType, replacing: bool) -> None:
+    spark, namespace = table.spark, name.rpartition(".")[0]
+    if replacing:
+        spark.sql(f"DROP TABLE {identifier_sql(name)}")
+    elif namespace:
+        home = f"{table.location.rpartition('/')[0]}/{namespace.rpartition('.')[2]}.db"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier_sql(namespace)} LOCATION {literal(home)}")
+    options = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in table.options.items())
+    spark.sql(
+        f"CREATE TABLE {identifier_sql(name)} ({columns_sql(schema)}) USING {table.file_format} "
+        f"{options and f'OPTIONS ({options})'} PARTITIONED BY ({', '.join(map(quoted, table.partition_by))}) "
+        f"LOCATION {literal(table.location)}"
+    )
+
+
+def _alter_partitions(table: Table, change: str, separator: str, partitions: Collection[Partition]) -> None:
+    for some in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
+        table.spark.sql(f"ALTER TABLE {change} {separator.join(spec_sql(table.partition_by, p) for p in some)}")

@@ -71,7 +71,7 @@ class ChangeLog:
 
     def _rows(self, batches: range) -> DataFrame:
         """A batch without changes leaves older rows in its partition, which their batch gives away."""
-        stored = self._table.read().where(F.col(_SLOT).isin([self._slot(batch) for batch in batches]))
+        stored = self._table.read(zip(map(self._slot, batches)))
         return stored.where(F.col(BATCH).between(batches[0], batches[-1])).drop(_SLOT)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Paths with the scheme of their file system."""
+    return [path if re.match("[a-z][a-z0-9+.-]*:/", path) else Folder(spark, path).uri for path in paths]
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -22,11 +27,13 @@ class Folder:
 
     def glob(self, pattern: str, limit: int | None = None) -> list[str]:
         """The names that match a pattern, in order."""
-        found = self._files.globStatus(self._to_path(f"{escape_glob(self.uri)}/{pattern}"))
-        count = 0 if found is None else len(found)
-        paths = (found[index].getPath().toString() for index in range(min(count, limit or count)))
+        found = self._matching(pattern)
+        paths = (found[index].getPath().toString() for index in range(len(found))[:limit])
         return [path[len(self.uri) + 1 :] for path in paths]
 
+    def count(self, pattern: str) -> int:
+        return len(self._matching(pattern))
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -56,5 +63,8 @@ class Folder:
         """Remove a folder that this run has made, with all it holds."""
         self._files.delete(self._path(name), True)
 
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._to_path(f"{escape_glob(self.uri)}/{pattern}")) or ()
+
     def _path(self, name: str):
         return self._to_path(f"{self.uri}/{name}")

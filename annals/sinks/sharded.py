@@ -32,18 +32,21 @@ class ShardedTable:
     def read(self) -> DataFrame:
         return self.table.read().drop(ROOT_GROUP)
 
+    @staticmethod
+    def filed(rows: DataFrame) -> DataFrame:
+        """Rows with the group that they are stored under."""
+        return rows.withColumn(ROOT_GROUP, F.expr(group_sql(SOURCE_ROOT)))
+
     def replace(self, rows: DataFrame, shards: Collection[tuple[date, int]], gather: bool = False) -> None:
         """Make ``rows`` the whole content of the listed periods and roots.
 
         With ``gather``, rows are shuffled into files of a good size. That pays if the sources are small.
         """
         partitions = {(period, root_id >> _GROUP_BITS) for period, root_id in shards}
-        rows = rows.withColumn(ROOT_GROUP, F.expr(group_sql(SOURCE_ROOT)))
+        rows = self.filed(rows)
         if partitions and self.table.schema():
-            is_listed = F.concat_ws("/", PERIOD, ROOT_GROUP).isin([f"{day}/{group}" for day, group in partitions])
-            touched = self.table.read().where(is_listed)
             listed = local_frame(rows.sparkSession, shards, f"{PERIOD} date, {SOURCE_ROOT} bigint")
-            neighbours = touched.join(listed, [PERIOD, SOURCE_ROOT], "anti")
+            neighbours = self.table.read(partitions).join(listed, [PERIOD, SOURCE_ROOT], "anti")
             # This looks at one column only, and spares a full reload from reading the old rows.
             if not neighbours.isEmpty():
                 rows = union_all([rows, neighbours])

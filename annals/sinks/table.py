@@ -1,29 +1,42 @@
 """A partitioned table on plain files, replaced a partition at a time, whose schema can grow.
 
 Writes use Spark's dynamic partition overwrite: new files are staged and swapped in only when the
-whole job has succeeded, so a failed write leaves the old rows. One writer per table is assumed.
+whole job has succeeded, so a failed write leaves the old rows. An operation on named partitions lists
+no others. One writer per table at a time is assumed.
+
+Beside its partitions a table keeps its *definition*: the schema, the layout and free properties. So
+readers need not merge a million footers, and the columns of a file without rows are not forgotten.
 """
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from annals.datasets import PERIOD
-from annals.runtime import concurrently
+from annals.functions.conversions import quoted
+from annals.runtime import concurrently, few_listing_tasks
 from annals.sinks.hadoop import Folder, escape_glob
+from annals.sinks.journal import Journal
+from annals.sinks.partitions import Partition, as_partitions, directory_of, is_among_sql, partition_of
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_OUT_OF_SCOPE = "Rows lie outside the periods being replaced"
+_SINK_LOG = "_spark_metadata"
+_DATA_FILE = "[^._]*"
+_OUT_OF_SCOPE = "Rows lie outside the periods or partitions being replaced"
 
 
 class SchemaConflict(ValueError):
-    """A column arrives with another type than the table has stored."""
+    """Rows, settings or a name do not fit the columns that a table has stored."""
+
+
+class NotWritable(RuntimeError):
+    """A write would damage the table. Raised before anything is written."""
 
 
 class Table:
@@ -46,79 +59,180 @@ class Table:
         self.options = dict(options or {})
         self._folder = Folder(spark, location)
         self.location = self._folder.uri
+        self.journal = Journal(self._folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Table":
+        """A table with the layout that it is stored in. That of another tool's is read from its folders."""
+        unknown = cls(spark, location)
+        if layout := unknown._definition().get("layout"):
+            return cls(spark, location, **layout)
+        directory, columns = "", []
+        while found := unknown._folder.glob(f"{escape_glob(directory)}[^.]*=*", limit=1):
+            directory = f"{found[0]}/"
+            columns.append(unquote(found[0].rpartition("/")[2].partition("=")[0]))
+        if not columns and not unknown.exists():
+            raise FileNotFoundError(f"No partitioned table is stored at {unknown.location}")
+        return cls(spark, location, columns or unknown.partition_by)
 
     def schema(self) -> StructType | None:
-        """Every column ever written, in order of first appearance; None before the first write.
-
-        The schema is kept beside the data, so that readers need not merge a million footers and
-        the columns of a file without rows are not forgotten.
-        """
-        versions = self._folder.glob("_schema/*.json")
-        if versions:
-            return StructType.fromJson(json.loads(self._folder.read_text(max(versions))))
-        if self.file_format == "parquet" and self._folder.glob(self._data_files(), limit=1):
-            return self.spark.read.option("mergeSchema", "true").parquet(self.location).schema
+        """Every column ever written, in order of first appearance; None before the first write."""
+        if definition := self._definition():
+            return StructType.fromJson(definition)
+        if self.file_format == "parquet" and self._folder.glob(f"{self._any_partition()}/{_DATA_FILE}", limit=1):
+            return self.spark.read.option("mergeSchema", "true").parquet(escape_glob(self.location)).schema
         return None
 
+    def partition_fields(self, schema: StructType) -> list[StructField]:
+        return [schema[name] for name in self.partition_by]
+
+    def properties(self) -> dict:
+        return self._definition().get("properties", {})
+
     def exists(self) -> bool:
         return self.schema() is not None
 
-    def read(self) -> DataFrame:
-        """All rows. Columns that a partition lacks are null."""
+    def has_sink_log(self) -> bool:
+        """Whether a stream's file sink wrote this folder. Readers then see just the files that its log names."""
+        name, steps = _SINK_LOG, self.location.split("/")
+        while not (found := self._folder.exists(name)) and "=" in steps.pop():
+            name = f"../{name}"
+        return found
+
+    def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Columns that a partition lacks are null."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"No table is stored at {self.location}")
         reader = self.spark.read.schema(schema).options(**self.options).format(self.file_format)
-        return reader.load(escape_glob(self.location))
-
-    def partitions(self) -> list[tuple[str | None, ...]]:
-        """The partitions that have been written, with their values as text."""
-        return list(self._directories())
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others alone."""
+        staged = self._definition().get("staged")
+        with few_listing_tasks(self.spark):
+            if partitions is None:
+                return reader.load(escape_glob(f"{self.location}/{staged}" if staged else self.location))
+            if staged or self.has_sink_log():
+                return self.read().where(is_among_sql(self.partition_fields(schema), as_partitions(partitions)))
+            rows = reader.option("basePath", self.location).load(list(map(escape_glob, self.folders_of(partitions))))
+        data = (name for name in schema.names if name not in self.partition_by)
+        return rows.select(*map(quoted, [*data, *self.partition_by]))
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have been written, with their values as text. This walks the whole table."""
+        return list(map(partition_of, self._folder.glob(self._any_partition())))
+
+    def filled(self, partitions: Iterable[Sequence]) -> list[Partition]:
+        """Those of some partitions that have a data file."""
+        return [partition_of(name.rpartition("/")[0]) for name in self._one_file_each(partitions)]
+
+    def folders_of(self, partitions: Iterable[Sequence]) -> list[str]:
+        """Where the data files of some partitions lie."""
+        return [f"{self.location}/{name.rpartition('/')[0]}" for name in self._one_file_each(partitions)]
+
+    def check_writable(self) -> None:
+        """Refuse a folder that a sink's log rules, one in the middle of a rewrite, and one of another layout."""
+        definition = self._definition()
+        if self.has_sink_log():
+            raise NotWritable(
+                f"A stream's file sink owns {self.location}, and its log would name files that are gone. "
+                "Adopt its rows into a table of their own."
+            )
+        if definition.get("staged"):
+            raise NotWritable(f"A rewrite of {self.location} was stopped. Run it again to finish it.")
+        if (stored := definition.get("layout", self._layout())["partition_by"]) != list(self.partition_by):
+            raise NotWritable(f"{self.location} is partitioned by {stored}, not by {list(self.partition_by)}")
+
+    def overwrite(self, rows: DataFrame, within: Iterable[Sequence] | None = None) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others alone.
+
+        Rows outside the partitions ``within`` are refused. That check runs inside the write, so it costs
+        no extra pass and fails before the swap.
+        """
         self.grow_schema(rows.schema)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(*self.partition_by).save(self.location)
+        if within is not None:
+            within, first = as_partitions(within), self.partition_by[0]
+            is_inside = F.expr(is_among_sql(self.partition_fields(rows.schema), within))
+            rows = rows.withColumn(first, F.when(is_inside, F.col(first)).otherwise(F.raise_error(_OUT_OF_SCOPE)))
+        self.journal.record(within)
+        try:
+            self._writer(rows, "dynamic").save(self.location)
+        except PySparkException as error:
+            if f"[USER_RAISED_EXCEPTION] {_OUT_OF_SCOPE}" not in str(error):
+                raise
+            raise ValueError(f"{_OUT_OF_SCOPE}: {within}") from None
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Many appends leave many small files, which ``compact`` merges."""
         self.grow_schema(rows.schema)
-        writer = rows.write.format(self.file_format).options(**self.options).mode("append")
-        writer.partitionBy(*self.partition_by).save(self.location)
+        self.journal.record(None)
+        self._writer(rows).mode("append").save(self.location)
+
+    def append_once(self, rows: DataFrame, stream: str, batch_id: int) -> None:
+        """Add a stream's micro-batch, which may be a replay of its last one.
 
-    def replace(self, rows: DataFrame, partitions: Iterable[tuple]) -> None:
-        """Like ``overwrite``, but a listed partition that gets no new rows ends up empty."""
-        old_files = self._one_file_each(partitions)
-        self.overwrite(rows)
-        concurrently(self.spark, self._empty_around, list(filter(self._folder.exists, old_files)))
+        The batch is written aside and marked as whole, and then its files are moved in. A replay only moves
+        what is left. No log names the files, so they can be compacted or replaced at any later time.
+        """
+        self.grow_schema(rows.schema)
+        aside = f"_appends/{stream}"
+        if not self._folder.exists(whole := f"{aside}/_batch-{batch_id}"):
+            self._writer(rows).save(f"{self.location}/{aside}")
+            self._folder.create_text(whole, "")
+        waiting = self._folder.glob(f"{escape_glob(aside)}/{self._any_partition()}/{_DATA_FILE}")
+        names = [name.removeprefix(f"{aside}/") for name in waiting]
+        self.journal.record({partition_of(name.rpartition("/")[0]) for name in names})
+        concurrently(self.spark, lambda name: self._folder.move(f"{aside}/{name}", name), names)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[Sequence] | None) -> None:
+        """Make ``rows`` the whole content of some partitions, or of all. One without new rows ends up empty."""
+        within = None if partitions is None else as_partitions(partitions)
+        old_files = self._one_file_each(self.partitions() if within is None else within)
+        self.overwrite(rows, within)
+        self._empty_around(old_files)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace(rows, self.partitions())
+        self.replace(rows, None)
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of some periods, refusing rows of any other period.
+        """Make ``rows`` the whole content of some periods, refusing rows of any other period."""
+        self.replace(rows, zip(periods))
 
-        The check runs inside the write, so it costs no extra pass and fails before the swap.
-        """
-        periods = sorted(set(periods))
-        period = F.col(PERIOD)
-        checked = F.when(period.isin(periods), period).otherwise(F.raise_error(_OUT_OF_SCOPE))
-        try:
-            self.replace(rows.withColumn(PERIOD, checked), [(day,) for day in periods])
-        except PySparkException as error:
-            if f"[USER_RAISED_EXCEPTION] {_OUT_OF_SCOPE}" not in str(error):
-                raise
-            raise ValueError(f"{_OUT_OF_SCOPE}: {', '.join(map(str, periods))}") from None
-
-    def clear(self, partitions: Iterable[tuple]) -> None:
+    def clear(self, partitions: Iterable[Sequence]) -> None:
         """Leave the listed partitions without rows."""
-        concurrently(self.spark, self._empty_around, self._one_file_each(partitions))
+        self.check_writable()
+        partitions = as_partitions(partitions)
+        self.journal.record(partitions)
+        self._empty_around(self._one_file_each(partitions))
+
+    def rewrite(self, rows: DataFrame, **properties) -> None:
+        """Make ``rows`` the whole content of the table, and their columns its schema.
 
-    def grow_schema(self, incoming: StructType) -> None:
+        The rows may come from the table and have no other source, so they are first written aside in full.
+        From then on that copy is what is read, until the partitions have been replaced from it. A failure
+        before that moment changes nothing, and one after it is made good by ``finish_rewrite``.
+        """
+        self.check_writable()
+        aside = f"_rewrite-{uuid.uuid4().hex[:12]}"
+        try:
+            self._writer(rows).save(f"{self.location}/{aside}/rows")
+        except Exception:
+            self._folder.remove(aside)
+            raise
+        self._define(rows.schema, properties, staged=f"{aside}/rows")
+        self.finish_rewrite()
+        self._folder.remove(aside)
+
+    def finish_rewrite(self) -> None:
+        """Complete a stopped ``rewrite``, if there is one. The copy that it made is left where it is."""
+        if self._definition().get("staged"):
+            old_files = self._one_file_each(self.partitions())
+            self.journal.record(None)
+            self._writer(self.read(), "dynamic").save(self.location)
+            self._empty_around(old_files)
+            self._define(self.schema(), {})
+
+    def grow_schema(self, incoming: StructType, **properties) -> None:
         """Add unseen columns to the table's schema, refusing a column whose type has changed."""
+        self.check_writable()
         stored = self.schema() or StructType()
         known = {field.name: field.dataType.simpleString() for field in stored}
         for field in incoming:
@@ -128,41 +242,51 @@ class Table:
                     f"Column {field.name} is {known[field.name]} in {self.location}, "
                     f"but arrives as {arriving}"
                 )
-        grown = StructType([*stored, *(field for field in incoming if field.name not in known)])
-        # A schema only ever grows, so its width serves as its version.
-        version = f"_schema/{len(grown):05d}.json"
-        if not self._folder.exists(version):
-            self._folder.create_text(version, grown.toNullable().json())
+        self._define(StructType([*stored, *(field for field in incoming if field.name not in known)]), properties)
 
-    def _data_files(self) -> str:
-        return f"{self._partition_pattern()}/[^._]*"
+    def _layout(self) -> dict:
+        return {"partition_by": list(self.partition_by), "file_format": self.file_format, "options": self.options}
 
-    def _partition_pattern(self) -> str:
-        return "/".join(f"{column}=*" for column in self.partition_by)
+    def _newest_definition(self) -> str | None:
+        return max(self._folder.glob("_schema/*.json"), default=None)
+
+    def _definition(self) -> dict:
+        name = self._newest_definition()
+        return json.loads(self._folder.read_text(name)) if name else {}
 
-    def _directories(self) -> dict[tuple[str | None, ...], str]:
-        def value(step: str) -> str | None:
-            text = unquote(step.partition("=")[2])
-            return None if text == _NULL_PARTITION else text
+    def _define(self, schema: StructType, properties: Mapping, staged: str | None = None) -> None:
+        """Store a new version of the definition, if anything has changed."""
+        old = self._definition()
+        more = {"layout": self._layout(), "properties": {**old.get("properties", {}), **properties}, "staged": staged}
+        if (new := schema.toNullable().jsonValue() | more) != old:
+            version = int((self._newest_definition() or "0").removeprefix("_schema/").removesuffix(".json"))
+            self._folder.create_text(f"_schema/{version + 1:05d}.json", json.dumps(new))
 
-        found = self._folder.glob(self._partition_pattern())
-        return {tuple(map(value, directory.split("/"))): directory for directory in found}
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+        writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
+        return writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite")
 
-    def _one_file_each(self, partitions: Iterable[tuple]) -> list[str]:
+    def _any_partition(self) -> str:
+        return "/".join(f"{column}=*" for column in self.partition_by)
+
+    def _one_file_each(self, partitions: Iterable[Sequence]) -> list[str]:
         """One data file of each listed partition that has any: if it survives, all have."""
-        listed = {tuple(None if v is None else str(v) for v in values) for values in partitions}
-        return [
-            name
-            for values, directory in self._directories().items()
-            if values in listed
-            for name in self._folder.glob(f"{escape_glob(directory)}/[^._]*", limit=1)
-        ]
 
-    def _empty_around(self, data_file: str) -> None:
-        """Overwrite a file's partition with no rows, which leaves no data file behind."""
-        nothing = self.spark.range(0).selectExpr("id", "id AS unused")
-        writer = nothing.write.option("partitionOverwriteMode", "static").mode("overwrite")
-        writer.partitionBy("unused").parquet(f"{self.location}/{data_file.rpartition('/')[0]}")
+        def first_file(partition: Partition) -> list[str]:
+            return self._folder.glob(f"{escape_glob(directory_of(self.partition_by, partition))}/{_DATA_FILE}", limit=1)
+
+        return [name for names in concurrently(self.spark, first_file, as_partitions(partitions)) for name in names]
+
+    def _empty_around(self, data_files: Sequence[str]) -> None:
+        """Overwrite with no rows the partition of each file that is still there, which leaves no data file."""
+
+        def empty(data_file: str) -> None:
+            if self._folder.exists(data_file):
+                nothing = self.spark.range(0).selectExpr("id", "id AS unused")
+                writer = nothing.write.option("partitionOverwriteMode", "static").mode("overwrite")
+                writer.partitionBy("unused").parquet(f"{self.location}/{data_file.rpartition('/')[0]}")
+
+        concurrently(self.spark, empty, data_files)
 
 
 class Snapshot:
@@ -172,7 +296,12 @@ class Snapshot:
         self._table = Table(spark, location, ("snapshot",))
 
     def replace(self, rows: DataFrame) -> None:
-        self._table.replace_all(rows.withColumn("snapshot", F.lit("current")))
+        rows = rows.withColumn("snapshot", F.lit("current"))
+        self._table.finish_rewrite()
+        try:
+            self._table.replace_all(rows)
+        except SchemaConflict:
+            self._table.rewrite(rows)
 
     def exists(self) -> bool:
         return self._table.exists()

@@ -168,9 +168,9 @@ def test_a_stopped_load_restarts_from_the_table_alone(spark, landing, table):
         land(landing, f"{year}.csv", HEADER, "1,a,1,0", "2,a,1,0")
 
     class Stopping(Table):
-        def overwrite(self, rows):
+        def overwrite(self, rows, within=None):
             stop = f"IF(src_file_date = '{Y20}' AND record_id = '2', raise_error('stop'), true)"
-            super().overwrite(rows.where(stop))
+            super().overwrite(rows.where(stop), within)
 
     with pytest.raises(PySparkException, match="stop"):
         load_changed(spark, GENERAL, str(landing), Stopping(spark, table.location), TODAY, True)

@@ -1,7 +1,5 @@
 """Auditing and compacting stored tables, and record tables from files. The files are made up."""
 
-from datetime import date
-
 from annals.datasets import GENERAL
 from annals.plans.audit import audit_table
 from annals.plans.compaction import compact
@@ -10,15 +8,8 @@ from annals.plans.record_tables import write_record_tables
 from annals.quality.column_types import suggest_types
 from annals.sinks.table import Snapshot, Table
 from annals.sources.records import read_table
-from tests.archives import put_files
 from tests.compare import rows_of
-
-TODAY = date(2024, 2, 1)
-
-
-def land(folder, **texts: str) -> str:
-    put_files(folder, {f"{GENERAL.prefix}{name[1:]}_P01182024.csv": text.encode() for name, text in texts.items()})
-    return str(folder)
+from tests.landings import TODAY, land
 
 
 def data_files(folder) -> set:
