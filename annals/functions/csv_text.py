@@ -17,6 +17,9 @@ _FIELD = rf',("{_INSIDE_QUOTES}"?[^,]*+|[^,]*+)'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"[^,]*+|(?!")[^,]*+)'
 _LEFT_OPEN = rf'^(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
+# Left unset, the second option would be NUL, and the parser would swallow that character inside quotes.
+_DOUBLED_QUOTES = """'escape', '"', 'charToEscapeQuoteEscaping', '"'"""
+
 
 def is_blank_sql(line: str) -> str:
     """Whether a line holds nothing but white space."""
@@ -39,7 +42,7 @@ def fields_sql(line: str, columns: Sequence[str | None]) -> str:
     schema = ", ".join(f"{quoted(name)} string" for name in [*names, RAGGED])
     # The parser would take an opening quote at the very end of a line for the field's value.
     closed = f"""IF(endswith({line}, '"') AND {leaves_quote_open_sql(line)}, concat({line}, '"'), {line})"""
-    return f"""from_csv({closed}, '{schema}', map('escape', '"', 'columnNameOfCorruptRecord', '{RAGGED}'))"""
+    return f"from_csv({closed}, '{schema}', map({_DOUBLED_QUOTES}, 'columnNameOfCorruptRecord', '{RAGGED}'))"
 
 
 def headings_sql(header: str) -> str:

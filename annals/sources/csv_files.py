@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from annals.datasets import LINEAGE, SOURCE_FILE, SOURCE_ROOT
@@ -17,8 +17,9 @@ from annals.functions.conversions import quoted
 from annals.functions.csv_text import fields_sql, headings_sql, normal_name_sql, without_carriage_return_sql
 from annals.operators.frames import computed_once, union_all
 from annals.runtime import local_frame, task_count
-from annals.sinks.hadoop import escape_glob
-from annals.sources.file_tasks import read_data_lines, read_first_lines, run_task
+from annals.sinks.hadoop import escape_glob, qualified
+from annals.sources.aliases import alias_for, is_hidden, mounted, real_name_sql
+from annals.sources.file_tasks import read_first_lines, run_task
 
 LINE = "_line"
 
@@ -64,8 +65,7 @@ class SourceFile:
 
     @property
     def is_hidden(self) -> bool:
-        """Whether Spark's readers would pass over it without a word."""
-        return self.file_name.rpartition("/")[2].startswith(("_", "."))
+        return is_hidden(self.file_name)
 
     def keeping(self, names: Collection[str]) -> "SourceFile":
         """The same file with all but some columns left nameless, so that they are not split out."""
@@ -96,51 +96,41 @@ def scan_csv(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     """One row of text per non-blank data line, with its ``src_file_name``.
 
     The columns are those of all files, in order of first appearance. Every line feed ends a row,
-    so files split freely over tasks, and nothing is shuffled. Files that lie in landing roots also
-    give ``src_root_id``.
+    so files split freely over tasks, whatever their names, and nothing is shuffled. Files that lie in
+    landing roots also give ``src_root_id``.
     """
     alike = defaultdict(list)
     for file in files:
         if file.columns:
-            alike[file.columns, file.file_name.count("/"), file.is_hidden].append(file)
+            alike[file.columns, file.file_name.count("/")].append(file)
     scans = [_scan_alike(spark, group) for group in alike.values()]
     return union_all(scans) if scans else spark.range(0).selectExpr(f"'' AS {SOURCE_FILE}")
 
 
-def readable_paths(files: Sequence[SourceFile]) -> list[str]:
-    """The paths to hand to a reader, which would skip a hidden file without a word."""
-    for file in files:
-        if file.is_hidden:
-            raise UnloadableFile(f"{file.path}: Spark does not read names that start with _ or .")
-    return [escape_glob(file.path) for file in files]
+def load_paths(reader: DataFrameReader, spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
+    """Have a reader load some files, also the hidden ones. An alias keeps a file's place below its root."""
+    hidden = [file for file in files if file.is_hidden]
+    targets = {
+        f"{number}/{file.root_id}/{'in/' * (file.file_name.count('/') + 1)}{alias_for(file.file_name)}": uri
+        for number, (file, uri) in enumerate(zip(hidden, qualified(spark, [file.path for file in hidden]), strict=True))
+    }
+    aliases, options = mounted(targets)
+    return reader.options(**options).load([*(escape_glob(f.path) for f in files if not f.is_hidden), *aliases])
 
 
-def file_name_sql(path: str, steps: int = 1) -> str:
-    """The last steps of a path that Spark reports percent-encoded."""
-    return f"url_decode(replace(substring_index({path}, '/', -{steps}), '+', '%2B'))"
+def lineage_sql(path: str, file: SourceFile | None) -> list[str]:
+    """From the percent-encoded path that Spark reports for files like this one: their name, and any root."""
+    steps = file.file_name.count("/") + 1 if file else 1
+    name = real_name_sql(path, f"url_decode(replace(substring_index({path}, '/', -{steps}), '+', '%2B'))")
+    root = f"try_cast(split_part({path}, '/', -{steps + 2}) AS bigint) AS {SOURCE_ROOT}"
+    return [f"{name} AS {SOURCE_FILE}", *([root] if file and file.root_id is not None else [])]
 
 
 def _scan_alike(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
     first = files[0]
-    lines = _hidden_lines(spark, files) if first.is_hidden else _visible_lines(spark, files)
-    trimmed = lines.withColumn(LINE, F.expr(without_carriage_return_sql(LINE)))
-    lineage = [SOURCE_FILE] if first.root_id is None else [SOURCE_FILE, SOURCE_ROOT]
-    fields = [f"_fields.{quoted(column)}" for column in first.columns if column]
-    return computed_once(trimmed, _fields=fields_sql(LINE, first.columns)).selectExpr(*fields, *lineage)
-
-
-def _visible_lines(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
-    steps = files[0].file_name.count("/") + 1
-    lines = spark.read.schema(f"{LINE} string").options(**_WHOLE_LINES).csv(readable_paths(files))
-    return lines.selectExpr(
-        LINE,
-        f"{file_name_sql('_metadata.file_path', steps)} AS {SOURCE_FILE}",
-        f"try_cast(split_part(_metadata.file_path, '/', -{steps + 2}) AS bigint) AS {SOURCE_ROOT}",
+    reader = spark.read.format("csv").schema(f"{LINE} string").options(**_WHOLE_LINES)
+    lines = load_paths(reader, spark, files).selectExpr(
+        f"{without_carriage_return_sql(LINE)} AS {LINE}", *lineage_sql("_metadata.file_path", first)
     )
-
-
-def _hidden_lines(spark: SparkSession, files: list[SourceFile]) -> DataFrame:
-    """Files whose names start with ``_`` or ``.`` are streamed by tasks of our own, one to a file."""
-    listed = [(file.path, file.file_name, file.root_id) for file in files]
-    paths = local_frame(spark, listed, f"path string, {SOURCE_FILE} string, {SOURCE_ROOT} bigint")
-    return run_task(paths.repartition(task_count(spark), "path"), read_data_lines, f"{LINE} string")
+    fields = [f"_fields.{quoted(column)}" for column in first.columns if column]
+    return computed_once(lines, _fields=fields_sql(LINE, first.columns)).selectExpr(*fields, *lines.columns[1:])

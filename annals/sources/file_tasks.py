@@ -15,7 +15,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing, nullcontext
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyarrow import fs
@@ -97,27 +97,21 @@ def list_directories(rows: Rows, recursive: bool) -> Rows:
                 yield {**row, "file_name": name, "size_bytes": entry.size}
 
 
-def read_first_lines(rows: Rows) -> Rows:
-    """For each ``path``: its first line that is not blank, as ``header``."""
+def list_subfolders(rows: Rows) -> Rows:
+    """For each ``directory``: the ``name`` of each folder in it."""
     storage = Storage()
     for row in rows:
-        with closing(_filled_lines(storage, row["path"])) as lines:
-            header = next(lines, "")
-        yield {**row, "header": header.removesuffix("\r")}
+        yield from ({**row, "name": name} for name, entry in storage.entries(row["directory"]) if not entry.is_file)
 
 
-def read_data_lines(rows: Rows) -> Rows:
-    """For each ``path``: every ``_line`` after the header that is not blank, up to its line feed."""
+def read_first_lines(rows: Rows) -> Rows:
+    """For each ``path``: its first line that is not blank, as ``header``."""
     storage = Storage()
     for row in rows:
-        for line in itertools.islice(_filled_lines(storage, row["path"]), 1, None):
-            yield {**row, "_line": line}
-
-
-def _filled_lines(storage: Storage, uri: str) -> Iterator[str]:
-    files, path = storage.locate(uri)
-    with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="\n") as lines:
-        yield from (line.removesuffix("\n") for line in lines if line.strip(_WHITE_SPACE))
+        files, path = storage.locate(row["path"])
+        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="\n") as lines:
+            header = next((line for line in lines if line.strip(_WHITE_SPACE)), "")
+        yield {**row, "header": header.removesuffix("\n").removesuffix("\r")}
 
 
 def read_zip_directories(rows: Rows) -> Rows:

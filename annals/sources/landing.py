@@ -7,7 +7,6 @@ A large release comes in shards. Each has a numbered root of its own below the l
     <landing>/<root_id>/supplement/   the profile lists
 """
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 
 from annals.datasets import DATASETS, Dataset
 from annals.functions.file_names import dataset_of
-from annals.runtime import local_frame
+from annals.runtime import local_frame, task_count
 from annals.sinks.hadoop import Folder
-from annals.sources.file_tasks import Storage, list_directories, run_task
+from annals.sources.file_tasks import list_directories, list_subfolders, run_task
 
 ARCHIVES = "archives"
 MAIN = "main"
@@ -26,14 +25,15 @@ SUPPLEMENT = "supplement"
 
 
 def landing_roots(spark: SparkSession, landing: str) -> DataFrame:
-    """The numbered subfolders of a landing folder, as ``root_id`` and ``root``."""
-    landing = Folder(spark, landing).uri
-    roots = [
-        (int(name), f"{landing}/{name}")
-        for name, entry in Storage().entries(landing)
-        if not entry.is_file and re.fullmatch(r"-?[0-9]+", name)
-    ]
-    return local_frame(spark, roots, "root_id bigint, root string")
+    """The numbered subfolders of a landing folder, as ``root_id`` and ``root``.
+
+    An executor lists them and they are dealt out over tasks, so the driver never holds one.
+    """
+    folders = run_task(_directory(spark, landing), list_subfolders, "name string")
+    roots = folders.where(r"name RLIKE r'^-?[0-9]+\z'").selectExpr(
+        "try_cast(name AS bigint) AS root_id", "concat(directory, '/', name) AS root"
+    )
+    return roots.where("root_id IS NOT NULL").repartition(task_count(spark), "root")
 
 
 def list_files(directories: DataFrame, recursive: bool = False) -> DataFrame:
@@ -56,7 +56,7 @@ def list_unpacked(roots: DataFrame) -> DataFrame:
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """The files that lie directly in one folder."""
-    return list_files(local_frame(spark, [(Folder(spark, folder).uri,)], "directory string"))
+    return list_files(_directory(spark, folder))
 
 
 def discover_files(
@@ -65,3 +65,7 @@ def discover_files(
     """The files in one folder that belong to one of the datasets, by prefix, with any ending."""
     files = files_in(spark, folder).withColumn("dataset", dataset_of(datasets=datasets))
     return files.where("dataset IS NOT NULL")
+
+
+def _directory(spark: SparkSession, folder: str) -> DataFrame:
+    return local_frame(spark, [(Folder(spark, folder).uri,)], "directory string")

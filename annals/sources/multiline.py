@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.datasets import SOURCE_FILE, SOURCE_LINE
+from annals.datasets import SOURCE_LINE
 from annals.functions.csv_text import RAGGED, is_blank_sql, leaves_quote_open_sql, without_carriage_return_sql
-from annals.sources.csv_files import LINE, SourceFile, file_name_sql, readable_paths
+from annals.sources.csv_files import LINE, SourceFile, lineage_sql, load_paths
 from annals.sources.csv_lines import split_lines
 
 _IN_BLOCK = "PARTITION BY path, block ORDER BY position ROWS UNBOUNDED PRECEDING"
@@ -24,21 +24,21 @@ _JOINED = r"array_join(sort_array(collect_list(struct(block, position, text))).t
 def scan_multiline_csv(spark: SparkSession, files: Sequence[SourceFile], numbered: bool = False) -> DataFrame:
     """One row of text per record. A line break inside quotes is kept, as one line feed.
 
+    After a quote that never closes, the rest of its file is read line by line rather than as one field.
     With ``numbered``, a record also has a unique line id, which follows from the splits of its file.
     """
     if files:
-        records = _records(_lines(spark, readable_paths(files)))
+        records = _records(_lines(spark, files))
     else:
         records = spark.range(0).selectExpr("'' AS path", "'' AS text", "id AS line_id")
-    named = records.selectExpr(
-        f"{file_name_sql('path')} AS {SOURCE_FILE}", f"text AS {LINE}", f"line_id AS {SOURCE_LINE}"
-    )
+    lineage = lineage_sql("path", files[0] if files else None)
+    named = records.selectExpr(*lineage, f"text AS {LINE}", f"line_id AS {SOURCE_LINE}")
     return split_lines(named if numbered else named.drop(SOURCE_LINE), files).drop(LINE, RAGGED)
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _lines(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     """Physical lines, each with the quote state it ends in when begun outside or inside quotes."""
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    lines = load_paths(spark.read.format("text").option("lineSep", "\n"), spark, files).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
@@ -78,13 +78,23 @@ def _records(lines: DataFrame) -> DataFrame:
         F.max_by("from_outside", "position").alias("from_outside"),
         F.max_by("from_inside", "position").alias("from_inside"),
         F.min(F.expr(f"IF({is_blank_sql('text')}, NULL, position)")).alias("first_text"),
+        F.expr("bool_or(NOT from_inside) AS closes"),
     )
     entries = _chain(blocks, _IN_FILE).selectExpr(
         "path",
         "block",
+        "closes",
+        "max_by(from_outside, block) OVER (PARTITION BY path) AS ends_open",
         "lag(from_outside, 1, false) OVER (PARTITION BY path ORDER BY block) AS entered_inside",
         f"count(first_text) OVER ({_IN_FILE}) = 1 AND first_text IS NOT NULL AS has_header",
     )
+    # A record that runs into a block began in the last one before it that lies not wholly inside quotes.
+    start = "max(IF(closes OR NOT entered_inside, block, NULL))"
+    entries = entries.selectExpr(
+        "* EXCEPT (closes, ends_open)",
+        f"{start} OVER (PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS begun_in",
+        f"IF(ends_open, {start} OVER (PARTITION BY path), NULL) AS left_open_in",
+    )
     previous = "PARTITION BY path, block ORDER BY position"
     marked = (
         lines.join(entries, ["path", "block"])
@@ -95,6 +105,9 @@ def _records(lines: DataFrame) -> DataFrame:
             "position",
             "text",
             "open",
+            "entered_inside",
+            "begun_in",
+            "left_open_in",
             f"NOT coalesce(lag(open) OVER ({previous}), entered_inside) AS starts",
             f"""has_header AND count_if(NOT {is_blank_sql("text")}) OVER ({_IN_BLOCK}) = 1
                 AND NOT {is_blank_sql("text")} AS is_header""",
@@ -104,21 +117,23 @@ def _records(lines: DataFrame) -> DataFrame:
     # Records are joined where they lie. Only the at most two pieces at a block's edges move on.
     pieces = (
         marked.withColumn("record", F.expr(f"count_if(starts) OVER ({_IN_BLOCK})"))
-        .groupBy("path", "block", "record")
+        .groupBy("path", "block", "record", "begun_in", "left_open_in")
         .agg(
             F.expr(f"{_JOINED} AS text"),
             F.expr("min(position) AS line_id"),
-            F.expr("bool_or(starts) AS starts"),
+            F.expr("bool_or(starts OR NOT entered_inside) AS starts"),
             F.expr("bool_or(NOT open) AS ends"),
         )
         .withColumnRenamed("record", "position")
+        .withColumn("begun_in", F.expr("IF(starts, block, begun_in)"))
+        .withColumn("is_unclosed", F.expr("NOT ends AND begun_in <=> left_open_in"))
     )
-    across = "PARTITION BY path ORDER BY block, position ROWS UNBOUNDED PRECEDING"
     straddling = (
-        pieces.where("NOT (starts AND ends)")
-        .withColumn("record", F.expr(f"count_if(starts) OVER ({across})"))
-        .groupBy("path", "record")
+        pieces.where("NOT (starts AND ends OR is_unclosed)")
+        .groupBy("path", "begun_in")
         .agg(F.expr(f"{_JOINED} AS text"), F.expr("min_by(line_id, struct(block, position)) AS line_id"))
     )
-    whole = pieces.where("starts AND ends")
-    return whole.select("path", "text", "line_id").union(straddling.drop("record"))
+    in_place = pieces.where("starts AND ends OR is_unclosed").selectExpr(
+        "path", "line_id", "posexplode(IF(is_unclosed, split(text, char(10)), array(text))) AS (line, text)"
+    )
+    return in_place.selectExpr("path", "text", "line_id + line AS line_id").union(straddling.drop("begun_in"))

@@ -1,10 +1,12 @@
 """The three CSV readers. All broken lines here are made up to provoke them."""
 
 import csv
+import gzip
 import io
 import itertools
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 
 from annals.functions.csv_text import normal_name_sql
 from annals.runtime import local_frame
-from annals.sources.csv_files import SourceFile, UnloadableFile, scan_csv
+from annals.sources.csv_files import SourceFile, scan_csv
 from annals.sources.csv_lines import split_lines
 from annals.sources.multiline import scan_multiline_csv
 from tests.compare import assert_same_rows, rows_of
@@ -72,9 +74,41 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         ]
 
 
-def test_the_multiline_scan_refuses_a_file_that_spark_would_skip(spark, tmp_path):
-    with pytest.raises(UnloadableFile):
-        scan_multiline_csv(spark, [source(tmp_path, "A,B,C\n", "_hidden.csv")])
+@pytest.mark.parametrize("scan", [scan_csv, scan_multiline_csv])
+def test_files_that_spark_would_skip_are_read_under_their_own_names(spark, tmp_path, scan):
+    folder = tmp_path / "a [b] 100% ${c}" / "7" / "main"
+    folder.mkdir(parents=True)
+    names = ["_a.csv", ".b é+%41 [1]#?.CSV", "c.csv._COPYING_", "_SUCCESS", "plain.csv", "_d.csv.gz"]
+    files = [replace(source(folder, f"A,B,C\n{number}\n", name), root_id=7) for number, name in enumerate(names)]
+    (folder / names[-1]).write_bytes(gzip.compress((folder / names[-1]).read_bytes()))
+    rows = rows_of(scan(spark, files), "a", "src_file_name", "src_root_id")
+    assert rows == [(str(number), name, 7) for number, name in enumerate(names)]
+    assert sorted(path.name for path in folder.iterdir()) == sorted(names)
+
+
+def test_a_hidden_file_is_split_over_tasks_and_read_without_python(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    rows = scan_csv(spark, [source(tmp_path, "A,B,C\n" + "".join(f"{n},x,y\n" for n in range(2000)), "_big.csv")])
+    assert sorted(int(a) for (a,) in rows_of(rows, "a")) == list(range(2000))
+    assert len(set(rows_of(rows.selectExpr("spark_partition_id()")))) >= 8
+    rows.explain()
+    assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
+
+
+def test_control_characters_stay_in_their_fields(spark, tmp_path):
+    lines = filter(is_defined, ("".join(p) for size in range(6) for p in itertools.product('x",\0\x01', repeat=size)))
+    text = "A,B,C\n" + "\n".join(f"1,{line}" for line in lines)
+    assert_same_rows(rows_of(scan_csv(spark, [source(tmp_path, text)]), *COLUMNS), padded(read_records(text)[1:]))
+
+
+@pytest.mark.parametrize("block_bytes", [60, 1 << 20])
+def test_a_quote_that_never_closes_does_not_swallow_its_file(spark, configure, tmp_path, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    sound, rest = 'A,B,C\n1,"' + "long\n" * 40 + '",x\n', '2,"stray\n\n' + "".join(f"{n},y,z\n" for n in range(60))
+    rows = scan_multiline_csv(spark, [source(tmp_path, sound + rest)], numbered=True).collect()
+    expected = padded([*read_records(sound, multiline=True)[1:], *read_records(rest)])
+    assert_same_rows([(row.a, row.b, row.c) for row in rows], expected)
+    assert len({row.src_line_id for row in rows}) == len(rows)
 
 
 @pytest.mark.parametrize("block_bytes", [40, 300, 1 << 20])
