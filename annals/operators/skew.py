@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins and tasks that stay balanced when a single key or row holds a large share of the work."""
 
 from collections.abc import Sequence
 
@@ -97,6 +97,23 @@ class RepeatedJoin:
         self._rows.unpersist()
 
 
+def dealt_by_size(rows: DataFrame, size: str, keys: Sequence[str], total: int, largest: int) -> DataFrame:
+    """Deal out rows that stand for work of very different ``size``, such as files, whose sum and maximum are known.
+
+    A hash would put two huge rows in one task as readily as two tiny ones. So a row of more than a quarter
+    of a task's fair share gets a task of its own, and those start first, from the largest down. There can
+    be only four such rows per task. All others are dealt by a hash of their ``keys``, where they even out.
+    """
+    tasks = task_count(rows.sparkSession)
+    limit, task = total // (_SLICES_PER_TASK * tasks), f"pmod({_hash(keys)}, {tasks})"
+    if largest > limit:
+        large = sorted(rows.where(f"{size} > {limit}").selectExpr(size, _hash(keys)).collect(), reverse=True)
+        ranked = ", ".join(f"{key}L" for _, key in large)
+        task = f"IF({size} > {limit}, array_position(array({ranked}), {_hash(keys)}) - 1, {len(large)} + {task})"
+        tasks += len(large)
+    return rows.repartitionById(tasks, F.expr(f"int({task})"))
+
+
 def _salted(
     rows: DataFrame, keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str]
 ) -> DataFrame:

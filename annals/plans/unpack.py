@@ -1,8 +1,8 @@
 """Unpacking the archives of many landing roots.
 
 A member's *target* is its root, its folder and its name. When several archives offer one target,
-the readable member of the archive with the lowest name supplies it. Members are spread over tasks
-singly, streamed to a draft and renamed when their checksum has held, so no final name ever shows
+the readable member of the archive with the lowest name supplies it. Members are dealt out to tasks
+by size, streamed to a draft and renamed when their checksum has held, so no final name ever shows
 half a file. A window over a target holds one row for each archive of one root that offers it.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.aggregates import exprs
-from annals.runtime import checkpoint, task_count
+from annals.operators.skew import dealt_by_size
+from annals.runtime import checkpoint_observing
 from annals.sources.archives import find_archives, list_members, route
 from annals.sources.file_tasks import run_task, unpack_members
 from annals.sources.landing import landing_roots, list_unpacked
@@ -21,6 +22,9 @@ TARGET = ("root_id", "folder", "member")
 
 _SAME_TARGET = f"PARTITION BY {', '.join(TARGET)}"
 
+# What a member costs, in bytes. Opening it counts as 64 KiB, and a damaged directory may claim any size.
+_WORK = f"IF(examine, least(size_bytes, {1 << 40}) + {64 << 10}, 0)"
+
 
 def unpack_archives(spark: SparkSession, landing: str, denied: Collection[str] = ()) -> DataFrame:
     """Unpack what is not there yet, leave existing files untouched, and report on every member.
@@ -109,13 +113,16 @@ def supply(offers: DataFrame, examine: str, wanted: str) -> DataFrame:
     lowest = f"min(IF(examine, archive_name, NULL)) OVER ({_SAME_TARGET})"
     marked = offers.selectExpr("*", f"safe AND ({examine}) AS examine", f"({wanted}) AS wanted")
     # The plan is fixed before any write, so a lost executor cannot see its own files as old ones.
-    plan = checkpoint(marked.selectExpr("*", f"wanted AND archive_name <=> {lowest} AS write"))
+    planned = marked.selectExpr("*", f"wanted AND archive_name <=> {lowest} AS write")
+    plan, work = checkpoint_observing(planned, **_work_of("true"))
     lowest_readable = f"min(IF(unpacked_bytes IS NULL, NULL, archive_name)) OVER ({_SAME_TARGET})"
-    members = checkpoint(
-        _unpack(plan).selectExpr("*", f"archive_name <=> {lowest_readable} AS supplies")
+    is_stand_in = "supplies AND wanted AND NOT write"
+    members, work = checkpoint_observing(
+        _unpack(plan, **work).selectExpr("*", f"archive_name <=> {lowest_readable} AS supplies"),
+        **_work_of(is_stand_in),
     )
-    stand_ins = members.where("supplies AND wanted AND NOT write").drop("unpacked_bytes")
-    if _unpack(stand_ins.withColumn("write", F.lit(True))).where("unpacked_bytes IS NULL").count():
+    stand_ins = members.where(is_stand_in).drop("unpacked_bytes").withColumn("write", F.lit(True))
+    if work.get("total") and _unpack(stand_ins, **work).where("unpacked_bytes IS NULL").count():
         raise OSError("An archive changed while it was being unpacked")
     return members.drop("examine", "wanted", "write")
 
@@ -142,7 +149,12 @@ def _offers_against_disk(
     return offers.join(unpacked, list(TARGET), "left")
 
 
-def _unpack(members: DataFrame) -> DataFrame:
-    spread = members.repartition(task_count(members.sparkSession), "archive_path", "member")
+def _work_of(members: str) -> dict[str, str]:
+    work = f"IF({members}, {_WORK}, 0)"
+    return {"total": f"coalesce(sum({work}), 0)", "largest": f"coalesce(max({work}), 0)"}
+
+
+def _unpack(members: DataFrame, total: int = 0, largest: int = 0) -> DataFrame:
+    spread = dealt_by_size(members, _WORK, ["archive_path", "member"], total, largest)
     by_archive = spread.sortWithinPartitions("examine", "archive_path")
     return run_task(by_archive, unpack_members, "unpacked_bytes bigint")

@@ -1,15 +1,19 @@
+import zipfile
 import zlib
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from annals.plans import unpack
 from annals.plans.inventory import expected_archives
 from annals.plans.shards import load_archives, load_profiles, publish_archives
 from annals.plans.unpack import finish_unpacking, pending_members, unpack_archives
+from annals.runtime import local_frame
 from annals.sinks.catalog import UnsupportedCatalog
 from annals.sources.archives import archive_contents
 from annals.sources.csv_files import UnloadableFile
+from annals.sources.file_tasks import run_task
 from annals.sources.landing import landing_roots
 from tests.archives import (
     DENIED,
@@ -152,3 +156,38 @@ def test_expected_archives_cross_a_century():
     assert list(expected)[:3] == ["PGYR01_P011824.ZIP", "PGYR00_P011824.ZIP", "PGYR99_P011824.ZIP"]
     assert expected["PGYR95_P011824.ZIP"] == date(1995, 12, 31)
     assert len(expected) == 8
+
+
+def test_huge_members_get_tasks_of_their_own_from_the_largest_down(spark, tmp_path, monkeypatch):
+    huge = [(f"huge{number:02d}", bytes((40 - number) << 18)) for number in range(12)]
+    members = [*huge, *((f"tiny{number}", b"x") for number in range(60))]
+    put_files(tmp_path, {"1/archives/PGYR20_P011824.ZIP": zip_bytes(members, zipfile.ZIP_DEFLATED)})
+    tasks = {}
+
+    def watched(rows, *arguments):
+        tasks.update(rows.selectExpr("member", "spark_partition_id()").collect())
+        return run_task(rows, *arguments)
+
+    monkeypatch.setattr(unpack, "run_task", watched)
+    unpack_archives(spark, str(tmp_path))
+    assert unpacked_files(tmp_path) == {f"1/main/{name}": content for name, content in members}
+    assert [tasks.pop(name) for name, _ in huge] == list(range(12))
+    assert min(tasks.values()) >= 12 and len(set(tasks.values())) > 4
+
+
+def test_roots_are_listed_by_executors(spark, tmp_path, monkeypatch):
+    for name in [*map(str, range(-3, 200)), "notes", "1e3", "9" * 30]:
+        (tmp_path / name).mkdir()
+    (tmp_path / "777").write_text("a file, and no root")
+    made_here = []
+
+    def watched(session, rows, schema):
+        made_here.extend(rows)
+        return local_frame(session, rows, schema)
+
+    monkeypatch.setattr("annals.sources.landing.local_frame", watched)
+    roots = landing_roots(spark, str(tmp_path))
+    (tmp_path / "200").mkdir()
+    found = rows_of(roots.selectExpr("root_id", "root", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(number, f"file:{tmp_path}/{number}") for number in range(-3, 201)]
+    assert len(made_here) == 1 and len({row[2] for row in found}) > 4
