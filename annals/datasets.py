@@ -22,6 +22,10 @@ CURRENT_LOAD_DATE = date(2024, 2, 1)
 # No heading can clash with this name, because normal names never start with an underscore.
 EXACT_AMOUNT = "_exact_amount"
 
+# The columns that say where a row came from, and all that a table adds to those of its files.
+PROVENANCE = (*LINEAGE, SOURCE_ROOT, ROOT_GROUP, SOURCE_LINE)
+OWN_COLUMNS = (*PROVENANCE, EXACT_AMOUNT)
+
 
 @dataclass(frozen=True)
 class ColumnTypes:
@@ -31,6 +35,15 @@ class ColumnTypes:
     doubles: Collection[str] = ()
     dates: Collection[str] = ()
 
+    @classmethod
+    def by_name(cls, types: Mapping[str, str]) -> "ColumnTypes":
+        """From each column's SQL type."""
+        return cls(*(tuple(sorted(c for c in types if types[c] == kind)) for kind in ("int", "double", "date")))
+
+    def named(self) -> dict[str, str]:
+        """The SQL type of each declared column."""
+        return {column: self.of(column) for column in self.declared}
+
     def of(self, column: str) -> str:
         """The SQL type of a column. If it is declared twice, int beats double beats date."""
         if column in self.ints:
@@ -50,7 +63,8 @@ class Dataset:
 
     ``columns`` are those of today's layout, though a load stores whatever columns it meets.
     ``former_columns`` maps those that only old years have to their successors; they keep their old
-    names unless ``renames`` says otherwise. ``amount`` is the column that totals add up.
+    names unless ``renames`` says otherwise. ``amount`` is the column that totals add up. With
+    ``multiline``, a line break inside quotes belongs to its field.
     """
 
     name: str
@@ -60,6 +74,7 @@ class Dataset:
     former_columns: Mapping[str, str] = field(default_factory=dict)
     amount: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = False
 
     def with_renames(self, renames: Mapping[str, str]) -> "Dataset":
         """The same dataset, loaded with a map from old column names to current ones."""

@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.datasets import LINEAGE, PERIOD, Dataset
+from annals.datasets import PERIOD, PROVENANCE, Dataset
 from annals.functions.aggregates import exprs
 from annals.functions.conversions import quoted
 from annals.operators.frames import union_all
-from annals.operators.projection import typed_rows
-from annals.plans.ingest import load_files, plan_load
+from annals.plans.ingest import load_files, plan_load, scan_typed
+from annals.plans.settings import as_stored
 from annals.runtime import local_frame
 from annals.sinks.table import Snapshot, Table
-from annals.sources.csv_files import scan_csv
 
 _REPORT = (
     f"{PERIOD} date, file_rows bigint, table_rows bigint, missing_rows bigint, extra_rows bigint, "
@@ -21,20 +20,24 @@ _REPORT = (
 )
 
 
-def audit_table(table: Table, dataset: Dataset, landing: str, differences: Snapshot, load_date: date) -> DataFrame:
+def audit_table(
+    table: Table, dataset: Dataset | None, landing: str, differences: Snapshot, load_date: date
+) -> DataFrame:
     """Compare each period with its winning file, row for row, and reload it if they differ.
 
     Rows compare on all columns but lineage, and each copy needs a partner of its own. Those without
     one go to ``differences``, with their numbers of ``_missing`` and ``_extra`` copies. A period's
     ``action`` is ``sound``, ``reloaded``, or ``orphaned`` if it has no file; then its rows stay.
 
+    The files are read by the table's own settings, so ``dataset`` is only needed if it has none.
     A checksum per period, which needs no shuffle of rows, singles out the periods to compare in full.
     """
-    spark = table.spark
+    table.check_writable()
+    spark, dataset = table.spark, as_stored(table, dataset)
     files = plan_load(spark, landing, [dataset])
-    published = typed_rows(scan_csv(spark, files), dataset, load_date)
+    published = scan_typed(spark, dataset, files, load_date)
     both = union_all([published.withColumn("_side", F.lit(1)), table.read().withColumn("_side", F.lit(-1))])
-    content = [quoted(column) for column in both.columns if column not in (*LINEAGE, "_side")]
+    content = [quoted(column) for column in both.columns if column not in (*PROVENANCE, "_side")]
     row_hash = f"CAST(xxhash64(to_json(struct({', '.join(content)}))) AS decimal(20, 0))"
     sums = both.groupBy(PERIOD).agg(*exprs("count_if(_side > 0)", "count_if(_side < 0)", f"sum(_side * {row_hash})"))
     seen = {period: figures for period, *figures in sums.collect()}

@@ -22,12 +22,12 @@ from annals.datasets import (
 )
 from annals.functions.aggregates import exprs
 from annals.operators.manifest import rows_of_files, winning_names
-from annals.operators.projection import select_or_null, typed_records, typed_rows
+from annals.operators.projection import select_or_null, typed_records
 from annals.plans.backfill import store_winning_files
-from annals.plans.ingest import plan_load
+from annals.plans.ingest import plan_load, scan_typed
+from annals.plans.settings import as_stored, remember
 from annals.runtime import local_frame, new_folder
 from annals.sinks.table import Table
-from annals.sources.csv_files import scan_csv
 from annals.sources.records import read_table
 
 log = logging.getLogger(__name__)
@@ -88,9 +88,11 @@ def load_plausible(
     load_date: date,
     max_loss_percent: int = MAX_LOSS_PERCENT,
 ) -> DataFrame:
-    """Load the winning files of a landing folder in this way."""
+    """Load the winning files of a landing folder in this way, by the table's own settings."""
+    dataset = as_stored(table, dataset)
     files = plan_load(spark, landing, [dataset])
-    rows = typed_rows(scan_csv(spark, files), dataset, load_date)
+    rows = scan_typed(spark, dataset, files, load_date)
+    remember(table, dataset, rows.schema)
     return replace_plausible(table, dataset, rows, [f.period for f in files], max_loss_percent)
 
 

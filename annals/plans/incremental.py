@@ -12,6 +12,7 @@ from annals.datasets import EXACT_AMOUNT, PERIOD, SOURCE_FILE, Dataset
 from annals.functions.aggregates import TOTAL, exprs, total
 from annals.operators.manifest import winning_names
 from annals.plans.ingest import load_files, plan_load
+from annals.plans.settings import as_stored
 from annals.runtime import local_frame
 from annals.sinks.table import Table
 
@@ -27,11 +28,13 @@ def load_changed(
     """Load the files that would win against those in the table, and report on every period.
 
     A period's ``action`` is ``added``, ``replaced``, ``skipped`` if the table's file stands, or
-    ``kept`` if the folder has no file for it. Of skipped files only the header is read.
+    ``kept`` if the folder has no file for it. Of skipped files only the header is read, and the
+    others are read by the table's own settings.
 
     With ``period_by_period`` each period is committed on its own, newest first. A run that is
     stopped then keeps the periods it finished and shows nothing of the one it was writing.
     """
+    dataset = as_stored(table, dataset)
     loaded_names, rows_before = _loaded(table)
     offered = {file.period: file for file in plan_load(spark, landing, [dataset])}
     names = [*loaded_names.values(), *(file.file_name for file in offered.values())]

@@ -5,7 +5,7 @@ does it write: one job per dataset, a scan and a projection without any shuffle.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Container, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,9 @@ from annals.datasets import DATASETS, LINEAGE, PERIOD, Dataset
 from annals.operators.manifest import describe_files, mark_winners
 from annals.operators.projection import select_or_null, typed_rows
 from annals.plans.load_reports import run_report
+from annals.plans.settings import as_stored, remember
 from annals.runtime import concurrently
-from annals.sinks.catalog import check_catalog, publish
+from annals.sinks.catalog import check_catalog, publish, warehouse_folder
 from annals.sinks.table import Table
 from annals.sources.csv_files import (
     SourceFile,
@@ -37,14 +38,14 @@ def ingest(
     table_name: str,
     load_date: date,
     warehouse: str | None = None,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load one dataset from a landing folder, publish its table and return the table's rows.
 
     Each file replaces its own year and no other, so loading twice equals loading once.
     """
     table = named_table(spark, table_name, warehouse)
-    load_files(table, dataset, plan_load(spark, landing, [dataset]), load_date, multiline)
+    load_table(table, landing, load_date, dataset, multiline=multiline)
     return publish(table, table_name)
 
 
@@ -56,12 +57,13 @@ def ingest_all(
     load_date: date,
     warehouse: str | None = None,
     datasets: Sequence[Dataset] = DATASETS,
-    multiline: bool = False,
+    multiline: bool | None = None,
+    years: Container[int] | None = None,
 ) -> DataFrame:
     """Load and publish all datasets as ``catalog.schema.<dataset>``, and report on every file."""
     names = {dataset.name: f"{catalog}.{schema}.{dataset.name}" for dataset in datasets}
     tables = {dataset: named_table(spark, name, warehouse) for dataset, name in names.items()}
-    files = load_folder(spark, landing, tables, load_date, datasets, multiline)
+    files = load_folder(spark, landing, tables, load_date, datasets, multiline, years)
     published = {dataset: publish(table, names[dataset]) for dataset, table in tables.items()}
     return run_report(spark, files, published)
 
@@ -77,8 +79,20 @@ def named_table(
     A name that could not be published is refused here, before anything is written under it.
     """
     check_catalog(spark, name)
-    warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
-    return Table(spark, "/".join([warehouse, *name.split(".")]), partition_by)
+    return Table(spark, warehouse_folder(spark, name, warehouse), partition_by)
+
+
+def load_table(
+    table: Table,
+    landing: str,
+    load_date: date,
+    dataset: Dataset | None = None,
+    years: Container[int] | None = None,
+    multiline: bool | None = None,
+) -> list[SourceFile]:
+    """``load_folder`` for one table. One that has been loaded before knows its dataset."""
+    dataset = as_stored(table, dataset)
+    return load_folder(table.spark, landing, {dataset.name: table}, load_date, [dataset], multiline, years)
 
 
 def load_folder(
@@ -87,14 +101,21 @@ def load_folder(
     tables: dict[str, Table],
     load_date: date,
     datasets: Sequence[Dataset] = DATASETS,
-    multiline: bool = False,
+    multiline: bool | None = None,
+    years: Container[int] | None = None,
 ) -> list[SourceFile]:
-    """Load a landing folder into one table per dataset name, and return the files that were read."""
-    files = plan_load(spark, landing, datasets)
+    """Load a landing folder, or some ``years`` of it, into one table per dataset name.
+
+    Each table's own settings go before its dataset's; see ``as_stored``. Returns the files that were read.
+    """
+    for table in tables.values():
+        table.check_writable()
+    datasets = [as_stored(tables[dataset.name], dataset, multiline) for dataset in datasets]
+    files = [file for file in plan_load(spark, landing, datasets) if years is None or file.period.year in years]
 
     def load(dataset: Dataset) -> None:
         own = [file for file in files if file.dataset == dataset.name]
-        load_files(tables[dataset.name], dataset, own, load_date, multiline)
+        load_files(tables[dataset.name], dataset, own, load_date)
 
     concurrently(spark, load, datasets)
     return files
@@ -111,7 +132,9 @@ def plan_load(
 def plan_listed(
     listing: DataFrame, dataset: Dataset, reserved: Collection[str] = LINEAGE
 ) -> list[SourceFile]:
-    """The same for files that are known by a row with their ``file_name`` and ``header``."""
+    """The same for files that are known by a row with their ``file_name`` and ``header``, and come line by line."""
+    if dataset.multiline:
+        raise ValueError(f"Single lines cannot be loaded as {dataset.name}, whose records span lines")
     return check_files(collect_files(_contenders(listing, [dataset])), [dataset], reserved)
 
 
@@ -125,16 +148,19 @@ def check_files(
     return [file.with_columns(renames[file.dataset], reserved) for file in files]
 
 
-def load_files(
-    table: Table,
-    dataset: Dataset,
-    files: Sequence[SourceFile],
-    load_date: date,
-    multiline: bool = False,
-) -> None:
-    """Replace the period of each file with its rows. A file without rows clears its period."""
-    scan = scan_multiline_csv if multiline else scan_csv
-    rows = typed_rows(scan(table.spark, files), dataset, load_date)
+def scan_typed(spark: SparkSession, dataset: Dataset, files: Sequence[SourceFile], load_date: date) -> DataFrame:
+    """The rows of some files as the dataset's table stores them."""
+    scan = scan_multiline_csv if dataset.multiline else scan_csv
+    return typed_rows(scan(spark, files), dataset, load_date)
+
+
+def load_files(table: Table, dataset: Dataset, files: Sequence[SourceFile], load_date: date) -> None:
+    """Replace the period of each file with its rows. A file without rows clears its period.
+
+    The files must have been planned for ``dataset``, whose settings become the table's.
+    """
+    rows = scan_typed(table.spark, dataset, files, load_date)
+    remember(table, dataset, rows.schema)
     table.replace(rows, [(file.period,) for file in files])
     log.info("Loaded %s into %s", [file.file_name for file in files], table.location)
 

@@ -21,6 +21,7 @@ from annals.operators.frames import computed_once, union_all
 from annals.operators.manifest import rows_of_files
 from annals.operators.projection import typed_rows, with_lineage
 from annals.plans.ingest import plan_listed
+from annals.plans.settings import as_stored, remember
 from annals.runtime import concurrently, new_folder
 from annals.sinks.table import Table
 from annals.sources.csv_files import LINE, SourceFile
@@ -41,6 +42,7 @@ def load_sound_lines(
     A line's ``reason`` is the first that applies: an odd number of ``quotes``, a ``field_count``
     other than its header's, ``no_record_id``, or a ``bad_value`` in one of its ``bad_columns``.
     """
+    dataset = as_stored(table, dataset)
     files = plan_listed(listing, dataset, reserved=(*LINEAGE, SOURCE_LINE))
     judged = _judge(split_numbered_lines(lines, files), columns_of(files), dataset)
     sound = judged.where("_reason IS NULL").select(SOURCE_LINE, SOURCE_FILE, *columns_of(files))
@@ -55,6 +57,7 @@ def load_sound_lines(
         (table, typed_rows(sound, dataset, load_date)),
         (quarantine, with_lineage(faulty, load_date, [dataset])),
     ]
+    remember(table, dataset, writes[0][1].schema)
     periods = [(file.period,) for file in files]
     concurrently(table.spark, lambda write: write[0].replace(write[1], periods), writes)
     _check_balance(lines, files, [table, quarantine])

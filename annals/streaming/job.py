@@ -1,11 +1,13 @@
 """What all streams share: file sources, a checkpoint, and starting and stopping."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from annals.runtime import few_listing_tasks, suggested_settings
+from annals.sinks.hadoop import Folder
 from annals.sources.records import SCHEMAS
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -53,6 +55,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result of all batches so far."""
 
+    def id(self) -> str:
+        """What tells a started job from all others, and stays the same for as long as its checkpoint does."""
+        return json.loads(Folder(self.spark, self.folder).read_text("checkpoint/metadata"))["id"]
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -13,6 +13,7 @@ from annals.operators.frames import union_all
 from annals.operators.manifest import rows_of_files, winning_names
 from annals.operators.projection import typed_records, typed_rows
 from annals.plans.ingest import plan_listed
+from annals.plans.settings import as_stored, remember
 from annals.plans.unpack import TARGET, offers_of, problems, supply
 from annals.runtime import few_listing_tasks, local_frame
 from annals.sinks.change_log import BATCH, ChangeLog, in_batch
@@ -30,24 +31,30 @@ class LineIngest(StreamJob):
     """Types the lines of a dataset's winning files as they arrive, and appends each exactly once.
 
     ``listing`` gives the ``file_name`` and ``header`` of all files beforehand. The stream keeps no
-    state and shuffles nothing.
+    state and shuffles nothing. Its ``table`` is an ordinary one, by default in its folder: between two
+    runs it can be compacted, audited, migrated, published or have periods replaced.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, listing: DataFrame, dataset: Dataset, load_date: date
+        self,
+        spark: SparkSession,
+        folder: str,
+        listing: DataFrame,
+        dataset: Dataset,
+        load_date: date,
+        table: Table | None = None,
     ):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/{dataset.name}")
-        self._files = plan_listed(listing, dataset, reserved=(*LINEAGE, SOURCE_LINE))
-        self._dataset, self._load_date = dataset, load_date
+        self.table = table or Table(spark, f"{folder}/{dataset.name}")
+        self._dataset, self._load_date = as_stored(self.table, dataset), load_date
+        self._files = plan_listed(listing, self._dataset, reserved=(*LINEAGE, SOURCE_LINE))
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         fields = split_numbered_lines(lines, self._files)
         text = fields.select(SOURCE_LINE, SOURCE_FILE, *columns_of(self._files))
         rows = typed_rows(text, self._dataset, self._load_date)
-        self.table.grow_schema(rows.schema)
-        writer = rows.writeStream.format("parquet").partitionBy(PERIOD)
-        return writer.option("path", self.table.location)
+        remember(self.table, self._dataset, rows.schema)
+        return rows.writeStream.foreachBatch(lambda batch, number: self.table.append_once(batch, self.id(), number))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from annals.datasets import GENERAL
+from annals.plans.compaction import compact
 from annals.runtime import local_frame
 from annals.sources.records import SCHEMAS
 from annals.streaming.job import watch_table
@@ -80,6 +81,23 @@ def test_lines_are_appended_once_under_their_own_header(spark, feed):
     assert rows == [(0, "a", 2020), (2, "b", None), (4, "a", 2020)]
 
 
+def test_a_streamed_table_can_be_compacted_and_corrected_between_runs(spark, feed):
+    other = f"{GENERAL.prefix}2021.csv"
+    listing = local_frame(spark, [(NEW, "Record_ID"), (other, "Record_ID")], SCHEMAS["csv_files"])
+    lines = [{"line_id": n, "file_name": (NEW, other)[n % 2], "line": str(n)} for n in range(6)]
+
+    def after_upkeep(folder: str) -> LineIngest:
+        job = LineIngest(spark, folder, listing, GENERAL, TODAY)
+        if job.table.exists():
+            job.table.clear([(date(2021, 12, 31),)])
+            compact(job.table)
+        return job
+
+    job = feed(after_upkeep, *({"csv_lines": lines[start : start + 2]} for start in (0, 2, 4)))
+    assert rows_of(job.read(), "record_id") == [("0",), ("2",), ("4",)]
+    assert len(job.read().inputFiles()) == 1
+
+
 def test_a_newer_file_displaces_its_period_and_late_old_rows_are_dropped(spark, feed):
     other, undated = f"{GENERAL.prefix}2021 [a].csv", f"{GENERAL.prefix}X.csv"
     job = feed(
