@@ -9,20 +9,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.datasets import DATASETS, GENERAL, Dataset
+from annals.datasets import DATASETS, GENERAL, ColumnTypes, Dataset
 from annals.jobs import all_jobs
 from annals.operators.frames import stack_datasets
 from annals.plans import shards, unpack
 from annals.plans.audit import audit_table
-from annals.plans.compaction import TARGET_FILE_BYTES, compact
+from annals.plans.compaction import TARGET_FILE_BYTES, adopt, compact
 from annals.plans.gate import MAX_LOSS_PERCENT, load_plausible
 from annals.plans.incremental import load_changed
 from annals.plans.ingest import ingest_all, named_table
-from annals.plans.inventory import missing_archives
+from annals.plans.inventory import landing_manifest, missing_archives
+from annals.plans.migration import Migration, migrate_table
+from annals.plans.promotion import promote
 from annals.plans.record_tables import write_record_tables
+from annals.plans.settings import as_stored
 from annals.quality.column_types import suggest_types
-from annals.runtime import build_session
-from annals.sinks.catalog import publish
+from annals.runtime import build_session, local_frame
+from annals.sinks.catalog import identifier_sql, publish, warehouse_folder
 from annals.sinks.table import Snapshot, Table
 from annals.sources.archives import find_archives
 from annals.sources.landing import landing_roots
@@ -57,6 +60,11 @@ def _missing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return missing_archives(roots, landed, options.date, options.stamp)
 
 
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the dataset files of all roots, and say which to load in which order."""
+    return landing_manifest(spark, options.landing)
+
+
 def _unpack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Unpack the archives of all roots into their main and supplement folders."""
     return options.mode(spark, options.landing, options.deny)
@@ -73,6 +81,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.warehouse,
         _datasets(options),
         options.multiline,
+        options.years,
     )
 
 
@@ -99,16 +108,18 @@ def _load_each(spark: SparkSession, options: argparse.Namespace, load: Callable)
 def _load_archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from the archives of all roots to four tables and the profile table."""
     landing, warehouse, today = options.landing, options.warehouse, options.date
-    load = shards.load_archives(spark, landing, warehouse, today, options.deny, _datasets(options))
+    load = shards.load_archives(
+        spark, landing, warehouse, today, options.deny, _datasets(options), multiline=options.multiline
+    )
     shards.load_profiles(spark, landing, f"{warehouse}/profiles", today)
     return load.report
 
 
 def _publish_archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from the archives of all roots to four tables that can be queried by name."""
-    names = options.catalog, options.schema
+    target = options.catalog, options.schema, options.date, options.warehouse
     return shards.publish_archives(
-        spark, options.landing, options.deny, *names, options.date, options.warehouse, _datasets(options)
+        spark, options.landing, options.deny, *target, _datasets(options), options.multiline
     ).report
 
 
@@ -122,8 +133,49 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the small files of a table that is stored by period."""
-    return compact(Table(spark, options.table), options.target_bytes)
+    """Merge the small files of a stored table, partition by partition."""
+    return compact(Table.open(spark, options.table), options.target_bytes)
+
+
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy what a stream's file sink has committed into a table that can be replaced and compacted."""
+    table = adopt(Table.open(spark, options.table), options.new_table)
+    return table.read().groupBy(*table.partition_by).count()
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give a stored table a catalog name, or bring that name up to date, and show its partitions."""
+    publish(Table.open(spark, options.table), options.name, options.rescan)
+    return spark.sql(f"SHOW PARTITIONS {identifier_sql(options.name)}")
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the settings that loads into a stored table follow."""
+    dataset = as_stored(Table.open(spark, options.table))
+    rows = [(name, None, str(getattr(dataset, name))) for name in ("name", "prefix", "amount", "multiline")]
+    rows += [("rename", *pair) for pair in dataset.renames.items()]
+    rows += [("type", *pair) for pair in dataset.types.named().items()]
+    return local_frame(spark, rows, "setting string, column_name string, value string")
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rename and retype the columns of a stored table without its files, and count the values that are lost."""
+    table, renames = Table.open(spark, options.table), dict(options.renames)
+    types = ColumnTypes(options.ints, options.doubles, options.dates)
+    if options.dry_run:
+        return Migration(table, renames, types).preview()
+    report = migrate_table(table, renames, types)
+    if options.name:
+        publish(table, options.name)
+    return report
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the changed years of the four loaded tables into a schema of any configured catalog."""
+    home = warehouse_folder(spark, f"{options.catalog}.{options.schema}", options.warehouse)
+    sources = {dataset.name: Table.open(spark, f"{home}/{dataset.name}") for dataset in DATASETS}
+    again = [date(year, 12, 31) for year in options.again]
+    return promote(spark, sources, options.to_catalog, options.to_schema, options.warehouse, again)
 
 
 def _suggest_types(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -179,13 +231,19 @@ def _parser() -> argparse.ArgumentParser:
     for flag, mode in (("--dry-run", unpack.pending_members), ("--finish", unpack.finish_unpacking)):
         summary = mode.__doc__.splitlines()[0]
         modes.add_argument(flag, dest="mode", action="store_const", const=mode, help=summary)
-    command("load", _load, *load, "--multiline")
+    command("manifest", _manifest, "landing")
+    command("load", _load, *load, "--multiline", "--years")
     command("load-changed", _load_changed, *load)
     command("load-plausible", _load_plausible, *load, "--max-loss")
-    command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename")
-    command("publish-archives", _publish_archives, *load, "--deny")
+    command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename", "--multiline")
+    command("publish-archives", _publish_archives, *load, "--deny", "--multiline")
     command("audit", _audit, *load)
     command("compact", _compact, "table", "--target-bytes")
+    command("adopt", _adopt, "table", "new_table")
+    command("publish", _publish, "table", "name", "--rescan")
+    command("settings", _settings, "table")
+    command("migrate", _migrate, "table", "--renames", "--ints", "--doubles", "--dates", "--name", "--dry-run")
+    command("promote", _promote, "schema", "to_catalog", "to_schema", "--catalog", "--warehouse", "--again")
     command("suggest-types", _suggest_types, "landing")
     command("records", _records, "landing", "data_dir", "--supplement")
     command("catch-up", _catch_up, "stream", "inbox", "folder", "--deny", "--date")
@@ -212,7 +270,23 @@ _ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "default": date.today(), "help": "the date of this run"},
     "--deny": {"nargs": "*", "default": [], "help": "archives to skip, without their extension"},
     "--rename": {"action": "store_true", "help": "give former columns their current names"},
-    "--multiline": {"action": "store_true", "help": "keep line breaks inside quoted fields"},
+    "--multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "keep line breaks inside quoted fields; a table remembers this",
+    },
+    "--years": {"nargs": "+", "type": int, "help": "load only these years"},
+    "new_table": {"help": "the folder for the new table"},
+    "name": {"help": "the table's name, as catalog.schema.table"},
+    "--name": {"help": "the catalog name that is to show the result"},
+    "--rescan": {"action": "store_true", "help": "also find the partitions that other tools have added"},
+    "--renames": {"nargs": "*", "default": [], "type": lambda pair: pair.split("="), "metavar": "OLD=NEW"},
+    "--ints": {"nargs": "*", "default": [], "help": "columns to read as int"},
+    "--doubles": {"nargs": "*", "default": [], "help": "columns to read as double"},
+    "--dates": {"nargs": "*", "default": [], "help": "columns to read as MM/dd/yyyy"},
+    "--dry-run": {"action": "store_true", "help": "only count the values that would be lost"},
+    "to_catalog": {"help": "the catalog to promote the tables into"},
+    "to_schema": {"help": "the schema in that catalog"},
+    "--again": {"nargs": "*", "default": [], "type": int, "help": "years to copy even if they seem unchanged"},
     "--max-loss": {"type": int, "default": MAX_LOSS_PERCENT, "help": "the percentage a year may lose"},
     "--save": {"help": "write the whole report to this new Parquet folder"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the report to print"},

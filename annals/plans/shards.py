@@ -22,13 +22,15 @@ from annals.datasets import (
 from annals.functions.aggregates import TOTAL, exprs, total
 from annals.operators.frames import stack_datasets, union_all
 from annals.operators.manifest import describe_files, latest_per_period
-from annals.operators.projection import typed_rows
-from annals.plans.ingest import check_files, named_table
+from annals.plans.ingest import check_files, scan_typed
+from annals.plans.promotion import promote
+from annals.plans.settings import as_stored, remember
 from annals.plans.unpack import problems, restore_members
 from annals.runtime import Scratch, checkpoint_observing, concurrently, few_listing_tasks
-from annals.sinks.catalog import publish
+from annals.sinks.catalog import SESSION_CATALOG, publish, warehouse_folder
 from annals.sinks.sharded import ShardedTable, group_sql
 from annals.sinks.table import Snapshot
+from annals.sinks.targets import target_named
 from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
 from annals.sources.landing import MAIN, SUPPLEMENT, landing_roots
 
@@ -60,24 +62,28 @@ def load_archives(
     datasets: Sequence[Dataset] = DATASETS,
     files_per_wave: int = _FILES_PER_WAVE,
     keep_existing: bool = False,
+    multiline: bool | None = None,
 ) -> ArchiveLoad:
     """Unpack every root and load the winning files into ``<warehouse>/<dataset>``.
 
     Files compete only within their root, and only once unpacked, so an older release stands in for
     an unreadable one. Each file replaces the rows of its own root and period. Unreadable and unsafe
-    items are stored in ``<warehouse>/unpack_problems``.
+    items are stored in ``<warehouse>/unpack_problems``. Each table's own settings go before its dataset's.
 
     Spark plans a scan from a list of paths, so the files are loaded in waves of about
     ``files_per_wave``. That bounds the list and each commit, however many roots there are. Every
     distinct header is checked before the first wave, so a bad one leaves all tables untouched.
     """
+    tables = {dataset.name: ShardedTable(spark, f"{warehouse}/{dataset.name}") for dataset in datasets}
+    for sharded in tables.values():
+        sharded.table.check_writable()
+    datasets = [as_stored(tables[dataset.name].table, dataset, multiline) for dataset in datasets]
     members = restore_members(landing_roots(spark, landing), denied, keep_existing=keep_existing)
     unpack_problems = Snapshot(spark, f"{warehouse}/unpack_problems")
     unpack_problems.replace(problems(members))
     winners = latest_per_period(describe_files(_supplied(members, MAIN), datasets), ["root_id"])
     winners, seen = checkpoint_observing(with_headers(winners), files="count(*)")
     check_files(collect_files(winners.dropDuplicates(["dataset", "header"])), datasets, _RESERVED)
-    tables = {dataset.name: ShardedTable(spark, f"{warehouse}/{dataset.name}") for dataset in datasets}
     for files in _waves(winners, seen.get("files", 0) // files_per_wave + 1, _PARTITION_HASH):
         _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
     return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
@@ -92,17 +98,28 @@ def publish_archives(
     load_date: date,
     warehouse: str | None = None,
     datasets: Sequence[Dataset] = DATASETS,
+    multiline: bool | None = None,
 ) -> ArchiveLoad:
     """The whole scheduled job: ``load_archives``, then each table as ``catalog.schema.<dataset>``.
 
-    A catalog that cannot take the tables is refused before anything is unpacked, and files that are
-    there stay. Each run brings the names up to date with new periods and columns, and repeating a run
-    changes nothing.
+    The session catalog points at the stored tables, and any other gets copies of their loaded periods. A
+    catalog that cannot take the tables is refused before anything is unpacked, and files that are there
+    stay. Each run brings the names up to date with new periods and columns, and repeating a run changes
+    nothing.
     """
-    home = named_table(spark, f"{catalog}.{schema}.unpack_problems", warehouse).location.rpartition("/")[0]
-    load = load_archives(spark, landing, home, load_date, denied, datasets, keep_existing=True)
-    for name, sharded in load.tables.items():
-        publish(sharded.table, f"{catalog}.{schema}.{name}")
+    names = {dataset.name: f"{catalog}.{schema}.{dataset.name}" for dataset in datasets}
+    for name in names.values():
+        target_named(spark, name, warehouse)
+    home = warehouse_folder(spark, f"{catalog}.{schema}", warehouse)
+    load = load_archives(spark, landing, home, load_date, denied, datasets, keep_existing=True, multiline=multiline)
+    tables = {name: sharded.table for name, sharded in load.tables.items()}
+    if catalog.lower() == SESSION_CATALOG:
+        for name, table in tables.items():
+            publish(table, names[name])
+    else:
+        # Roots share their file names, so lineage cannot tell that one was added on the same day.
+        loaded = [period for (period,) in load.report.select(PERIOD).distinct().collect()]
+        promote(spark, tables, catalog, schema, again=loaded)
     return load
 
 
@@ -120,7 +137,7 @@ def load_profiles(
     table = Snapshot(spark, location)
     with Scratch(spark, "profiles") as scratch, few_listing_tasks(spark):
         staged = [
-            scratch.store(_scan_roots(spark, [file.with_usable_columns(_RESERVED) for file in files]), "wave")
+            scratch.store(_with_root(scan_csv(spark, [file.with_usable_columns(_RESERVED) for file in files])), "wave")
             for files in _waves(lists, seen.get("files", 0) // files_per_wave + 1, "xxhash64(path)")
         ]
         table.replace(union_all(staged).withColumn(LOAD_DATE, F.lit(load_date)))
@@ -152,7 +169,8 @@ def _load_wave(
 ) -> None:
     def load(dataset: Dataset) -> None:
         own = [file for file in files if file.dataset == dataset.name]
-        rows = typed_rows(_scan_roots(spark, own), dataset, load_date)
+        rows = _with_root(scan_typed(spark, dataset, own, load_date))
+        remember(tables[dataset.name].table, dataset, tables[dataset.name].filed(rows).schema)
         small = sum(file.size_bytes for file in own) < len(own) * _SMALL_FILE_BYTES
         tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own], gather=small)
 
@@ -160,8 +178,8 @@ def _load_wave(
         concurrently(spark, load, datasets)
 
 
-def _scan_roots(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
-    rows = scan_csv(spark, files)
+def _with_root(rows: DataFrame) -> DataFrame:
+    """A scan of no files has no root column."""
     return rows if SOURCE_ROOT in rows.columns else rows.selectExpr("*", f"0L AS {SOURCE_ROOT}")
 
 
