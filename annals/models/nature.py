@@ -1,40 +1,41 @@
 """Learning a payment's nature from its amount, form and note, to fill gaps and check new rows."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.aggregates import exprs
 from annals.models.features import NEWEST_YEAR, clean, log_money
+from annals.operators.skew import Lookup
+from annals.runtime import checkpoint_observing
 from annals.sources.records import general_payments
 
-MAX_NATURES = 1000
-
-_HASHED_CLUES = 1 << 14
 _SIZE_BANDS_PER_E_FOLD = 3
 
+# This share of a nature's clues is taken to come from the clues of all natures, so that none is impossible.
+_BACKGROUND = 0.01
+
+# Every row has this clue, whose weight is the prior of a nature.
+_ALWAYS = "always:"
+
 _WORDS = r"regexp_extract_all(lower(coalesce(contextual_information, '')), r'\p{L}+', 0)"
 _BAND = f"coalesce(string(floor({log_money('amount')} * {_SIZE_BANDS_PER_E_FOLD})), '?')"
 _CLUES = f"""concat(
     array(
+        '{_ALWAYS}',
         concat('size:', {_BAND}),
         concat('form:', {clean("form_of_payment")}),
         concat('recipient:', {clean("recipient_type")}),
         concat('product:', string(product_name_1 IS NOT NULL)),
         concat('note:', string(contextual_information IS NOT NULL))),
-    array_distinct({_WORDS}))"""
+    sort_array(array_distinct({_WORDS})))"""
 
 
-def classify_natures(
-    payments: DataFrame, newest_year: int = NEWEST_YEAR, max_natures: int = MAX_NATURES
-) -> DataFrame:
+def classify_natures(payments: DataFrame, newest_year: int = NEWEST_YEAR) -> DataFrame:
     """Train on the earlier years' rows that state a nature, and predict that of all other rows.
 
-    Naive Bayes over hashed clues trains in one counting pass, and its size is fixed by the number
-    of natures. A scored row's own nature is returned but never looked at. More than ``max_natures``
-    mean that the column holds free text, which is refused before a model is fitted.
+    Naive Bayes trains in one counting pass. Its weights stay a table and rows are scored by a join, so
+    there may be any number of natures and clues. Rows with the same clues are scored once. A scored
+    row's own nature is returned but never looked at, and a tie goes to the first nature by name.
     """
     rows = payments.selectExpr(
         "row_id",
@@ -42,21 +43,16 @@ def classify_natures(
         f"(year < {newest_year} AND nature_of_payment IS NOT NULL) IS TRUE AS teaches",
         f"{_CLUES} AS clues",
     )
-    training, scored = rows.where("teaches"), rows.where("NOT teaches")
-    natures = _natures(training, max_natures)
-    if not natures:
-        return scored.selectExpr(
-            "row_id", "stated_nature", "string(NULL) AS predicted_nature", "double(NULL) AS confidence"
-        )
-    indexer = StringIndexerModel.from_labels(natures, inputCol="stated_nature", outputCol="label")
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=natures),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(training))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(scored).select("row_id", "stated_nature", "predicted_nature", confidence)
+    scored = rows.where("NOT teaches").withColumn("kind", F.expr("unhex(md5(to_json(clues)))"))
+    clues = scored.select("kind", "clues").distinct().selectExpr("kind", "explode(clues) AS clue")
+    evidence = Lookup(_weights(rows.where("teaches")), ["clue"]).join(clues, spread_by=["kind"])
+    scores = evidence.groupBy("kind", "nature").agg(F.sum("weight").alias("score"))
+    odds = scores.withColumn("odds", F.expr("exp(score - max(score) OVER (PARTITION BY kind))"))
+    verdicts = odds.groupBy("kind").agg(
+        *exprs("min(struct(-score, nature)).nature AS predicted_nature", "1 / sum(odds) AS confidence")
+    )
+    judged = Lookup(verdicts, ["kind"]).join(scored.drop("clues"), "left", ["row_id"])
+    return judged.select("row_id", "stated_nature", "predicted_nature", "confidence")
 
 
 def classify_payment_nature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +60,15 @@ def classify_payment_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_natures(general_payments(spark, data_dir))
 
 
-def _natures(training: DataFrame, most: int) -> list[str]:
-    """The stated natures, the commonest first, so that it wins a tie."""
-    counts = training.groupBy("stated_nature").count().orderBy(F.desc("count"), "stated_nature")
-    natures = [row.stated_nature for row in counts.limit(most + 1).collect()]
-    if len(natures) > most:
-        raise ValueError(f"The payments state more than {most} natures.")
-    return natures
+def _weights(training: DataFrame) -> DataFrame:
+    """By how much each clue raises the log-odds of a nature that it was seen with, against one it was not.
+
+    Weights are decimals, so that a score does not depend on the order in which they are added.
+    """
+    pairs = training.selectExpr("stated_nature AS nature", "explode(clues) AS clue").groupBy("nature", "clue").count()
+    pairs, seen = checkpoint_observing(pairs, total="sum(count)")
+    for key in ("nature", "clue"):
+        pairs = Lookup(pairs.groupBy(key).agg(F.sum("count").alias(f"of_{key}")), [key]).join(pairs)
+    lift = f"count / of_nature * {seen.get('total') or 0} / of_clue"
+    weight = f"IF(clue = '{_ALWAYS}', ln(count), log1p({lift} * {(1 - _BACKGROUND) / _BACKGROUND}D))"
+    return pairs.selectExpr("clue", "nature", f"CAST({weight} AS decimal(8, 6)) AS weight")

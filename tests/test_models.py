@@ -50,10 +50,14 @@ def test_odd_rows_get_a_nature_unless_nothing_teaches(odd_payments):
     assert {row[2:] for row in rows_of(classify_natures(odd_payments, 1900))} == {(None, None)}
 
 
-def test_free_text_in_place_of_natures_is_refused(payments):
-    noted = payments.withColumn("nature_of_payment", F.col("row_id").cast("string"))
-    with pytest.raises(ValueError, match="more than 20 natures"):
-        classify_natures(noted, max_natures=20)
+def test_stray_natures_without_number_neither_stop_nor_spoil_the_model(payments):
+    stray = F.expr("IF(year < 2022 AND row_id % 8 = 0, concat('stray ', row_id), nature_of_payment)")
+    noted = payments.withColumn("nature_of_payment", stray)
+    taught = noted.where("year < 2022").select("nature_of_payment").dropna()
+    found = rows_of(classify_natures(noted))
+    assert taught.distinct().count() > 1000 and len(found) == payments.count() - taught.count()
+    assert all(row[2] is not None and 0 < row[3] <= 1 for row in found)
+    assert sum(row[1] == row[2] for row in found) > len(found) / 2
 
 
 def test_dispute_risks_rank_well_and_are_calibrated(payments):
