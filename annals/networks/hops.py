@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.aggregates import exprs
 from annals.networks.studies import listed_investigators
 from annals.operators.frames import union_all
 from annals.operators.skew import Lookup
@@ -17,11 +18,13 @@ _LEAST_OWNER = "min(nearest_owner) AS nearest_owner"
 def hops_from(memberships: DataFrame, owners: DataFrame) -> DataFrame:
     """Everyone that ``owners`` can reach, with the fewest ``hops`` and the least ``nearest_owner``.
 
-    A breadth-first search from all owners at once. A study is finished when a level first reaches it,
-    and its rows are dropped, so each hop passes over fewer memberships than the last and never meets
-    anyone of an earlier level. A frontier is measured, and broadcast while it is small.
+    A breadth-first search from all owners at once, whose frontier is measured and broadcast while it is
+    small. A study is finished when a level first reaches it, and only the next level can reach it again.
+    Hops just read the memberships, which are written anew when half of them belong to finished studies.
     """
     level, levels = owners.selectExpr("profile_id", "profile_id AS nearest_owner"), []
+    finished, stored_rows = [], memberships.count()
+    open_rows = stored_rows
     with Scratch(owners.sparkSession, "hops") as scratch:
         for hops in itertools.count():
             frontier = Lookup(level, ["profile_id"])
@@ -29,11 +32,16 @@ def hops_from(memberships: DataFrame, owners: DataFrame) -> DataFrame:
             if frontier.is_empty:
                 return union_all(levels)
             studies = frontier.join(memberships).groupBy("study_id").agg(F.expr(_LEAST_OWNER))
+            finished.append(Lookup(finished[-1].join(studies, "anti") if finished else studies, ["study_id"]))
+            offered = finished[-1].join(memberships).groupBy("profile_id").agg(*exprs(_LEAST_OWNER, "count(*) AS n"))
             # A table starts the size estimates afresh; through checkpoints they would square at each hop.
-            marked = scratch.store(Lookup(studies, ["study_id"]).join(memberships, "left"), "memberships")
-            offered = marked.where("nearest_owner IS NOT NULL").groupBy("profile_id").agg(F.expr(_LEAST_OWNER))
-            level = frontier.join(offered, "anti")
-            memberships = marked.where("nearest_owner IS NULL").drop("nearest_owner")
+            offered = scratch.store(offered, "offered")
+            level = frontier.join(offered.drop("n"), "anti")
+            open_rows -= offered.agg(F.sum("n")).first()[0] or 0
+            if 2 * open_rows < stored_rows:
+                done = Lookup(union_all([studies.frame.select("study_id") for studies in finished]), ["study_id"])
+                memberships = scratch.store(done.join(memberships, "anti"), "memberships")
+                finished, stored_rows = [], open_rows
 
 
 def distance_to_owners(research: DataFrame, interests: DataFrame) -> DataFrame:
