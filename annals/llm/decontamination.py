@@ -15,12 +15,16 @@ from annals.operators.skew import Lookup
 from annals.runtime import checkpoint
 
 WINDOW = 8
-SHORTEST_ITEM = 4
 TELLING_WORDS = WINDOW // 2
 
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
 
-TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,8}|[%°\p{Sc}]"
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters stand without spaces, so each is a word of its own.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_SIGN = r"\p{L}\p{M}%°\p{Sc}"
+
+# A word, a number, a single sign, or the whole of a text that has none of these.
+TOKEN = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[{_SIGN}]|\A[^{_SIGN}\p{{N}}]++\z"
 
 # The words of each placeholder. Digits are numbers too, and any other word with a capital is a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -70,17 +74,24 @@ def find_leaks(
     Also gives ``matched_words``, ``coverage`` and whether the item was ``reparameterised``. Windows of
     the words themselves always count. A run of template windows counts if its names correspond one to
     one, and if at most ``tolerance`` of its changed slots replace a number or unit in a second way, as
-    happens where two numbers of an item were equal by chance. Items of under four words, null ones
-    among them, are no evidence and match nothing. Repeated items count once.
+    happens where two numbers of an item were equal by chance. Null and blank items match nothing, and
+    repeated items count once. Documents and items of any length are compared whole.
+
+    An item of under ``TELLING_WORDS`` words has no variants, and its words alone could stand anywhere. It is
+    found in a document that has no other words, or that holds its whole text exactly as written; a single
+    word must then fill a line.
 
     Placeholders alone would match any table of numbers. So a run of template windows needs a word that
     is no placeholder. With under ``TELLING_WORDS`` such words, a run must keep the item's question words,
     and a match must reach ``least_coverage``.
     """
-    items = canonical(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("text").alias("item"))
-    items = checkpoint(
-        items.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).where(f"width >= {SHORTEST_ITEM}")
+    written = benchmark.select("item_id", "text").where(r"text RLIKE r'\S'").distinct()
+    items = canonical(written, "item_id", "text", F.xxhash64("text").alias("item")).selectExpr(
+        "* EXCEPT (text)",
+        f"least(size(words), {WINDOW}) AS width",
+        f"IF(size(words) < {TELLING_WORDS}, {_trimmed('text')}, NULL) AS short_text",
     )
+    items = checkpoint(items)
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [WINDOW]
 
     runs = _compare(docs, items, _seeds(docs, items, widths))
@@ -140,6 +151,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def _trimmed(text: str) -> str:
+    return f"btrim({text}, ' \t\r\n')"
+
+
 def _places(frame: DataFrame, width: Column) -> DataFrame:
     last = F.greatest(F.size("words") - width, F.lit(0))
     return frame.withColumn("place", F.explode_outer(F.sequence(F.lit(0), last)))
@@ -156,10 +171,12 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
         return F.coalesce(*(F.when(F.col("width") == width, _hash(view, width)) for width in widths))
 
     has_literal = F.expr(f"exists(slice(template, place + 1, width), kind -> NOT kind {_IS_SLOT})")
+    has_literal &= F.col("short_text").isNull()
     views = F.array_compact(F.array(hashed("words"), F.when(has_literal, hashed("template"))))
     return _places(items, F.col("width")).select(
         F.posexplode(views).alias("view", "window"),
         "item",
+        "short_text",
         F.size("words").alias("item_words"),
         F.col("place").alias("item_place"),
     )
@@ -167,13 +184,17 @@ def _item_windows(items: DataFrame, widths: list[int]) -> DataFrame:
 
 def _seeds(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """Per document ``key``: the items that it shares a window with, in which view, and at which shift."""
-    hashes = [_hash(view, width) for width in widths for view in _VIEWS]
+    hashes = [_hash(view, width) for width in widths for view in _VIEWS[: 1 + (width >= TELLING_WORDS)]]
     windows = _places(canonical(docs, row_key().alias("key")), F.lit(widths[0])).select(
         "key", "place", F.explode(F.array(*hashes)).alias("window")
     )
     hits = Lookup(_item_windows(items, widths), ["window"]).join(windows, spread_by=["key", "place"])
-    seed = "struct(item, item_words, view = 0 AS verbatim, place - item_place AS shift)"
-    return hits.groupBy("key").agg(F.expr(f"collect_set({seed}) AS seeds"))
+    seed = ["item", "item_words", "short_text", "verbatim"]
+    shifted = hits.withColumns({"verbatim": F.col("view") == 0, "shift": F.col("place") - F.col("item_place")})
+    # A short item is judged on the whole text, so one of its places is enough.
+    apart = F.when(F.col("short_text").isNull(), F.col("shift"))
+    seeds = shifted.groupBy("key", *seed, apart).agg(F.min("shift").alias("shift"))
+    return seeds.groupBy("key").agg(F.collect_list(F.struct(*seed, "shift")).alias("seeds"))
 
 
 def _compare(docs: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -184,7 +205,10 @@ def _compare(docs: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
         return f"concat(array_repeat(string(NULL), greatest(-shift, 0)), {part})"
 
     seeded = Lookup(seeds, ["key"]).join(docs.select(row_key().alias("key"), "text"), spread_by=["key"])
-    parts = canonical(seeded, "key", "seeds").select("key", *_VIEWS, F.inline("seeds"))
+    fills_line = f"exists(split(text, char(10)), line -> {_trimmed('line')} = seed.short_text)"
+    holds = f"""seed -> seed.short_text IS NULL OR size(words) = seed.item_words
+        OR IF(seed.item_words > 1, contains(text, seed.short_text), {fills_line})"""
+    parts = canonical(seeded, "key", "seeds", "text").selectExpr("key", *_VIEWS, f"inline(filter(seeds, {holds}))")
     parts = parts.selectExpr(
         "key",
         "item",

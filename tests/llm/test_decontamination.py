@@ -1,10 +1,26 @@
 """Decontamination. The questions are made up for the test."""
 
+import itertools
+import random
 import re
 
-from annals.llm.decontamination import benchmark_contamination, drop_contaminated, flag_contaminated
+from annals.llm.decontamination import (
+    NAME,
+    NUMBER,
+    NUMBER_WORDS,
+    PRONOUN,
+    PRONOUNS,
+    QUESTION_WORDS,
+    UNIT,
+    UNITS,
+    WINDOW,
+    benchmark_contamination,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from annals.runtime import local_frame
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_rows
 
 QUESTION = (
@@ -100,3 +116,76 @@ def test_exactly_the_documents_with_an_item_are_flagged_in_the_sample(spark, sam
     expected = sorted((doc_id,) for doc_id, text in docs if any(item in text for item in items))
     assert expected and rows_of(report.where("contaminated"), "doc_id") == expected
     assert not runs_python(report)
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, thai = "小明有{}个苹果，他给了小红{}个，请问他还剩下多少个苹果？", "เมืองหลวงของประเทศคืออะไร"
+    texts = [chinese.format(12, 5), thai, "Define quantum entanglement.", " Photosynthesis\n", "?!", " ", "1.2" * 40]
+    cases = {
+        f"今天的练习如下{texts[0]}请写出答案": [0],
+        f"练习{chinese.format(30, 7)}": [0],
+        "小明今天很高兴，因为他的苹果很甜。": [],
+        f"คำถาม{thai}ตอบ": [1],
+        f"{prose(1, 20)} {texts[2]} {prose(2, 20)}": [2],
+        "DEFINE quantum entanglement!": [2],
+        f"{prose(3, 20)} they define quantum entanglement {prose(4, 20)}": [],
+        f"{prose(5, 20)}\n Photosynthesis\r\n{prose(6, 20)}": [3],
+        "Photosynthesis is how plants feed, and Photosynthesis needs light.": [],
+        "?!": [4],
+        "Really?!": [],
+        " ": [],
+        "1.2" * 40: [6],
+    }
+    found = flag_contaminated(corpus(spark, list(enumerate(cases))), benchmark(spark, *enumerate(texts)))
+    assert [row.item_ids for row in found.orderBy("doc_id").collect()] == list(cases.values())
+
+
+def plain_match(text: str, item: str) -> tuple[int, bool] | None:
+    """The matched words of an item and whether it was changed, by laying it over a text at every shift."""
+
+    def tokens(written: str) -> list[tuple[str, str]]:
+        listed = {NUMBER: NUMBER_WORDS, UNIT: UNITS, PRONOUN: PRONOUNS}
+        kinds = {word: kind for kind, words in listed.items() for word in words}
+        return [
+            (word.lower(), kinds.get(word.lower(), NUMBER if word.isdigit() else word if word.islower() else NAME))
+            for word in written.split()
+        ]
+
+    held, wanted, matched, literal, changed = dict(enumerate(tokens(text))), tokens(item), set(), set(), False
+    width, is_slot = min(len(wanted), WINDOW), [kind.startswith("<") for _, kind in wanted]
+    for view, shift in itertools.product((0, 1), range(-len(wanted), len(held))):
+        agrees = [held.get(i + shift, "  ")[view] == token[view] for i, token in enumerate(wanted)]
+        windows = [range(i, i + width) for i in range(len(wanted) - width + 1) if all(agrees[i : i + width])]
+        covered = set().union(*windows)
+        telling = {i for i in covered if view == 0 or not is_slot[i]}
+        slots = {(wanted[i][1], wanted[i][0], held[i + shift][0]) for i in covered if is_slot[i]}
+        names, amounts = ([slot[1:] for slot in slots if slot[0] in kinds] for kinds in ([NAME], [NUMBER, UNIT]))
+        changes = sum(given != found for _, given, found in slots)
+        one_to_one = len(names) == len(dict(names)) == len({found for _, found in names})
+        same_question = len(telling) >= 4 or all(a == b for a, b in names if a in QUESTION_WORDS)
+        if telling and one_to_one and same_question and len(amounts) - len(dict(amounts)) <= 0.2 * changes:
+            matched, literal, changed = matched | covered, literal | telling, changed or changes > 0
+    is_leak = len(matched) >= 13 and len(literal) >= 4 or len(matched) / len(wanted) >= 0.8
+    return (len(matched), changed) if is_leak else None
+
+
+def test_leaks_equal_those_of_trying_every_item_at_every_place(spark):
+    draw = random.Random(0)
+    kinds = [words.split() for words in ("1 2 3 ten", "kg miles days", "Ann Bob Cy Who", "he she", "has of and to a")]
+    items = [[draw.choice(draw.choices(kinds, [2, 1, 1, 1, 5])[0]) for _ in range(n)] for n in range(4, 26)]
+
+    def variant(item: list[str]) -> list[str]:
+        swaps = {a: b for kind in kinds[:4] for a, b in zip(kind, draw.sample(kind, len(kind)), strict=True)}
+        words = [swaps.get(word, word) for word in item] if draw.random() < 0.7 else list(item)
+        for place in draw.sample(range(len(words)), draw.randrange(3)):
+            words[place] = draw.choice(draw.choice([*(kind for kind in kinds if words[place] in kind), ["other"]]))
+        return words[draw.choice([0, 0, 1, 3]) :]
+
+    rows = [(n, " ".join(variant(draw.choice(items)) + variant(draw.choice(items)))) for n in range(150)]
+    written = list(enumerate(map(" ".join, items)))
+    pairs = ((n, item_id, plain_match(text, item)) for n, text in rows for item_id, item in written)
+    expected = [(n, item_id, *match) for n, item_id, match in pairs if match]
+    found = find_leaks(corpus(spark, rows), benchmark(spark, *written))
+    assert 100 < len(expected) < 250
+    columns = "int(split(key, ':')[0])", "item_id", "matched_words", "reparameterised"
+    assert_same_rows(rows_of(found.selectExpr(*columns)), expected)
