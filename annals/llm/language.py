@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.corpus import read_table, whole_text
 from annals.llm.vectors import letters, pieces
+from annals.operators.skew import Lookup
 
 UNDETERMINED = "und"
 FOLDS = 5
@@ -25,7 +26,7 @@ _EPOCHS = 3
 _LEARNING_RATE = 1.0
 # Passages have these lengths in turn, so that short texts are learned and calibrated too.
 _PASSAGE_LENGTHS = (12, 24, 48, 96, 192, 384)
-_MAX_LANGUAGES = 1000
+_LEAST_STEPS = 4000
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -96,9 +97,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
-    The sample is bounded: about ``max_documents`` distinct texts, shared evenly among the languages,
-    are cut into passages of at most 384 characters, and ``max_passages`` of those are collected.
-    Both are chosen by a hash of the text, so the model does not depend on the order of the rows.
+    The sample is bounded: about ``max_documents`` distinct texts are cut into passages of at most 384
+    characters, and ``max_passages`` of those are collected. Both are shared evenly among the languages, of
+    which there may be as many as passages, and chosen by a hash of the text. So the model depends neither
+    on the order of the rows nor on how often a text is repeated.
 
     A text is rejected if its score is below the lowest at which the calibration passages are still
     right with ``precision``, or if it has far more unknown n-grams than they have.
@@ -131,7 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and rejected. A model that had
     nothing to learn from calls every text ``und``, and rejects no others. Tied languages go to the
-    first by name. Repeated rows stay repeated, and other columns are ignored.
+    first by name. A very long text is averaged whole, repeated rows stay repeated, other columns are
+    ignored, and no documents give no rows.
     """
     found = language_of(docs.sparkSession, model, whole_text())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
@@ -160,19 +163,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sample_passages(labelled: DataFrame, max_documents: int, max_passages: int) -> list:
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {_MAX_LANGUAGES} languages.")
-    if not sizes:
+    sizes = Lookup(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")), ["lang"])
+    if sizes.is_empty:
         return []
-    rates = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, max_documents / len(sizes) / size)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40) < rates[F.col("lang")]).distinct()
+    quota = -(-max_documents // sizes.frame.count())
+    # Only texts that may be among a language's lowest hashes are shuffled. The margin covers chance and the estimate.
+    drawn = sizes.join(rows).withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(1 << 50)) / (1 << 50))
+    likely = drawn.where(F.col("lot") * F.col("texts") < 1.3 * quota + 30).distinct()
+    chosen = likely.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY lot, text) AS place")
     # One match of the pattern is one round of passages, each in a group of its own.
     pattern = "(?s)(?=.)" + "".join(f"(.{{0,{length}}})" for length in _PASSAGE_LENGTHS)
     groups = [F.regexp_extract_all("text", F.lit(pattern), n + 1) for n in range(len(_PASSAGE_LENGTHS))]
-    passages = chosen.select("lang", F.explode(F.concat(*groups)).alias("passage"))
-    lettered = passages.where(F.col("passage").rlike(r"\p{L}"))
-    return lettered.orderBy(F.xxhash64("passage", "lang"), "lang").limit(max_passages).collect()
+    passages = chosen.where(F.col("place") <= quota).select("lang", F.explode(F.concat(*groups)).alias("passage"))
+    lettered = passages.where(F.col("passage").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("passage", "lang"))
+    # The languages take turns, so each gets an equal share, or all that it has.
+    in_turns = lettered.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY lot) AS place")
+    return in_turns.orderBy("place", "lot").limit(max_passages).select("lang", "passage").collect()
 
 
 def _descend(languages: tuple[str, ...], bags: list[np.ndarray], labels: np.ndarray) -> LanguageModel:
@@ -186,7 +192,10 @@ def _descend(languages: tuple[str, ...], bags: list[np.ndarray], labels: np.ndar
         buckets, counts = np.unique(bag, return_counts=True)
         examples.append((buckets, (counts / max(len(bag), 1)).astype(np.float32), label))
         met[buckets] = 1
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(_EPOCHS)])
+    # The passages of a language that has few are taken several times, so that each gets about equally many steps.
+    steps = max(len(examples), _LEAST_STEPS) // max(len(languages), 1)
+    epoch = np.repeat(np.arange(len(examples)), np.maximum(steps // np.bincount(labels)[labels], 1))
+    order = np.concatenate([random.permutation(epoch) for _ in range(_EPOCHS)])
     for step, index in enumerate(order):
         buckets, shares, label = examples[index]
         rows = embeddings.take(buckets, axis=0)

@@ -1,6 +1,8 @@
 """Language identification, by its accuracy on documents that it has not seen."""
 
+import itertools
 import zlib
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from annals.llm.language import (
     identify_languages,
     training_rows,
 )
-from tests.llm.corpora import corpus, odd_rows
+from annals.runtime import local_frame
+from tests.llm.corpora import corpus, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +59,44 @@ def test_with_no_label_or_just_one(spark, lang, expected):
     few = fit_language_model(docs)
     assert identify_languages(docs.where("doc_id = 1"), few).first().lang_pred == expected
     assert [row.doc_id for row in drop_rejected(docs, few).collect()] == [1]
+
+
+def copies(spark, count: int, text: str, lang: str):
+    return spark.range(count).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit(lang).alias("lang"))
+
+
+@pytest.mark.parametrize("distinct", [1, 100])
+def test_a_flood_of_copies_crowds_out_no_language(spark, distinct):
+    # The texts are made up for the test.
+    error_page = "The page that you asked for could not be found on this server."
+    rare = corpus(spark, [(n, prose(n, 30, "ка то ми рен сул о ан бер ли дор")) for n in range(distinct)], "ru")
+    flood = copies(spark, 300_000, error_page, "en").union(copies(spark, 30_000, rare.first().text, "ru"))
+    model = fit_language_model(flood.union(rare.select(*flood.columns)))
+    assert {row[1::2] for row in identify_languages(rare, model).collect()} == {("ru", False)}
+    assert identify_languages(copies(spark, 1, error_page, "en"), model).first()[1::2] == ("en", False)
+
+
+def test_any_number_of_labels_is_learned(spark):
+    docs = local_frame(spark, [(n, prose(n, 5), f"l{n}") for n in range(1001)], "doc_id long, text string, lang string")
+    many = fit_language_model(docs)
+    assert len(many.languages) == identify_languages(docs, many).where("lang_pred != 'und'").count() == 1001
+
+
+def test_predictions_equal_a_plain_average_of_embeddings(model):
+    def bucket(gram: str) -> int:
+        hashed = ord(gram[0]) + 1
+        for character in gram[1:]:
+            hashed = (hashed * 0x01000193 ^ ord(character)) * 0x9E3779B1 % 2**32
+        return hashed * len(model.table) >> 32
+
+    texts = [text for _, text in odd_rows() if any(map(str.isalpha, text or ""))]
+    for text, logits in zip(texts, model.evidence(texts)[0], strict=True):
+        words = ["\0" + "".join(run) + "\0" for kept, run in itertools.groupby(text.lower(), str.isalpha) if kept]
+        grams = [word[i : i + size] for word in words for size in (2, 3, 4) for i in range(len(word) - size + 1)]
+        average = model.table[list(map(bucket, grams)), :-1].mean(axis=0, dtype=float)
+        assert logits == pytest.approx(average @ model.output, rel=1e-3, abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    [(language, score, _)] = replace(model, output=0 * model.output).predict(["some words"])
+    assert (language, score) == (min(model.languages), pytest.approx(1 / len(model.languages)))
