@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.corpus import read_table, row_key, whole_text
 from annals.operators.skew import Lookup
-from annals.runtime import local_frame, stored
+from annals.runtime import Scratch, checkpoint, local_frame
 
 CONTAINMENT = 0.8
 
@@ -29,13 +29,23 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 
 class Template(NamedTuple):
-    """A notice. Where several of one ``family`` match the same text, only the closest gives its label."""
+    """A notice. Where several of one ``family`` match the very same words, only the closest gives its label."""
 
     label: str
     family: str
     text: str
 
 
+# The six Creative Commons licences, by their codes.
+_CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
 # The customary wording of the notices of common public licences.
 TEMPLATES = (
     Template("mit", "mit", "Released under the MIT License"),
@@ -59,14 +69,16 @@ TEMPLATES = (
     Template("mpl", "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
     Template("cc0", "cc", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("cc-by", "cc", "Licensed under CC BY 4.0"),
-    Template("cc-by-sa", "cc", "Licensed under CC BY-SA 4.0"),
-    Template("cc-by-nc", "cc", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by-nd", "cc", "Licensed under CC BY-ND 4.0"),
-    Template("cc-by-nc-sa", "cc", "Licensed under CC BY-NC-SA 4.0"),
-    Template("cc-by", "cc", "licensed under a Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-sa", "cc", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    Template("cc-by-nc", "cc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *(
+        Template(f"cc-{code}", "cc", text)
+        for code, terms in _CREATIVE_COMMONS.items()
+        for text in (
+            f"Licensed under CC {code} 4.0",
+            f"Licensed under CC {code} 3.0",
+            f"licensed under a Creative Commons {terms} 4.0 International License",
+            f"licensed under a Creative Commons {terms.replace('Derivatives', 'Derivs')} 3.0 Unported License",
+        )
+    ),
     Template("all-rights-reserved", "reserved", "All rights reserved"),
 )
 
@@ -81,17 +93,23 @@ def matching_blocks(
 ) -> DataFrame:
     """Every block that holds at least ``threshold`` of a template's word pairs.
 
-    The columns are the document's ``key``, the ``block``, and ``label, family, overlap, containment``.
+    The columns are the document's ``key``, the ``block``, ``label, family, overlap, containment``, and
+    numbers for the pairs in ``common``.
     Block ``n`` holds the pairs from word ``n * stride`` on, for two strides. A stride is a quarter
     longer than the longest template, so each notice lies whole in some block, however it is wrapped.
     """
+    with Scratch(docs.sparkSession, "licences") as scratch:
+        return checkpoint(_join_blocks(docs, templates, threshold, scratch))
+
+
+def _join_blocks(docs: DataFrame, templates: Sequence[Template], threshold: float, scratch: Scratch) -> DataFrame:
     spark = docs.sparkSession
     spelt = [re.findall(WORD, t.text.encode().lower().decode()) for t in templates]
     if not spelt or min(map(len, spelt)) < 2 or not 0 < threshold <= 1:
         raise ValueError("Give templates of at least two words, and a threshold above 0 and up to 1.")
     pairs = [set(itertools.pairwise(words)) for words in spelt]
     tokens = {pair: token for token, pair in enumerate(sorted(set().union(*pairs)))}
-    blocks = stored(_blocks(docs, tokens, math.ceil(1.25 * max(map(len, spelt)))), "licence-blocks")
+    blocks = scratch.store(_blocks(docs, tokens, math.ceil(1.25 * max(map(len, spelt)))), "blocks")
 
     # There is one count for each pair of the templates, however large the corpus is.
     counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
@@ -119,7 +137,10 @@ def matching_blocks(
     verified = candidates.withColumn("common", F.array_intersect("ranks", "template"))
     # A match is reported once, by the rarest pair that the two share.
     return verified.where("size(common) >= needed AND array_min(common) = rank").selectExpr(
-        "key", "block", "label", "family", "size(common) AS overlap", "size(common) / size(template) AS containment"
+        *("key", "block", "label", "family"),
+        "size(common) AS overlap",
+        "size(common) / size(template) AS containment",
+        "common",
     )
 
 
@@ -129,16 +150,17 @@ def scan_licenses(
     """One row per input row: ``doc_id, n_words, places, phrase_labels, labels, score``.
 
     ``places`` are the words, from 0, at which one of ``PHRASES`` starts. ``labels`` adds those of the
-    matching templates to theirs. ``score`` is the best containment, 1 for a phrase and 0 without a
-    label. A null text has no words, tied templates all give their labels, repeated rows stay
-    repeated, and other columns are ignored.
+    matching templates to theirs, but for a match all of whose pairs belong to closer ones of its family
+    nearby: a non-commercial notice is not also a plain one, while two notices side by side are both found.
+    ``score`` is the best containment, 1 for a phrase and 0 without a label. A null text has no words, a very
+    long one is searched whole, tied templates all give their labels, repeated rows stay repeated, other
+    columns are ignored, and no documents give no rows.
     """
-    closeness = F.struct("containment", "overlap")
     nearby = Window.partitionBy("key", "family").orderBy("block").rangeBetween(-1, 1)
-    matches = matching_blocks(docs, templates, threshold).withColumn(
-        "is_closest", closeness == F.max(closeness).over(nearby)
-    )
-    noticed = matches.where("is_closest").groupBy("key").agg(
+    matches = matching_blocks(docs, templates, threshold).withColumn("closeness", F.struct("containment", "overlap"))
+    rivalled = matches.withColumn("rivals", F.collect_list(F.struct("closeness", "common")).over(nearby))
+    explained = "flatten(filter(rivals, rival -> rival.closeness > closeness).common)"
+    noticed = rivalled.where(f"size(array_except(common, {explained})) > 0").groupBy("key").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )
     has_last_word = whole_text().rlike("(?i)" + "|".join(sorted({phrase.split()[-1] for phrase in PHRASES})))

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from annals.llm.licenses import PHRASES, TEMPLATES, license_scan, matching_blocks, scan_licenses
+from annals.llm.licenses import PHRASES, TEMPLATES, Template, license_scan, matching_blocks, scan_licenses
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, edited, odd_rows, prose, runs_python, sample_rows
 
@@ -54,6 +54,21 @@ def test_labels_go_to_the_closest_notice(spark):
     assert [row.score for row in found] == [1, 1, 1, 0]
 
 
+def test_neighbouring_notices_keep_their_labels_and_ties_give_both(spark):
+    long_form = "The text is licensed under a Creative Commons {} License."
+    cases = {
+        f"Images licensed under CC BY-NC 4.0. {long_form.format('Attribution 4.0 International')}": "cc-by,cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0. Licensed under CC BY 4.0.": "cc-by,cc-by-nc-sa",
+        long_form.format("Attribution-NoDerivatives 4.0 International"): "cc-by-nd",
+        long_form.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "cc-by-nc-nd",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+    }
+    found = scan_licenses(corpus(spark, list(enumerate(cases)))).orderBy("doc_id").collect()
+    assert [",".join(row.labels) for row in found] == list(cases.values())
+    tied = [Template(label, "family", f"one two three four five {label}") for label in ("left", "right")]
+    assert scan_licenses(corpus(spark, [(1, "one two three four five")]), tied).first().labels == ["left", "right"]
+
+
 def test_phrases_and_word_counts_on_odd_rows(spark):
     texts = [
         "MIT-License,mit\nLICENSE", "émit license MİT license", "the General_Public license", "apache licenses mit"
@@ -69,4 +84,10 @@ def test_the_report_on_the_sample(spark, sample_dir):
     found = [(doc_id, len(words(text)), places(text)) for doc_id, text in sample_rows(spark, sample_dir)]
     expected = [(doc_id, n, len(at), min(at, default=None), max(at, default=None)) for doc_id, n, at in found]
     assert_same_rows(rows_of(report, "doc_id", "n_words", "n_base", "first_word", "last_word"), expected)
+    texts = dict(sample_rows(spark, sample_dir))
+    for row in report.collect():
+        spelt = f" {' '.join(words(texts[row.doc_id]))} "
+        named = sorted(label for phrase, label in PHRASES.items() if f" {phrase} " in spelt)
+        assert row.base_labels == ",".join(named) and set(named) <= set(row.labels.split(","))
+        assert (row.score >= 0.8) == bool(row.labels)
     assert not runs_python(report)
