@@ -6,6 +6,7 @@ character class, unless the allow list knows it to be harmless. A prefix or a pa
 a key, so where a candidate is no secret as a whole, its runs of hex or of one case are judged too.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -38,15 +39,19 @@ CHARACTER_CLASSES = {
 }
 
 # Candidates that look random but are no credentials: UUIDs, integrity hashes, alphabets,
-# placeholders, and paths or names made of words and short numbers.
+# placeholders, and paths or names made of words and short numbers. A pattern that starts with ^ speaks
+# for a whole candidate, and any other only for the step of a path in which it matches.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)abcdefgh|01234567",
     r"(?i)example|placeholder|changeme|dummy|xxxxxx",
-    r"^[/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|v?\d{1,4}+(?![\d\p{Alpha}]))[/_-]*+){1,64}+$",
+    r"^[/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|v?\d{1,4}+(?![\d\p{Alpha}]))[/_-]*+)++$",
 )
 
+# The counts of a window's characters are fields of five bits, twelve to a number.
+_COUNT_BITS, _COUNTS_PER_NUMBER = 5, 12
+
 # Running totals are taken in runs of this length, so that their cost is not quadratic in the matches.
 _RUN = 128
 
@@ -65,13 +70,26 @@ def secret_spans(
     An ``entropy`` span is a whole candidate, or else each part of it between ``-``, ``_``, ``/`` and ``+``
     that holds a random run. A key in hex or in one case needs ``WINDOW`` characters without those signs.
     """
+    for_wholes = [form for form in allow_list if form.startswith("^")]
+    for_steps = [form for form in allow_list if form not in for_wholes]
+
+    def is_allowed(candidate: Column, forms: Sequence[str] = for_wholes) -> Column:
+        return reduce(lambda allowed, form: allowed | candidate.rlike(form), forms, F.lit(False))
+
+    def blanked_if_allowed(step: Column) -> Column:
+        return F.when(is_allowed(step, for_steps), F.repeat(F.lit(" "), F.length(step))).otherwise(step)
+
+    def spans_between_allowed_steps(end: Column, path: Column) -> Column:
+        def from_start(start: Column, rest: Column) -> Column:
+            return F.flatten(_map_matches(rest, _CANDIDATE, lambda to, found: random_spans(start + to, found)))
 
-    def is_allowed(candidate: Column) -> Column:
-        return reduce(lambda allowed, form: allowed | candidate.rlike(form), allow_list, F.lit(False))
+        rest = F.array_join(F.transform(F.split(path, "/"), blanked_if_allowed), "/")
+        known = F.struct((end - F.length(path)).alias("start"), rest.alias("rest"))
+        return F.when(is_allowed(path), F.array()).otherwise(_let(known, lambda k: from_start(k["start"], k["rest"])))
 
-    def looks_random(candidate: Column) -> Column:
-        needed = F.coalesce(*(F.when(candidate.rlike(form), bits) for form, bits in classes.items()))
-        return F.when(needed.isNull() | is_allowed(candidate), False).otherwise(peak_entropy(candidate) >= needed)
+    def looks_random(run: Column) -> Column:
+        needed = F.coalesce(*(F.when(run.rlike(form), bits) for form, bits in classes.items()))
+        return _let(needed, lambda bar: bar.isNotNull() & ~is_allowed(run) & (peak_entropy(run, bar) >= bar))
 
     def random_spans(end: Column, candidate: Column) -> Column:
         def random_length(part: Column) -> Column:
@@ -94,41 +112,48 @@ def secret_spans(
         _spans(text, "assign", ASSIGNMENT, assigned_length),
         _spans(text, "access", ACCESS_KEY, F.length),
         _spans(text, "hex", HEX_RUN, F.length),
-        F.flatten(_map_matches(text, _CANDIDATE, random_spans)),
+        F.flatten(_map_matches(text, _CANDIDATE, spans_between_allowed_steps)),
     ]
     return F.sort_array(F.concat(*found))
 
 
-def peak_entropy(candidate: Column) -> Column:
+def peak_entropy(candidate: Column, enough: Column | float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``WINDOW`` characters of an ASCII string.
 
     The entropy of a window is ``log2(WINDOW) - weight / WINDOW``, where the weight is the sum of
     ``c log2 c`` over its character counts. Each step changes two counts, and the weight with them.
+    The window stops sliding once it has reached ``enough``.
     """
 
     def gain(count: Column) -> Column:
-        return (count + 1) * F.log2(count + 1) - count * F.log2(F.greatest(count, F.lit(1)))
+        return F.lit([(n + 1) * math.log2(n + 1) - n * math.log2(n or 1) for n in range(WINDOW + 1)])[count]
+
+    def field(code: Column) -> tuple[Column, Column]:
+        return (code / _COUNTS_PER_NUMBER).cast("int"), code % _COUNTS_PER_NUMBER * _COUNT_BITS
+
+    def count_of(counts: Column, code: Column) -> Column:
+        number, shift = field(code)
+        return F.call_function("shiftright", counts[number], shift).bitwiseAND((1 << _COUNT_BITS) - 1).cast("int")
+
+    def one_of(code: Column, index: Column) -> Column:
+        number, shift = field(code)
+        return F.when(number == index, F.call_function("shiftleft", F.lit(1).cast("long"), shift)).otherwise(0)
 
     def slide(codes: Column, state: Column, place: Column) -> Column:
-        enters, leaves = codes[place], F.coalesce(F.get(codes, place - WINDOW), F.lit(-1))
-        counts = state["counts"]
-        lost = F.when(leaves >= 0, gain(F.get(counts, leaves) - 1)).otherwise(0.0)
-        weight = state["weight"] + F.when(enters != leaves, gain(counts[enters]) - lost).otherwise(0.0)
-        moved = F.transform(counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int"))
-        least = F.least(state["least"], F.when(place >= WINDOW - 1, weight))
-        return F.struct(moved.alias("counts"), weight.alias("weight"), least.alias("least"))
+        enters, leaves, counts = codes[place], F.get(codes, place - WINDOW), state["counts"]
+        lost = F.when(place >= WINDOW, gain(count_of(counts, leaves) - 1)).otherwise(0.0)
+        weight = state["weight"] + F.when(enters == leaves, 0.0).otherwise(gain(count_of(counts, enters)) - lost)
+        moved = F.transform(counts, lambda number, index: number + one_of(enters, index) - one_of(leaves, index))
+        peak = F.greatest(state["peak"], F.when(place >= WINDOW - 1, math.log2(WINDOW) - weight / WINDOW))
+        return F.struct(moved.alias("counts"), weight.alias("weight"), peak.alias("peak"))
 
     def scan(codes: Column) -> Column:
-        empty = F.struct(
-            F.array_repeat(F.lit(0), 128).alias("counts"),
-            F.lit(0.0).alias("weight"),
-            F.lit(None).cast("double").alias("least"),
-        )
+        empty = F.struct(F.lit([0] * math.ceil(128 / _COUNTS_PER_NUMBER)), F.lit(0.0), F.lit(None))
         return F.aggregate(
             F.sequence(F.lit(0), F.size(codes) - 1),
-            empty.cast("struct<counts: array<int>, weight: double, least: double>"),
-            lambda state, place: slide(codes, state, place),
-            lambda state: F.log2(F.lit(WINDOW)) - state["least"] / WINDOW,
+            empty.cast("struct<counts: array<bigint>, weight: double, peak: double>"),
+            lambda state, place: F.when(state["peak"] >= enough, state).otherwise(slide(codes, state, place)),
+            lambda state: state["peak"],
         )
 
     return _let(F.transform(F.split(candidate, ""), lambda character: F.ascii(character)), scan)
@@ -163,7 +188,8 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
 def scan_secrets(docs: DataFrame, **rules) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``spans``, which are empty for a null or empty text.
 
-    Repeated rows stay repeated, and other columns are ignored. ``rules`` go to ``secret_spans``.
+    Texts and encoded runs of any length are scanned whole, in linear time. Repeated rows stay repeated,
+    other columns are ignored, and no documents give no rows. ``rules`` go to ``secret_spans``.
     """
     return docs.select("doc_id", secret_spans(whole_text(), **rules).alias("spans"))
 

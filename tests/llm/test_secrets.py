@@ -1,19 +1,30 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from annals.llm.secrets import WINDOW, peak_entropy, redact_secrets, scan_secrets, secret_scan
+from annals.llm.secrets import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    WINDOW,
+    peak_entropy,
+    redact_secrets,
+    scan_secrets,
+    secret_scan,
+)
 from annals.runtime import local_frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, odd_rows, runs_python, sample_rows
+from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_rows
 
 PATTERNS = [
     ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -119,6 +130,67 @@ def test_keys_are_found_behind_a_prefix_and_in_a_path(spark):
     ]
 
 
+def test_an_allowed_word_only_silences_its_own_step_of_a_path(spark):
+    texts = [f"https://host.test/{step}/{RANDOM_KEY}?a" for step in ("examples", "101234567")]
+    harmless = [f"https://host.test/keys/{RANDOM_KEY}EXAMPLE", f"sha384-{RANDOM_KEY}/{RANDOM_KEY}"]
+    clean = redact_secrets(corpus(spark, list(enumerate(texts + harmless)))).orderBy("doc_id").collect()
+    assert [row.text for row in clean] == [text.replace(f"/{RANDOM_KEY}", "[SECRET]") for text in texts] + harmless
+
+
+def entropy_spans(text: str) -> list[tuple[int, int]]:
+    """The spans that the patterns do not give, with every window counted afresh."""
+
+    def is_allowed(run: str, whole: bool) -> bool:
+        forms = (form for form in ALLOW_LIST if form.startswith("^") == whole)
+        return any(regex.search(form, run, regex.ASCII) for form in forms)
+
+    def is_random(run: str) -> bool:
+        bar = next((bits for form, bits in CHARACTER_CLASSES.items() if re.search(form, run)), math.inf)
+        windows = (Counter(run[i : i + WINDOW]).values() for i in range(len(run) - WINDOW + 1))
+        peak = max(-sum(n / WINDOW * math.log2(n / WINDOW) for n in counts) for counts in windows)
+        return peak >= bar and not is_allowed(run, whole=True)
+
+    def blanked(path: re.Match) -> str:
+        steps = (" " * len(step) if is_allowed(step, whole=False) else step for step in path[0].split("/"))
+        return " " * len(path[0]) if is_allowed(path[0], whole=True) else "/".join(steps)
+
+    candidate, spans = "[A-Za-z0-9+/_-]{20,}={0,2}", []
+    for found in re.finditer(candidate, re.sub(candidate, blanked, text)):
+        if is_random(found[0]):
+            spans.append(found.span())
+        elif not is_allowed(found[0], whole=True):
+            for part in re.compile("[A-Za-z0-9]{20,}").finditer(text, *found.span()):
+                runs = (run for kind in ("A-Fa-f", "A-Z", "a-z") for run in re.findall(f"[0-9{kind}]{{20,}}", part[0]))
+                spans += [part.span()] * any(map(is_random, runs))
+    return spans
+
+
+def test_entropy_spans_equal_a_plain_search(spark):
+    draw = random.Random(2)
+    alphabets = [string.hexdigits, string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "ab1"]
+
+    def part() -> str:
+        key = "".join(draw.choices(draw.choice(alphabets), k=draw.choice([8, 19, 20, 32])))
+        return draw.choice([key, key, key, "example", "docs", "sha256-", "😀"]) + draw.choice([*"//-_+= ", "  ", ""])
+
+    rows = [(n, "".join(part() for _ in range(12))) for n in range(150)]
+    found = scan_secrets(corpus(spark, rows)).selectExpr("doc_id", "inline(spans)").where("kind = 'entropy'")
+    expected = [(n, *span) for n, text in rows for span in entropy_spans(text)]
+    assert len(expected) > 200
+    assert_same_rows(rows_of(found, "doc_id", "start", "end"), expected)
+
+
+def test_a_long_encoded_run_costs_about_as_much_as_prose(spark):
+    def timed(text: str) -> tuple[float, str]:
+        started = time.perf_counter()
+        [row] = redact_secrets(corpus(spark, [(1, text)])).collect()
+        return time.perf_counter() - started, row.text
+
+    encoded = base64.b64encode(random.Random(0).randbytes(375_000)).decode()
+    (plain, _), (seconds, clean) = timed(prose(0, 60_000)), timed(f"data: {encoded} end")
+    assert clean == "data: [SECRET] end" and seconds < 3 * plain + 2
+
+
 def test_redaction_changes_only_the_secrets(spark):
     dirty = {
         100: (f"﻿😀 token = '{'0f3a9c' * 6}', {RANDOM_KEY}﻿", "﻿😀 token = '[SECRET]', [SECRET]﻿"),
