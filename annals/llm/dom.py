@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,7 +15,7 @@ CUES = {
     "footer": ("footer address", "footer contentinfo copyright colophon legal foot ftr"),
     "sidebar": ("aside", "sidebar side aside widget widgets complementary rail"),
     "notice": ("dialog", "cookie cookies consent gdpr notice alert modal popup overlay dialog paywall disclaimer"),
-    "advert": ("ins", "ad ads adv advert adverts advertisement advertising sponsor sponsored promo adslot"),
+    "advert": ("", "ad ads adv advert adverts advertisement advertising sponsor sponsored promo adslot adsbygoogle"),
     "comment": ("", "comment comments reply replies discussion disqus responses respond"),
     "related": ("", "related share sharing social recommended recommendations trending popular tags teaser"),
     "form": ("form fieldset", "form search newsletter subscribe signup login"),
@@ -25,13 +26,26 @@ CUES = {
     "list": ("ul ol li dl dt dd", ""),
     "table": ("table tr td th caption", ""),
     "quote": ("blockquote pre figure figcaption", ""),
+    "mention": ("", ""),
 }
+
+# A name like ``has-comments`` or ``side-effects`` only mentions a part of a page, and is none. It has a word
+# for a state, or its cue is an everyday word that comes before one which has nothing to do with layout.
+STATE_WORDS = "has with without no is tag category closed enabled disabled".split()
+EVERYDAY_WORDS = """side rail foot legal social search popular related share sharing trending recommended form notice
+    alert discussion responses reply skip logo branding dialog advertising consent copyright""".split()
+LAYOUT_WORDS = """area bar block bottom box buttons col column container icons inner item items left links list panel
+    posts articles right row section slot top wrap wrapper""".split()
+
 _BIT = {cue: 1 << index for index, cue in enumerate(CUES)}
 _BOILERPLATE = _BIT["title"] - _BIT["menu"]
 _TAG_CUES = {tag: _BIT[cue] for cue, (tags, _) in CUES.items() for tag in tags.split()}
 _WORD_CUES = {word: _BIT[cue] for cue, (_, words) in CUES.items() for word in words.split()}
 
-_BLOCKS = {*_TAG_CUES, "div", "section", "center", "details", "summary", "hgroup"} - {"ins"}
+_BLOCKS = {*_TAG_CUES, "div", "section", "center", "details", "summary", "hgroup"}
+# These inline elements become nodes of their own if they are adverts or hidden.
+_INLINE = {"a", "b", "em", "font", "i", "ins", "label", "small", "span", "strong", "sup"}
+_INSET = _BIT["advert"] | _BIT["hidden"]
 _NOT_TEXT = {"script", "style", "title", "noscript", "template", "svg", "iframe", "select", "textarea", "button"}
 # A start tag ends an open element of these kinds, if that is the innermost one.
 _ENDS = {
@@ -47,17 +61,31 @@ _CUT_OFF_TAG = re.compile(r"<(?:[A-Za-z/!][^>]*)?\Z")
 _PUNCTUATION = ".,!?。，"
 
 
+class _Inset(NamedTuple):
+    """An open inline element that stands apart: at which ``depth``, and with how many of its tag open inside."""
+
+    tag: str
+    cues: int
+    depth: int
+    nested: int
+
+
+_NO_INSET = _Inset("", 0, 0, 0)
+
+
 class Forest(HTMLParser):
     """The nodes of some pages, each after its parent. A page's root is its own parent.
 
     A row of ``nodes`` is: parent, depth, cues, characters, characters in links, punctuation marks.
-    ``blocks`` has the text of the leaves. Missing end tags are implied, and stray ones ignored.
+    ``blocks`` has the text of the leaves, and ``lines`` the runs ``(leaf, text)`` of each block of the page:
+    one, unless an inline element stands apart in it. Missing end tags are implied, and stray ones ignored.
     """
 
     def __init__(self, pages: list[str]):
         super().__init__()
         self.nodes: list[tuple[int, ...]] = []
         self.blocks: dict[int, str] = {}
+        self.lines: list[list[tuple[int, str]]] = []
         self.roots: list[int] = []
         for html in pages:
             self._read(html)
@@ -68,6 +96,7 @@ class Forest(HTMLParser):
         self.nodes.append((root, 0, 0, 0, 0, 0))
         self._open, self._open_tags = [("", root)], Counter()
         self._parts, self._linked, self._link_depth, self._muted = [], 0, 0, 0
+        self._inset = _NO_INSET
         cut_off = _CUT_OFF_TAG.match(html, max(html.rfind("<"), 0))
         self.reset()
         self.feed((html[: cut_off.start()] if cut_off else html).removeprefix("\ufeff").replace("<![", "<!"))
@@ -84,13 +113,20 @@ class Forest(HTMLParser):
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._pop()
-            self._push(tag, self._add(_TAG_CUES.get(tag, 0) | _attribute_cues(attributes)))
+            self._push(tag, self._add(_TAG_CUES.get(tag, 0) | _attribute_cues(attributes) | self._inset.cues))
         elif tag in ("br", "hr"):
             self._end_block()
-        elif tag == "a" and any(name == "href" for name, _ in attributes):
-            self._link_depth = len(self._open)
+        elif tag in _INLINE:
+            if tag == self._inset.tag:
+                self._inset = self._inset._replace(nested=self._inset.nested + 1)
+            elif not self._inset.cues and (cues := _attribute_cues(attributes) & _INSET):
+                self._inset = _Inset(tag, cues, len(self._open), 0)
+            if tag == "a" and any(name == "href" for name, _ in attributes):
+                self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == self._inset.tag and not self._muted:
+            self._inset = self._inset._replace(nested=self._inset.nested - 1) if self._inset.nested else _NO_INSET
         if tag == "a":
             self._link_depth = 0
         elif self._open_tags[tag]:
@@ -101,8 +137,8 @@ class Forest(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._muted:
-            self._parts.append(data)
-            self._linked += len(data.strip()) if self._link_depth else 0
+            self._parts.append((self._inset.cues, data))
+            self._linked += len(data.strip()) if self._link_depth and not self._inset.cues else 0
 
     def _add(self, cues: int, *counts: int) -> int:
         self.nodes.append((self._open[-1][1], len(self._open), cues, *(counts or (0, 0, 0))))
@@ -118,13 +154,20 @@ class Forest(HTMLParser):
         self._muted -= tag in _NOT_TEXT
         if len(self._open) < self._link_depth:
             self._link_depth = 0
+        if len(self._open) < self._inset.depth:
+            self._inset = _NO_INSET
         return tag
 
     def _end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                marks = sum(map(text.count, _PUNCTUATION))
-                self.blocks[self._add(0, len(text), min(self._linked, len(text)), marks)] = text
+            leaves = {}
+            for cues in sorted({cues for cues, _ in self._parts}):
+                if text := " ".join("".join([data for own, data in self._parts if own == cues]).split()):
+                    linked = 0 if cues else min(self._linked, len(text))
+                    leaves[cues] = self._add(cues, len(text), linked, sum(map(text.count, _PUNCTUATION)))
+                    self.blocks[leaves[cues]] = text
+            if leaves:
+                self.lines.append([(leaves.get(cues, len(self.nodes) - 1), data) for cues, data in self._parts])
             self._parts, self._linked = [], 0
 
 
@@ -132,13 +175,22 @@ def _attribute_cues(attributes: list) -> int:
     cues = 0
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop") and value:
-            for word in _ATTRIBUTE_WORD.findall(value):
-                cues |= _WORD_CUES.get(word.lower(), 0)
+            for single in value.split():
+                cues |= _name_cues(single)
         elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
             cues |= _BIT["hidden"]
     return cues
 
 
+def _name_cues(name: str) -> int:
+    words, cues = [word.lower() for word in _ATTRIBUTE_WORD.findall(name)], 0
+    for word in _WORD_CUES.keys() & words:
+        is_topic = word in EVERYDAY_WORDS and words[-1] not in _WORD_CUES and words[-1] not in LAYOUT_WORDS
+        is_mention = _WORD_CUES[word] & _BOILERPLATE and (is_topic or any(other in STATE_WORDS for other in words))
+        cues |= _BIT["mention"] if is_mention and word != "hidden" else _WORD_CUES[word]
+    return cues
+
+
 class Tree:
     """A forest as arrays, with sums up and down its levels."""
 

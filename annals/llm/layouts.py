@@ -2,12 +2,13 @@
 
 Crawls come without labels, so pages are put together whose main text is known. The extractor sees no
 words, only lengths, links, punctuation and markup, so the words are made up. Pages name their parts by
-semantic tags, by class words, by both, or not at all, and the parts come in many arrangements.
+semantic tags, by class words, by both, or not at all, and the parts come in many arrangements. Some
+names mislead: articles that say they have comments, and sections on a topic that sounds like a sidebar.
 """
 
 import random
 
-from annals.llm.dom import CUES
+from annals.llm.dom import CUES, EVERYDAY_WORDS, STATE_WORDS
 
 _SYLLABLES = "ka to mi ren sul o an ber li que dor es un pa".split()
 _WRAPPER_NAMES = "page wrapper container row layout site has-sidebar with-ads content-sidebar-wrap nav-closed".split()
@@ -51,11 +52,22 @@ class Page:
 
     def _box(self, cue: str, inner: str, named: float = 0) -> str:
         tags, words = (names.split() for names in CUES[cue])
-        is_tagged = tags and tags != ["ins"] and self._chance(self._tagged)
+        is_tagged = tags and self._chance(self._tagged)
         tag = tags[0] if is_tagged else self._random.choice(["div", "div", "section"])
         is_named = self._chance(max(self._named, named, 0.9 * self._tagged * (tag in ("div", "section"))))
         inner = f"<div>{inner}</div>" if self._chance(0.15) else inner
-        return f'<{tag} class="{self._random.choice(words) if is_named else "box"}">{inner}</{tag}>'
+        name = self._random.choice(words) if is_named else "box"
+        name = f"{name} {self._misleading_name()}" if cue == "content" and self._chance(0.2) else name
+        return f'<{tag} class="{name}">{inner}</{tag}>'
+
+    def _misleading_name(self) -> str:
+        if self._chance(0.5):
+            return f"{self._random.choice(EVERYDAY_WORDS)}-{self._words(1, 1)}"
+        return f"{self._random.choice(STATE_WORDS)}-{self._random.choice(['comments', 'sidebar', 'ads'])}"
+
+    def _inline_inset(self) -> str:
+        tag, attribute = self._random.choice(["span", "ins"]), self._random.choice(['class="ad"'] * 2 + ["hidden"])
+        return f"<{tag} {attribute}>{self._prose(self._random.choice([1, 1, 4]))}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._random.choice([0, 0, 0, 1, 1, 2, 4])):
@@ -126,6 +138,7 @@ class Page:
         if self._chance(linked):
             end = start + self._random.randint(1, max(1, len(words) // 3))
             text = " ".join([*words[:start], '<a href="/">', *words[start:end], "</a>", *words[end:]])
+        text += f" {self._inline_inset()}" if linked and self._chance(0.04) else ""
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _paragraph(self) -> str:
@@ -135,7 +148,8 @@ class Page:
         return f"<tr>{self._some(lambda: self._kept('td', self._words(1, 3)), 2, 3)}</tr>"
 
     def _section(self) -> str:
-        return f"<section>{self._paragraph()}{self._some(self._passage, 0, 4)}</section>"
+        name = self._misleading_name() if self._chance(0.3) else "part"
+        return f'<section id="{name}">{self._paragraph()}{self._some(self._passage, 0, 4)}</section>'
 
     def _passage(self) -> str:
         kind = self._random.random()
@@ -148,8 +162,8 @@ class Page:
         if kind < 0.17:
             tag = self._random.choice(["blockquote", "pre", "figure"])
             return f"<{tag}>{self._paragraph()}</{tag}>"
-        if kind < 0.22:
-            return self._random.choice([self._inset, self._inset, self._related])()
+        if kind < 0.24:
+            return self._random.choice([self._inset, self._inset, self._related, self._inline_inset])()
         return self._paragraph()
 
     def _article(self) -> str:

@@ -59,9 +59,9 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
     tree = Tree(forest)
     kept, roots = decode(tree, model.log_odds(tree.features())).tolist(), tree.root.tolist()
     blocks: dict[int, list[str]] = {root: [] for root in forest.roots}
-    for node, text in forest.blocks.items():
-        if kept[node]:
-            blocks[roots[node]].append(text)
+    for runs in forest.lines:
+        if words := "".join([text for leaf, text in runs if kept[leaf]]).split():
+            blocks[roots[runs[0][0]]].append(" ".join(words))
     return ["\n".join(texts) for texts in blocks.values()]
 
 
@@ -70,7 +70,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. A page that is null, empty or all boilerplate has an empty text, and one that
-    breaks off is read as far as it goes. Repeated rows stay repeated, and other columns are ignored.
+    breaks off is read as far as it goes. Pages of any length and depth are read whole, repeated rows stay
+    repeated, other columns are ignored, and no pages give no rows.
     """
 
     @F.arrow_udf("string")

@@ -12,7 +12,7 @@ from annals.llm.boosting import fit_trees
 from annals.llm.corpus import read_table
 from annals.llm.dom import Forest, Tree
 from annals.llm.layouts import Page
-from annals.llm.main_text import composed_pages, decode, extract_main_text, fit_extractor, main_texts
+from annals.llm.main_text import composed_pages, decode, extract_main_text, fit_extractor, main_texts, page_texts
 from annals.runtime import local_frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -32,6 +32,18 @@ LAYOUTS = [
     f"<nav>{MENU}</nav><article>{STORY}<form><p>Sign up for our letter.</p><input></form>{COMMENTS}</article>",
     f"<table><tr><td>{MENU}<td>{STORY}</table><div>{MENU}</div>",
 ]
+MISLEADING = [
+    '<article class="post has-comments">{title}<p>{first}</p><p>{second}</p></article>',
+    '<article>{title}<p>{first}</p><section id="side-effects"><p>{second}</p></section></article>',
+    '<article>{title}<p>{first}</p><ins class="ad">Buy a new car today, at half the price.</ins><p>{second}</article>',
+    '<article>{title}<p>{first} <span class="advert">Try <span>our</span> app!</span></p><p>{second}</p></article>',
+    '<div class="entry category-social tag-cookies no-sidebar">{title}<p>{first}</p><p>{second}</p></div>',
+    '<main>{title}<div id="Legal_status"><p>{first}</p></div><div id="socialHistory"><p>{second}</p></div></main>',
+    '<article>{title}<p><ins>{first}</ins></p><pre><span class="comment">{second}</span></pre></article>',
+    '<article>{title}<p>{first}</p><a class="sponsored"><div>Ten tricks, tested.</div></a><p>{second}</p></article>',
+    '<article>{title}<p><img class="ad"><span hidden>Read aloud: </span>{first}</p><p>{second}</p></article>',
+    '<article>{title}<p>{first}</p><p>{second}</p><div class="share-buttons">Tell a friend, now.</div></article>',
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +56,13 @@ def test_the_story_is_found_in_hand_written_layouts(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [f"A new bridge\n{FIRST}\nCosts\n{SECOND}\nMore soon."]
 
 
+@pytest.mark.parametrize("case", range(len(MISLEADING)))
+def test_misleading_names_and_inline_adverts_in_hand_written_pages(model, case):
+    article = MISLEADING[case].format(title="<h1>A new bridge</h1>", first=FIRST, second=SECOND)
+    pages = [article, f"<nav>{MENU}</nav>{article}<div id=comments>{COMMENTS}</div><footer>Imprint.</footer>"]
+    assert main_texts(pages, model) == [f"A new bridge\n{FIRST}\n{SECOND}"] * 2
+
+
 def test_accuracy_on_composed_pages_that_were_not_learned(model):
     pages = [Page(seed) for seed in range(10_000, 10_300)]
     pairs = [
@@ -61,6 +80,8 @@ def test_the_sample_gives_its_articles(spark, sample_dir, model):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         expected.append((page.page_id, "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))))
     assert_same_rows(rows_of(extract_main_text(pages, model), "page_id", "text"), expected)
+    urls = dict(rows_of(pages, "page_id", "url"))
+    assert_same_rows(rows_of(page_texts(spark, sample_dir)), [(n, urls[n], text, len(text)) for n, text in expected])
 
 
 def test_odd_pages(spark, model):
