@@ -2,21 +2,33 @@
 
 A corpus has hundreds of keys per document, too many to shuffle as rows. So documents are dealt into
 blocks, a block sends its distinct keys to the slices of the key space as packed arrays, and each
-slice answers with the keys that occur more than once. A key that every document holds costs one
-entry per block.
+slice answers with the keys that occur more than once.
+
+Nobody sends more than ``FAN_OUT`` arrays. With more blocks than that, keys travel in several hops, each
+of which settles one digit of their slice and adds up equal keys on the way, and the answers take the
+same way back. So messages stay large, their number grows with the blocks, and no key piles up anywhere.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import itertools
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.vectors import joined, runs
+from annals.llm.vectors import joined
+from annals.operators.skew import Lookup
 
 BLOCK_BYTES = 8 << 20
 
+# A block has about a million keys, so a message then still carries over a hundred.
+FAN_OUT = 8192
+
+_MESSAGES = "receiver long, sender long, keys binary, counts binary"
+
 
 class KeyCounts:
     """The corpus-wide counts of the keys of one block."""
@@ -35,56 +47,108 @@ class KeyCounts:
 class Blocks:
     """Rows with a ``text``, dealt by their content into blocks of about ``BLOCK_BYTES``.
 
-    Equal rows become one row with a number of ``copies``, already before the shuffle. Every step is
-    given a block's rows in the same order, also in a retried task, and all steps share one shuffle.
+    Equal rows become one row with a number of ``copies``. Those that together would swell their block are
+    combined by Spark first, and reach it once. Every step is given a block's rows in the same order, also
+    in a retried task, and all steps share one shuffle.
     """
 
     def __init__(self, rows: DataFrame):
-        size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-        self.count = max(-(-size // BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-        dealt = rows.select(
-            "*",
-            F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).alias("block"),
-            F.lit(1).cast("long").alias("copies"),
-        )
-        self._rows = dealt.mapInArrow(_collapse_batches, dealt.schema.toNullable())
+        lots = rows.withColumn("lot", F.xxhash64(*rows.columns))
+        sizes = lots.groupBy("lot").agg(F.count("*").alias("copies"), F.max(F.octet_length("text") + 64).alias("size"))
+        # A lot keeps its number if it is crowded. All others fall into one row, for the sum of their sizes.
+        is_crowded = (F.col("copies") - 1) * F.col("size") > BLOCK_BYTES // 8
+        summary = sizes.groupBy(F.when(is_crowded, F.col("lot")).alias("lot")).agg(F.sum("size").alias("size"))
+        crowded = Lookup(summary, ["lot"])
+        size, crowds = crowded.frame.agg(F.sum("size"), F.count("lot")).first()
+        self.count = max(-(-(size or 0) // BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+
+        counted = lots.withColumn("copies", F.lit(1).cast("long"))
+        if crowds:
+            # Copies differ in nothing but the partition that they were read in.
+            apart = ["spark_partition_id()"]
+            combined = crowded.join(lots, "semi", apart).groupBy(*lots.columns).agg(F.count("*").alias("copies"))
+            counted = crowded.join(counted, "anti", apart).unionByName(combined)
+        self.rows = counted.select(*rows.columns, F.pmod("lot", F.lit(self.count)).alias("block"), "copies")
 
     def with_messages(self, messages: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Apply ``work(rows, messages)`` to each block and the messages that name it in ``block``."""
-        paired = self._rows.groupBy("block").cogroup(messages.groupBy("block"))
+        paired = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
         return paired.applyInArrow(lambda rows, received: work(_in_order(rows), received), schema)
 
     def with_counts(self, keys_of: Callable, work: Callable, schema: str) -> DataFrame:
         """Count the well-mixed 64-bit ``keys_of(rows)`` of all blocks; then apply ``work(rows, counts)``."""
-        slices = self.count
+        route = Route(self.count)
 
         def ask(rows: pa.Table) -> pa.Table:
-            keys, counts = np.unique(keys_of(_in_order(rows)), return_counts=True)
-            asked = _packed("slice", ((keys >> 32) * np.uint64(slices)) >> 32, keys, counts.astype(np.uint32))
-            return asked.append_column("block", pa.repeat(rows["block"][0], len(asked)))
+            return route.send(rows["block"][0].as_py(), 0, *np.unique(keys_of(_in_order(rows)), return_counts=True))
 
-        questions = self._rows.groupBy("block").applyInArrow(ask, "slice long, keys binary, counts binary, block long")
-        answers = questions.groupBy("slice").applyInArrow(_answer, "block long, keys binary, counts binary")
+        answers = route.answers(self.rows.groupBy("block").applyInArrow(ask, _MESSAGES), 0)
+        answers = answers.withColumnRenamed("receiver", "block")
         return self.with_messages(answers, lambda rows, received: work(rows, KeyCounts(received)), schema)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    keys = joined(questions["keys"], np.uint64)
-    blocks = np.repeat(questions["block"].to_numpy(), [len(cell) // 8 for cell in questions["keys"].to_pylist()])
-    _, slots = np.unique(keys, return_inverse=True)
-    totals = np.bincount(slots, joined(questions["counts"], np.uint32)).astype(np.int64)[slots]
-    repeated = np.flatnonzero(totals > 1)
-    repeated = repeated[np.argsort(blocks[repeated], kind="stable")]
-    return _packed("block", blocks[repeated], keys[repeated], totals[repeated])
+class Route:
+    """The fewest ``hops`` that connect some blocks, whose numbers have as many digits in the base ``fan_out``."""
+
+    def __init__(self, blocks: int):
+        self.hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= blocks)
+        self.fan_out = next(n for n in itertools.count(math.floor(blocks ** (1 / self.hops))) if n**self.hops >= blocks)
+
+    def send(self, sender: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Address ascending keys to the sender's own number, with this hop's digit taken from their slice."""
+        slices = (((keys >> 32) * np.uint64(self.fan_out**self.hops)) >> 32).astype(np.int64)
+        unit = self.fan_out ** (self.hops - 1 - hop)
+        receivers = sender + (slices // unit % self.fan_out - sender // unit % self.fan_out) * unit
+        return _packed(sender, receivers, keys, counts.astype(_count_type(hop)))
+
+    def answers(self, questions: DataFrame, hop: int) -> DataFrame:
+        """For the messages of one hop: to each sender, the totals of those of its keys that occur again."""
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            keys, _, totals = _added_up(received, hop)
+            return self.send(received["receiver"][0].as_py(), hop + 1, keys, totals)
+
+        def answer(received: pa.Table) -> pa.Table:
+            _, slots, totals = _added_up(received, hop)
+            return _replies(received, totals[slots])
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            return _replies(received, KeyCounts(replies).of(joined(received["keys"], np.uint64)))
+
+        asked = questions.groupBy("receiver")
+        if hop == self.hops - 1:
+            return asked.applyInArrow(answer, _MESSAGES)
+        further = self.answers(asked.applyInArrow(pass_on, _MESSAGES), hop + 1)
+        return asked.cogroup(further.groupBy("receiver")).applyInArrow(pass_back, _MESSAGES)
 
 
-def _packed(name: str, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row per value of the sorted ``receivers``."""
-    rows = [
-        {name: receiver, "keys": keys[part].tobytes(), "counts": counts[part].tobytes()}
-        for receiver, part in runs(receivers)
-    ]
-    return pa.Table.from_pylist(rows, pa.schema({name: pa.int64(), "keys": pa.binary(), "counts": pa.binary()}))
+def _count_type(hop: int) -> type:
+    """The counts of one block are small; their sums need not be."""
+    return np.int64 if hop else np.uint32
+
+
+def _added_up(received: pa.Table, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some messages, the place of each entry among them, and their totals."""
+    keys, slots = np.unique(joined(received["keys"], np.uint64), return_inverse=True)
+    return keys, slots, np.bincount(slots, joined(received["counts"], _count_type(hop))).astype(np.int64)
+
+
+def _replies(received: pa.Table, totals: np.ndarray) -> pa.Table:
+    senders = np.repeat(received["sender"].to_numpy(), pc.binary_length(received["keys"]).to_numpy() // 8)
+    keys, repeated = joined(received["keys"], np.uint64), totals > 1
+    return _packed(received["receiver"][0].as_py(), senders[repeated], keys[repeated], totals[repeated])
+
+
+def _packed(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One message for each run of equal ``receivers``."""
+    firsts = np.flatnonzero(np.diff(receivers, prepend=-1))
+
+    def cells(values: np.ndarray) -> pa.Array:
+        offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    senders = np.full(len(firsts), sender)
+    return pa.table({"receiver": receivers[firsts], "sender": senders, "keys": cells(keys), "counts": cells(counts)})
 
 
 def _collapse(rows: pa.Table) -> pa.Table:
@@ -93,12 +157,6 @@ def _collapse(rows: pa.Table) -> pa.Table:
     return summed.select([*columns, "copies_sum"]).rename_columns(rows.column_names)
 
 
-def _collapse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), 2048):
-            yield from _collapse(pa.Table.from_batches([batch.slice(start, 2048)])).to_batches()
-
-
 def _in_order(rows: pa.Table) -> pa.RecordBatch:
     ordered = _collapse(rows).sort_by([(name, "ascending") for name in rows.column_names])
     return pa.record_batch([column.combine_chunks() for column in ordered.columns], rows.column_names)

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from annals.llm import linking
 from annals.llm.fingerprints import fingerprint, fingerprint_documents, jaccard_classes, likeness
-from annals.llm.near_duplicates import IDF_FLOOR, drop_near_duplicates, weighted_classes, weighted_samples
+from annals.llm.near_duplicates import (
+    IDF_FLOOR,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    weighted_classes,
+    weighted_samples,
+)
 from annals.llm.vectors import mix
 from annals.runtime import local_frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, edited, odd_rows, prose
+from tests.llm.corpora import corpus, edited, odd_rows, prose, sample_rows
 
 
 def shingle_counts(text: str) -> Counter:
@@ -75,6 +81,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(drop_near_duplicates(corpus(spark, go + stay))) == rows_of(corpus(spark, stay))
 
 
+def test_the_report_on_the_smallest_sample(spark, data_root):
+    report = near_duplicate_classes(spark, str(data_root / "sf0.001"))
+    expected = brute_force(sample_rows(spark, str(data_root / "sf0.001")), weighted=True)
+    assert_same_rows(rows_of(report), [(*row, row[0] == row[1]) for row in expected])
+
+
 def test_weighted_samples_agree_as_often_as_the_vectors_overlap():
     draw, errors = np.random.default_rng(0), []
     for trial in range(60):
