@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is
 written as Parquet and read again, so a lost executor costs at most a part of the current stage.
 
-All stages but the last return rows of ``docs`` with all their columns, whatever those are called. An
-empty input gives an empty result.
+All stages but the last return rows of ``docs`` with all their columns, whatever those are called. Texts
+of any length are judged whole, and an empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,42 @@ from annals.runtime import Scratch, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or fit no language that the labelled ones teach."""
+    """Drop the texts that are null, have no letter, or fit no language that the labelled ones teach.
+
+    A repeated text teaches once, and its rows stay or go together. Tied languages make a low score.
+    """
     return language.drop_rejected(docs, language.fit_language_model(language.training_rows(docs)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows and exact or near copies, keep one row, with the least ``doc_id``."""
+    """Of each group of repeated rows and exact or near copies, keep one row, with the least ``doc_id``.
+
+    Null and empty texts form one group, null ids come last, and tied ids go by the digest of the text.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold an item of ``benchmark``, or a variant of one. Null texts stay."""
+    """Drop the texts that hold an item of ``benchmark``, or a variant of one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of each secret, and count ``n_chars`` again. Every row stays."""
+    """Put a mark in place of each secret, and count ``n_chars`` again. Every row stays.
+
+    A null text stays null, repeated rows are redacted alike, and overlapping secrets share one mark.
+    """
     return secrets.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every text in sequences of 2048 tokens; an empty text is one token."""
+    """The place of every piece of every text in sequences of 2048 tokens; an empty text is one token.
+
+    A null text counts as empty, a very long one fills several sequences, and each repeated row is packed.
+    """
     return packing.packing_index(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
