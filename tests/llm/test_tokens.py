@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from annals.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, packed_documents, plan_best_fit
-from annals.llm.token_counts import count_tokens
+from annals.llm.token_counts import count_tokens, token_counts
 from annals.llm.tokenizer import tokenizer_path
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
@@ -105,3 +105,11 @@ def test_the_sample_is_packed_tightly(spark, sample_dir):
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length].tobytes()) for p in pieces)
     assert sum(p.length for p in pieces) == sum(map(len, ids.values()))
     assert len({p.sequence_id for p in pieces}) <= 1.01 * sum(map(len, ids.values())) / 2048
+
+
+def test_every_column_of_the_counts_on_the_sample(spark, sample_dir):
+    encode = encoder("piece_bpe_32k.model")
+    counted = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in sample_rows(spark, sample_dir)]
+    expected = [(*row, row[2] > 4096) for row in counted]
+    assert any(row[3] for row in expected)
+    assert_same_rows(rows_of(token_counts(spark, sample_dir), "doc_id", "n_bytes", "n_tokens", "over_limit"), expected)
