@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.operators.skew import Lookup
@@ -12,6 +12,7 @@ from annals.sinks.table import Table
 BATCH = "batch_id"
 
 _SLOT = "slot"
+_BUCKET = "bucket"
 
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -25,6 +26,9 @@ class ChangeLog:
     Every ``compact_every``-th batch writes all keys, and readers start there. The partitions form a
     ring of twice that many, so a batch overwrites only what no reader or replay needs any more: a stop
     at any moment loses nothing, and neither reads, writes nor storage grow with the age of the stream.
+
+    With ``rows_per_bucket``, a batch files its rows in buckets of about that size by a hash of their key, and
+    a reader of a few keys opens only their buckets. A batch is then counted first, so it should be stored.
     """
 
     def __init__(
@@ -34,16 +38,29 @@ class ChangeLog:
         schema: str,
         keys: Sequence[str],
         compact_every: int = 16,
+        rows_per_bucket: int | None = None,
     ):
-        self._table = Table(spark, location, (_SLOT,))
+        self._table = Table(spark, location, (_SLOT, _BUCKET) if rows_per_bucket else (_SLOT,))
         self._schema, self._keys, self._compact_every = schema, list(keys), compact_every
+        self._rows_per_bucket = rows_per_bucket
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes, at most one row per key. Call it for every batch."""
-        rows = in_batch(changes, batch_id)
+        rows = versions = in_batch(changes, batch_id)
         if batch_id % self._compact_every == 0 and (earlier := self._batches(before=batch_id)):
-            rows = in_batch(self._newest(rows.unionByName(self._rows(earlier))), batch_id)
-        self._table.overwrite(rows.withColumn(_SLOT, F.lit(self._slot(batch_id))))
+            versions = rows.unionByName(self._rows(earlier))
+            rows = in_batch(self._newest(versions), batch_id)
+        slot = self._slot(batch_id)
+        rows = rows.withColumn(_SLOT, F.lit(slot))
+        if not self._rows_per_bucket:
+            self._table.overwrite(rows)
+            return
+        # A slot never loses buckets, so a write covers all that earlier ones have left there.
+        counts = self._bucket_counts()
+        counts[slot] = max(counts[slot], 1 << (versions.count() // self._rows_per_bucket).bit_length())
+        rows = rows.withColumn(_BUCKET, self._bucket(counts[slot]))
+        self._table.grow_schema(rows.schema, buckets=counts)
+        self._table.replace(rows.hint("rebalance", _BUCKET), [(slot, bucket) for bucket in range(counts[slot])])
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current row of each key, or the row it had before some batch.
@@ -53,9 +70,11 @@ class ChangeLog:
         batches = self._batches(before)
         if not batches:
             return local_frame(self._table.spark, [], self._schema)
-        rows = self._rows(batches)
-        if among is not None:
-            rows = Lookup(among.select(*self._keys).distinct(), self._keys).join(rows, "semi")
+        if among is None:
+            rows = self._rows(batches)
+        else:
+            wanted = Lookup(among.select(*self._keys).distinct(), self._keys)
+            rows = wanted.join(self._rows(batches, wanted.frame), "semi")
         return (rows if len(batches) == 1 else self._newest(rows)).drop(BATCH)
 
     def _slot(self, batch_id: int) -> int:
@@ -69,10 +88,22 @@ class ChangeLog:
             before = self._table.read().selectExpr(f"coalesce(max({BATCH}) + 1, 0)").first()[0]
         return range(max(before - 1, 0) // self._compact_every * self._compact_every, before)
 
-    def _rows(self, batches: range) -> DataFrame:
+    def _bucket_counts(self) -> list[int]:
+        """Each slot's number of buckets: a power of two, so that a bucket among many tells that among fewer."""
+        return self._table.properties().get("buckets", [1] * (2 * self._compact_every))
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.hash(*(F.col(key).cast("string") for key in self._keys)), F.lit(count))
+
+    def _rows(self, batches: range, keys: DataFrame | None = None) -> DataFrame:
         """A batch without changes leaves older rows in its partition, which their batch gives away."""
-        stored = self._table.read(zip(map(self._slot, batches)))
-        return stored.where(F.col(BATCH).between(batches[0], batches[-1])).drop(_SLOT)
+        partitions = list(zip(map(self._slot, batches)))
+        if self._rows_per_bucket:
+            most = max(counts := self._bucket_counts())
+            finest = zip(range(most)) if keys is None else keys.select(self._bucket(most)).distinct().collect()
+            partitions = [(slot, bucket % counts[slot]) for (bucket,) in finest for (slot,) in partitions]
+        stored = self._table.read(partitions)
+        return stored.where(F.col(BATCH).between(batches[0], batches[-1])).drop(*self._table.partition_by)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {BATCH} DESC)"

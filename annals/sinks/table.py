@@ -67,10 +67,7 @@ class Table:
         unknown = cls(spark, location)
         if layout := unknown._definition().get("layout"):
             return cls(spark, location, **layout)
-        directory, columns = "", []
-        while found := unknown._folder.glob(f"{escape_glob(directory)}[^.]*=*", limit=1):
-            directory = f"{found[0]}/"
-            columns.append(unquote(found[0].rpartition("/")[2].partition("=")[0]))
+        columns = unknown._folder_columns()
         if not columns and not unknown.exists():
             raise FileNotFoundError(f"No partitioned table is stored at {unknown.location}")
         return cls(spark, location, columns or unknown.partition_by)
@@ -137,7 +134,8 @@ class Table:
             )
         if definition.get("staged"):
             raise NotWritable(f"A rewrite of {self.location} was stopped. Run it again to finish it.")
-        if (stored := definition.get("layout", self._layout())["partition_by"]) != list(self.partition_by):
+        stored = definition["layout"]["partition_by"] if "layout" in definition else self._folder_columns()
+        if stored and stored != list(self.partition_by):
             raise NotWritable(f"{self.location} is partitioned by {stored}, not by {list(self.partition_by)}")
 
     def overwrite(self, rows: DataFrame, within: Iterable[Sequence] | None = None) -> None:
@@ -247,6 +245,14 @@ class Table:
     def _layout(self) -> dict:
         return {"partition_by": list(self.partition_by), "file_format": self.file_format, "options": self.options}
 
+    def _folder_columns(self) -> list[str]:
+        """The partition columns that the first folder of each level names."""
+        directory, columns = "", []
+        while found := self._folder.glob(f"{escape_glob(directory)}[^.]*=*", limit=1):
+            directory = f"{found[0]}/"
+            columns.append(unquote(found[0].rpartition("/")[2].partition("=")[0]))
+        return columns
+
     def _newest_definition(self) -> str | None:
         return max(self._folder.glob("_schema/*.json"), default=None)
 

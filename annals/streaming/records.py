@@ -3,6 +3,8 @@
 Corrections arrive years late, so none of them has a watermark: every row counts whenever it comes.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +15,7 @@ from annals.functions.conversions import MONEY
 from annals.operators.frames import union_all
 from annals.operators.skew import Lookup
 from annals.releases.removals import notices_for
+from annals.runtime import task_count
 from annals.sinks.change_log import BATCH, ChangeLog, in_batch
 from annals.sinks.table import Snapshot, Table
 from annals.sources.records import as_payments
@@ -87,33 +90,44 @@ class RemovalMatches(StreamJob):
     its state for ever. Both sides are appended to a table instead, and a batch joins its own rows to
     the stored ones. A payment is matched in the batch that completes the pair, and so only once.
     Notices are counted when the matches are read, since their number can grow after a match.
+
+    The ``arrivals`` are filed in ``buckets`` by a hash of the record id, by default one per task; the first
+    run settles their number. A batch reads only the notices in its own buckets, and the payments in those
+    that have a new notice. Both tables can be compacted between two runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
-        self._arrivals = Table(spark, f"{folder}/arrivals", ("event", BATCH))
-        self._matches = Table(spark, f"{folder}/matches", (BATCH,))
+        self.arrivals = Table(spark, f"{folder}/arrivals", ("event", "bucket"))
+        self.matches = Table(spark, f"{folder}/matches", ("year",))
+        self._buckets = self.arrivals.properties().get("buckets", buckets or task_count(spark))
 
     def writer(self, records: DataFrame, notices: DataFrame) -> DataStreamWriter:
         payments = as_payments(records).selectExpr(*_MATCHED, "'payment' AS event")
         named = notices_for(notices, GENERAL.name).selectExpr("record_id", "'notice' AS event")
         events = union_all([payments, named]).where("record_id IS NOT NULL")
-        for table, rows in ((self._arrivals, events), (self._matches, events.drop("event"))):
-            table.grow_schema(in_batch(rows, 0).schema)
+        events = events.withColumn("bucket", F.pmod(F.hash("record_id"), F.lit(self._buckets)))
+        self.arrivals.grow_schema(in_batch(events, 0).schema, buckets=self._buckets)
+        self.matches.grow_schema(events.select(*_MATCHED).schema)
         return events.writeStream.foreachBatch(self._match)
 
     def read(self) -> DataFrame:
-        notices = self._arrivals.read().where("event = 'notice'").groupBy("record_id")
+        notices = self._stored("notice", range(self._buckets)).groupBy("record_id")
         counts = Lookup(notices.agg(F.expr("count(*) AS notices")), ["record_id"])
-        return counts.join(self._matches.read(), spread_by=["row_id"]).select(*_MATCHED, "notices")
+        return counts.join(self.matches.read(), spread_by=["row_id"]).select(*_MATCHED, "notices")
+
+    def _stored(self, event: str, buckets: Iterable[int]) -> DataFrame:
+        return self.arrivals.read((event, bucket) for bucket in buckets)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.overwrite(in_batch(batch, batch_id))
-        stored = self._arrivals.read().where(F.col(BATCH) <= batch_id)
-        notices = stored.where("event = 'notice'").groupBy("record_id")
-        withdrawn = Lookup(notices.agg(F.min(BATCH).alias("since")), ["record_id"])
-        payments = stored.where("event = 'payment'")
-        if withdrawn.frame.where(F.col("since") == batch_id).isEmpty():
-            payments = payments.where(F.col(BATCH) == batch_id)
+        def buckets_of(rows: DataFrame) -> list[int]:
+            return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
+        arrived = in_batch(batch, batch_id)
+        self.arrivals.append_once(arrived.hint("rebalance", "event", "bucket"), self.id(), batch_id)
+        notices = self._stored("notice", buckets_of(batch)).groupBy("record_id", "bucket")
+        withdrawn = Lookup(notices.agg(F.min(BATCH).alias("since")), ["record_id", "bucket"])
+        earlier = self._stored("payment", buckets_of(withdrawn.frame.where(F.col("since") == batch_id)))
+        payments = earlier.where(F.col(BATCH) < batch_id).unionByName(arrived.where("event = 'payment'"))
         matches = withdrawn.join(payments, spread_by=["row_id"]).where(F.greatest("since", BATCH) == batch_id)
-        self._matches.overwrite(in_batch(matches.select(*_MATCHED), batch_id))
+        self.matches.append_once(matches.select(*_MATCHED).hint("rebalance", "year"), self.id(), batch_id)

@@ -28,14 +28,15 @@ class ThresholdAlerts(StreamJob):
     again, so the state holds the peak too, and no alert is ever repeated.
 
     A stateful function would get all of a person's rows in one task. The state is a table instead,
-    and each batch continues from it with running sums that split a busy person over many tasks.
+    and each batch continues from it with running sums that split a busy person over many tasks. It
+    reads only the buckets of that table in which its own people are filed.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, thresholds: Sequence[int] = (1000, 10_000, 100_000)
     ):
         super().__init__(spark, folder)
-        self._standings = ChangeLog(spark, f"{folder}/standings", _STANDING, _PERSON_YEAR)
+        self._standings = ChangeLog(spark, f"{folder}/standings", _STANDING, _PERSON_YEAR, rows_per_bucket=1 << 20)
         self._alerts = Table(spark, f"{folder}/alerts", (BATCH,))
         self._thresholds = thresholds
 

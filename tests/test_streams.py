@@ -14,6 +14,7 @@ import pytest
 from annals.datasets import GENERAL
 from annals.plans.compaction import compact
 from annals.runtime import local_frame
+from annals.sinks.table import Table
 from annals.sources.records import SCHEMAS
 from annals.streaming.job import watch_table
 from annals.streaming.loads import ArchiveUnpacker, LineIngest, NewestReleases
@@ -163,6 +164,24 @@ def test_payments_and_notices_match_in_either_order(spark, feed):
     assert rows_of(job.read(), "row_id", "notices") == [(1, 1), (4, 2), (5, 2)]
 
 
+def test_a_late_notice_reads_one_bucket_of_the_payments(spark, feed, monkeypatch):
+    opened, read = [], Table.read
+
+    def watched(table, partitions=None):
+        rows = read(table, partitions)
+        opened.extend(name.rpartition("/")[0] for name in rows.inputFiles() if "event=payment" in name)
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched)
+    job = feed(
+        lambda folder: RemovalMatches(spark, folder),
+        {"general_records": [payment(n, record_id=str(n)) for n in range(100)], "removed_records": []},
+        {"removed_records": [{"file_name": "f", "record_id": "42", "payment_type": "General"}]},
+    )
+    assert rows_of(job.read(), "row_id", "notices") == [(42, 1)]
+    assert len(set(opened)) == 1 and len(job.arrivals.partitions()) > 8
+
+
 def test_each_threshold_raises_one_alert(spark, feed):
     def paid(first_row, *amounts):
         numbered = enumerate(amounts)

@@ -146,6 +146,17 @@ def test_a_change_log_keeps_a_bounded_number_of_partitions(spark, tmp_path):
     assert len(list((tmp_path / "log").glob("slot=*"))) == 6
 
 
+def test_a_bucketed_change_log_reads_only_the_buckets_of_the_wanted_keys(spark, tmp_path):
+    schema, expected = "key int, value int", {}
+    log = ChangeLog(spark, str(tmp_path / "log"), schema, ["key"], compact_every=2, rows_per_bucket=20)
+    for batch_id, keys in enumerate([range(30), range(20, 300), [], [7], [8], [7, 9]]):
+        expected |= dict.fromkeys(keys, batch_id)
+        log.write(local_frame(spark, [(key, batch_id) for key in keys], schema), batch_id)
+    assert rows_of(log.read()) == sorted(expected.items()) and len(log.read().inputFiles()) == 16 + 2
+    one = log.read(among=local_frame(spark, [(8,)], "key bigint"))
+    assert rows_of(one) == [(8, 4)] and len(one.inputFiles()) == 2
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark).startswith(f"file:{named}/")
