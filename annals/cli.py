@@ -22,7 +22,7 @@ from annals.plans.inventory import landing_manifest, missing_archives
 from annals.plans.migration import Migration, migrate_table
 from annals.plans.promotion import promote
 from annals.plans.record_tables import write_record_tables
-from annals.plans.settings import as_stored
+from annals.plans.settings import as_stored, remember
 from annals.quality.column_types import suggest_types
 from annals.runtime import build_session, local_frame
 from annals.sinks.catalog import identifier_sql, publish, warehouse_folder
@@ -100,6 +100,9 @@ def _load_each(spark: SparkSession, options: argparse.Namespace, load: Callable)
     for dataset in _datasets(options):
         name = f"{options.catalog}.{options.schema}.{dataset.name}"
         table = named_table(spark, name, options.warehouse)
+        dataset = as_stored(table, dataset, options.multiline)
+        if options.multiline is not None and table.exists():
+            remember(table, dataset, table.schema())
         reports[dataset.name] = load(spark, dataset, options.landing, table, options.date)
         publish(table, name)
     return stack_datasets(reports, "*")
@@ -223,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
         return added
 
-    load = ("landing", "schema", "--catalog", "--warehouse", "--date", "--rename")
+    load = ("landing", "schema", "--catalog", "--warehouse", "--date", "--rename", "--multiline")
     command("missing", _missing, "landing", "stamp", "--date")
     unpacking = command("unpack", _unpack, "landing", "--deny")
     unpacking.set_defaults(mode=unpack.unpack_archives)
@@ -232,11 +235,11 @@ def _parser() -> argparse.ArgumentParser:
         summary = mode.__doc__.splitlines()[0]
         modes.add_argument(flag, dest="mode", action="store_const", const=mode, help=summary)
     command("manifest", _manifest, "landing")
-    command("load", _load, *load, "--multiline", "--years")
+    command("load", _load, *load, "--years")
     command("load-changed", _load_changed, *load)
     command("load-plausible", _load_plausible, *load, "--max-loss")
     command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename", "--multiline")
-    command("publish-archives", _publish_archives, *load, "--deny", "--multiline")
+    command("publish-archives", _publish_archives, *load, "--deny")
     command("audit", _audit, *load)
     command("compact", _compact, "table", "--target-bytes")
     command("adopt", _adopt, "table", "new_table")

@@ -32,7 +32,7 @@ class Migration:
     """
 
     def __init__(self, table: Table, renames: Mapping[str, str], types: ColumnTypes, dataset: Dataset | None = None):
-        if reserved := sorted({*renames, *renames.values(), *types.declared}.intersection(OWN_COLUMNS)):
+        if reserved := sorted({*renames, *renames.values(), *types.declared} & {*OWN_COLUMNS, *table.partition_by}):
             raise SchemaConflict(f"{reserved} are the table's own columns, which no migration changes")
         self.table, before = table, as_stored(table, dataset)
         self._held = {field.name: field.dataType.simpleString() for field in table.schema() or ()}

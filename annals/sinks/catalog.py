@@ -45,19 +45,22 @@ def publish(table: Table, name: str, rescan: bool = False) -> DataFrame:
     Call it after each write: it creates the schema and the name if the catalog lacks them, shows added,
     renamed and retyped columns, registers written partitions and forgets emptied ones. It never writes
     data, and dropping the name drops none. All folders are only walked for a new name, after a write that
-    did not name its partitions, and with ``rescan``, which finds those that other tools have added.
+    did not name its partitions, for another tool's table, and with ``rescan``, which finds the partitions that
+    other tools have added to one of this library's.
     """
     spark, identifier = table.spark, identifier_sql(name)
     described = check_name(table, name)
     table.check_writable()
-    schema, position = table.schema(), table.journal.start()
+    if (schema := table.schema()) is None:
+        raise FileNotFoundError(f"No table is stored at {table.location}")
+    position = table.journal.start() if table.is_defined() else 0
     added = added_columns(spark.table(identifier).schema, schema) if described else None
     if added is None:
         _create(table, name, schema, replacing=bool(described))
     elif added:
         spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({columns_sql(added)})")
     followed = 0 if added is None else int(described.get("table_properties", {}).get(_POSITION, 0))
-    touched = None if rescan else table.journal.between(followed, position)
+    touched = None if rescan or not position else table.journal.between(followed, position)
     if touched is None:
         spark.catalog.recoverPartitions(identifier)
     else:

@@ -27,13 +27,10 @@ class Folder:
 
     def glob(self, pattern: str, limit: int | None = None) -> list[str]:
         """The names that match a pattern, in order."""
-        found = self._matching(pattern)
+        found = self._files.globStatus(self._to_path(f"{escape_glob(self.uri)}/{pattern}")) or ()
         paths = (found[index].getPath().toString() for index in range(len(found))[:limit])
         return [path[len(self.uri) + 1 :] for path in paths]
 
-    def count(self, pattern: str) -> int:
-        return len(self._matching(pattern))
-
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -63,8 +60,5 @@ class Folder:
         """Remove a folder that this run has made, with all it holds."""
         self._files.delete(self._path(name), True)
 
-    def _matching(self, pattern: str):
-        return self._files.globStatus(self._to_path(f"{escape_glob(self.uri)}/{pattern}")) or ()
-
     def _path(self, name: str):
         return self._to_path(f"{self.uri}/{name}")

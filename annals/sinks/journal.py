@@ -1,5 +1,7 @@
 """Which partitions each write to a published table has touched, so that a catalog can catch up."""
 
+import bisect
+import itertools
 import json
 from collections.abc import Collection
 
@@ -18,7 +20,13 @@ class Journal:
         self._folder = folder
 
     def length(self) -> int:
-        return self._folder.count("_journal/*.json")
+        """Entries are numbered without gaps, so a few probes find the end of even a long journal."""
+
+        def is_missing(position: int) -> bool:
+            return not self._folder.exists(_name(position))
+
+        bound = next(filter(is_missing, ((1 << power) - 1 for power in itertools.count())))
+        return bisect.bisect_left(range(bound), True, bound // 2, key=is_missing)
 
     def start(self) -> int:
         """Have all later writes recorded, and return the position that the next will have."""

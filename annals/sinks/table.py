@@ -89,6 +89,10 @@ class Table:
     def exists(self) -> bool:
         return self.schema() is not None
 
+    def is_defined(self) -> bool:
+        """Whether this library has written to the table, rather than only other tools."""
+        return self._newest_definition() is not None
+
     def has_sink_log(self) -> bool:
         """Whether a stream's file sink wrote this folder. Readers then see just the files that its log names."""
         name, steps = _SINK_LOG, self.location.split("/")

@@ -111,10 +111,16 @@ class DatabaseTarget(ManagedTarget):
     partitioning = ""
 
     def read(self) -> DataFrame | None:
-        if not self.spark.catalog.tableExists(self._identifier):
+        """One task reads each year."""
+        if (whole := super().read()) is None:
             return None
         # Texts of any length are large objects, by which many databases cannot group.
-        return self.spark.read.option("pushDownAggregate", "false").table(self._identifier)
+        reader = self.spark.read.option("pushDownAggregate", "false")
+        first, last = whole.agg(F.min(PERIOD), F.max(PERIOD)).first() if PERIOD in whole.columns else (None, None)
+        if first != last:
+            bounds = {"lowerBound": f"{first.year:04d}-07-01", "upperBound": f"{last.year + 1:04d}-07-01"}
+            reader = reader.options(partitionColumn=PERIOD, numPartitions=last.year - first.year + 1, **bounds)
+        return reader.table(self._identifier)
 
     def rebuild(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:

@@ -60,3 +60,19 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_listing_adopting_compacting_and_publishing_folders(spark, tmp_path, capsys):
+    # The files are made up for the test.
+    names = [f"7/main/{GENERAL.prefix}2020_P{stamp}.csv" for stamp in ("06302023", "01182024")]
+    main(["manifest", put_files(tmp_path / "landing", dict.fromkeys(names, b"")), "--save", f"{tmp_path}/manifest"])
+    winners = spark.read.parquet(f"{tmp_path}/manifest").where("is_winner")
+    assert rows_of(winners, "root_id", "file_name") == [(7, names[1].removeprefix("7/main/"))]
+
+    rows = spark.range(0, 12, numPartitions=3).selectExpr("id", "id % 2 AS shard")
+    rows.write.partitionBy("shard").parquet(f"{tmp_path}/foreign")
+    main(["compact", f"{tmp_path}/foreign", "--save", f"{tmp_path}/report"])
+    assert [row[:3] for row in rows_of(spark.read.parquet(f"{tmp_path}/report"))] == [(0, 3, 1), (1, 3, 1)]
+    main(["adopt", f"{tmp_path}/foreign", f"{tmp_path}/adopted"])
+    main(["publish", f"{tmp_path}/adopted", "spark_catalog.adopted.rows"])
+    assert "shard=1" in capsys.readouterr().out and rows_of(spark.table("adopted.rows")) == rows_of(rows)

@@ -1,7 +1,5 @@
 """Work on a few partitions touches no others, and cannot break a stream's table. The rows are made up."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 
@@ -24,19 +22,19 @@ def frame(spark, *rows, columns="value string"):
 def listed(spark, monkeypatch):
     """Tells how many entries the library, and how many files Spark, have listed since it was last asked."""
     metric = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
-    seen, matching = {"own": [], "spark": metric.getCount()}, Folder._matching
+    seen, matching = {"own": [], "spark": metric.getCount()}, Folder.glob
 
-    def counting(folder, pattern):
+    def counting(folder, pattern, limit=None):
         found = matching(folder, pattern)
         seen["own"].append(0 if pattern.startswith("_") else len(found))
-        return found
+        return found[:limit]
 
     def since_last() -> tuple[int, int]:
         counts = sum(seen["own"]), metric.getCount() - seen["spark"]
         seen.update(own=[], spark=metric.getCount())
         return counts
 
-    monkeypatch.setattr(Folder, "_matching", counting)
+    monkeypatch.setattr(Folder, "glob", counting)
     return since_last
 
 
@@ -183,4 +181,25 @@ def test_the_layout_of_another_tools_table_is_read_from_its_folders(spark, tmp_p
     frame(spark, (Y19, "a", 1), columns="name string, n int").write.partitionBy("name", "n").parquet(f"{tmp_path}/t")
     assert Table.open(spark, f"{tmp_path}/t").partition_by == ("name", "n")
     with pytest.raises(FileNotFoundError):
-        Table.open(spark, str(Path(tmp_path, "absent")))
+        Table.open(spark, f"{tmp_path}/absent")
+
+
+def test_another_tools_table_is_rescanned_each_time_and_never_written_to(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    with pytest.raises(FileNotFoundError):
+        publish(table, "spark_catalog.foreign.t")
+    for count, period in enumerate((Y19, Y20), 1):
+        frame(spark, (period, "a")).write.mode("append").partitionBy("src_file_date").parquet(table.location)
+        files = all_files(table)
+        assert publish(table, "spark_catalog.foreign.t").count() == count and all_files(table) == files
+
+
+def test_a_journal_is_kept_once_it_was_started(spark, tmp_path):
+    journal = Table(spark, str(tmp_path)).journal
+    journal.record([("unrecorded",)])
+    assert (journal.length(), journal.start(), journal.start()) == (0, 1, 1)
+    for position in range(1, 18):
+        journal.record([(str(position),)])
+        assert journal.length() == position + 1
+    assert journal.between(16, 18) == {("16",), ("17",)}
+    assert journal.between(0, 18) is None and journal.between(19, 18) is None
