@@ -153,8 +153,9 @@ def test_a_bucketed_change_log_reads_only_the_buckets_of_the_wanted_keys(spark,
         expected |= dict.fromkeys(keys, batch_id)
         log.write(local_frame(spark, [(key, batch_id) for key in keys], schema), batch_id)
     assert rows_of(log.read()) == sorted(expected.items()) and len(log.read().inputFiles()) == 16 + 2
-    one = log.read(among=local_frame(spark, [(8,)], "key bigint"))
-    assert rows_of(one) == [(8, 4)] and len(one.inputFiles()) == 2
+    for key, files in ((7, 2), (8, 1)):
+        one = log.read(among=local_frame(spark, [(key,)], "key bigint"))
+        assert rows_of(one) == [(key, expected[key])] and len(one.inputFiles()) == files
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
