@@ -13,7 +13,7 @@ from annals.operators.projection import select_or_null
 from annals.runtime import concurrently, local_frame
 from annals.sinks.catalog import added_columns
 from annals.sinks.table import SchemaConflict, Table
-from annals.sinks.targets import FolderTarget, Target, in_periods, target_named
+from annals.sinks.targets import FolderTarget, in_periods, target_named
 
 log = logging.getLogger(__name__)
 
