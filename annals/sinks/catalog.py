@@ -44,9 +44,9 @@ def publish(table: Table, name: str, rescan: bool = False) -> DataFrame:
 
     Call it after each write: it creates the schema and the name if the catalog lacks them, shows added,
     renamed and retyped columns, registers written partitions and forgets emptied ones. It never writes
-    data, and dropping the name drops none. All folders are only walked for a new name, after a write that
-    did not name its partitions, for another tool's table, and with ``rescan``, which finds the partitions that
-    other tools have added to one of this library's.
+    data, and dropping the name drops none. All folders are only walked for a new name, after a rewrite, after
+    a failed write that had not named its partitions, for another tool's table, and with ``rescan``, which
+    finds the partitions that other tools have added to one of this library's.
     """
     spark, identifier = table.spark, identifier_sql(name)
     described = check_name(table, name)

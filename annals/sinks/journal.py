@@ -13,7 +13,8 @@ class Journal:
     """One small numbered file per write, beside the data. It is kept only once somebody has started it.
 
     An entry is made before its write. It may name a partition that a failed write left as it was, but a
-    stop between a write and its publication can never hide one.
+    stop between a write and its publication can never hide one. A write that cannot tell its partitions
+    beforehand makes an open entry, and settles it with a second one when it has succeeded.
     """
 
     def __init__(self, folder: Folder):
@@ -35,20 +36,28 @@ class Journal:
     def record(self, partitions: Collection[Partition] | None) -> None:
         """Note a write. None stands for one that cannot tell its partitions beforehand."""
         if position := self.length():
-            self._add(position, partitions)
+            self._add(position, None if partitions is None else list(partitions))
+
+    def settle(self, partitions: Collection[Partition]) -> None:
+        """Name the partitions that the last recorded write turned out to touch."""
+        if position := self.length():
+            self._add(position, {"settled": list(partitions)})
 
     def between(self, start: int, end: int) -> set[Partition] | None:
         """The partitions that some writes touched, or None if the journal cannot tell."""
-        touched = set()
+        touched, is_open = set(), False
         for position in range(start, end):
             entry = json.loads(self._folder.read_text(_name(position)))
-            if entry is None:
+            if isinstance(entry, dict):
+                entry = entry["settled"]
+            elif is_open:
                 return None
-            touched.update(map(tuple, entry))
-        return touched if start <= end else None
+            is_open = entry is None
+            touched.update(map(tuple, entry or ()))
+        return touched if start <= end and not is_open else None
 
-    def _add(self, position: int, partitions: Collection[Partition] | None) -> int:
-        self._folder.create_text(_name(position), json.dumps(None if partitions is None else list(partitions)))
+    def _add(self, position: int, entry: list | dict | None) -> int:
+        self._folder.create_text(_name(position), json.dumps(entry))
         return position + 1
 
 

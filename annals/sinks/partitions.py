@@ -57,6 +57,12 @@ def is_among_sql(columns: Sequence[StructField], partitions: Collection[Partitio
     return f"{key_sql(columns)} IN ({listed})" if partitions else "false"
 
 
+def occurring_sql(columns: Sequence[StructField]) -> str:
+    """SQL for an aggregate: the partitions that some rows are filed in, each as an array of texts."""
+    texts = ", ".join(f"string(key.v{place})" for place in range(len(columns)))
+    return f"transform(collect_set({key_sql(columns)}), key -> array({texts}))"
+
+
 def spec_sql(columns: Sequence[str], partition: Partition) -> str:
     """A partition as ``ALTER TABLE`` names it."""
     steps = (f"{quoted(column)} = {_text_sql(value)}" for column, value in zip(columns, partition, strict=True))

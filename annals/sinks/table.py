@@ -15,7 +15,7 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,7 +24,7 @@ from annals.functions.conversions import quoted
 from annals.runtime import concurrently, few_listing_tasks
 from annals.sinks.hadoop import Folder, escape_glob
 from annals.sinks.journal import Journal
-from annals.sinks.partitions import Partition, as_partitions, directory_of, is_among_sql, partition_of
+from annals.sinks.partitions import Partition, as_partitions, directory_of, is_among_sql, occurring_sql, partition_of
 
 _SINK_LOG = "_spark_metadata"
 _DATA_FILE = "[^._]*"
@@ -153,9 +153,8 @@ class Table:
             within, first = as_partitions(within), self.partition_by[0]
             is_inside = F.expr(is_among_sql(self.partition_fields(rows.schema), within))
             rows = rows.withColumn(first, F.when(is_inside, F.col(first)).otherwise(F.raise_error(_OUT_OF_SCOPE)))
-        self.journal.record(within)
         try:
-            self._writer(rows, "dynamic").save(self.location)
+            self._write(rows, within)
         except PySparkException as error:
             if f"[USER_RAISED_EXCEPTION] {_OUT_OF_SCOPE}" not in str(error):
                 raise
@@ -164,8 +163,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Many appends leave many small files, which ``compact`` merges."""
         self.grow_schema(rows.schema)
-        self.journal.record(None)
-        self._writer(rows).mode("append").save(self.location)
+        self._write(rows, None, appending=True)
 
     def append_once(self, rows: DataFrame, stream: str, batch_id: int) -> None:
         """Add a stream's micro-batch, which may be a replay of its last one.
@@ -186,8 +184,11 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence] | None) -> None:
         """Make ``rows`` the whole content of some partitions, or of all. One without new rows ends up empty."""
         within = None if partitions is None else as_partitions(partitions)
-        old_files = self._one_file_each(self.partitions() if within is None else within)
+        replaced = self.partitions() if within is None else within
+        old_files = self._one_file_each(replaced)
         self.overwrite(rows, within)
+        if within is None:
+            self.journal.record(replaced)
         self._empty_around(old_files)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -272,6 +273,17 @@ class Table:
             version = int((self._newest_definition() or "0").removeprefix("_schema/").removesuffix(".json"))
             self._folder.create_text(f"_schema/{version + 1:05d}.json", json.dumps(new))
 
+    def _write(self, rows: DataFrame, within: list[Partition] | None, appending: bool = False) -> None:
+        """Write and journal some rows. Partitions that were not named are observed as the rows go by."""
+        self.journal.record(within)
+        observation = Observation() if within is None and self.journal.length() else None
+        if observation:
+            rows = rows.observe(observation, F.expr(f"{occurring_sql(self.partition_fields(rows.schema))} AS written"))
+        writer = self._writer(rows).mode("append") if appending else self._writer(rows, "dynamic")
+        writer.save(self.location)
+        if observation and (written := observation.get.get("written")) is not None:
+            self.journal.settle(as_partitions(written))
+
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
         return writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite")

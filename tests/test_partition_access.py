@@ -117,6 +117,58 @@ def test_a_name_catches_up_with_all_writes_since_it_was_published(spark, tmp_pat
     assert (publish(table, name).count(), publish(table, name, rescan=True).count()) == (4, 5)
 
 
+def test_writes_that_name_no_partitions_are_published_without_a_rescan(spark, tmp_path, monkeypatch):
+    table, name = Table(spark, str(tmp_path / "t")), "spark_catalog.unnamed.t"
+    table.overwrite(frame(spark, (Y18, "a"), (Y19, "b")))
+    publish(table, name)
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", None)
+
+    def after(write, rows) -> tuple[set, str]:
+        start = table.journal.length()
+        write(rows)
+        shown = "".join(value for (value,) in rows_of(publish(table, name), "value"))
+        return {day and int(day[:4]) for (day,) in table.journal.between(start, table.journal.length())}, shown
+
+    assert after(table.append, frame(spark, (Y19, "c"), (Y20, "d"), (None, "e"))) == ({2019, 2020, None}, "abcde")
+    assert after(table.overwrite, frame(spark, (Y19, "f"), (Y21, "g")).repartition(3)) == ({2019, 2021}, "adefg")
+    assert after(table.append, frame(spark)) == (set(), "adefg")
+    assert after(table.overwrite, frame(spark, (Y18, "x")).distinct().where("rand() > 2")) == (set(), "adefg")
+    assert after(table.replace_all, frame(spark, (Y20, "h"))) == ({2018, 2019, 2020, 2021, None}, "h")
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 1
+
+
+def test_observed_partitions_are_named_as_their_folders_are(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), ("key", "flag", "n"))
+    rows = [(key, key == "null", -len(key or ""), "v") for key in (None, "", "a/b=c", "é +%41", "null")]
+    start = table.journal.start()
+    table.append(local_frame(spark, rows, "key string, flag boolean, n int, written string"))
+    assert table.journal.between(start, table.journal.length()) == set(table.partitions())
+    assert len(table.partitions()) == 4
+
+
+def test_an_append_that_stops_before_it_is_settled_is_found_by_a_rescan(spark, tmp_path, monkeypatch):
+    table, name = Table(spark, str(tmp_path / "t")), "spark_catalog.unsettled.t"
+    table.overwrite(frame(spark, (Y18, "a")))
+    publish(table, name)
+    with monkeypatch.context() as patch:
+        patch.setattr(table.journal, "settle", lambda partitions: None)
+        table.append(frame(spark, (Y19, "b")))
+    table.append(frame(spark, (Y20, "c")))
+    assert rows_of(publish(table, name), "value") == [("a",), ("b",), ("c",)]
+
+
+def test_a_stream_can_append_to_a_published_table(spark, tmp_path, monkeypatch):
+    table, name, rows = Table(spark, str(tmp_path / "t")), "spark_catalog.fed.t", frame(spark, (Y19, "b"))
+    table.overwrite(frame(spark, (Y18, "a")))
+    publish(table, name)
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", None)
+    rows.write.parquet(str(tmp_path / "inbox"))
+    writer = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox")).writeStream
+    writer = writer.foreachBatch(lambda batch, _: table.append(batch)).option("checkpointLocation", f"{tmp_path}/c")
+    assert writer.trigger(availableNow=True).start().awaitTermination(60)
+    assert rows_of(publish(table, name), "value") == [("a",), ("b",)]
+
+
 def test_a_batch_that_stops_while_its_files_move_in_is_added_once(spark, tmp_path, monkeypatch):
     table, rows, move = Table(spark, str(tmp_path)), frame(spark, (Y19, "a"), (Y20, "b")), Folder.move
 
