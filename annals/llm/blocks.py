@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from annals.llm.vectors import joined
 from annals.operators.skew import Lookup
@@ -70,12 +71,12 @@ class Blocks:
             counted = crowded.join(counted, "anti", apart).unionByName(combined)
         self.rows = counted.select(*rows.columns, F.pmod("lot", F.lit(self.count)).alias("block"), "copies")
 
-    def with_messages(self, messages: DataFrame, work: Callable, schema: str) -> DataFrame:
+    def with_messages(self, messages: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
         """Apply ``work(rows, messages)`` to each block and the messages that name it in ``block``."""
         paired = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
         return paired.applyInArrow(lambda rows, received: work(_in_order(rows), received), schema)
 
-    def with_counts(self, keys_of: Callable, work: Callable, schema: str) -> DataFrame:
+    def with_counts(self, keys_of: Callable, work: Callable, schema: StructType | str) -> DataFrame:
         """Count the well-mixed 64-bit ``keys_of(rows)`` of all blocks; then apply ``work(rows, counts)``."""
         route = Route(self.count)
 
@@ -90,16 +91,30 @@ class Blocks:
 class Route:
     """The fewest ``hops`` that connect some blocks, whose numbers have as many digits in the base ``fan_out``."""
 
-    def __init__(self, blocks: int):
-        self.hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= blocks)
+    def __init__(self, blocks: int, widest: int | None = None):
+        self.hops = next(hops for hops in itertools.count(1) if (widest or FAN_OUT) ** hops >= blocks)
         self.fan_out = next(n for n in itertools.count(math.floor(blocks ** (1 / self.hops))) if n**self.hops >= blocks)
+        self.slices = self.fan_out**self.hops
 
-    def send(self, sender: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Address ascending keys to the sender's own number, with this hop's digit taken from their slice."""
-        slices = (((keys >> 32) * np.uint64(self.fan_out**self.hops)) >> 32).astype(np.int64)
+    def towards(self, sender: int, hop: int, targets: np.ndarray | int) -> np.ndarray | int:
+        """Who is next on the way to each target: the sender's own number, with this hop's digit from the target's."""
         unit = self.fan_out ** (self.hops - 1 - hop)
-        receivers = sender + (slices // unit % self.fan_out - sender // unit % self.fan_out) * unit
-        return _packed(sender, receivers, keys, counts.astype(_count_type(hop)))
+        return sender + (targets // unit % self.fan_out - sender // unit % self.fan_out) * unit
+
+    def relayed(self, messages: DataFrame, pass_on: Callable) -> DataFrame:
+        """Take the messages of the first hop through the others; a ``receiver`` sends ``pass_on(its, route, hop)``."""
+
+        def relay(hop: int) -> Callable:
+            return lambda received: pass_on(received, self, hop)
+
+        for hop in range(1, self.hops):
+            messages = messages.groupBy("receiver").applyInArrow(relay(hop), messages.schema)
+        return messages
+
+    def send(self, sender: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Send ascending keys one hop towards their slices."""
+        slices = (((keys >> 32) * np.uint64(self.slices)) >> 32).astype(np.int64)
+        return _packed(sender, self.towards(sender, hop, slices), keys, counts.astype(_count_type(hop)))
 
     def answers(self, questions: DataFrame, hop: int) -> DataFrame:
         """For the messages of one hop: to each sender, the totals of those of its keys that occur again."""

@@ -13,36 +13,38 @@ every suffix would move each byte ``length`` times, so a sparse suffix array is
    enough prefix, and the bytes before their anchors agree as well.
 
 A very frequent core is not sent to one task: its windows travel one by one, dealt by all their bytes.
+
+No task sends more than ``RUN_FAN_OUT`` runs. With more blocks than that, the sort has several levels:
+runs are merged and split again on the way to their owner, and the spans return in as many hops.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from annals.llm.blocks import Blocks, KeyCounts
+from annals.llm.blocks import Blocks, KeyCounts, Route
 from annals.llm.corpus import read_table, texts
 from annals.llm.string_merge import common_prefixes, front_code, merge_front_coded
 from annals.llm.vectors import ODD, mix, offsets_of, ranges, runs, utf8
 
 WINDOW_BYTES = 200
 
+# A block has about a tenth as many anchors as words, so it sends fewer runs than it would send counts.
+RUN_FAN_OUT = 1024
+
 _SHORTEST_WINDOW = 24
 _WINDOWS_AT_ONCE = 1 << 16
 _NUMBERS, _STRINGS = pa.list_(pa.int32()), pa.list_(pa.binary())
-_SPANS = pa.schema({"block": pa.int64(), "starts": _NUMBERS, "ends": _NUMBERS})
-_RUNS = pa.schema(
-    [
-        *_SPANS,
-        ("slice", pa.int64()),
-        ("anchors", _NUMBERS),
-        ("shared", _NUMBERS),
-        ("tails", _STRINGS),
-        ("lefts", _STRINGS),
-    ]
-)
-_SPANS_DDL = "block long, starts array<int>, ends array<int>"
-_RUNS_DDL = f"{_SPANS_DDL}, slice long, anchors array<int>, shared array<int>, tails array<binary>, lefts array<binary>"
+_SPANS = pa.schema({"receiver": pa.int64(), "blocks": _NUMBERS, "starts": _NUMBERS, "ends": _NUMBERS})
+_SUFFIXES = {"shared": _NUMBERS, "tails": _STRINGS, "lefts": _STRINGS, "anchors": _NUMBERS, "slices": _NUMBERS}
+_RUNS = pa.schema([*_SPANS, *_SUFFIXES.items()])
+# What travels with each suffix of a run.
+_CARRIED = ("lefts", "anchors", "blocks", "slices")
 _RESULT_DDL = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -57,13 +59,15 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_BYTES, hot_core: int =
     if length < _SHORTEST_WINDOW:
         raise ValueError(f"A window must have at least {_SHORTEST_WINDOW} bytes.")
     blocks = Blocks(texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")))
-    slices = blocks.count
+    route = Route(blocks.count, RUN_FAN_OUT)
     sorted_runs = blocks.with_counts(
         lambda rows: _anchors(*utf8(rows["text"]), length)[-1],
-        lambda rows, counts: _sort_block(rows, counts, length, slices, hot_core),
-        _RUNS_DDL,
+        lambda rows, counts: _sort_block(rows, counts, length, route, hot_core),
+        from_arrow_schema(_RUNS),
     )
-    spans = sorted_runs.groupBy("slice").applyInArrow(lambda received: _merge_slice(received, length), _SPANS_DDL)
+    slices = route.relayed(sorted_runs, _pass_runs).groupBy("receiver")
+    found = slices.applyInArrow(lambda received: _merge_slice(received, length, route), from_arrow_schema(_SPANS))
+    spans = route.relayed(found, _pass_spans).selectExpr("receiver AS block", "starts", "ends")
     cleaned = blocks.with_messages(spans, lambda rows, received: _cut_block(rows, received, length), _RESULT_DDL)
     return cleaned.select(F.explode(F.sequence(F.lit(1), "copies")), "*").select("doc_id", "n_bytes", "spans", "kept")
 
@@ -124,8 +128,8 @@ def _originals(raw: bytes, anchor: np.ndarray, first: np.ndarray, end: np.ndarra
     return original == np.arange(len(original)), np.bincount(original, minlength=1)[original] > 1
 
 
-def _sort_block(rows: pa.RecordBatch, counts: KeyCounts, length: int, slices: int, hot_core: int) -> pa.Table:
-    """A block's sorted run for each slice, and one more row with the repeats that it can see by itself."""
+def _sort_block(rows: pa.RecordBatch, counts: KeyCounts, length: int, route: Route, hot_core: int) -> pa.Table:
+    """A block's sorted run for each receiver, and one more row with the repeats that it can see by itself."""
     data, offsets = utf8(rows["text"])
     raw, block = data.tobytes(), rows["block"][0].as_py()
     anchor, first, last, key = _anchors(data, offsets, length)
@@ -143,43 +147,64 @@ def _sort_block(rows: pa.RecordBatch, counts: KeyCounts, length: int, slices: in
     is_original, has_twin = _originals(raw, anchor, first, last + length)
     starts, ends = _union(np.append(starts, first[has_twin]), np.append(ends, last[has_twin] + length), offsets)
 
-    sent = [{"slice": block, "block": block, "starts": starts.tolist(), "ends": ends.tolist()}]
-    owners = key[is_original] % np.uint64(slices)
-    order = np.argsort(owners)
-    items = np.stack([anchor, first, last + length], axis=1)[is_original][order]
-    for owner, part in runs(owners[order]):
-        suffixes, lefts, anchors = zip(
-            *sorted((raw[a:e], raw[f:a], a) for a, f, e in items[part].tolist()), strict=True
-        )
-        shared, tails = front_code(suffixes)
-        sent.append(
-            {"slice": owner, "block": block, "anchors": anchors, "shared": shared, "tails": tails, "lefts": lefts}
-        )
+    sent = [{"receiver": block, "blocks": [block] * len(starts), "starts": starts.tolist(), "ends": ends.tolist()}]
+    owners = (key % np.uint64(route.slices)).astype(np.int64)
+    receivers = route.towards(block, 0, owners[is_original])
+    order = np.argsort(receivers)
+    items = np.stack([anchor, first, last + length, owners], axis=1)[is_original][order]
+    for receiver, part in runs(receivers[order]):
+        sent.append(_run(receiver, sorted((raw[a:e], raw[f:a], a, block, o) for a, f, e, o in items[part].tolist())))
     return pa.Table.from_pylist(sent, _RUNS)
 
 
-def _merge_slice(received: pa.Table, length: int) -> pa.Table:
-    """The repeated spans around the anchors of one slice, for each block that sent any."""
-    is_run = received["anchors"].is_valid()
-    settled = received.filter(received["starts"].is_valid()).select(_SPANS.names).cast(_SPANS)
-    sent = received.filter(is_run).sort_by("block").to_pydict()
-    if not sent["block"]:
-        return settled
-    sizes = [len(anchors) for anchors in sent["anchors"]]
+def _run(receiver: int, ordered: list[tuple]) -> dict:
+    """One message from sorted suffixes, each followed by what is ``_CARRIED``."""
+    suffixes, *carried = zip(*ordered, strict=True)
+    shared, tails = front_code(suffixes)
+    return {"receiver": receiver, "shared": shared, "tails": tails, **dict(zip(_CARRIED, carried, strict=True))}
+
+
+def _opened(received: pa.Table) -> tuple[pa.Table, dict[str, list], Iterator[tuple[int, int, bytes]]]:
+    """The spans among some messages that are already settled, the columns of the runs, and their merge."""
+    sent = received.filter(received["anchors"].is_valid()).to_pydict()
     coded = [zip(shared, tails, strict=True) for shared, tails in zip(sent["shared"], sent["tails"], strict=True)]
-    merged = np.array([(run, shared, len(suffix)) for run, shared, suffix in merge_front_coded(coded)])
-    # Runs keep their order in a merge, so this is each suffix's rank in the merged order.
-    rank = np.argsort(merged[:, 0], kind="stable")
-    lefts = [left[::-1] for run in sent["lefts"] for left in run]
-    nearest, farthest = _repeated_offsets(rank, merged[:, 1], merged[rank, 2], lefts, length)
-    repeated = np.flatnonzero(farthest >= 0)
-    anchors = np.concatenate(sent["anchors"])[repeated]
-    starts, ends = anchors - farthest[repeated], anchors - nearest[repeated] + length
-    found = [
-        {"block": block, "starts": starts[part].tolist(), "ends": ends[part].tolist()}
-        for block, part in runs(np.repeat(sent["block"], sizes)[repeated])
-    ]
-    return pa.concat_tables([settled, pa.Table.from_pylist(found, _SPANS)])
+    return received.filter(received["starts"].is_valid()).cast(_RUNS), sent, merge_front_coded(coded)
+
+
+def _pass_runs(received: pa.Table, route: Route, hop: int) -> pa.Table:
+    """Merge the runs that meet on their way, and split the result into one run for each next receiver."""
+    settled, sent, merge = _opened(received)
+    carried = [zip(*run, strict=True) for run in zip(*(sent[name] for name in _CARRIED), strict=True)]
+    here, onward = received["receiver"][0].as_py(), defaultdict(list)
+    for run, _, suffix in merge:
+        item = (suffix, *next(carried[run]))
+        onward[route.towards(here, hop, item[-1])].append(item)
+    return pa.concat_tables([settled, pa.Table.from_pylist([_run(*run) for run in onward.items()], _RUNS)])
+
+
+def _merge_slice(received: pa.Table, length: int, route: Route) -> pa.Table:
+    """The repeated spans around the anchors of one slice, on their first hop back to their blocks."""
+    spans, sent, merge = _opened(received)
+    if sent["anchors"]:
+        merged = np.array([(run, shared, len(suffix)) for run, shared, suffix in merge])
+        # Runs keep their order in a merge, so this is each suffix's rank in the merged order.
+        rank = np.argsort(merged[:, 0], kind="stable")
+        lefts = [left[::-1] for run in sent["lefts"] for left in run]
+        nearest, farthest = _repeated_offsets(rank, merged[:, 1], merged[rank, 2], lefts, length)
+        blocks, anchors = np.concatenate(sent["blocks"]), np.concatenate(sent["anchors"])
+        around = {"blocks": blocks, "starts": anchors - farthest, "ends": anchors - nearest + length}
+        found = {name: values[farthest >= 0].tolist() for name, values in around.items()}
+        spans = pa.concat_tables([spans, pa.Table.from_pylist([{"receiver": sent["receiver"][0], **found}], _RUNS)])
+    return _pass_spans(spans, route, 0)
+
+
+def _pass_spans(received: pa.Table, route: Route, hop: int) -> pa.Table:
+    """Send spans one hop towards their blocks, in one message for each next receiver."""
+    blocks, starts, ends = (received[name].combine_chunks().flatten() for name in _SPANS.names[1:])
+    towards = route.towards(received["receiver"][0].as_py(), hop, blocks.to_numpy().astype(np.int64))
+    order, (receivers, counts) = np.argsort(towards), np.unique(towards, return_counts=True)
+    cells = (pa.ListArray.from_arrays(offsets_of(counts), values.take(order)) for values in (blocks, starts, ends))
+    return pa.table([receivers, *cells], schema=_SPANS)
 
 
 def _repeated_offsets(

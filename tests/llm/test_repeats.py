@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from annals.llm import blocks, repeats
 from annals.llm.repeats import remove_repeats, repeated_passages
 from annals.llm.string_merge import front_code, merge_front_coded
 from tests.compare import assert_same_rows, rows_of
@@ -60,6 +61,25 @@ def test_matches_around_the_length_are_cut_exactly(spark, no_broadcast, length,
     assert_same_rows(found(remove_repeats(corpus(spark, rows), length, hot_core)), brute_force(rows, length))
 
 
+def test_a_sort_of_several_levels_is_exact_and_bounds_the_messages_of_each_task(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(repeats, "RUN_FAN_OUT", 4)
+    relayed, arrivals = blocks.Route.relayed, []
+
+    def counting(route, messages, pass_on):
+        arrived = relayed(route, messages, pass_on).cache()
+        arrivals.append((route.hops, arrived.count()))
+        return arrived
+
+    monkeypatch.setattr(blocks.Route, "relayed", counting)
+    draw, source = random.Random(1), prose(9, 12_000)
+    starts = (draw.randrange(len(source) - 600) for _ in range(150))
+    rows = [(i, source[start : start + 600]) for i, start in enumerate(starts)] + [(None, None), (7, "z" * 300)]
+    assert_same_rows(found(remove_repeats(corpus(spark, rows), 50, 4)), brute_force(rows, 50))
+    # Each of the 64 slices gets at most four runs, and one row of the spans that its block settled alone.
+    assert [(hops, count <= 64 * (4 + 1)) for hops, count in arrivals] == [(3, True), (3, True)]
+
+
 def test_nothing_to_compare(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
     assert found(remove_repeats(corpus(spark, [(1, None)]))) == [(1, 0, [], b"")]
