@@ -4,7 +4,8 @@ Texts that agree on a whole band of their signatures share a bucket. Each is fir
 its buckets' leaders, which settles even a huge group of near copies in linear work. In buckets that
 still hold several classes, the texts outside the leader's class are then verified against all the
 others, so no link that the bands can find is lost. Large groups are cut into tiles of bounded size,
-and a task returns only the links that join two classes.
+and a task returns only the links that join two classes. A crowd that would fill many rows of tiles is
+first split by an exact prefix filter.
 
 Texts are named by their ``id``, a digest, so exact copies are one text throughout.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.corpus import keyed_rows, row_key, text_digest, without
+from annals.llm.prefix_filter import split_into_circles
 from annals.llm.vectors import joined, offsets_of, ranges
 from annals.operators.components import connected_components
 from annals.operators.skew import Lookup
@@ -35,6 +37,9 @@ VECTOR_DDL = "signature binary, total double, keys binary, weights binary"
 TILE_BYTES = 4 << 20
 _ROW_BYTES = 2048
 
+# With at most so many rows of tiles, the work is linear without the prefix filter. The links are the same.
+_UNFILTERED_ROWS = 2
+
 
 def vector(signature: np.ndarray, total: float, keys: np.ndarray, weights: np.ndarray) -> dict:
     """What verification needs of a text: its total weight, and the shingles that others may hold too."""
@@ -116,15 +121,31 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("id", "root")
 
 
-def _verify(seats: DataFrame, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Links that connect each pivot of a home with all the texts there that are similar to it."""
-    seats = scratch.store(seats.distinct(), "seats")
+def _tiles(seats: DataFrame) -> Lookup:
+    """The ``tile_rows`` and ``tile_columns`` of each home that does not fit in one tile."""
     share = f"(size + {_ROW_BYTES}) / {TILE_BYTES}"
     tiles = seats.groupBy("home").agg(
         F.expr(f"greatest(ceil(sum(IF(is_pivot, {share}, 0))), 1) AS tile_rows"),
         F.expr(f"ceil(sum({share})) AS tile_columns"),
     )
-    tiled = Lookup(tiles.where("tile_columns > 1"), ["home"]).join(seats, "left", ["id"]).selectExpr(
+    return Lookup(tiles.where("tile_columns > 1"), ["home"])
+
+
+def _sized(seats: DataFrame, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The seats with the ``_tiles`` of their homes, once crowded homes have been split."""
+    tiles, is_crowded = _tiles(seats), F.expr(f"coalesce(tile_rows, 1) > {_UNFILTERED_ROWS}")
+    sized = tiles.join(seats, "left", ["id"])
+    if tiles.is_empty or tiles.frame.where(is_crowded).isEmpty():
+        return sized
+    crowds = sized.where(is_crowded).withColumn("lots", F.col("tile_columns"))
+    split = sized.where(~is_crowded).unionByName(split_into_circles(crowds, vectors, threshold, scratch).drop("lots"))
+    split = scratch.store(split.select(*seats.columns), "circles")
+    return _tiles(split).join(split, "left", ["id"])
+
+
+def _verify(seats: DataFrame, vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Links that connect each pivot of a home with all the texts there that are similar to it."""
+    tiled = _sized(scratch.store(seats.distinct(), "seats"), vectors, threshold, scratch).selectExpr(
         "home",
         "id",
         "class",

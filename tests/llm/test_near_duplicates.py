@@ -4,6 +4,7 @@ import itertools
 import math
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -62,8 +63,11 @@ def families() -> list[tuple]:
 @pytest.mark.parametrize("classes_of, weighted", [(jaccard_classes, False), (weighted_classes, True)])
 def test_classes_equal_those_of_all_pairs_when_groups_are_tiled(spark, no_broadcast, monkeypatch, classes_of, weighted):
     monkeypatch.setattr(linking, "TILE_BYTES", 20_000)
+    monkeypatch.setattr(linking, "_UNFILTERED_ROWS", 1)
+    monkeypatch.setattr(linking, "split_into_circles", Mock(wraps=linking.split_into_circles))
     rows = [*odd_rows(), *families()]
     classes = classes_of(corpus(spark, rows))
+    assert linking.split_into_circles.called
     assert_same_rows(rows_of(classes, "doc_id", "class_id", "class_size"), brute_force(rows, weighted))
     kept = classes.where("keep").collect()
     assert sum(row.class_size for row in kept) == len(rows) and all(row.doc_id == row.class_id for row in kept)
