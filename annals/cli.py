@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.datasets import DATASETS, GENERAL, ColumnTypes, Dataset
+from annals.functions.conversions import identifier_sql
 from annals.jobs import all_jobs
 from annals.operators.frames import stack_datasets
 from annals.plans import shards, unpack
@@ -22,10 +23,12 @@ from annals.plans.inventory import landing_manifest, missing_archives
 from annals.plans.migration import Migration, migrate_table
 from annals.plans.promotion import promote
 from annals.plans.record_tables import write_record_tables
+from annals.plans.roots import audit_roots, load_changed_roots
 from annals.plans.settings import as_stored, remember
 from annals.quality.column_types import suggest_types
 from annals.runtime import build_session, local_frame
-from annals.sinks.catalog import identifier_sql, publish, warehouse_folder
+from annals.sinks.catalog import check_name, publish, warehouse_folder
+from annals.sinks.sharded import ShardedTable
 from annals.sinks.table import Snapshot, Table
 from annals.sources.archives import find_archives
 from annals.sources.landing import landing_roots
@@ -130,11 +133,41 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the tables with their source files row for row, and reload the years that differ."""
 
     def audit(spark: SparkSession, dataset: Dataset, landing: str, table: Table, today: date) -> DataFrame:
-        return audit_table(table, dataset, landing, Snapshot(spark, f"{table.location}_differences"), today)
+        return audit_table(table, dataset, landing, _differences(table), today, options.years)
 
     return _load_each(spark, options, audit)
 
 
+def _load_roots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load only the unpacked files of any root that have changed. Also restarts a stopped load of many roots."""
+    return _keep_each_in_step(spark, options, load_changed_roots)
+
+
+def _audit_roots(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare the tables with the unpacked files of all roots, and reload the roots and years that differ."""
+
+    def audit(sharded: ShardedTable, dataset: Dataset, landing: str, today: date) -> DataFrame:
+        return audit_roots(sharded, dataset, landing, _differences(sharded.table), today)
+
+    return _keep_each_in_step(spark, options, audit)
+
+
+def _keep_each_in_step(spark: SparkSession, options: argparse.Namespace, job: Callable) -> DataFrame:
+    reports = {}
+    for dataset in _datasets(options):
+        name = f"{options.catalog}.{options.schema}.{dataset.name}"
+        sharded = ShardedTable(spark, warehouse_folder(spark, name, options.warehouse))
+        check_name(sharded.table, name)
+        dataset = as_stored(sharded.table, dataset, options.multiline)
+        reports[dataset.name] = job(sharded, dataset, options.landing, options.date)
+        publish(sharded.table, name)
+    return stack_datasets(reports, "*")
+
+
+def _differences(table: Table) -> Snapshot:
+    return Snapshot(table.spark, f"{table.location}_differences")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the small files of a stored table, partition by partition."""
     return compact(Table.open(spark, options.table), options.target_bytes)
@@ -240,7 +273,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load-plausible", _load_plausible, *load, "--max-loss")
     command("load-archives", _load_archives, "landing", "warehouse", "--deny", "--date", "--rename", "--multiline")
     command("publish-archives", _publish_archives, *load, "--deny")
-    command("audit", _audit, *load)
+    command("load-roots", _load_roots, *load)
+    command("audit", _audit, *load, "--years")
+    command("audit-roots", _audit_roots, *load)
     command("compact", _compact, "table", "--target-bytes")
     command("adopt", _adopt, "table", "new_table")
     command("publish", _publish, "table", "name", "--rescan")
@@ -280,7 +315,7 @@ _ARGUMENTS = {
     "--years": {"nargs": "+", "type": int, "help": "load only these years"},
     "new_table": {"help": "the folder for the new table"},
     "name": {"help": "the table's name, as catalog.schema.table"},
-    "--name": {"help": "the catalog name that is to show the result"},
+    "--name": {"help": "a further catalog name that is to show the result"},
     "--rescan": {"action": "store_true", "help": "also find the partitions that other tools have added"},
     "--renames": {"nargs": "*", "default": [], "type": lambda pair: pair.split("="), "metavar": "OLD=NEW"},
     "--ints": {"nargs": "*", "default": [], "help": "columns to read as int"},

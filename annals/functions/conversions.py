@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def identifier_sql(name: str) -> str:
+    """A catalog name as SQL, with each of its steps quoted."""
+    return ".".join(map(quoted, name.split(".")))
+
+
 def literal(text: str) -> str:
     """Any text as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,14 +1,12 @@
 """Checking that a stored table still equals its source files, and reloading the years that do not."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from annals.datasets import PERIOD, PROVENANCE, Dataset
-from annals.functions.aggregates import exprs
-from annals.functions.conversions import quoted
-from annals.operators.frames import union_all
+from annals.datasets import PERIOD, Dataset
+from annals.operators.reconcile import checksums, unmatched_rows
 from annals.plans.ingest import load_files, plan_load, scan_typed
 from annals.plans.settings import as_stored
 from annals.runtime import local_frame
@@ -21,9 +19,14 @@ _REPORT = (
 
 
 def audit_table(
-    table: Table, dataset: Dataset | None, landing: str, differences: Snapshot, load_date: date
+    table: Table,
+    dataset: Dataset | None,
+    landing: str,
+    differences: Snapshot,
+    load_date: date,
+    years: Collection[int] | None = None,
 ) -> DataFrame:
-    """Compare each period with its winning file, row for row, and reload it if they differ.
+    """Compare each period, or those of some ``years``, with its winning file, row for row, and reload it if they differ.
 
     Rows compare on all columns but lineage, and each copy needs a partner of its own. Those without
     one go to ``differences``, with their numbers of ``_missing`` and ``_extra`` copies. A period's
@@ -34,26 +37,21 @@ def audit_table(
     """
     table.check_writable()
     spark, dataset = table.spark, as_stored(table, dataset)
-    files = plan_load(spark, landing, [dataset])
-    published = scan_typed(spark, dataset, files, load_date)
-    both = union_all([published.withColumn("_side", F.lit(1)), table.read().withColumn("_side", F.lit(-1))])
-    content = [quoted(column) for column in both.columns if column not in (*PROVENANCE, "_side")]
-    row_hash = f"CAST(xxhash64(to_json(struct({', '.join(content)}))) AS decimal(20, 0))"
-    sums = both.groupBy(PERIOD).agg(*exprs("count_if(_side > 0)", "count_if(_side < 0)", f"sum(_side * {row_hash})"))
+    files = [file for file in plan_load(spark, landing, [dataset]) if years is None or file.period.year in years]
+    partitions = None if years is None else [(date(year, 12, 31),) for year in years]
+    sums = checksums(scan_typed(spark, dataset, files, load_date), table.read(partitions), [PERIOD])
     seen = {period: figures for period, *figures in sums.collect()}
 
-    suspects = [period for period, (filed, kept, balance) in seen.items() if filed != kept or balance]
-    balances = both.where(F.col(PERIOD).isin(suspects)).groupBy(PERIOD, *content).agg(F.sum("_side").alias("_side"))
-    unequal = balances.where("_side != 0")
-    differences.replace(
-        unequal.selectExpr(PERIOD, "greatest(_side, 0) AS _missing", "greatest(-_side, 0) AS _extra", *content)
-    )
+    suspects = {period for period, (_, _, is_suspect) in seen.items() if is_suspect}
+    published = scan_typed(spark, dataset, [file for file in files if file.period in suspects], load_date)
+    differences.replace(unmatched_rows(published, table.read(zip(suspects)), [PERIOD]))
     totals = differences.read().groupBy(PERIOD).sum("_missing", "_extra")
     unmatched = {period: figures for period, *figures in totals.collect()}
 
+    after = {period: kept for period, (_, kept, _) in seen.items() if period not in suspects}
     if damaged := [file for file in files if file.period in unmatched]:
         load_files(table, dataset, damaged, load_date)
-    after = dict(table.read().groupBy(PERIOD).count().collect())
+    after.update(table.read(zip(suspects)).groupBy(PERIOD).count().collect())
     actions = {file.period: "reloaded" if file in damaged else "sound" for file in files}
     report = [
         (day, *seen.get(day, (0, 0))[:2], *unmatched.get(day, (0, 0)), actions.get(day, "orphaned"), after.get(day, 0))

@@ -20,7 +20,7 @@ from annals.sources.archives import (
     YEARLY_PREFIX,
     without_denied,
 )
-from annals.sources.landing import MAIN, landing_roots, list_files
+from annals.sources.landing import MAIN, main_files
 from annals.sources.records import read_table
 
 # A year is first published two years on, and a release republishes seven years.
@@ -62,8 +62,7 @@ def file_manifest(listing: DataFrame) -> DataFrame:
 
 def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_manifest`` of the files that lie in a landing folder's roots now. Executors list them all."""
-    folders = landing_roots(spark, landing).selectExpr("root_id", f"concat(root, '/{MAIN}') AS directory")
-    return file_manifest(list_files(folders).withColumn("folder", F.lit(MAIN)))
+    return file_manifest(main_files(spark, landing).withColumn("folder", F.lit(MAIN)))
 
 
 def missing_releases(

@@ -14,6 +14,7 @@ from annals.datasets import EXACT_AMOUNT, OWN_COLUMNS, ColumnTypes, Dataset
 from annals.functions.conversions import converted_sql, literal, money_sql, quoted
 from annals.plans.settings import as_properties, as_stored
 from annals.runtime import local_frame
+from annals.sinks.catalog import republish
 from annals.sinks.table import SchemaConflict, Table
 
 _REPORT = (
@@ -112,7 +113,7 @@ class Migration:
 def migrate_table(
     table: Table, renames: Mapping[str, str], types: ColumnTypes = ColumnTypes(), dataset: Dataset | None = None
 ) -> DataFrame:
-    """Apply a ``Migration``, and return its preview. Publish the table again to show the new columns.
+    """Apply a ``Migration``, and return its preview. The table's catalog names then show the new columns.
 
     No row is lost if it fails: the table is then either as it was, or readable in its new form and finished
     by the next call. Migrating twice equals migrating once.
@@ -120,4 +121,5 @@ def migrate_table(
     migration = Migration(table, renames, types, dataset)
     report = local_frame(table.spark, migration.preview().collect(), _REPORT)
     migration.apply()
+    republish(table)
     return report

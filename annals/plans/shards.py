@@ -1,48 +1,28 @@
 """From the ZIP archives of many landing roots to tables, in one run."""
 
-import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.datasets import (
-    DATASETS,
-    EXACT_AMOUNT,
-    LINEAGE,
-    LOAD_DATE,
-    PERIOD,
-    ROOT_GROUP,
-    SOURCE_FILE,
-    SOURCE_ROOT,
-    Dataset,
-)
+from annals.datasets import DATASETS, EXACT_AMOUNT, LOAD_DATE, PERIOD, SOURCE_FILE, SOURCE_ROOT, Dataset
 from annals.functions.aggregates import TOTAL, exprs, total
 from annals.operators.frames import stack_datasets, union_all
 from annals.operators.manifest import describe_files, latest_per_period
-from annals.plans.ingest import check_files, scan_typed
 from annals.plans.promotion import promote
-from annals.plans.settings import as_stored, remember
+from annals.plans.settings import as_stored
 from annals.plans.unpack import problems, restore_members
-from annals.runtime import Scratch, checkpoint_observing, concurrently, few_listing_tasks
+from annals.plans.waves import FILES_PER_WAVE, RESERVED, Waves, load_waves, with_root
+from annals.runtime import Scratch, few_listing_tasks
 from annals.sinks.catalog import SESSION_CATALOG, publish, warehouse_folder
-from annals.sinks.sharded import ShardedTable, group_sql
+from annals.sinks.sharded import ShardedTable
 from annals.sinks.table import Snapshot
 from annals.sinks.targets import target_named
-from annals.sources.csv_files import SourceFile, collect_files, scan_csv, with_headers
+from annals.sources.csv_files import collect_files, scan_csv, with_headers
 from annals.sources.landing import MAIN, SUPPLEMENT, landing_roots
 
-log = logging.getLogger(__name__)
-
-_RESERVED = (*LINEAGE, SOURCE_ROOT, ROOT_GROUP)
-_SMALL_FILE_BYTES = 16 << 20
-_FILES_PER_WAVE = 20_000
-
-# The files of one partition share a wave, so that no partition is written twice.
-_PARTITION_HASH = f"xxhash64(period, {group_sql('root_id')})"
-
 
 @dataclass(frozen=True)
 class ArchiveLoad:
@@ -60,7 +40,7 @@ def load_archives(
     load_date: date,
     denied: Collection[str] = (),
     datasets: Sequence[Dataset] = DATASETS,
-    files_per_wave: int = _FILES_PER_WAVE,
+    files_per_wave: int = FILES_PER_WAVE,
     keep_existing: bool = False,
     multiline: bool | None = None,
 ) -> ArchiveLoad:
@@ -82,11 +62,9 @@ def load_archives(
     unpack_problems = Snapshot(spark, f"{warehouse}/unpack_problems")
     unpack_problems.replace(problems(members))
     winners = latest_per_period(describe_files(_supplied(members, MAIN), datasets), ["root_id"])
-    winners, seen = checkpoint_observing(with_headers(winners), files="count(*)")
-    check_files(collect_files(winners.dropDuplicates(["dataset", "header"])), datasets, _RESERVED)
-    for files in _waves(winners, seen.get("files", 0) // files_per_wave + 1, _PARTITION_HASH):
-        _load_wave(spark, check_files(files, datasets, _RESERVED), tables, datasets, load_date)
-    return ArchiveLoad(tables, _report(winners, tables), unpack_problems.read())
+    waves = Waves(with_headers(winners), files_per_wave)
+    load_waves(waves, tables, datasets, load_date)
+    return ArchiveLoad(tables, _report(waves.files, tables), unpack_problems.read())
 
 
 def publish_archives(
@@ -124,7 +102,7 @@ def publish_archives(
 
 
 def load_profiles(
-    spark: SparkSession, landing: str, location: str, load_date: date, files_per_wave: int = _FILES_PER_WAVE
+    spark: SparkSession, landing: str, location: str, load_date: date, files_per_wave: int = FILES_PER_WAVE
 ) -> DataFrame:
     """Unpack the supplement archives, and replace the profile table with all their CSV lists.
 
@@ -133,23 +111,16 @@ def load_profiles(
     """
     members = restore_members(landing_roots(spark, landing), folder=SUPPLEMENT)
     lists = with_headers(_supplied(members, SUPPLEMENT).where("file_name ILIKE '%.csv'"))
-    lists, seen = checkpoint_observing(lists, files="count(*)")
     table = Snapshot(spark, location)
     with Scratch(spark, "profiles") as scratch, few_listing_tasks(spark):
         staged = [
-            scratch.store(_with_root(scan_csv(spark, [file.with_usable_columns(_RESERVED) for file in files])), "wave")
-            for files in _waves(lists, seen.get("files", 0) // files_per_wave + 1, "xxhash64(path)")
+            scratch.store(with_root(scan_csv(spark, [file.with_usable_columns(RESERVED) for file in files])), "wave")
+            for files in map(collect_files, Waves(lists, files_per_wave, "xxhash64(path)"))
         ]
         table.replace(union_all(staged).withColumn(LOAD_DATE, F.lit(load_date)))
     return table.read()
 
 
-def _waves(files: DataFrame, count: int, dealt_by: str) -> Iterator[list[SourceFile]]:
-    for wave in range(count):
-        log.info("Wave %d of %d", wave + 1, count)
-        yield collect_files(files.where(f"pmod({dealt_by}, {count}) = {wave}"))
-
-
 def _supplied(members: DataFrame, folder: str) -> DataFrame:
     return members.where(f"supplies AND folder = '{folder}'").selectExpr(
         "root_id",
@@ -160,29 +131,6 @@ def _supplied(members: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _load_wave(
-    spark: SparkSession,
-    files: Sequence[SourceFile],
-    tables: Mapping[str, ShardedTable],
-    datasets: Sequence[Dataset],
-    load_date: date,
-) -> None:
-    def load(dataset: Dataset) -> None:
-        own = [file for file in files if file.dataset == dataset.name]
-        rows = _with_root(scan_typed(spark, dataset, own, load_date))
-        remember(tables[dataset.name].table, dataset, tables[dataset.name].filed(rows).schema)
-        small = sum(file.size_bytes for file in own) < len(own) * _SMALL_FILE_BYTES
-        tables[dataset.name].replace(rows, [(file.period, file.root_id) for file in own], gather=small)
-
-    with few_listing_tasks(spark):
-        concurrently(spark, load, datasets)
-
-
-def _with_root(rows: DataFrame) -> DataFrame:
-    """A scan of no files has no root column."""
-    return rows if SOURCE_ROOT in rows.columns else rows.selectExpr("*", f"0L AS {SOURCE_ROOT}")
-
-
 def _report(winners: DataFrame, tables: Mapping[str, ShardedTable]) -> DataFrame:
     loaded = winners.selectExpr(
         "root_id", "dataset", f"period AS {PERIOD}", f"file_name AS {SOURCE_FILE}", "archive_name"

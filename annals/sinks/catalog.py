@@ -7,14 +7,15 @@ partitions that were written since, so it costs the same for a table of ten part
 import itertools
 import json
 from collections.abc import Collection, Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from annals.functions.conversions import literal, quoted
+from annals.functions.conversions import identifier_sql, literal, quoted
 from annals.sinks.hadoop import Folder
 from annals.sinks.partitions import Partition, spec_sql
-from annals.sinks.table import SchemaConflict, Table
+from annals.sinks.table import NAMES, SchemaConflict, Table
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -54,6 +55,8 @@ def publish(table: Table, name: str, rescan: bool = False) -> DataFrame:
     if (schema := table.schema()) is None:
         raise FileNotFoundError(f"No table is stored at {table.location}")
     position = table.journal.start() if table.is_defined() else 0
+    if position and name not in (names := table.properties().get(NAMES, [])):
+        table.grow_schema(schema, **{NAMES: [*names, name]})
     added = added_columns(spark.table(identifier).schema, schema) if described else None
     if added is None:
         _create(table, name, schema, replacing=bool(described))
@@ -73,6 +76,13 @@ def publish(table: Table, name: str, rescan: bool = False) -> DataFrame:
     return spark.table(identifier)
 
 
+def republish(table: Table) -> None:
+    """Bring all of a table's names up to date, except those that have since been given to other data."""
+    for name in table.names():
+        with suppress(SchemaConflict):
+            publish(table, name)
+
+
 def check_name(table: Table, name: str) -> dict | None:
     """Refuse a name that stands for anything but this table's folder, and describe one that does."""
     spark, identifier = table.spark, identifier_sql(name)
@@ -93,10 +103,6 @@ def added_columns(old: StructType, new: StructType) -> list[StructField] | None:
     return None
 
 
-def identifier_sql(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
-
-
 def columns_sql(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 

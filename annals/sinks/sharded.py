@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.datasets import PERIOD, ROOT_GROUP, SOURCE_ROOT
+from annals.functions.conversions import quoted
 from annals.operators.frames import union_all
 from annals.runtime import local_frame
 from annals.sinks.table import Table
 
 _GROUP_BITS = 8
 
+# The period and root of the rows that one file stands for.
+Shard = tuple[date, int]
+
 
 def group_sql(root_id: str) -> str:
     """SQL for the group of 256 neighbouring roots that share a partition."""
@@ -29,25 +33,34 @@ class ShardedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.table = Table(spark, location, (PERIOD, ROOT_GROUP))
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop(ROOT_GROUP)
+    def read(self, shards: Collection[Shard] | None = None) -> DataFrame:
+        """All rows, or those of some shards, for which only their own partitions are listed."""
+        return (self.table.read() if shards is None else self._in_partitions_of(shards, "semi")).drop(ROOT_GROUP)
 
     @staticmethod
     def filed(rows: DataFrame) -> DataFrame:
         """Rows with the group that they are stored under."""
         return rows.withColumn(ROOT_GROUP, F.expr(group_sql(SOURCE_ROOT)))
 
-    def replace(self, rows: DataFrame, shards: Collection[tuple[date, int]], gather: bool = False) -> None:
+    def replace(self, rows: DataFrame, shards: Collection[Shard], gather: bool = False) -> None:
         """Make ``rows`` the whole content of the listed periods and roots.
 
         With ``gather``, rows are shuffled into files of a good size. That pays if the sources are small.
         """
-        partitions = {(period, root_id >> _GROUP_BITS) for period, root_id in shards}
         rows = self.filed(rows)
-        if partitions and self.table.schema():
-            listed = local_frame(rows.sparkSession, shards, f"{PERIOD} date, {SOURCE_ROOT} bigint")
-            neighbours = self.table.read(partitions).join(listed, [PERIOD, SOURCE_ROOT], "anti")
+        if shards and self.table.schema():
+            neighbours = self._in_partitions_of(shards, "anti")
             # This looks at one column only, and spares a full reload from reading the old rows.
             if not neighbours.isEmpty():
                 rows = union_all([rows, neighbours])
-        self.table.replace(rows.hint("rebalance", PERIOD, ROOT_GROUP) if gather else rows, partitions)
+        self.table.replace(rows.hint("rebalance", PERIOD, ROOT_GROUP) if gather else rows, _partitions_of(shards))
+
+    def _in_partitions_of(self, shards: Collection[Shard], how: str) -> DataFrame:
+        """Of the partitions that some shards lie in: their own rows (semi), or their neighbours' (anti)."""
+        rows = self.table.read(_partitions_of(shards))
+        listed = local_frame(self.table.spark, shards, f"{PERIOD} date, {SOURCE_ROOT} bigint")
+        return rows.join(listed, [PERIOD, SOURCE_ROOT], how).select(*map(quoted, rows.columns))
+
+
+def _partitions_of(shards: Collection[Shard]) -> set[tuple[date, int]]:
+    return {(period, root_id >> _GROUP_BITS) for period, root_id in shards}

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from annals.datasets import PERIOD
-from annals.functions.conversions import quoted
+from annals.functions.conversions import identifier_sql, quoted
 from annals.runtime import concurrently, few_listing_tasks
 from annals.sinks.hadoop import Folder, escape_glob
 from annals.sinks.journal import Journal
 from annals.sinks.partitions import Partition, as_partitions, directory_of, is_among_sql, occurring_sql, partition_of
 
+# The property that lists a table's catalog names.
+NAMES = "names"
+
 _SINK_LOG = "_spark_metadata"
 _DATA_FILE = "[^._]*"
 _OUT_OF_SCOPE = "Rows lie outside the periods or partitions being replaced"
@@ -86,6 +89,11 @@ class Table:
     def properties(self) -> dict:
         return self._definition().get("properties", {})
 
+    def names(self) -> list[str]:
+        """The names that the table was published under, as far as this session's catalog has them."""
+        given = self.properties().get(NAMES, ())
+        return [name for name in given if self.spark.catalog.tableExists(identifier_sql(name))]
+
     def exists(self) -> bool:
         return self.schema() is not None
 
@@ -180,6 +188,7 @@ class Table:
         names = [name.removeprefix(f"{aside}/") for name in waiting]
         self.journal.record({partition_of(name.rpartition("/")[0]) for name in names})
         concurrently(self.spark, lambda name: self._folder.move(f"{aside}/{name}", name), names)
+        self._refresh_names()
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence] | None) -> None:
         """Make ``rows`` the whole content of some partitions, or of all. One without new rows ends up empty."""
@@ -283,6 +292,12 @@ class Table:
         writer.save(self.location)
         if observation and (written := observation.get.get("written")) is not None:
             self.journal.settle(as_partitions(written))
+        self._refresh_names()
+
+    def _refresh_names(self) -> None:
+        """A session remembers the files behind a name, and would go on looking for those that are gone."""
+        for name in self.names():
+            self.spark.catalog.refreshTable(identifier_sql(name))
 
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
@@ -309,6 +324,8 @@ class Table:
                 writer.partitionBy("unused").parquet(f"{self.location}/{data_file.rpartition('/')[0]}")
 
         concurrently(self.spark, empty, data_files)
+        if data_files:
+            self._refresh_names()
 
 
 class Snapshot:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.datasets import PERIOD
+from annals.functions.conversions import identifier_sql
 from annals.sinks.catalog import (
     SESSION_CATALOG,
     UnsupportedCatalog,
     added_columns,
     check_name,
     columns_sql,
-    identifier_sql,
     publish,
     warehouse_folder,
 )

@@ -73,9 +73,9 @@ class SourceFile:
 
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Add the ``header`` of each ``path``. Executors read it, and nothing behind it."""
+    """Add the ``header`` of each ``path``, and whether it ``has_rows``. Executors read just two lines."""
     spread = files.repartition(task_count(files.sparkSession), "path")
-    return run_task(spread, read_first_lines, "header string")
+    return run_task(spread, read_first_lines, "header string, has_rows boolean")
 
 
 def collect_files(files: DataFrame) -> list[SourceFile]:

@@ -105,13 +105,14 @@ def list_subfolders(rows: Rows) -> Rows:
 
 
 def read_first_lines(rows: Rows) -> Rows:
-    """For each ``path``: its first line that is not blank, as ``header``."""
+    """For each ``path``: its first line that is not blank, as ``header``, and whether it ``has_rows`` below."""
     storage = Storage()
     for row in rows:
         files, path = storage.locate(row["path"])
         with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="\n") as lines:
-            header = next((line for line in lines if line.strip(_WHITE_SPACE)), "")
-        yield {**row, "header": header.removesuffix("\n").removesuffix("\r")}
+            filled = (line for line in lines if line.strip(_WHITE_SPACE))
+            header, has_rows = next(filled, ""), any(filled)
+        yield {**row, "header": header.removesuffix("\n").removesuffix("\r"), "has_rows": has_rows}
 
 
 def read_zip_directories(rows: Rows) -> Rows:

@@ -54,6 +54,11 @@ def list_unpacked(roots: DataFrame) -> DataFrame:
     return list_files(directories, recursive=True)
 
 
+def main_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The files that lie directly in each root's ``main`` folder, with their ``root_id``."""
+    return list_files(landing_roots(spark, landing).selectExpr("root_id", f"concat(root, '/{MAIN}') AS directory"))
+
+
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """The files that lie directly in one folder."""
     return list_files(_directory(spark, folder))

@@ -117,6 +117,19 @@ def test_a_name_catches_up_with_all_writes_since_it_was_published(spark, tmp_pat
     assert (publish(table, name).count(), publish(table, name, rescan=True).count()) == (4, 5)
 
 
+def test_a_name_stays_readable_while_its_files_are_replaced(spark, tmp_path):
+    table, name = Table(spark, str(tmp_path / "t")), "spark_catalog.readable.t"
+    table.append(frame(spark, (Y19, "a"), *[(Y20, "b")] * 4).repartition(4))
+    assert len(rows_of(publish(table, name))) == 5
+    compact(Table.open(spark, table.location))
+    assert rows_of(spark.table(name), "value") == [("a",), *[("b",)] * 4]
+    table.replace_periods(frame(spark, (Y20, "c"), (Y21, "unpublished")), [Y19, Y20, Y21])
+    assert rows_of(spark.table(name), "value") == [("c",)]
+    spark.sql(f"DROP TABLE {name}")
+    table.clear([(Y20,)])
+    assert table.names() == []
+
+
 def test_writes_that_name_no_partitions_are_published_without_a_rescan(spark, tmp_path, monkeypatch):
     table, name = Table(spark, str(tmp_path / "t")), "spark_catalog.unnamed.t"
     table.overwrite(frame(spark, (Y18, "a"), (Y19, "b")))

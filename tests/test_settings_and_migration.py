@@ -111,6 +111,17 @@ def test_a_migrated_table_equals_one_that_was_loaded_with_the_new_settings(spark
     assert rows_of(added, RESEARCH.amount, "profile_id", "date_of_payment") == [(0.105, "007", date(2018, 1, 2))]
 
 
+def test_a_migration_brings_the_names_that_are_still_the_tables_up_to_date(spark, old_table):
+    kept, given_away = "spark_catalog.renaming.kept", "spark_catalog.renaming.given_away"
+    for name in (kept, given_away):
+        publish(old_table, name).collect()
+    spark.sql(f"DROP TABLE {given_away}")
+    spark.sql(f"CREATE VIEW {given_away} AS SELECT 1 AS other")
+    migrate_table(old_table, RESEARCH.former_columns, DATED)
+    assert rows_of(spark.table(kept), *old_table.read().columns) == rows_of(old_table.read())
+    assert "amount" not in spark.table(kept).columns and spark.table(given_away).columns == ["other"]
+
+
 def test_a_renamed_column_only_fills_nulls_and_renames_add_up(table, tmp_path):
     load_table(table, land(tmp_path / "main", y2020="A,B,X,Y\n1,,x,y\n2,3\n4,4\n"), TODAY, GENERAL)
     renames = {"a": "b", "x": "y", "y": "z"}

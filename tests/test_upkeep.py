@@ -33,6 +33,16 @@ def test_the_audit_counts_each_copy_and_reloads_only_what_differs(spark, tmp_pat
     assert {path.parent.name[-10:-6] for path in sound & data_files(tmp_path / "table")} == {"2018", "2019"}
 
 
+def test_an_audit_of_some_years_leaves_the_others_unread(spark, tmp_path):
+    table, differences = Table(spark, str(tmp_path / "table")), Snapshot(spark, str(tmp_path / "differences"))
+    load_folder(spark, land(tmp_path / "old", y2019="A\n1\n", y2020="A\n1\n"), {"general": table}, TODAY, [GENERAL])
+    for path in (tmp_path / "table").glob("*2019*/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    landing = land(tmp_path / "new", y2019="A\n2\n", y2020="A\n2\n")
+    report = audit_table(table, None, landing, differences, TODAY, years=[2020, 2030])
+    assert [(row[0].year, *row[1:]) for row in rows_of(report)] == [(2020, 1, 1, 1, 1, "reloaded", 1)]
+
+
 def test_compaction_keeps_every_row_and_a_second_one_rewrites_nothing(spark, tmp_path):
     table, target = Table(spark, str(tmp_path / "table")), 100_000
     rows = spark.range(0, 12_000, numPartitions=20).selectExpr(
