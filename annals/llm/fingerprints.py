@@ -11,7 +11,7 @@ from annals.llm.linking import SAMPLES, THRESHOLD, VECTOR, VECTOR_DDL, vector
 from annals.llm.shingles import shingles
 from annals.llm.vectors import ODD, mix, offsets_of, pieces
 from annals.operators.skew import Lookup
-from annals.runtime import Scratch
+from annals.runtime import Scratch, stored
 
 # Each permutation is a multiply-add-shift hash of 32-bit keys, which is strongly universal.
 _MULTIPLIERS, _ADDENDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * ODD).reshape(2, SAMPLES)
@@ -77,4 +77,5 @@ def jaccard_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         named = docs.select(text_digest().alias("id"), whole_text().alias("text"))
         candidates = Lookup(members.select("id").distinct(), ["id"]).join(named, "semi").distinct()
         vectors = scratch.store(candidates.select("id", vectors_of("text").alias("v")).select("id", "v.*"), "vectors")
-        return linking.class_table(rows, linking.verified_classes(members, vectors, threshold, scratch))
+        classes = linking.verified_classes(members, vectors, threshold, scratch)
+        return stored(linking.class_table(rows, classes), "classes")

@@ -23,7 +23,7 @@ from annals.llm.prefix_filter import split_into_circles
 from annals.llm.vectors import joined, offsets_of, ranges
 from annals.operators.components import connected_components
 from annals.operators.skew import Lookup
-from annals.runtime import Scratch, stored
+from annals.runtime import Scratch
 
 # A signature has 16 bits of each of 126 samples. Two texts with similarity 0.8 share one of its
 # 21 bands with probability 0.998, and two with 0.9 all but always.
@@ -89,20 +89,19 @@ def verified_classes(members: DataFrame, vectors: DataFrame, threshold: float, s
 
 
 def class_table(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """For stored ``document_rows``: ``doc_id, key, class_id, class_size, keep``, as a table of its own."""
+    """For stored ``document_rows``: ``doc_id, key, class_id, class_size, keep``."""
     placed = Lookup(classes, ["id"]).join(rows.select("doc_id", "key", "id", "serial"), "left", ["serial"])
     placed = placed.withColumn("root", F.coalesce("root", "id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "id", "serial"))
     heads = placed.groupBy("root").agg(first.alias("head"), F.count("*").alias("members")).where("members > 1")
     heads = heads.selectExpr("root", "head.doc_id AS head_id", "head.serial AS head_serial", "members")
-    table = Lookup(heads, ["root"]).join(placed, "left", ["serial"]).selectExpr(
+    return Lookup(heads, ["root"]).join(placed, "left", ["serial"]).selectExpr(
         "doc_id",
         "key",
         "coalesce(head_id, doc_id) AS class_id",
         "coalesce(members, 1) AS class_size",
         "coalesce(head_serial = serial, true) AS keep",
     )
-    return stored(table, "classes")
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from annals.llm.corpus import read_table, texts
 from annals.llm.linking import SAMPLES, THRESHOLD, VECTOR, VECTOR_DDL, vector
 from annals.llm.shingles import shingles
 from annals.llm.vectors import ODD, mix, pieces
-from annals.runtime import Scratch
+from annals.runtime import Scratch, stored
 
 IDF_FLOOR = 0.5
 
@@ -33,9 +33,15 @@ def tf_idf(counts: np.ndarray, frequencies: np.ndarray, total: int, floor: float
 
     No shingle counts for less than ``floor`` times the rarest. Without that, what a large group of
     copies has in common would weigh so little that the group would no longer look alike.
+
+    Any edit makes shingles that no other text has, however common its words are. Those take the mean of
+    the text's other shingles, so that an edit does not cost more the more often a text has been copied.
     """
-    rarest = math.log((1 + total) / 2) + 1
-    return (counts * np.maximum(np.log((1 + total) / (1 + frequencies)) + 1, floor * rarest)).astype(np.float32)
+    rarest, shared = math.log((1 + total) / 2) + 1, frequencies > 1
+    rarity = np.maximum(np.log((1 + total) / (1 + frequencies)) + 1, floor * rarest)
+    if shared.any():
+        rarity[~shared] = np.average(rarity[shared], weights=counts[shared])
+    return (counts * rarity).astype(np.float32)
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -66,23 +72,13 @@ def weighted_classes(docs: DataFrame, threshold: float = THRESHOLD, idf_floor: f
     Null and empty texts form one class, null ids come last, and other columns are ignored.
     """
     with Scratch(docs.sparkSession, "weighted-minhash") as scratch:
-        rows = scratch.store(linking.document_rows(docs), "rows")
-        total = rows.select("id").distinct().count()
-        vectors = Blocks(texts(docs).select("text")).with_counts(
-            _distinct_shingles,
-            lambda block, frequencies: _sample_block(block, frequencies, total, threshold, idf_floor),
-            f"id binary, order double, {VECTOR_DDL}",
-        )
-        vectors = scratch.store(vectors, "vectors")
-        members = linking.shared_buckets(
-            vectors.selectExpr("id", "signature", "2 * length(keys) AS size", "order"), scratch
-        )
-        return linking.class_table(rows, linking.verified_classes(members, vectors.drop("order"), threshold, scratch))
+        return stored(_classes(docs, threshold, idf_floor, scratch), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row, with all its columns, of each of the ``weighted_classes``: one with the least ``doc_id``."""
-    return linking.keep_one_per_class(docs, weighted_classes(docs, threshold))
+    with Scratch(docs.sparkSession, "weighted-minhash") as scratch:
+        return linking.keep_one_per_class(docs, scratch.store(_classes(docs, threshold, IDF_FLOOR, scratch), "classes"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +86,20 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted_classes(read_table(spark, data_dir, "documents")).drop("key")
 
 
+def _classes(docs: DataFrame, threshold: float, idf_floor: float, scratch: Scratch) -> DataFrame:
+    rows = scratch.store(linking.document_rows(docs), "rows")
+    total = rows.select("id").distinct().count()
+    vectors = Blocks(texts(docs).select("text")).with_counts(
+        _distinct_shingles,
+        lambda block, frequencies: _sample_block(block, frequencies, total, threshold, idf_floor),
+        f"id binary, order double, {VECTOR_DDL}",
+    )
+    vectors = scratch.store(vectors, "vectors")
+    sketches = vectors.selectExpr("id", "signature", "2 * length(keys) AS size", "order")
+    members = linking.shared_buckets(sketches, scratch)
+    return linking.class_table(rows, linking.verified_classes(members, vectors.drop("order"), threshold, scratch))
+
+
 def _distinct_shingles(block: pa.RecordBatch) -> np.ndarray:
     ordered = (np.sort(hashes) for _, some in pieces(block["text"]) for hashes in shingles(some.to_pylist()))
     return np.concatenate([hashes[np.append(True, hashes[1:] != hashes[:-1])] for hashes in ordered])
@@ -105,11 +115,12 @@ def _sample_block(
         for text, hashes in zip(held, shingles(held), strict=True):
             keys, counts = np.unique(hashes, return_counts=True)
             seen = frequencies.of(keys)
-            weights, shared = tf_idf(counts, seen, total, floor), seen > 1
-            weight = weights.sum(dtype=float)
+            shared = seen > 1
             # A text's similarity to any other is at most the share of its weight that others hold too.
-            share = weights[shared].sum(dtype=float) / weight
+            share = counts[shared].sum() / len(hashes)
             if share >= threshold - 1e-9:
+                weights = tf_idf(counts, seen, total, floor)
+                weight = weights.sum(dtype=float)
                 sampled = vector(weighted_samples(keys, weights), weight, keys[shared], weights[shared])
                 rows.append(
                     {"id": hashlib.md5(text.encode(), usedforsecurity=False).digest(), "order": -share, **sampled}

@@ -3,6 +3,7 @@
 import itertools
 import math
 import re
+import statistics
 from collections import Counter
 from unittest.mock import Mock
 
@@ -37,10 +38,12 @@ def brute_force(rows: list, weighted: bool) -> list[tuple]:
     def idf(frequency: int) -> float:
         return math.log((1 + len(vectors)) / (1 + frequency)) + 1
 
-    def weight(shingle, count: int) -> float:
-        return count * max(idf(frequencies[shingle]), IDF_FLOOR * idf(1)) if weighted else 1
+    def weights(counts: Counter) -> dict:
+        rarity = {s: max(idf(frequencies[s]), IDF_FLOOR * idf(1)) for s in counts if frequencies[s] > 1}
+        own = statistics.fmean(rarity.values(), [counts[s] for s in rarity]) if rarity else idf(1)
+        return {s: count * rarity.get(s, own) if weighted else 1 for s, count in counts.items()}
 
-    vectors = {text: {s: weight(s, n) for s, n in vector.items()} for text, vector in vectors.items()}
+    vectors = {text: weights(vector) for text, vector in vectors.items()}
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
     groups = {text: {text} for text in vectors}
     for a, b in itertools.combinations(vectors, 2):
@@ -85,6 +88,24 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(drop_near_duplicates(corpus(spark, go + stay))) == rows_of(corpus(spark, stay))
 
 
+def test_a_much_copied_text_keeps_its_copies_and_a_common_notice_parts_nobody(spark):
+    original, notice, article = prose(40, 300), prose(41, 60), prose(42, 200)
+    copies = [edited(original, seed, 1 + seed % 9) for seed in range(900)]
+    noticed = [f"{prose(seed, 60)} {notice}" for seed in range(1000, 1300)]
+    texts = [original, *copies, *noticed, article, f"{article} {notice}"]
+    found = rows_of(weighted_classes(corpus(spark, list(enumerate(texts)))), "doc_id", "class_id")
+    classes = {texts[doc_id]: class_id for doc_id, class_id in found}
+
+    def jaccard(a: str, b: str) -> float:
+        first, second = set(shingle_counts(a)), set(shingle_counts(b))
+        return len(first & second) / len(first | second)
+
+    near = {copy for copy in copies if jaccard(original, copy) >= 0.8}
+    assert 600 < len(near) < 800 and {copy for copy in copies if classes[copy] == 0} == near
+    assert len({classes[text] for text in noticed}) == len(noticed)
+    assert jaccard(*texts[-2:]) < 0.8 and classes[texts[-1]] == classes[article]
+
+
 def test_the_report_on_the_smallest_sample(spark, data_root):
     report = near_duplicate_classes(spark, str(data_root / "sf0.001"))
     expected = brute_force(sample_rows(spark, str(data_root / "sf0.001")), weighted=True)
