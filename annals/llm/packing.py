@@ -19,7 +19,7 @@ from annals.llm.corpus import read_table, texts
 from annals.llm.tokenizer import SharedTokenizer, tokenizer_path
 from annals.llm.vectors import offsets_of, pieces, ranges
 from annals.operators.skew import Lookup
-from annals.runtime import local_frame, stored, task_count
+from annals.runtime import Scratch, local_frame, stored, task_count
 
 SEQUENCE_LENGTH = 2048
 
@@ -136,27 +136,13 @@ def pack_pieces(items: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, replacing columns of those names.
 
     Sequences are numbered from 0 and filled without gaps. Equal lengths are placed in an order that
-    depends only on the rows and on the number of tasks.
+    depends only on the rows and on the number of tasks. The result is a table of its own.
     """
     spark = items.sparkSession
     rows = items.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
-    rows = stored(rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(task_count(spark)))), "pieces")
-    sizes = rows.groupBy("length", "salt").count()
-    plan = plan_best_fit(dict(rows.groupBy("length").count().collect()), capacity)
-
-    # A piece's rank among those of its length is its rank in a salted slice, plus the slices before that.
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    sliced = rows.join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
-    in_slice = F.row_number().over(Window.partitionBy("length", "salt").orderBy(F.xxhash64("row"))) - 1
-    ranked = sliced.select("length", "row", (F.col("before") + in_slice).alias("rank"))
-
-    placements = Lookup(local_frame(spark, plan, _PLACEMENTS), ["length"])
-    turns = placements.join(ranked, spread_by=["rank"]).withColumn("turn", F.expr("rank - first_rank"))
-    return turns.where("turn >= 0 AND turn < sequences * each").selectExpr(
-        "row.*",
-        "first_sequence + turn DIV each AS sequence_id",
-        "first_offset + turn % each * length AS offset",
-    )
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(task_count(spark))))
+    with Scratch(spark, "packing") as scratch:
+        return stored(_placed(scratch.store(salted, "pieces"), capacity), "packed")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -178,3 +164,23 @@ def packing_index(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 byte-level BPE tokens."""
     return packing_index(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def _placed(rows: DataFrame, capacity: int) -> DataFrame:
+    """Each stored ``row``, which has its ``length`` and a ``salt`` beside it, with its planned place."""
+    sizes = rows.groupBy("length", "salt").count()
+    plan = plan_best_fit(dict(rows.groupBy("length").count().collect()), capacity)
+
+    # A piece's rank among those of its length is its rank in a salted slice, plus the slices before that.
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    sliced = rows.join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
+    in_slice = F.row_number().over(Window.partitionBy("length", "salt").orderBy(F.xxhash64("row"))) - 1
+    ranked = sliced.select("length", "row", (F.col("before") + in_slice).alias("rank"))
+
+    placements = Lookup(local_frame(rows.sparkSession, plan, _PLACEMENTS), ["length"])
+    turns = placements.join(ranked, spread_by=["rank"]).withColumn("turn", F.expr("rank - first_rank"))
+    return turns.where("turn >= 0 AND turn < sequences * each").selectExpr(
+        "row.*",
+        "first_sequence + turn DIV each AS sequence_id",
+        "first_offset + turn % each * length AS offset",
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from annals.llm import decontamination, language, near_duplicates, packing, secrets
 from annals.llm.corpus import read_table
 from annals.llm.tokenizer import tokenizer_path
-from annals.runtime import Scratch, stored
+from annals.runtime import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Only the last one's table is kept in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (_, last_stage) = STAGES
     with Scratch(spark, "corpus") as scratch:
         for name, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir), name)
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        # Packing writes its result as a Parquet table itself.
+        return last_stage(spark, docs, sf_dir)

@@ -2,7 +2,8 @@
 
 import corpus_pipeline
 from annals.llm.corpus import read_table
-from annals.runtime import Scratch
+from annals.runtime import Scratch, shared_folder
+from annals.sinks.hadoop import Folder
 from tests.compare import rows_of
 from tests.llm.corpora import corpus, edited, odd_rows, prose
 
@@ -40,8 +41,10 @@ def test_an_empty_corpus(spark, sample_dir):
     assert not any(stage_results(spark, corpus(spark, []), sample_dir).values())
 
 
-def test_the_run_packs_most_of_the_sample(spark, data_root):
-    folder = str(data_root / "sf0.001")
+def test_the_run_packs_most_of_the_sample_and_leaves_only_that_table(spark, data_root):
+    folder, shared = str(data_root / "sf0.001"), Folder(spark, shared_folder(spark))
+    tables = len(shared.glob("*/_SUCCESS"))
     packed = rows_of(corpus_pipeline.run(spark, folder).where("piece = 0"), "doc_id")
+    assert len(shared.glob("*/_SUCCESS")) == tables + 1
     documents = read_table(spark, folder, "documents")
     assert 0.8 * documents.count() <= len(set(packed)) == len(packed) < documents.select("text").distinct().count()
