@@ -40,7 +40,7 @@ _PARTS = pa.schema(
     {
         **dict.fromkeys(("band", "column", "conv_id", "parent_conv_id", "n_convs", *_BELOW, "n_words"), pa.int64()),
         "goes_on": pa.bool_(),
-        "ends": pa.list_(pa.int64()),
+        "members": pa.list_(pa.int64()),
         "path": pa.binary(),
         "parent_path": pa.binary(),
     }
@@ -48,23 +48,32 @@ _PARTS = pa.schema(
 
 
 class PrefixTrie(NamedTuple):
-    """The ``nodes``, and for each node the conversations that end there.
+    """A ``table`` of nodes, and for each node the conversations that end there.
 
-    ``ends`` has a node's ``conv_id`` and ``depth``, and its ``members`` in ascending runs of bounded size.
-    A run that ``is_whole`` is the only one of its node.
+    A node that lay within one shard has those as ``members`` in its own row. The few that span shards may have
+    any number of them, and keep them apart in ``runs``. So no use of the trie needs to shuffle all its nodes.
     """
 
-    nodes: DataFrame
-    ends: DataFrame
+    table: DataFrame
+    runs: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self.table.select(*_NODE)
+
+    @property
+    def ends(self) -> DataFrame:
+        """A node's ``conv_id`` and ``depth``, and the ``members`` that end there, in ascending runs of bounded size."""
+        return self.table.where("size(members) > 0").select(*self.runs.columns).union(self.runs)
 
     def with_end_digests(self) -> DataFrame:
         """The nodes, with ``ends_sha256`` of the ids that end at each: ascending, and joined by commas."""
-        keys = ["conv_id", "depth"]
-        runs = self.ends.selectExpr(*keys, "is_whole", "members[0] AS part", "array_join(members, ',') AS text")
+        keys, listed = ["conv_id", "depth"], "array_join(members, ',')"
+        runs = self.runs.selectExpr(*keys, "false AS is_whole", "members[0] AS part", f"{listed} AS text")
         digests = joined_sha256(runs.where("part IS NOT NULL"), keys, ",")
-        return join_with_nulls(self.nodes, digests, keys, "left").selectExpr(
-            *self.nodes.columns, "coalesce(sha256, sha2('', 256)) AS ends_sha256"
-        )
+        spanning = join_with_nulls(self.table.where("members IS NULL"), digests, keys, "left")
+        within = self.table.where("members IS NOT NULL").selectExpr(*_NODE, f"sha2({listed}, 256) AS ends_sha256")
+        return within.union(spanning.selectExpr(*_NODE, "coalesce(sha256, sha2('', 256))"))
 
 
 def build_prefix_trie(
@@ -106,8 +115,8 @@ def build_prefix_trie(
             """A stem is the node that the band above ends in."""
             return rows.where("column > 0 OR band = 0").withColumn("depth", F.expr(f"band * {band_turns} + column"))
 
-        nodes = placed(_recombined(parts))
-        return PrefixTrie(stored(nodes.select(*_NODE), "trie-nodes"), stored(_ends(placed(parts)), "trie-ends"))
+        nodes = placed(_recombined(parts)).select(*_NODE, "members")
+        return PrefixTrie(stored(nodes, "trie-nodes"), stored(_open_runs(placed(parts)), "trie-ends"))
 
 
 def _paths(turns: DataFrame, band_turns: int, stretch_turns: int, scratch: Scratch) -> DataFrame:
@@ -213,7 +222,7 @@ def _shard_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "saved_tokens": np.add.reduceat(saved, firsts)[nodes],
             "n_words": words[column, firsts[nodes]],
             "goes_on": ends[nodes] < sizes[nodes],
-            "ends": pa.ListArray.from_arrays(offsets_of(ends[nodes]), members.take(ranks[is_end])),
+            "members": pa.ListArray.from_arrays(offsets_of(ends[nodes]), members.take(ranks[is_end])),
             "path": path_if_open(column, nodes, len(firsts)),
             "parent_path": pa.nulls(len(nodes), pa.binary()),
         }
@@ -239,7 +248,7 @@ def _matrices(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _recombined(parts: DataFrame) -> DataFrame:
     """Whole nodes from those of the shards. A shard has at most two open ones per column."""
-    parts = parts.withColumn("n_ends", F.size("ends").cast("long")).drop("ends")
+    parts = parts.withColumn("n_ends", F.size("members").cast("long"))
     merged = parts.where("path IS NOT NULL").groupBy("path", "parent_path", "band", "column", "n_words").agg(
         F.min("conv_id").alias("conv_id"),
         F.bool_or("goes_on").alias("goes_on"),
@@ -258,9 +267,9 @@ def _recombined(parts: DataFrame) -> DataFrame:
     return union_all([nodes.where("parent_path IS NULL"), adopted.withColumn("parent_conv_id", F.col("least"))])
 
 
-def _ends(parts: DataFrame) -> DataFrame:
-    """The runs of an open node are filed under its least member in any shard."""
-    runs = parts.selectExpr("conv_id", "depth", "path", "ends AS members", "path IS NULL AS is_whole")
-    least = runs.where("NOT is_whole").groupBy("path").agg(F.min("conv_id").alias("conv_id"))
-    filled = runs.where("size(members) > 0")
-    return filled.where("is_whole").unionByName(filled.drop("conv_id").join(least, "path")).drop("path")
+def _open_runs(parts: DataFrame) -> DataFrame:
+    """The runs of an open node, one from each of its shards, filed under its least member in any of them."""
+    runs = parts.where("path IS NOT NULL")
+    least = runs.groupBy("path").agg(F.min("conv_id").alias("conv_id"))
+    filled = runs.where("size(members) > 0").select("path", "depth", "members")
+    return Lookup(least, ["path"]).join(filled, spread_by=["members"]).select("conv_id", "depth", "members")
