@@ -25,7 +25,10 @@ def alias_for(file_name: str) -> str:
 
 
 def mounted(targets: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
-    """For full URIs by their alias path: the paths to read instead, and the options that make those exist."""
+    """For full URIs by their alias path: the paths to read instead, and the options that make those exist.
+
+    Alias paths must be in lower case. They are part of the options' names, which reach executors lower-cased.
+    """
     table = _TABLE_PREFIX + hashlib.sha256(repr(sorted(targets.items())).encode()).hexdigest()[:32]
     options = {f"fs.viewfs.mounttable.{table}.link./{alias}": quote(uri, safe="/:@") for alias, uri in targets.items()}
     return [f"viewfs://{table}/{alias}" for alias in targets], options

@@ -109,9 +109,14 @@ def scan_csv(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
 
 def load_paths(reader: DataFrameReader, spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     """Have a reader load some files, also the hidden ones. An alias keeps a file's place below its root."""
+
+    def place(file: SourceFile) -> str:
+        root = "none" if file.root_id is None else file.root_id
+        return f"{root}/{'in/' * (file.file_name.count('/') + 1)}{alias_for(file.file_name)}"
+
     hidden = [file for file in files if file.is_hidden]
     targets = {
-        f"{number}/{file.root_id}/{'in/' * (file.file_name.count('/') + 1)}{alias_for(file.file_name)}": uri
+        f"{number}/{place(file)}": uri
         for number, (file, uri) in enumerate(zip(hidden, qualified(spark, [file.path for file in hidden]), strict=True))
     }
     aliases, options = mounted(targets)

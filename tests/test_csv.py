@@ -86,6 +86,15 @@ def test_files_that_spark_would_skip_are_read_under_their_own_names(spark, tmp_p
     assert sorted(path.name for path in folder.iterdir()) == sorted(names)
 
 
+@pytest.mark.parametrize("root_id", [None, 0])
+@pytest.mark.parametrize("scan", [scan_csv, scan_multiline_csv])
+def test_a_hidden_file_is_found_by_tasks_that_mount_it_themselves(spark, configure, tmp_path, scan, root_id):
+    # Without the cache, a task cannot borrow the driver's file system, just as on a separate executor.
+    configure({"fs.viewfs.impl.disable.cache": "true"})
+    file = replace(source(tmp_path, "A,B,C\n1,2,3\n", "_Mixed Case.CSV"), root_id=root_id)
+    assert rows_of(scan(spark, [file]), "src_file_name", *COLUMNS) == [("_Mixed Case.CSV", "1", "2", "3")]
+
+
 def test_a_hidden_file_is_split_over_tasks_and_read_without_python(spark, configure, tmp_path, capsys):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     rows = scan_csv(spark, [source(tmp_path, "A,B,C\n" + "".join(f"{n},x,y\n" for n in range(2000)), "_big.csv")])
