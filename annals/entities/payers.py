@@ -26,6 +26,9 @@ GENERIC_WORDS = (
 MIN_SHARED = 2
 MIN_OVERLAP = 0.3
 
+# A payer with up to so many products is looked for by two of them at a time.
+_FEW_PRODUCTS = 64
+
 
 def payer_names(records: Mapping[str, DataFrame]) -> DataFrame:
     """Each payer's commonest name, how many spellings it has, and its rows and years."""
@@ -91,7 +94,8 @@ def _ties(records: Mapping[str, DataFrame], payers: DataFrame) -> DataFrame:
     """Enough links to connect every two payers that are tied.
 
     The holders of one product within one brand are all tied, so a link to the least of them does.
-    Other ties are found without loss by ``_candidates``, and their evidence is then counted exactly.
+    Other ties are found without loss by ``_candidates``, and their evidence is then counted exactly:
+    products first, since a payer has far fewer of those than recipients.
     """
     products = records[GENERAL.name].selectExpr(
         "payer_id", "'product' AS kind", f"explode({PRODUCTS}) AS item"
@@ -116,13 +120,10 @@ def _ties(records: Mapping[str, DataFrame], payers: DataFrame) -> DataFrame:
         "IF(kind = 'product', '', brand) AS scope",
         "IF(kind = 'product', products, people) AS size",
     )
-    evidence = _evidence(_candidates(scoped), holdings, described)
-
-    def many(kind: str) -> str:
-        return f"shared_{kind} >= {_needed(f'least({kind}, partner_{kind})')}"
-
-    tied = evidence.where(f"{many('people')} AND (brand = partner_brand OR {many('products')})")
-    return by_product.union(tied.select("payer_id", "partner"))
+    pairs = checkpoint(_candidates(scoped))
+    alike = _sharing_many(pairs.where("kind = 'product'"), holdings.where("kind = 'product'"), described, "products")
+    suspects = alike.union(pairs.where("kind = 'person'").drop("kind"))
+    return by_product.union(_sharing_many(suspects, holdings.where("kind = 'person'"), described, "people"))
 
 
 def _needed(size: str) -> str:
@@ -130,10 +131,13 @@ def _needed(size: str) -> str:
 
 
 def _candidates(holdings: DataFrame) -> DataFrame:
-    """Each payer with every one, no smaller, with which it could share many items of one scope.
+    """Each payer with every one, no smaller, with which it could share many items of one ``kind`` and scope.
 
     Whoever shares n of a payer's items shares one that is not among its n - 1 most widely held. Those
     are left out of its search, so a product or person that everyone has pairs nobody.
+
+    Unrelated payers often have one product name in common, and such pairs grow with the square of the
+    payers. So a partner with few products must also hold a ``second`` one, which is no rarer than the first.
     """
     group = ["kind", "scope", "item"]
     reach = holdings.groupBy(*group).agg(F.expr("count(*) AS reach")).where("reach > 1")
@@ -143,19 +147,37 @@ def _candidates(holdings: DataFrame) -> DataFrame:
     bands = shared.groupBy("payer_id", "kind", "size", "reach").agg(F.expr(wider))
     searched = bands.where(f"as_wide >= {_needed('size')}").select("payer_id", "kind", "reach")
     probes = Lookup(searched, ["payer_id", "kind", "reach"]).join(shared, "semi")
-    partners = shared.selectExpr(*group, "payer_id AS partner", "size AS partner_size")
-    pairs = spread_join(probes, partners, group).where(
+
+    few = f"kind = 'product' AND size <= {_FEW_PRODUCTS}"
+    seconds = shared.where(few).selectExpr("payer_id", "struct(reach, item) AS second")
+
+    def signed(singly: DataFrame, doubly: DataFrame) -> DataFrame:
+        twos = doubly.where(few).join(seconds, "payer_id").where("struct(reach, item) < second")
+        return singly.withColumn("second", F.lit("")).unionByName(twos.withColumn("second", F.col("second.item")))
+
+    keys = [*group, "second"]
+    partners = signed(shared.where(f"NOT ({few})"), shared).selectExpr(
+        *keys, "payer_id AS partner", "size AS partner_size"
+    )
+    pairs = spread_join(signed(probes, probes), partners, keys).where(
         "size < partner_size OR size = partner_size AND payer_id < partner"
     )
-    return pairs.select("payer_id", "partner").distinct()
+    return pairs.select("payer_id", "partner", "kind").distinct()
 
 
-def _evidence(pairs: DataFrame, holdings: DataFrame, payers: DataFrame) -> DataFrame:
-    """How many products and people each pair shares, beside the brands and sizes of both."""
-    theirs = holdings.withColumnRenamed("payer_id", "partner")
-    asked = spread_join(holdings, checkpoint(pairs), ["payer_id"])
-    shared = spread_join(asked, theirs, ["partner", "kind", "item"], "semi").groupBy("payer_id", "partner").agg(
-        *exprs("count_if(kind = 'product') AS shared_products", "count_if(kind = 'person') AS shared_people")
+def _sharing_many(pairs: DataFrame, holdings: DataFrame, payers: DataFrame, size: str) -> DataFrame:
+    """The pairs that share many of some holdings, whose number is in the column ``size`` of ``payers``.
+
+    Only the items of a pair's smaller payer are looked up.
+    """
+    sizes = payers.selectExpr("payer_id", f"struct({size} AS size, payer_id AS id) AS own")
+    sized = spread_join(checkpoint(pairs.select("payer_id", "partner")), sizes, ["payer_id"])
+    sized = spread_join(sized, sizes.toDF("partner", "other"), ["partner"])
+    ordered = sized.selectExpr(
+        "least(own, other).id AS payer_id", "greatest(own, other).id AS partner", "least(own, other).size AS size"
     )
-    partners = payers.selectExpr("payer_id AS partner", *(f"{c} AS partner_{c}" for c in payers.columns[1:]))
-    return Lookup(partners, ["partner"]).join(Lookup(payers, ["payer_id"]).join(checkpoint(shared)))
+    items = holdings.select("payer_id", "item")
+    asked = spread_join(items, checkpoint(ordered.distinct()), ["payer_id"])
+    found = spread_join(asked, items.toDF("partner", "item"), ["partner", "item"], "semi")
+    shared = found.groupBy("payer_id", "partner", "size").agg(F.expr("count(*) AS shared"))
+    return shared.where(f"shared >= {_needed('size')}").select("payer_id", "partner")

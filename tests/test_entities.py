@@ -1,13 +1,16 @@
 """Matching people, companies and columns. The names in these tests are made up."""
 
 import itertools
+import math
+import random
 import re
 
 import pytest
 
-from annals.entities.payers import group_payer_families
+from annals.entities.payers import _candidates, group_payer_families
 from annals.entities.people import match_duplicate_profiles
 from annals.quality.renames import suggest_legacy_names
+from annals.runtime import local_frame
 from tests.brute_force import edit_distance, read_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import write_odd_tables, write_table
@@ -72,6 +75,42 @@ def test_a_family_survives_an_unrelated_giant_payer(spark, no_broadcast, tmp_pat
     assert rows_of(families, "payer_id", "family_id") == [("1", "1"), ("2", "1"), ("3", "3")]
 
 
+def test_payers_with_just_one_product_in_common_are_never_paired(spark):
+    grid = {f"{row}/{column}": (f"row {row}", f"column {column}") for row in range(12) for column in range(12)}
+    ranges = grid | {"twin": grid["3/4"]}
+    rows = [(payer, "product", item, "", 2) for payer, items in ranges.items() for item in items]
+    holdings = local_frame(spark, rows, "payer_id string, kind string, item string, scope string, size bigint")
+    assert rows_of(_candidates(holdings), "payer_id", "partner") == [("3/4", "twin")]
+
+
+def test_families_equal_a_comparison_of_all_pairs(spark, no_broadcast, tmp_path):
+    draw, payers = random.Random(0), {}
+    for number in range(150):
+        size = draw.choice([1, 2, 3, 7, 10, 64, 65, 90])
+        products = {f"P{n}" for n in draw.sample(range(2 * size + 4), size)}
+        people = {f"{number % 25}-{n}" for n in draw.sample(range(12), draw.choice([1, 2, 4, 8]))}
+        payers[f"{number:03}"] = (f"Brand{draw.randrange(200)} Inc", products, people)
+
+    def many(ours: set, theirs: set) -> bool:
+        return len(ours & theirs) >= max(2, math.ceil(3 * min(len(ours), len(theirs)) / 10))
+
+    family = {payer: payer for payer in payers}
+    for (a, ours), (b, theirs) in itertools.combinations(payers.items(), 2):
+        same_brand = ours[0] == theirs[0]
+        if same_brand and ours[1] & theirs[1] or many(ours[2], theirs[2]) and (same_brand or many(ours[1], theirs[1])):
+            merged = {family[a], family[b]}
+            family = {payer: min(merged) if root in merged else root for payer, root in family.items()}
+    rows = [
+        {"file_name": "f", "payer_id": payer, "payer_name": name, "product_name_1": product, "profile_id": person}
+        for payer, (name, products, people) in payers.items()
+        for product, person in itertools.zip_longest(sorted(products), sorted(people))
+    ]
+    write_odd_tables(tmp_path, empty=True)
+    write_table(tmp_path, "general_records", rows)
+    assert 20 < len(set(family.values())) < 130
+    assert rows_of(group_payer_families(spark, str(tmp_path)), "payer_id", "family_id") == sorted(family.items())
+
+
 def test_the_known_renames_are_rediscovered(spark, sample_dir):
     assert rows_of(suggest_legacy_names(spark, sample_dir), "dataset", "old_name", "new_name") == [
         ("general", "physician_profile_id", "profile_id"),
