@@ -1,6 +1,6 @@
 """Joins and tasks that stay balanced when a single key or row holds a large share of the work."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from annals.runtime import checkpoint_observing, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
+ROWS_PER_TASK = 500_000
 
 _MAX_HOT_KEYS = 10_000
 _SLICES_PER_TASK = 4
@@ -97,6 +98,18 @@ class RepeatedJoin:
         self._rows.unpersist()
 
 
+def dealt_by_key(rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the rows of each key together, in enough tasks that none gets much more than ``ROWS_PER_TASK``.
+
+    What a task sorts or groups then stays the same size however large the input, its splits or the session's
+    partitions are. The rows of hot keys are first reduced by ``combine``, an aggregation that keeps the columns.
+    """
+    tasks = max(task_count(rows.sparkSession), rows.count() // ROWS_PER_TASK + 1)
+    if hot := hot_keys(rows, keys):
+        rows = rows.where(f"NOT {_is_hot(keys, hot)}").unionByName(combine(rows.where(_is_hot(keys, hot))))
+    return rows.repartition(tasks, *keys)
+
+
 def dealt_by_size(rows: DataFrame, size: str, keys: Sequence[str], total: int, largest: int) -> DataFrame:
     """Deal out rows that stand for work of very different ``size``, such as files, whose sum and maximum are known.
 

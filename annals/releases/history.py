@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.aggregates import TOTAL, exprs, total
 from annals.functions.file_names import release_of, year_of
-from annals.operators.skew import Lookup
+from annals.operators.skew import Lookup, dealt_by_key
 from annals.runtime import new_folder
 from annals.sinks.table import Table
 from annals.sources.records import general_payments, prior_payments
@@ -36,39 +36,46 @@ def record_versions(pooled: DataFrame) -> DataFrame:
     """One row per record and run of consecutive releases in which it keeps the same state.
 
     A run is valid up to the year's next release, which ``changed`` or ``dropped`` the record. A
-    record that returns starts a new run. A window holds one row per release of one record.
+    record that returns starts a new run. The rows are shuffled and sorted once, in tasks of bounded
+    size, and a window holds the rows of one record.
     """
+    rows = pooled.where("record_id IS NOT NULL").selectExpr(
+        "year",
+        "record_id",
+        "release_date",
+        "get(releases, array_position(releases, release_date)) AS next_release",
+        "struct(is_current, row_id) AS precedence",
+        f"struct({', '.join(_STATE)}) AS state",
+    )
+
+    def one_per_release(repeated: DataFrame) -> DataFrame:
+        releases = repeated.groupBy("year", "record_id", "release_date", "next_release")
+        return releases.agg(*exprs("max(precedence) AS precedence", "max_by(state, precedence) AS state"))
+
     record = "PARTITION BY year, record_id ORDER BY release_date"
     states = (
-        pooled.where("record_id IS NOT NULL")
-        .withColumn("next_release", F.expr("get(releases, array_position(releases, release_date))"))
-        .groupBy("year", "record_id", "release_date", "next_release")
-        .agg(F.expr(f"max_by(struct({', '.join(_STATE)}), struct(is_current, row_id)) AS state"))
+        dealt_by_key(rows, ["year", "record_id"], one_per_release)
+        .withColumn("following", F.expr(f"lead(release_date) OVER ({record}, precedence)"))
+        .where("NOT following <=> release_date")
     )
     continues = f"lag(next_release) OVER ({record}) = release_date AND lag(state) OVER ({record}) = state"
     return (
-        states.selectExpr(
+        states.withColumn("starts", F.expr(f"({continues}) IS NOT TRUE"))
+        .selectExpr(
             "*",
-            f"({continues}) IS NOT TRUE AS starts",
-            f"lead(release_date) OVER ({record}) <=> next_release AS stays",
-        )
-        .withColumn("version", F.expr(f"CAST(count_if(starts) OVER ({record}) AS int)"))
-        .groupBy("year", "record_id", "version", *exprs(*(f"state.{c} AS {c}" for c in _STATE)))
-        .agg(
-            *exprs(
-                "min(release_date) AS valid_from",
-                "max_by(next_release, release_date) AS valid_to",
-                "max_by(stays, release_date) AS stays",
-            )
+            f"CAST(count_if(starts) OVER ({record}) AS int) AS version",
+            f"max(IF(starts, release_date, NULL)) OVER ({record}) AS valid_from",
+            f"lead(starts, 1, true) OVER ({record}) AS ends",
         )
+        .where("ends")
         .selectExpr(
             "year",
             "record_id",
             "version",
             "valid_from",
-            "valid_to",
-            "IF(valid_to IS NULL, NULL, IF(stays, 'changed', 'dropped')) AS ended_by",
-            *_STATE,
+            "next_release AS valid_to",
+            "IF(next_release IS NULL, NULL, IF(following = next_release, 'changed', 'dropped')) AS ended_by",
+            *(f"state.{column} AS {column}" for column in _STATE),
         )
     )
 
