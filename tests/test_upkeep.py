@@ -59,6 +59,28 @@ def test_compaction_keeps_every_row_and_a_second_one_rewrites_nothing(spark, tmp
     assert data_files(tmp_path / "table") == after
 
 
+def test_compaction_does_not_hold_a_file_in_memory_to_sort_it(spark, configure, monkeypatch, tmp_path):
+    setting, table, plans = "spark.sql.maxConcurrentOutputFileWriters", Table(spark, str(tmp_path / "table")), []
+    configure({setting: "0"})
+    spark.conf.unset(setting)
+    ids = spark.range(0, 100, numPartitions=4)
+    table.append(ids.selectExpr("id", "make_date(2019 + id % 2, 12, 31) AS src_file_date"))
+    overwrite = table.overwrite
+
+    def explain_and_overwrite(rows, within):
+        plans.append(spark.sql("EXPLAIN INSERT INTO same_layout SELECT * FROM {rows}", rows=rows).first()[0])
+        overwrite(rows, within)
+
+    monkeypatch.setattr(table, "overwrite", explain_and_overwrite)
+    spark.sql("CREATE TABLE same_layout (id bigint, src_file_date date) USING parquet PARTITIONED BY (src_file_date)")
+    try:
+        assert rows_of(compact(table), "files_before", "files_after") == [(4, 1), (4, 1)]
+    finally:
+        spark.sql("DROP TABLE same_layout")
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort [" not in plans[0]
+    assert rows_of(table.read(), "id") == list(zip(range(100))) and spark.conf.get(setting, None) is None
+
+
 def test_types_are_suggested_from_the_values(spark, tmp_path):
     text = "Zip,Count,Day,Sum,,Sum,Payer ID,Src File Name\n01234,1,01/02/2020,1.5,x,y,7,\n55555,2,12/31/2020,2,x,y,8,\n"
     found = suggest_types(spark, land(tmp_path, y2020=text, y2021="Unused\n"))
